@@ -39,7 +39,7 @@ def lookup_champions(
     """Count the players of each listed country that has any, looking them up as they are read."""
     listed = champion_fields(read_lines(spark, champions), strict=strict).dropna(subset=["wins"])
     facts = player_countries(read_lines(spark, players), strict=strict)
-    write_kv_text(sort_by_key(semi_join_count(facts, listed, "country"), "country"), output)
+    write_country_counts(semi_join_count(facts, listed, "country"), output)
 
 
 def report_champions(
@@ -90,6 +90,11 @@ def count_with_filter(
     listings = champion_listings(read_lines(spark, champions), strict=strict)
     facts = player_countries(read_lines(spark, players), strict=strict)
     counts = bloom_join_count(facts, listings, "country", load_bloom(spark, bloom_filter))
+    write_country_counts(counts, output)
+
+
+def write_country_counts(counts: DataFrame, output: str) -> None:
+    """Write ``country, n`` as tab-separated lines, sorted by country."""
     write_kv_text(sort_by_key(counts, "country"), output)
 
 

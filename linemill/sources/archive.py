@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.storage.scratch import scratch_path
 from linemill.sources.sinks import write_lines
 from linemill.sources.text import Paths, read_numbered_lines
+from linemill.storage.filesystem import FileSystem
+from linemill.storage.scratch import scratch_path
 
 LINE_SCHEMA = "line_id bigint, file_name string, delivered_on date, line string"
+LINE_COLUMNS = ("line_id", "file_name", "delivered_on", "line")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,20 +20,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a line table of a data folder. Its schema is known, which saves Spark a job."""
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_delivery(
-    spark: SparkSession, paths: Paths, delivered_on: date, last_line_id: int = 0
-) -> DataFrame:
-    """Turn newly delivered text files into line-table rows, numbered after ``last_line_id``."""
-    return read_numbered_lines(spark, paths).select(
-        (F.col("line_id") + last_line_id).alias("line_id"),
-        "file_name",
-        F.lit(delivered_on).alias("delivered_on"),
-        "line",
+    """Read the line table ``<name>.parquet`` of a data folder."""
+    return read_archive(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """Read the line table at a path. Its schema is known, which saves Spark a job."""
+    return spark.read.schema(LINE_SCHEMA).parquet(archive).select(*LINE_COLUMNS)
+
+
+def archive_delivery(spark: SparkSession, inputs: Paths, archive: str, delivered_on: date) -> None:
+    """Add one day's text files to a line table, numbering their lines after those it has.
+
+    A day that is already there is refused.
+    """
+    files = FileSystem(spark, archive)
+    last_id = 0
+    if files.names_in(archive):
+        last_id = read_archive(spark, archive).agg(F.max("line_id")).first()[0] or 0
+    lines = read_numbered_lines(spark, inputs).withColumns(
+        {"line_id": F.col("line_id") + last_id, "delivered_on": F.lit(delivered_on)}
     )
+    with files.publishing(f"{archive}/delivery={delivered_on}") as draft:
+        lines.select(*LINE_COLUMNS).write.parquet(draft)
 
 
 def restore_files(lines: DataFrame) -> str:
