@@ -16,7 +16,9 @@ _NAME = r"[^\s=]+"
 _VALUE = r'[^"]*'
 
 # A name starts where the previous pair ended, or after white space or an equals sign.
-_PAIR = rf'(?:\G|[\s=])({_NAME}+="{_VALUE}+)"'
+_PAIR = rf'(?:\G|[\s=])({_NAME}="{_VALUE})"'
+
+_XML_NAME = re.compile(r"[\w:.-]+")
 
 
 def has_attributes(line: Column) -> Column:
@@ -25,39 +27,48 @@ def has_attributes(line: Column) -> Column:
 
 
 def attribute_pairs(line: Column) -> Column:
-    """List a line's pairs as ``name="value`` strings, for :func:`attribute_map` to take apart."""
-    return F.regexp_extract_all(line, F.lit(_PAIR), 1)
-
+    """List all pairs of a line as structs of ``name, value``, the last one first."""
 
-def attribute_map(pairs: Column) -> Column:
-    """Turn the result of :func:`attribute_pairs` into a map from each name to its last value."""
-    last_first = F.reverse(pairs)
-    names = F.transform(last_first, lambda pair: F.substring_index(pair, "=", 1))
+    def take_apart(pair: Column) -> Column:
+        name, value = F.substring_index(pair, "=", 1), F.substring_index(pair, '"', -1)
+        return F.struct(name.alias("name"), value.alias("value"))
 
-    def entries(known: Column) -> Column:
-        def entry(name: Column) -> Column:
-            pair = F.element_at(last_first, F.array_position(known, name).cast("int"))
-            return F.struct(name, F.substring_index(pair, '"', -1))
+    return F.transform(F.reverse(F.regexp_extract_all(line, F.lit(_PAIR), 1)), take_apart)
 
-        return F.transform(F.array_distinct(known), entry)
 
-    return F.map_from_entries(F.transform(F.array(names), entries)[0])
+def is_last_of_name(pairs: Column, pair: Column, index: Column) -> Column:
+    """Tell whether the ``pair`` at an ``index`` of :func:`attribute_pairs` is one that counts."""
+    return F.array_position(pairs["name"], pair["name"]) == index + 1
 
 
-def attribute_slots(line: Column, names: Sequence[str]) -> Column:
-    """Find the named attributes in one scan of the line, without copying the others.
+def scanned_slots(line: Column, names: Sequence[str]) -> Column:
+    """Find the named attributes in one scan of any line, without copying the others.
 
-    The result has one slot per name, to be read with :func:`slot_value`. The pattern steps over
-    the whole line and each capture group keeps the last thing it matched. The equals sign is
-    captured too, because it tells an empty value from an absent one.
+    The result has two slots per name, to be read with :func:`slot_value`: an equals sign if the
+    attribute is present, and its value. The pattern steps over the whole line, and each capture
+    group keeps the last thing it matched.
     """
     wanted = "|".join(f'{re.escape(name)}(=)"({_VALUE})"' for name in names)
     whole_line = rf'\A(?:[\s=]*(?:{wanted}|{_NAME}(?:="{_VALUE}")?|\z))*+'
-    slots = '"'.join(f"${2 * index + 1}${2 * index + 2}" for index in range(len(names)))
+    slots = '"'.join(f"${group + 1}" for group in range(2 * len(names)))
     return F.split(F.regexp_replace(line, whole_line, slots), '"')
 
 
-def slot_value(slots: Column, index: int) -> Column:
-    """Return the value in one of the :func:`attribute_slots`, or null if the line had none."""
-    slot = F.get(slots, index)
-    return F.when(slot != "", F.substr(slot, F.lit(2)))
+def picked_slots(pieces: str, names: Sequence[str], layout: Sequence[str]) -> Column:
+    """Give the :func:`scanned_slots` of a line that has exactly the attributes of ``layout``.
+
+    ``pieces`` is a column with the line split at its quotes. Picking values from it by position
+    is several times faster than a scan. A line of any other form gives null.
+    """
+    if not layout or not all(map(_XML_NAME.fullmatch, layout)):
+        raise ValueError(f"a layout is a list of XML attribute names, not {layout}")
+    fits = [f"size({pieces}) = {2 * len(layout) + 1}", f"endswith({pieces}[0], ' {layout[0]}=')"]
+    fits += [f"{pieces}[{2 * place}] = ' {name}='" for place, name in enumerate(layout) if place]
+    found = {name: f"'=', {pieces}[{2 * place + 1}]" for place, name in enumerate(layout)}
+    slots = (found.get(name, "'', ''") for name in names)
+    return F.expr(f"CASE WHEN {' AND '.join(fits)} THEN array({', '.join(slots)}) END")
+
+
+def slot_value(slots: str, index: int) -> Column:
+    """Return the value of the name at ``index`` from a column of slots; null if it is absent."""
+    return F.expr(f"CASE WHEN {slots}[{2 * index}] = '=' THEN {slots}[{2 * index + 1}] END")

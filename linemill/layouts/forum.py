@@ -1,5 +1,7 @@
 """XML dumps of a forum's comments and accounts. Ids are raw text: 7, 007 and "" all differ."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ _COMMENT_EXTRAS = {"comment_id": "Id", "post_id": "PostId", "score": "Score", "b
 _ACCOUNT_EXTRAS = {"reputation": "Reputation", "location": "Location", "joined_at": "CreationDate"}
 _CASTS = {"score": cast_int, "reputation": cast_int, "joined_at": cast_timestamp}
 
+# The attributes, in order, of nearly all lines. Any other line is read too, only more slowly.
+_COMMENT_LAYOUTS = [("Id", "PostId", "Score", "Text", "CreationDate", "UserId")]
+_ACCOUNT_LAYOUTS = [
+    ("Id", "Reputation", "CreationDate", "DisplayName", *optional)
+    for optional in (["Location", "AboutMe"], ["Location"], ["AboutMe"], [])
+]
+
 MIN_REPUTATION = 1000
 
 
@@ -27,8 +36,8 @@ def comment_fields(lines: DataFrame, *extra: str) -> DataFrame:
 
     The extras are ``comment_id``, ``post_id``, ``score`` and ``body``.
     """
-    wanted = {name: _COMMENT_EXTRAS[name] for name in extra}
-    fields = _typed_attributes(lines, RECORD_ATTRIBUTES | PROLOG_ATTRIBUTES | wanted)
+    wanted = RECORD_ATTRIBUTES | PROLOG_ATTRIBUTES | {name: _COMMENT_EXTRAS[name] for name in extra}
+    fields = _with_types(project_attributes(lines, wanted, usual_layouts=_COMMENT_LAYOUTS), extra)
     return fields.withColumn("created_at", cast_timestamp(F.col("creation_date")))
 
 
@@ -64,7 +73,8 @@ def account_listings(lines: DataFrame, *extra: str) -> DataFrame:
     The ``extra`` columns are ``reputation``, ``location`` and ``joined_at``.
     """
     wanted = {"user_id": "Id"} | {name: _ACCOUNT_EXTRAS[name] for name in extra}
-    return _typed_attributes(lines, wanted).dropna(subset=["user_id"])
+    fields = project_attributes(lines, wanted, usual_layouts=_ACCOUNT_LAYOUTS)
+    return _with_types(fields, extra).dropna(subset=["user_id"])
 
 
 def current_accounts(lines: DataFrame, *extra: str) -> DataFrame:
@@ -87,6 +97,5 @@ def _is_prolog() -> Column:
     return F.coalesce(*PROLOG_ATTRIBUTES).isNotNull()
 
 
-def _typed_attributes(lines: DataFrame, attributes: dict[str, str]) -> DataFrame:
-    casts = {name: cast(F.col(name)) for name, cast in _CASTS.items() if name in attributes}
-    return project_attributes(lines, attributes).withColumns(casts)
+def _with_types(fields: DataFrame, names: Iterable[str]) -> DataFrame:
+    return fields.withColumns({name: _CASTS[name](F.col(name)) for name in names if name in _CASTS})

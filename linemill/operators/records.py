@@ -1,15 +1,16 @@
 """Row-by-row steps that turn lines into records. None of them shuffles."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.attributes import (
-    attribute_map,
     attribute_pairs,
-    attribute_slots,
+    is_last_of_name,
+    picked_slots,
+    scanned_slots,
     slot_value,
 )
 from linemill.functions.evaluation import checked, evaluated_once
@@ -38,26 +39,46 @@ def project_fields(
 
 
 def project_attributes(
-    rows: DataFrame, attributes: Mapping[str, str], column: str = "line"
+    rows: DataFrame,
+    attributes: Mapping[str, str],
+    *,
+    column: str = "line",
+    usual_layouts: Iterable[Sequence[str]] = (),
 ) -> DataFrame:
-    """Add text columns from XML attributes, given as ``{column: attribute}``; null if absent."""
-    slots = attribute_slots(F.col(column), list(attributes.values()))
-    picked = {name: slot_value(F.col("_slots"), index) for index, name in enumerate(attributes)}
-    return rows.withColumn("_slots", evaluated_once(slots)).withColumns(picked).drop("_slots")
+    """Add text columns from XML attributes, given as ``{column: attribute}``; null if absent.
+
+    ``usual_layouts`` lists the sequences of attributes that most lines have. It makes those
+    lines faster to read, and never changes the result.
+    """
+    names = list(dict.fromkeys(attributes.values()))
+    shortcuts = (picked_slots("_pieces", names, layout) for layout in usual_layouts)
+    slots = F.coalesce(*shortcuts, scanned_slots(F.col(column), names))
+    values = {alias: slot_value("_slots", names.index(name)) for alias, name in attributes.items()}
+    return (
+        rows.withColumn("_pieces", F.split(column, '"'))
+        .withColumn("_slots", evaluated_once(slots))
+        .withColumns(values)
+        .drop("_pieces", "_slots")
+    )
 
 
 def with_attribute_map(rows: DataFrame, column: str = "line") -> DataFrame:
     """Add all of a line's XML attributes as the map ``attributes``, whatever their names."""
-    return (
-        rows.withColumn("attributes", evaluated_once(attribute_pairs(F.col(column))))
-        .withColumn("attributes", evaluated_once(attribute_map(F.col("attributes"))))
-    )
+    pairs = F.col("attributes")
+    last_values = F.map_from_entries(F.filter(pairs, lambda p, i: is_last_of_name(pairs, p, i)))
+    scanned = rows.withColumn("attributes", attribute_pairs(F.col(column)))
+    return scanned.withColumn("attributes", evaluated_once(last_values))
 
 
 def explode_attributes(rows: DataFrame, column: str = "line") -> DataFrame:
     """Replace each line by one row of ``attr_name, attr_value`` per distinct attribute."""
-    pairs = F.explode("attributes").alias("attr_name", "attr_value")
-    return with_attribute_map(rows, column).select("*", pairs).drop(column, "attributes")
+    return (
+        rows.withColumn("_pairs", attribute_pairs(F.col(column)))
+        .select("*", F.posexplode_outer("_pairs").alias("_index", "_pair"))
+        .where(is_last_of_name(F.col("_pairs"), F.col("_pair"), F.col("_index")))
+        .withColumns({"attr_name": F.col("_pair.name"), "attr_value": F.col("_pair.value")})
+        .drop(column, "_pairs", "_index", "_pair")
+    )
 
 
 def explode_tokens(rows: DataFrame, column: str = "line", sep: str = ",") -> DataFrame:

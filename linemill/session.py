@@ -4,15 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These shorten the planning between the many small steps of an iterative job or a stream. One
+# application runs one job, so its sessions can share their compiled code.
+_QUICK_PLANNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session, leaving whatever is not given to ``spark-submit``.
+    """Start or join a session, leaving resources and parallelism to ``spark-submit``.
 
-    The library itself needs no particular setting and works with any session.
+    The library itself needs none of these settings, and gives the same results in any session.
     """
-    builder = SparkSession.builder.appName("linemill").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("linemill")
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return builder.config(map={**_QUICK_PLANNING, **(settings or {})}).getOrCreate()

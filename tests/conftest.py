@@ -1,12 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
-from linemill.operators.lookup import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from linemill.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_HUGE, settings, write_tables
+
+_CONCURRENT_QUERIES = 8
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +17,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # Tests are too short for the optimising compiler to repay its own work.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving and a half-hour offset shows up any reliance on UTC.
@@ -28,33 +33,59 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+@pytest.fixture
+def as_if_huge(spark):
+    """Make small tables take the plans of huge ones: no broadcasts, and keys that count as hot."""
+    with settings(spark, AS_IF_HUGE):
+        yield
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+@pytest.fixture(params=["small", "huge"])
+def any_size(request):
+    """Run a test with the plans for small tables, and again with those for huge ones."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def folders(tmp_path_factory):
+    """The data folders by name. ``huge`` is the awkward one, to be read with ``AS_IF_HUGE``."""
+    awkward = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "awkward": awkward,
+        "huge": awkward,
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def data_dir(folders, tables):
+    return folders[tables]
 
 
 @pytest.fixture
-def as_if_huge(spark):
-    """Make small tables take the plans of huge ones: no broadcasts, and keys that count as hot."""
-    limits = {
-        BROADCAST_LIMIT_SETTING: "0",
-        HOT_KEY_SETTING: "5",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, limits):
-        yield
+def result(running_queries, query, tables):
+    """The rows of a test's ``query`` on its ``tables``, as an Arrow table."""
+    return running_queries[query, tables].result()
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, folders):
+    """Start the queries of a module's selected tests together, as one alone leaves cores idle."""
+
+    def run(query, tables):
+        session = spark.newSession()
+        with settings(session, AS_IF_HUGE if tables == "huge" else {}):
+            return query(session, folders[tables]).toArrow()
+
+    # PySpark sets this up for the first foreachBatch, but not in a way that threads can share.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    cases = dict.fromkeys(
+        (test.callspec.params["query"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+    pool = ThreadPoolExecutor(_CONCURRENT_QUERIES)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -137,17 +137,18 @@ SIZE_DEPENDENT = [
 ]
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_equals_its_sql(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir), run_sql(data_dir, EXPECTED[query]))
+def test_query_equals_its_sql(result, data_dir, query):
+    assert_same_table(result, run_sql(data_dir, EXPECTED[query]))
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("tables", ["huge"])
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
-def test_plan_for_huge_tables_gives_the_same_rows(spark, awkward_dir, query):
-    assert_same_table(query(spark, awkward_dir), run_sql(awkward_dir, EXPECTED[query]))
+def test_plan_for_huge_tables_gives_the_same_rows(result, data_dir, query):
+    assert_same_table(result, run_sql(data_dir, EXPECTED[query]))
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_awkward_tables_give_every_query_something_to_find(awkward_dir, query):
-    assert run_sql(awkward_dir, EXPECTED[query]).num_rows > 1
+def test_awkward_tables_give_every_query_something_to_find(folders, query):
+    assert run_sql(folders["awkward"], EXPECTED[query]).num_rows > 1
