@@ -11,11 +11,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from linemill.jobs import champions, counts, ingest, upserts
+from linemill.jobs import champions, counts, exports, indexes, ingest, sketches, upserts
+from linemill.operators.routing import Routing
 from linemill.plans import named_queries
 from linemill.session import build_session
 from linemill.sources.archive import archive_delivery, read_archive
 from linemill.sources.text import read_lines
+from linemill.storage.versioned import VersionedTable
 from linemill.streaming import comments, summaries
 from linemill.streaming.batches import drain, watch_line_table, watch_text_files
 
@@ -25,6 +27,10 @@ _TABLE_JOBS = {
     "user-activity": upserts.merge_user_activity,
     "current-comments": upserts.upsert_comments,
     "roster": upserts.upsert_roster,
+    "token-index": indexes.index_tokens,
+    "commenter-index": indexes.index_commenters,
+    "token-sketches": sketches.sketch_tokens,
+    "monthly-users": sketches.sketch_monthly_users,
 }
 
 # Each stream, and how each of its inputs is opened.
@@ -58,6 +64,28 @@ def join_warehouse(spark: SparkSession, database: str, output: str, small_side:
     champions.write_country_counts(champions.count_in_warehouse(spark, database, side), output)
 
 
+def merge_counts(spark: SparkSession, saved: Sequence[str], output: str) -> None:
+    """Add up saved token counts into one sorted result."""
+    counts.merge_token_counts(spark, {str(no): path for no, path in enumerate(saved)}, output)
+
+
+def route_players(spark: SparkSession, inputs: str, output: str, outputs: int) -> None:
+    """Split raw player lines into numbered folders by the first letter of their nationality."""
+    routing = Routing(counts.INITIAL_RULES, outputs)
+    exports.export_routed_players(read_lines(spark, inputs), output, routing)
+
+
+def sort_comments(spark: SparkSession, archive: str, output: str) -> None:
+    """Export the user and line id of every archived comment, in one order through all files."""
+    exports.export_comments_by_user(read_archive(spark, archive), output)
+
+
+def list_unused(spark: SparkSession, table: str) -> None:
+    """Print the folders that a stored table no longer needs. Nothing is removed."""
+    for folder in VersionedTable(spark, table).unused_folders():
+        print(folder)
+
+
 def update_table(spark: SparkSession, kind: str, archive: str, table: str) -> None:
     """Bring a stored table up to date with the deliveries in an archive."""
     _TABLE_JOBS[kind](read_archive(spark, archive), table)
@@ -90,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linemill", description=__doc__)
     parser.add_argument("--master", help="Spark master URL")
     parser.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting"
+        "--conf", action="append", default=[], type=_setting, help="Spark setting, as KEY=VALUE"
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -123,6 +151,14 @@ def _parser() -> argparse.ArgumentParser:
     join = command("warehouse-join", join_warehouse, "database", "output")
     join.add_argument("--small-side", choices=["champions", "players"], help="side to broadcast")
 
+    merge = command("token-merge", merge_counts)
+    merge.add_argument("saved", nargs="+", help="output folders of token-count")
+    merge.add_argument("output")
+
+    route = command("route-players", route_players, "inputs", "output")
+    route.add_argument("--outputs", type=int, default=3, help="number of folders; default: 3")
+    command("sort-comments", sort_comments, "archive", "output")
+
     archive = command("archive", archive_delivery, "inputs", "archive")
     archive.add_argument("delivered_on", type=date.fromisoformat, help="as YYYY-MM-DD")
 
@@ -130,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("kind", choices=_TABLE_JOBS)
     update.add_argument("archive")
     update.add_argument("table")
+    command("unused-folders", list_unused, "table")
 
     stream = command("stream", run_stream)
     stream.add_argument("kind", choices=_STREAMS)

@@ -27,18 +27,18 @@ def has_attributes(line: Column) -> Column:
 
 
 def attribute_pairs(line: Column) -> Column:
-    """List all pairs of a line as structs of ``name, value``, the last one first."""
+    """List all pairs of a line as structs of ``name, position, value``, sorted in that order."""
 
-    def take_apart(pair: Column) -> Column:
+    def take_apart(pair: Column, position: Column) -> Column:
         name, value = F.substring_index(pair, "=", 1), F.substring_index(pair, '"', -1)
-        return F.struct(name.alias("name"), value.alias("value"))
+        return F.struct(name.alias("name"), position.alias("position"), value.alias("value"))
 
-    return F.transform(F.reverse(F.regexp_extract_all(line, F.lit(_PAIR), 1)), take_apart)
+    return F.sort_array(F.transform(F.regexp_extract_all(line, F.lit(_PAIR), 1), take_apart))
 
 
 def is_last_of_name(pairs: Column, pair: Column, index: Column) -> Column:
     """Tell whether the ``pair`` at an ``index`` of :func:`attribute_pairs` is one that counts."""
-    return F.array_position(pairs["name"], pair["name"]) == index + 1
+    return ~F.get(pairs, index + 1)["name"].eqNullSafe(pair["name"])
 
 
 def scanned_slots(line: Column, names: Sequence[str]) -> Column:

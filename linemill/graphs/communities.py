@@ -24,7 +24,7 @@ _GAIN_STEP = 0.1
 def find_communities(
     memberships: DataFrame, member: str, group: str, min_gain: float = 0.02, max_sweeps: int = 20
 ) -> DataFrame:
-    """Give each member its ``community``, named after its smallest member, and that one's size ``n``.
+    """Give each member its ``community``, named after its smallest member, and its size ``n``.
 
     Sweeps end once modularity, which is at most 1, rises by less than ``min_gain``.
     """
@@ -80,7 +80,8 @@ def _merge_communities(
     """
     ends = lookup_join(links.rows, members.select("member", "label"), "member")
     ends = lookup_join(ends, groups.select("group", F.col("label").alias("partner")), "group")
-    between = store(ends.groupBy("label", "partner").agg((F.count("*") / links.count).alias("share")))
+    share_of_links = (F.count("*") / links.count).alias("share")
+    between = store(ends.groupBy("label", "partner").agg(share_of_links))
 
     shares = between.rows.withColumn("outward", F.lit(True)).union(
         between.rows.select("partner", "label", "share", F.lit(False))
@@ -91,14 +92,15 @@ def _merge_communities(
         F.sum(F.when(~outward, share).otherwise(0.0)).alias("of_groups"),
         F.sum(F.when(outward & is_inside, share).otherwise(0.0)).alias("inside"),
     )
-    own = store(totals, modularity=F.sum(F.col("inside") - F.col("of_members") * F.col("of_groups")))
+    own = store(totals, modularity=F.expr("sum(inside - of_members * of_groups)"))
     theirs = own.select(
         F.col("label").alias("partner"),
         F.col("of_members").alias("their_members"),
         F.col("of_groups").alias("their_groups"),
     )
 
-    neighbours = shares.where(~is_inside).groupBy("label", "partner").agg(F.sum(share).alias("share"))
+    crossing = shares.where(~is_inside)
+    neighbours = crossing.groupBy("label", "partner").agg(F.sum(share).alias("share"))
     by_chance = F.expr("of_members * their_groups + of_groups * their_members")
     is_larger = F.expr("(their_members + their_groups, partner) > (of_members + of_groups, label)")
     merges = (

@@ -20,9 +20,8 @@ def connected_members(memberships: DataFrame, member: str, group: str) -> DataFr
     pairs = materialize(memberships.select(member, group).dropna().distinct())
     anchors = store(pairs.groupBy(group).agg(F.min_by(member, _priority(member, 0)).alias("b")))
     links = lookup_join(pairs, anchors, group).select(F.col(member).alias("a"), "b")
-    labels = _label_nodes(links).select(F.col("node").alias(member), "label")
-    labelled = lookup_join(pairs.select(member).distinct(), labels, member, "left")
-    return name_clusters(labelled.withColumn("label", F.coalesce("label", member)), member, "component")
+    loners = pairs.select(member).distinct().withColumn("label", F.col(member))
+    return name_clusters(_relabel(loners, "label", _label_nodes(links)), member, "component")
 
 
 def name_clusters(labelled: DataFrame, member: str, name: str) -> DataFrame:
@@ -41,8 +40,9 @@ def _label_nodes(links: DataFrame) -> Measured:
     remaining = _distinct_links(links)
     passes = []
     while not passes or remaining.count:
-        passes.append(store(_choose_leaders(remaining.rows, len(passes) // _PASSES_PER_DRAW)))
-        remaining = _distinct_links(_relabel(_relabel(remaining.rows, "a", passes[-1]), "b", passes[-1]))
+        leaders = store(_choose_leaders(remaining.rows, len(passes) // _PASSES_PER_DRAW))
+        remaining = _distinct_links(_relabel(_relabel(remaining.rows, "a", leaders), "b", leaders))
+        passes.append(leaders)
     labels = passes.pop()
     for leaders in reversed(passes):
         labels = store(_relabel(leaders.rows, "label", labels))
@@ -62,7 +62,8 @@ def _choose_leaders(links: DataFrame, draw: int) -> DataFrame:
     both_ways = links.toDF("node", "other").unionByName(links.toDF("other", "node"))
     best = both_ways.groupBy("node").agg(F.min_by("other", _priority("other", draw)).alias("other"))
     follows = _priority("other", draw) < _priority("node", draw)
-    return best.select("node", F.when(follows, F.col("other")).otherwise(F.col("node")).alias("label"))
+    leader = F.when(follows, F.col("other")).otherwise(F.col("node"))
+    return best.select("node", leader.alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:

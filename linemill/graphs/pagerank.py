@@ -13,7 +13,9 @@ _POOL = -1
 _ITERATIONS_PER_WRITE = 5
 
 
-def pagerank(links: DataFrame, nodes: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    links: DataFrame, nodes: DataFrame, iterations: int, damping: float = 0.85
+) -> DataFrame:
     """Give each distinct ``node`` its ``rank``. Ranks start equal and always sum to 1.
 
     ``links`` has ``source, target``, both among the nodes. A node's rank is split evenly over its

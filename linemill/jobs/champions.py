@@ -71,7 +71,8 @@ def train_filter(
     It is sized so that other keys pass at ``rate`` if there are ``members`` distinct keys.
     """
     shape = BloomShape.sized_for(members, rate)
-    return save_bloom(build_bloom(read_delimited(spark, inputs, ["key"]), "key", shape), destination)
+    keys = read_delimited(spark, inputs, ["key"])
+    return save_bloom(build_bloom(keys, "key", shape), destination)
 
 
 def count_with_filter(
@@ -104,7 +105,11 @@ def read_country_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_warehouse(
-    spark: SparkSession, champions: Paths, players: Paths, database: str, location: str | None = None
+    spark: SparkSession,
+    champions: Paths,
+    players: Paths,
+    database: str,
+    location: str | None = None,
 ) -> None:
     """Append files to the managed tables champions and players, creating what is missing."""
     create_database(spark, database, location)

@@ -1,19 +1,62 @@
-"""Bookkeeping that lets a stored table take in each delivery exactly once."""
+"""Stored tables that take in each delivery of a line table exactly once.
 
-from pyspark.sql import DataFrame
+A delivery is all lines of one ``delivered_on``, and must be offered as a whole. Deliveries can be
+offered in any order, singly or together. One that the table already has is not read again.
+"""
+
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.sources.archive import delivery_days
-from linemill.storage.versioned import Notes
+from linemill.storage.keyed import Combine, KeyedTable
+from linemill.storage.versioned import Notes, VersionedTable
+
+ToRows = Callable[[DataFrame], DataFrame]
 
 
-def unseen_deliveries(lines: DataFrame, notes: Notes) -> tuple[DataFrame, Notes]:
-    """Pick the lines of the deliveries that a table's ``notes`` do not list.
+def append_deliveries(
+    lines: DataFrame,
+    path: str,
+    to_rows: ToRows,
+    *,
+    partition_by: Sequence[str] = (),
+    parameters: Notes | None = None,
+) -> None:
+    """Append the rows that ``to_rows`` makes of the new deliveries.
 
-    Also returns the notes to store with them; if these equal the old ones, there is nothing to
-    do. A delivery is all lines of one ``delivered_on``, and must be offered as a whole.
+    ``parameters`` are whatever is needed to interpret those rows. They are kept in the table's
+    notes, and must be the same for every append.
     """
-    seen = notes.get("deliveries", [])
-    unseen = lines.where(~F.col("delivered_on").isin([F.lit(day).cast("date") for day in seen]))
-    days = [day.isoformat() for day in delivery_days(unseen)]
-    return unseen, {"deliveries": sorted(seen + days)}
+    table = VersionedTable(lines.sparkSession, path)
+    if table.exists and table.notes["parameters"] != parameters:
+        raise ValueError(f"{path} was built with {table.notes['parameters']}, not {parameters}")
+    unseen, deliveries = _unseen_deliveries(lines, table.notes)
+    if deliveries != table.notes.get("deliveries"):
+        notes = {"deliveries": deliveries, "parameters": parameters}
+        table.append(to_rows(unseen), notes, partition_by)
+
+
+def upsert_deliveries(lines: DataFrame, path: str, to_rows: ToRows, combine: Combine) -> DataFrame:
+    """Merge the rows of the new deliveries into a keyed table, and return it as it is then."""
+    table = KeyedTable(lines.sparkSession, path, combine)
+    unseen, deliveries = _unseen_deliveries(lines, table.notes)
+    if deliveries != table.notes.get("deliveries"):
+        table.upsert(to_rows(unseen), {"deliveries": deliveries})
+    return table.read()
+
+
+def is_unseen(notes: Notes) -> Column:
+    """Tell whether a line is of a delivery that the table with these ``notes`` does not have."""
+    seen = [date.fromisoformat(day) for day in notes.get("deliveries", [])]
+    return ~F.col("delivered_on").isin(seen)
+
+
+def _unseen_deliveries(lines: DataFrame, notes: Notes) -> tuple[DataFrame, list[str]]:
+    """Return the lines of the new deliveries, and all deliveries that the table will have."""
+    days = delivery_days(lines.where(is_unseen(notes)))
+    # Naming the wanted days, not the unwanted ones, lets Parquet skip the rest of the archive.
+    unseen = lines.where(F.col("delivered_on").isin(days))
+    return unseen, sorted([*notes.get("deliveries", []), *(day.isoformat() for day in days)])

@@ -4,7 +4,7 @@ Table and quarantine are two partitions of one versioned table. A line is theref
 and lands in exactly one of them however often a load is stopped and run again.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linemill.functions.casts import cast_bigint
 from linemill.functions.text import is_capitalised
 from linemill.functions.times import utc_month
-from linemill.jobs.deliveries import unseen_deliveries
+from linemill.jobs.deliveries import append_deliveries
 from linemill.layouts.football import PLAYER_FIELDS, player_fields, with_player_types
 from linemill.layouts.forum import comment_fields, line_defect
 from linemill.storage.versioned import VersionedTable
@@ -23,12 +23,12 @@ _QUARANTINE_COLUMNS = ("file_name", "reason", "line")
 
 def ingest_comments(lines: DataFrame, table: str) -> None:
     """Load new deliveries of a comment dump into a typed table, divided by UTC month."""
-    _load(lines, table, _comment_rows, partition_by=("area", "month"))
+    append_deliveries(lines, table, _comment_rows, partition_by=("area", "month"))
 
 
 def ingest_players(lines: DataFrame, table: str) -> None:
     """Load new deliveries of squad lists into a typed table. A figure that does not fit is null."""
-    _load(lines, table, _player_rows, partition_by=("area",))
+    append_deliveries(lines, table, _player_rows, partition_by=("area",))
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -43,18 +43,6 @@ def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
     return rows.where(F.col("area") == "quarantine").select("line_id", *_QUARANTINE_COLUMNS)
 
 
-def _load(
-    lines: DataFrame,
-    path: str,
-    to_rows: Callable[[DataFrame], DataFrame],
-    partition_by: Sequence[str],
-) -> None:
-    table = VersionedTable(lines.sparkSession, path)
-    unseen, notes = unseen_deliveries(lines, table.notes)
-    if notes != table.notes:
-        table.append(to_rows(unseen), notes, partition_by)
-
-
 def _comment_rows(lines: DataFrame) -> DataFrame:
     fields = comment_fields(lines, "comment_id", "post_id", "score", "body").withColumns(
         {
@@ -77,7 +65,7 @@ def _player_rows(lines: DataFrame) -> DataFrame:
 
 
 def _assign_areas(fields: DataFrame, reason: Column, columns: Sequence[str]) -> DataFrame:
-    """Keep ``columns`` of the rows that give no ``reason`` to refuse them, and the others' lines."""
+    """Keep the ``columns`` of rows with no ``reason`` against them, and the lines of the rest."""
     fits = F.col("reason").isNull()
     return fields.withColumn("reason", reason).select(
         "line_id",

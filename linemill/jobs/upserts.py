@@ -4,17 +4,14 @@ Each job takes rows of a line table and returns the table as it is afterwards. D
 offered in any order, singly or together, and one that is offered again changes nothing.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.jobs.deliveries import unseen_deliveries
+from linemill.jobs.deliveries import upsert_deliveries
 from linemill.layouts.football import champions, player_countries, players, with_player_types
 from linemill.layouts.forum import comment_records
-from linemill.operators.aggregates import newest
+from linemill.operators.aggregates import merged_span, newest, single_span
 from linemill.operators.joins import attach_counts
-from linemill.storage.keyed import Combine, KeyedTable
 from linemill.storage.versioned import VersionedTable
 
 
@@ -22,23 +19,14 @@ def merge_user_activity(lines: DataFrame, table: str) -> DataFrame:
     """Keep each commenter's first time, last time, record count and last delivery."""
 
     def to_rows(unseen: DataFrame) -> DataFrame:
-        return comment_records(unseen).select(
-            "user_id",
-            F.col("created_at").alias("first_seen"),
-            F.col("created_at").alias("last_seen"),
-            F.lit(1).alias("n"),
-            F.col("delivered_on").alias("last_delivery"),
-        )
+        last_delivery = F.col("delivered_on").alias("last_delivery")
+        return comment_records(unseen).select("user_id", *single_span("created_at"), last_delivery)
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n").alias("n"),
-            F.max("last_delivery").alias("last_delivery"),
-        )
+        last_delivery = F.max("last_delivery").alias("last_delivery")
+        return rows.groupBy("user_id").agg(*merged_span(), last_delivery)
 
-    return _upsert(lines, table, to_rows, combine)
+    return upsert_deliveries(lines, table, to_rows, combine)
 
 
 def upsert_comments(lines: DataFrame, table: str) -> DataFrame:
@@ -59,7 +47,7 @@ def upsert_comments(lines: DataFrame, table: str) -> DataFrame:
             .select("comment_id", "newest.*", "copies")
         )
 
-    comments = _upsert(lines, table, to_rows, combine)
+    comments = upsert_deliveries(lines, table, to_rows, combine)
     return comments.select("comment_id", "line_id", "delivered_on", *content, "copies")
 
 
@@ -82,7 +70,7 @@ def upsert_roster(lines: DataFrame, table: str) -> DataFrame:
             .select(*player, "newest.*", "first_delivery")
         )
 
-    roster = _upsert(lines, table, to_rows, combine)
+    roster = upsert_deliveries(lines, table, to_rows, combine)
     last_delivery = F.col("delivered_on").alias("last_delivery")
     return roster.select(*player, *content, "first_delivery", last_delivery)
 
@@ -95,7 +83,7 @@ def refresh_champion_report(
     ``champion_lines`` is the whole list so far. Counts are kept for every nationality, so a new
     champion gets its earlier players without their lines being read again.
     """
-    counts = _upsert(
+    counts = upsert_deliveries(
         player_lines,
         f"{folder}/player_counts",
         lambda unseen: player_countries(unseen).withColumn("n", F.lit(1)),
@@ -111,13 +99,3 @@ def refresh_champion_report(
     outcome = F.when(F.col("old_n").isNull(), "added").when(is_same, "same").otherwise("changed")
     changes = report.read().join(previous, "country", "left")
     return changes.select("country", "old_wins", "old_n", "wins", "n", outcome.alias("outcome"))
-
-
-def _upsert(
-    lines: DataFrame, path: str, to_rows: Callable[[DataFrame], DataFrame], combine: Combine
-) -> DataFrame:
-    table = KeyedTable(lines.sparkSession, path, combine)
-    unseen, notes = unseen_deliveries(lines, table.notes)
-    if notes != table.notes:
-        table.upsert(to_rows(unseen), notes)
-    return table.read()

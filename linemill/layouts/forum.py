@@ -1,6 +1,8 @@
 """XML dumps of a forum's comments and accounts. Ids are raw text: 7, 007 and "" all differ."""
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,13 @@ def comment_records(lines: DataFrame, *extra: str) -> DataFrame:
     return records.drop("creation_date", *PROLOG_ATTRIBUTES)
 
 
+def records_of(lines: DataFrame, user_ids: Sequence[str]) -> DataFrame:
+    """Keep the :func:`comment_records` of a few users, parsing only lines that name one."""
+    mentions = (F.col("line").contains(f'UserId="{user_id}"') for user_id in user_ids)
+    candidates = lines.where(reduce(operator.or_, mentions, F.lit(False)))
+    return comment_records(candidates).where(F.col("user_id").isin(list(user_ids)))
+
+
 def timed_records(lines: DataFrame, *extra: str) -> DataFrame:
     """Keep the :func:`comment_records` that have a valid time."""
     records = comment_records(lines, *extra)

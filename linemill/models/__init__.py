@@ -1 +1 @@
-"""MLlib models over the summaries and tables of the other jobs. Each is stored before it is used."""
+"""MLlib models over the results of the other jobs. Each is stored before it is used."""

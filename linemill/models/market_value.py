@@ -41,13 +41,15 @@ def estimate_market_values(archive: DataFrame, folder: str) -> DataFrame:
     tested = scored.where("is_test").agg(
         F.count("*").alias("test_rows"), F.sqrt(F.avg(error * error)).alias("test_rmse")
     )
-    save_report(archive.sparkSession, f"{folder}/report.json", usable.totals | tested.first().asDict())
+    report = usable.totals | tested.first().asDict()
+    save_report(archive.sparkSession, f"{folder}/report.json", report)
     return scored.select("row_id", "is_test", "actual", "predicted")
 
 
 def _usable_rows(archive: DataFrame) -> DataFrame:
+    with_club_flag = archive.where(F.col("big_club").isin("0", "1"))
     return (
-        with_player_types(archive.where(F.col("big_club").isin("0", "1")), "market_value", *_FIGURES)
+        with_player_types(with_club_flag, "market_value", *_FIGURES)
         .where("market_value > 0 AND age >= 0 AND page_views >= 0 AND fpl_points >= 0")
         .select(
             "row_id",

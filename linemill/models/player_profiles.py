@@ -30,7 +30,8 @@ def assign_profiles(archive: DataFrame, folder: str, profiles: int = 5) -> DataF
     centres = []
     if points.count:
         scaled = points.rows.select(feature_vector(*_scaled(points.totals)).alias("features"))
-        model = KMeans(k=profiles, seed=1, maxIter=100, tol=0.005).fit(scaled)
+        # The block solver fails if there are fewer distinct points than profiles.
+        model = KMeans(k=profiles, seed=1, maxIter=100, tol=0.005, solver="row").fit(scaled)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     save_report(spark, path, {"axes": _AXES, **points.totals, "centres": centres})
     return points.rows.select("row_id", _nearest_centre(load_report(spark, path)).alias("profile"))

@@ -19,9 +19,21 @@ def word_count(rows: DataFrame, column: str = "line", sep: str = ",") -> DataFra
 
 def min_max_count(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Give each key's ``first_seen``, ``last_seen`` and ``n``. Null times count only in ``n``."""
-    return rows.groupBy(key).agg(
-        F.min(time).alias("first_seen"), F.max(time).alias("last_seen"), F.count("*").alias("n")
-    )
+    return rows.select(key, *single_span(time)).groupBy(key).agg(*merged_span())
+
+
+def single_span(time: str) -> list[Column]:
+    """Describe one row's time as a span of ``first_seen``, ``last_seen`` and ``n``."""
+    return [F.col(time).alias("first_seen"), F.col(time).alias("last_seen"), F.lit(1).alias("n")]
+
+
+def merged_span() -> list[Column]:
+    """Aggregate spans, of single rows or of earlier summaries, to the one that covers them all."""
+    return [
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n").alias("n"),
+    ]
 
 
 def newest(*columns: str) -> Column:
@@ -36,19 +48,14 @@ def sessionize(rows: DataFrame, key: str, time: str, max_gap_ms: int) -> DataFra
     length, so each slot is summarised first. The window then sees one row per key and slot,
     however many rows a bot has produced. Times are compared to the millisecond, and not null.
     """
-    slots = rows.groupBy(key, period_number(F.col(time), max_gap_ms).alias("slot")).agg(
-        F.min(time).alias("first_seen"), F.max(time).alias("last_seen"), F.count("*").alias("n")
-    )
+    slot = period_number(F.col(time), max_gap_ms).alias("slot")
+    slots = rows.select(key, slot, *single_span(time)).groupBy(key, "slot").agg(*merged_span())
     in_order = Window.partitionBy(key).orderBy("slot")
     gap = F.unix_millis("first_seen") - F.unix_millis(F.lag("last_seen").over(in_order))
     return (
         slots.withColumn("gap", gap)
         .withColumn("session", F.count_if(F.col("gap") > max_gap_ms).over(in_order))
         .groupBy(key, "session")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n").alias("n"),
-        )
+        .agg(*merged_span())
         .drop("session")
     )

@@ -164,7 +164,7 @@ def bits_set() -> Column:
 
 
 def locate_keys(rows: DataFrame, key: str, bits: Column) -> DataFrame:
-    """Add each key's ``_hash``, its ``_block`` in a filter of ``bits``, and that block's ``_width``.
+    """Add each key's ``_hash``, and its ``_block`` and that one's ``_width`` among ``bits``.
 
     Widths differ by at most one and add up to exactly ``bits``.
     """
@@ -191,7 +191,7 @@ def build_blocks(
         .groupBy(*groups, "block", F.expr("int(position div 64)").alias("word_no"))
         .agg(F.expr("bit_or(shiftleft(1L, int(position % 64)))").alias("word"))
     )
-    return pack_blocks(words, groups)
+    return _pack_blocks(words, groups)
 
 
 def has_key_bits(words: str, hashes: int) -> Column:
@@ -203,25 +203,34 @@ def has_key_bits(words: str, hashes: int) -> Column:
     return F.expr(" AND ".join(tests))
 
 
-def pack_blocks(words: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Gather rows of ``block, word_no, word`` into one array per block, with zeros in the gaps."""
-    sparse = words.groupBy(*groups, "block").agg(
-        F.map_from_entries(F.collect_list(F.struct("word_no", "word"))).alias("by_number"),
-        F.max("word_no").alias("last_no"),
-    )
-    dense = F.expr("transform(sequence(0, last_no), no -> coalesce(by_number[no], 0L))")
-    return sparse.select(*groups, "block", dense.alias("words"))
-
-
 def unpack_blocks(blocks: DataFrame) -> DataFrame:
-    """Undo :func:`pack_blocks`."""
+    """List the 64-bit words of each block as rows of ``word_no, word``."""
     return blocks.select("*", F.posexplode("words").alias("word_no", "word")).drop("words")
 
 
+def no_words() -> Column:
+    """Return a block in which no bit is set."""
+    return F.array().cast("array<bigint>")
+
+
+def union_words(left: Column, right: Column) -> Column:
+    """Return the block that has the bits of both."""
+    return F.zip_with(left, right, lambda a, b: F.coalesce(a.bitwiseOR(b), a, b))
+
+
 def union_blocks(blocks: DataFrame) -> DataFrame:
-    """Combine all rows with the same block number into one that has the bits of each."""
-    words = unpack_blocks(blocks.select("block", "words").repartition("block"))
-    return pack_blocks(words.groupBy("block", "word_no").agg(F.bit_or("word").alias("word")))
+    """Merge the blocks of several filters. A group holds 2 KiB for each of those filters."""
+    merged = F.aggregate(F.collect_list("words"), no_words(), union_words)
+    return blocks.groupBy("block").agg(merged.alias("words"))
+
+
+def _pack_blocks(words: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Gather the at most 256 rows of ``word_no, word`` of each block, with zeros in the gaps."""
+    entries = F.sort_array(F.collect_list(F.struct("word_no", "word"))).alias("entries")
+    gap = "entry.word_no - coalesce(get(entries, index - 1).word_no + 1, 0)"
+    runs = f"transform(entries, (entry, index) -> array_repeat(0L, {gap}) || array(entry.word))"
+    sparse = words.groupBy(*groups, "block").agg(entries)
+    return sparse.select(*groups, "block", F.flatten(F.expr(runs)).alias("words"))
 
 
 def _positions(hashes: int) -> list[str]:

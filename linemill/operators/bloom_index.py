@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.bloom import (
@@ -14,36 +15,41 @@ from linemill.operators.bloom import (
     locate_keys,
 )
 from linemill.operators.lookup import lookup_join, store
-from linemill.storage.versioned import VersionedTable
-
-
-def save_file_index(keys: DataFrame, key: str, path: str, rate: float = DEFAULT_RATE) -> None:
-    """Store a filter per ``file_name``, sized for that file's own keys.
-
-    ``keys`` has one row per file and key. It is read twice, so store it if it is costly.
-    """
-    density = bits_per_member(rate)
-    hashes = max(1, round(density * math.log(2)))
-    # A whole word is stored in any case, and a filter of a few bits misses its rate badly.
-    bits = F.greatest(F.ceil(F.count(key) * density), F.lit(64))
-    sizes = store(keys.groupBy("file_name").agg(bits.alias("bits")))
-    sized = lookup_join(keys.select("file_name", key).dropna(), sizes, "file_name")
-    located = locate_keys(sized, key, F.col("bits"))
-    blocks = build_blocks(located, hashes, ["file_name", "bits"], combine_first=False)
-    VersionedTable(keys.sparkSession, path).replace(blocks, {"key": key, "hashes": hashes})
-
-
-def search_file_index(spark: SparkSession, path: str, wanted: Sequence[str]) -> DataFrame:
-    """Say for each wanted key and indexed file whether the file ``must_read``.
-
-    Only the index is read. A file that holds the key is never ruled out.
-    """
-    index = VersionedTable(spark, path)
-    blocks, key = index.read(), index.notes["key"]
-    asked = blocks.withColumn(key, F.explode(F.lit(list(wanted)).cast("array<string>")))
-    is_hit = (F.col("block") == F.col("_block")) & has_key_bits("words", index.notes["hashes"])
-    return (
-        locate_keys(asked, key, F.col("bits"))
-        .groupBy(key, "file_name")
-        .agg(F.bool_or(is_hit).alias("must_read"))
-    )
+from linemill.storage.scratch import materialize
+
+# A whole word is stored in any case, and a filter of a few bits misses its rate badly.
+_MIN_BITS = 64
+
+
+@dataclass(frozen=True)
+class FileIndex:
+    """Filters of the column ``key``, held as rows of ``file_name, bits, block, words``."""
+
+    key: str
+    rate: float = DEFAULT_RATE
+
+    @property
+    def hashes(self) -> int:
+        """The number of bits that a key sets, which the rate alone decides."""
+        return max(1, round(bits_per_member(self.rate) * math.log(2)))
+
+    def build(self, rows: DataFrame) -> DataFrame:
+        """Build a filter for each ``file_name``, sized for that file's own distinct keys."""
+        keys = materialize(rows.select("file_name", self.key).dropna().distinct())
+        bits = F.greatest(F.ceil(F.count("*") * bits_per_member(self.rate)), F.lit(_MIN_BITS))
+        sizes = store(keys.groupBy("file_name").agg(bits.alias("bits")))
+        located = locate_keys(lookup_join(keys, sizes, "file_name"), self.key, F.col("bits"))
+        return build_blocks(located, self.hashes, ["file_name", "bits"], combine_first=False)
+
+    def search(self, filters: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        """Say for each wanted key and indexed file whether the file ``must_read``.
+
+        Only the filters are read. A file that holds the key is never ruled out.
+        """
+        asked = filters.withColumn(self.key, F.explode(F.lit(list(wanted)).cast("array<string>")))
+        is_hit = (F.col("block") == F.col("_block")) & has_key_bits("words", self.hashes)
+        return (
+            locate_keys(asked, self.key, F.col("bits"))
+            .groupBy(self.key, "file_name")
+            .agg(F.bool_or(is_hit).alias("must_read"))
+        )

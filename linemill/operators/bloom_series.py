@@ -1,22 +1,21 @@
 """Bloom filters of one shape, one per delivery, that are merged instead of being trained again."""
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.operators.bloom import (
     BloomFilter,
     BloomShape,
+    bits_set,
     build_blocks,
     common_shape,
     has_key_bits,
     locate_keys,
-    pack_blocks,
+    no_words,
     union_blocks,
-    unpack_blocks,
+    union_words,
 )
 from linemill.operators.lookup import Measured, lookup_join, store
 from linemill.storage.versioned import VersionedTable
@@ -33,40 +32,55 @@ class BloomSeries:
         """Return the filter of all deliveries together."""
         return BloomFilter(self.shape, union_blocks(self.blocks))
 
-    def running_merges(self, days: Sequence[date]) -> Measured:
-        """Store, for each of the series' sorted ``days``, the merge of all filters up to it.
+    def audit(self, keys: DataFrame, key: str) -> DataFrame:
+        """Check the merge of the filters up to each delivery against the keys that it should hold.
 
-        A word's running OR holds until the next day that changes the word, so the work follows
-        the size of the result and not the square of the number of days.
+        ``keys`` has each distinct key with the first day it was ``delivered_on``. Gives one row of
+        ``delivered_on, keys_so_far, keys_missed, bits_set`` per delivery.
         """
-        calendar = F.lit(list(days)).cast("array<date>")
-        by_day = Window.partitionBy("block", "word_no").orderBy("day_no")
-        words = (
-            unpack_blocks(
-                self.blocks.withColumn(
-                    "day_no", F.array_position(calendar, F.col("delivered_on")).cast("int")
-                ).repartition("block")
-            )
-            .withColumn("word", F.bit_or("word").over(by_day))
-            .withColumn("next_day_no", F.lead("day_no", default=len(days) + 1).over(by_day))
-        )
-        valid_days = F.slice(calendar, F.col("day_no"), F.col("next_day_no") - F.col("day_no"))
-        daily_words = words.withColumn("delivered_on", F.explode(valid_days))
-        return store(pack_blocks(daily_words, ["delivered_on"]))
-
-    def count_held(self, keys: DataFrame, key: str, merges: Measured) -> DataFrame:
-        """Count as ``keys_held``, for each running merge, the keys due by its day that it holds."""
-        located = locate_keys(keys, key, F.lit(self.shape.bits)).select(
-            F.col("_block").alias("block"), "_hash", "_width", F.col("delivered_on").alias("due")
+        days = self.blocks.agg(F.sort_array(F.collect_set("delivered_on"))).first()[0]
+        calendar = F.lit(days).cast("array<date>")
+        merges = store(self._running_merges(calendar))
+        # Merging only adds bits, so a key that passes on its first day passes on all later ones.
+        days_due = F.explode(F.filter(calendar, lambda day: day >= F.col("delivered_on")))
+        doubtful = self._rejected(keys, key, merges).withColumn("delivered_on", days_due)
+        missed = self._rejected(doubtful, key, merges)
+
+        def per_day(rows: DataFrame, figure: Column) -> DataFrame:
+            return rows.groupBy("delivered_on").agg(figure)
+
+        keys_so_far = F.sum("new_keys").over(Window.orderBy("delivered_on"))
+        return (
+            per_day(merges.rows, bits_set())
+            .join(per_day(keys, F.count("*").alias("new_keys")), "delivered_on", "left")
+            .join(per_day(missed, F.count("*").alias("keys_missed")), "delivered_on", "left")
+            .fillna(0)
+            .select("delivered_on", keys_so_far.alias("keys_so_far"), "keys_missed", "bits_set")
         )
+
+    def _running_merges(self, calendar: Column) -> DataFrame:
+        """Give the blocks of the merge of all filters up to each day of the ``calendar``."""
+
+        def add_day(merges: Column, day: Column) -> Column:
+            filters = F.filter("filters", lambda entry: entry["delivered_on"] == day)["words"]
+            merge = F.aggregate(filters, F.element_at(merges, -1), union_words)
+            return F.array_append(merges, merge)
+
+        merges = F.slice(F.aggregate(calendar, F.array(no_words()), add_day), 2, F.size(calendar))
+        by_day = F.inline(F.arrays_zip(calendar, merges)).alias("delivered_on", "words")
         return (
-            lookup_join(located, merges, "block")
-            .where(F.col("due") <= F.col("delivered_on"))
-            .where(has_key_bits("words", self.shape.hashes))
-            .groupBy("delivered_on")
-            .agg(F.count("*").alias("keys_held"))
+            self.blocks.groupBy("block")
+            .agg(F.collect_list(F.struct("delivered_on", "words")).alias("filters"))
+            .select("block", by_day)
         )
 
+    def _rejected(self, keys: DataFrame, key: str, merges: Measured) -> DataFrame:
+        """Keep the keys that the merge of their ``delivered_on`` does not hold."""
+        located = locate_keys(keys, key, F.lit(self.shape.bits))
+        blocks = merges.select("delivered_on", F.col("block").alias("_block"), "words")
+        probed = lookup_join(located, blocks, ["delivered_on", "_block"], "left")
+        return probed.where(~has_key_bits("words", self.shape.hashes)).select(*keys.columns)
+
 
 def extend_series(rows: DataFrame, key: str, shape: BloomShape, path: str) -> BloomSeries:
     """Store a filter for each ``delivered_on`` of the rows, next to those already at ``path``.

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.lookup import Measured, lookup_join, store
+from linemill.storage.scratch import materialize
 
 # No row is expanded into more pairs than two runs of this many items have between them.
 TILE_ITEMS = 256
 
+# A search for large sets stores its progress now and then, which keeps its plans short.
+_LEVELS_PER_WRITE = 5
+
 
 def repeated_pairs(rows: DataFrame, items: str, tile_items: int = TILE_ITEMS) -> DataFrame:
     """Find the pairs of items that share at least two rows, as ``item_a, item_b, n, lift``.
@@ -41,43 +45,54 @@ def repeated_pairs(rows: DataFrame, items: str, tile_items: int = TILE_ITEMS) ->
 def frequent_sets(rows: DataFrame, items: str, min_rows: int, min_share: Fraction) -> DataFrame:
     """Find every set of items, of any size, that enough rows hold, as sorted ``items`` and ``n``.
 
-    A set needs ``min_rows`` rows, and ``min_share`` of the rows that have any item. Sets grow by
-    one item per pass (Agrawal and Srikant, VLDB 1994): a row extends only the frequent sets that
-    it holds, and only by frequent items. Rows stay where they are, and just counts are shuffled.
+    A set needs ``min_rows`` rows, and ``min_share`` of the rows that have any item. Rows are cut
+    down to their frequent items, which makes most of them equal. Sets then grow by one item per
+    pass (Agrawal and Srikant, VLDB 1994): a row extends only the frequent sets that it holds, and
+    just their counts are shuffled.
     """
-    sets = _weighted_sets(rows, items)
-    is_frequent = F.col("n") >= max(min_rows, ceil(min_share * sets.totals["weight"]))
-    singles = store(_item_counts(sets.rows).where(is_frequent))
-
-    def extend(holders: DataFrame) -> DataFrame:
-        later_items = F.slice("all_items", F.col("used") + 1, F.size("all_items"))
-        grown = holders.select("*", F.posexplode(later_items).alias("skipped", "item"))
-        return lookup_join(grown, singles.select("item"), "item", "left_semi").select(
-            F.array_append("items", F.col("item")).alias("items"),
-            (F.col("used") + F.col("skipped") + 1).alias("used"),
-            "all_items",
-            "weight",
+    sets = store(
+        rows.where(F.size(items) > 0).select(
+            F.col(items).alias("items"),
+            F.lit(1).alias("weight"),
+            F.monotonically_increasing_id().alias("set_id"),
         )
-
-    holders = extend(
-        sets.rows.select(
-            F.array().cast(sets.rows.schema["items"].dataType).alias("items"),
-            F.lit(0).alias("used"),
-            F.col("items").alias("all_items"),
-            "weight",
+    )
+    is_frequent = F.col("n") >= max(min_rows, ceil(min_share * sets.count))
+    level = store(_item_counts(sets.rows).where(is_frequent))
+    found = [level.rows.select(F.array("item").alias("items"), "n")]
+
+    members = sets.rows.select("set_id", F.explode("items").alias("item"))
+    cut_down = (
+        lookup_join(members, level.select("item"), "item", "left_semi")
+        .groupBy("set_id")
+        .agg(F.collect_list("item").alias("items"))
+    )
+    holders = _extend(
+        _weighted_sets(cut_down, "items").rows.select(
+            F.slice("items", 1, 0).alias("items"), F.col("items").alias("later_items"), "weight"
         )
     )
-    found = [singles.rows.select(F.array("item").alias("items"), "n")]
-    level = singles
     # A frequent set that is one item larger has that many frequent subsets at this level.
     while level.count > len(found):
-        holders = extend(holders)
+        if len(found) % _LEVELS_PER_WRITE == 0:
+            holders = materialize(holders)
+        holders = _extend(holders)
         level = store(holders.groupBy("items").agg(F.sum("weight").alias("n")).where(is_frequent))
         holders = lookup_join(holders, level.select("items"), "items", "left_semi")
         found.append(level.rows)
     return reduce(DataFrame.unionByName, found)
 
 
+def _extend(holders: DataFrame) -> DataFrame:
+    """Add to the ``items`` of a row each of its ``later_items`` in turn."""
+    grown = holders.select("*", F.posexplode("later_items").alias("index", "item"))
+    return grown.select(
+        F.array_append("items", F.col("item")).alias("items"),
+        F.slice("later_items", F.col("index") + 2, F.size("later_items")).alias("later_items"),
+        "weight",
+    )
+
+
 def _weighted_sets(rows: DataFrame, items: str) -> Measured:
     """Store each distinct non-empty set once, sorted, with its number of rows as ``weight``."""
     sets = (

@@ -109,8 +109,8 @@ def salted_join(
         return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_slices": 1})
 
     position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    salted = with_slices(stored.withColumn("_position", position)).select(
-        *facts.columns, F.pmod("_position", "_slices").alias("_salt")
+    salted = with_slices(stored.select("*", position.alias("_salt"))).select(
+        *facts.columns, F.pmod("_salt", "_slices").alias("_salt")
     )
     copies = with_slices(dimension).select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_salt")

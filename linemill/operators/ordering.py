@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linemill.operators.lookup import lookup_join, store
 from linemill.storage.scratch import materialize
 
 # Spark pads the number in a file's name to five digits. Beyond that, names sort out of order.
@@ -41,28 +42,25 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def number_across_files(rows: DataFrame, file: str, index: str, place: str) -> DataFrame:
-    """Turn each row's ``index`` in its file, from 0, into its ``place`` in all files, from 1.
+def number_rows(rows: DataFrame, chunk: Sequence[str], place: str = "place") -> DataFrame:
+    """Number rows from 1 without shuffling them: chunk by chunk, and in a chunk as they lie.
 
-    Files count in name order. Only their row counts pass through a single task.
+    The ``chunk`` columns name and order the chunks, each an unbroken run of one partition's rows.
+    Those are stored with their position first, so that a task which is run again gives the same
+    numbers. Only the chunks' row counts pass through a single task.
     """
-    earlier_files = Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        rows.groupBy(file)
-        .count()
-        .select(file, F.zeroifnull(F.sum("count").over(earlier_files)).alias("_rows_before"))
+    stored = materialize(rows.withColumn("_position", F.monotonically_increasing_id()))
+    rows_before = F.sum("_rows").over(Window.orderBy(*chunk)) - F.col("_rows")
+    offsets = (
+        stored.groupBy(*chunk)
+        .agg(F.count("*").alias("_rows"), F.min("_position").alias("_start"))
+        .select(*chunk, (rows_before + 1 - F.col("_start")).alias("_offset"))
     )
-    numbered = rows.join(starts, file).withColumn(place, F.col("_rows_before") + F.col(index) + 1)
-    return numbered.drop("_rows_before")
+    number = F.col("_position") + F.col("_offset")
+    return lookup_join(stored, store(offsets), chunk).select(*rows.columns, number.alias(place))
 
 
 def with_place(rows: DataFrame, *keys: str) -> DataFrame:
-    """Add each row's ``place``, from 1, in the total order of ``keys``.
-
-    The sorted rows are written out first. That fixes their files and positions, so a task that
-    is run again gives the same numbers.
-    """
-    stored = materialize(sort_by_key(rows, *keys)).select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    return number_across_files(stored, "_file", "_row", "place").drop("_file", "_row")
+    """Add each row's ``place``, from 1, in the total order of ``keys``."""
+    ranges = sort_by_key(rows, *keys).withColumn("_range", F.spark_partition_id())
+    return number_rows(ranges, ["_range"]).drop("_range")

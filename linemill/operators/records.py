@@ -65,9 +65,12 @@ def project_attributes(
 def with_attribute_map(rows: DataFrame, column: str = "line") -> DataFrame:
     """Add all of a line's XML attributes as the map ``attributes``, whatever their names."""
     pairs = F.col("attributes")
-    last_values = F.map_from_entries(F.filter(pairs, lambda p, i: is_last_of_name(pairs, p, i)))
-    scanned = rows.withColumn("attributes", attribute_pairs(F.col(column)))
-    return scanned.withColumn("attributes", evaluated_once(last_values))
+    counting = F.filter(pairs, lambda pair, index: is_last_of_name(pairs, pair, index))
+    return (
+        rows.withColumn("attributes", attribute_pairs(F.col(column)))
+        .withColumn("attributes", counting)
+        .withColumn("attributes", evaluated_once(F.map_from_arrays(pairs["name"], pairs["value"])))
+    )
 
 
 def explode_attributes(rows: DataFrame, column: str = "line") -> DataFrame:

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from linemill.functions.times import MINUTE_MS, months_apart, utc_date, utc_month
 from linemill.jobs.counts import read_user_summary, summarise_users
+from linemill.jobs.sketches import estimate_monthly_users, sketch_monthly_users
 from linemill.layouts.forum import comment_records, timed_records
 from linemill.operators.aggregates import count_by_key, min_max_count, sessionize
-from linemill.operators.sketches import distinct_sketch, quantiles
+from linemill.operators.sketches import quantiles
 from linemill.sources.archive import read_line_table, restore_table
-from linemill.storage.scratch import materialize, scratch_path
+from linemill.storage.scratch import scratch_path
 
 
 def user_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the dump files as each user's first time, last time and count, and read that back."""
+    """Write each user's first time, last time and count from the dump files, and read that back."""
     output = scratch_path(spark, "user-summary")
     summarise_users(spark, restore_table(spark, data_dir, "comment_lines"), output)
     return read_user_summary(spark, output)
@@ -52,7 +53,8 @@ def post_thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each UTC day's comments, active users, first-time users and last-time users."""
     records = timed_records(_comment_lines(spark, data_dir))
-    user_days = count_by_key(records, "user_id", utc_date(F.col("created_at")).alias("activity_date"))
+    dated = records.withColumn("activity_date", utc_date(F.col("created_at")))
+    user_days = count_by_key(dated, "user_id", "activity_date")
     # A user has at most one row per day here, so even a bot's window is small.
     day, per_user = F.col("activity_date"), Window.partitionBy("user_id")
     return (
@@ -69,12 +71,13 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users by the month of their first comment, and count who returns in each later month."""
+    """Group users by the month of their first comment, and count who returns in later months."""
     records = timed_records(_comment_lines(spark, data_dir))
-    user_months = records.select("user_id", utc_month(F.col("created_at")).alias("month")).distinct()
+    user_months = records.select("user_id", utc_month(F.col("created_at")).alias("month"))
     # Every user of a cohort is active in its first month, which is therefore its fullest.
     return (
-        user_months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+        user_months.distinct()
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
         .groupBy("cohort", months_apart(F.col("cohort"), F.col("month")).alias("months_after"))
         .agg(F.count("*").alias("n_users"))
         .withColumn("cohort_size", F.max("n_users").over(Window.partitionBy("cohort")))
@@ -90,17 +93,9 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct commenters per month, and overall from the months' stored sketches."""
-    period = F.substring(utc_date(F.col("created_at")).cast("string"), 1, len("yyyy-MM"))
-    months = materialize(
-        timed_records(_comment_lines(spark, data_dir))
-        .groupBy(period.alias("period"))
-        .agg(F.count("*").alias("n"), distinct_sketch("user_id").alias("users"))
-    )
-    overall = months.groupBy(F.lit("all").alias("period")).agg(
-        F.sum("n").alias("n"), F.hll_union_agg("users").alias("users")
-    )
-    estimate = F.hll_sketch_estimate("users").alias("users_estimate")
-    return months.unionByName(overall).select("period", "n", estimate)
+    table = scratch_path(spark, "monthly-users")
+    sketch_monthly_users(_comment_lines(spark, data_dir), table)
+    return estimate_monthly_users(spark, table)
 
 
 def activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ def tagged_input_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_variant_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the lookup, report and warehouse joins disagree, from one pass over the players."""
+    """Show where the lookup, report and warehouse joins give different counts."""
     champion_lines, player_lines = _lines(spark, data_dir)
     listed = (
         champion_fields(champion_lines)
@@ -121,7 +121,7 @@ def join_variant_compare(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("has_int_wins"), usable).alias("report_n"),
         F.when(F.col("n") > 0, F.col("champion_rows") * F.col("n")).alias("warehouse_n"),
     )
-    return variants.withColumn("agree", F.expr("lookup_n <=> report_n AND report_n <=> warehouse_n"))
+    return variants.selectExpr("*", "lookup_n <=> report_n AND report_n <=> warehouse_n AS agree")
 
 
 def non_champion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

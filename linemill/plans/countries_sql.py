@@ -1,6 +1,6 @@
 """What the champion-country queries return, as DuckDB SQL."""
 
-from linemill.plans.common_sql import CHAMPION_REPORT, CHAMPIONS, PLAYERS, capitalised, normal_form
+from linemill.plans.common_sql import CHAMPION_REPORT, CHAMPIONS, PLAYERS, normal_form
 
 NATIONALITY_COUNTS = f"""
 WITH {PLAYERS}
@@ -47,7 +47,8 @@ FROM report LEFT JOIN old_report USING (country)
 
 PLAYERS_WITH_WINS = f"""
 WITH {PLAYERS}, {CHAMPIONS}
-SELECT line_id, player_name, club, country, wins FROM players JOIN champions ON nationality = country
+SELECT line_id, player_name, club, country, wins
+FROM players JOIN champions ON nationality = country
 """
 
 TAGGED_INPUTS = f"""

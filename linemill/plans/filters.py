@@ -1,16 +1,18 @@
 """Queries that train, use and check Bloom filters."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import is_capitalised
 from linemill.jobs.champions import train_filter
-from linemill.jobs.screening import audit_filter, find_comments, index_comment_files, screen_comments
+from linemill.jobs.indexes import files_to_read, find_comments, index_commenters
+from linemill.jobs.screening import audit_filter, screen_comments
 from linemill.layouts.football import champion_listings, player_fields
 from linemill.layouts.forum import (
     account_listings,
     comment_fields,
     comment_records,
+    records_of,
     reputable_listings,
 )
 from linemill.operators.aggregates import count_by_key
@@ -23,13 +25,12 @@ from linemill.operators.bloom import (
     save_bloom,
     train_bloom,
 )
-from linemill.operators.bloom_index import search_file_index
 from linemill.operators.bloom_series import extend_series
 from linemill.operators.joins import audit_pruning
 from linemill.operators.lookup import store
 from linemill.operators.ordering import limit_rows
 from linemill.plans.cutoffs import MID_YEAR
-from linemill.sources.archive import delivery_days, read_line_table, restore_table
+from linemill.sources.archive import read_line_table, restore_table
 from linemill.sources.text import read_delimited
 from linemill.storage.scratch import materialize, scratch_path
 
@@ -62,7 +63,7 @@ def bloom_probe_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_prune_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many players a filter of the champions spares the join, and how many it doesn't."""
+    """Measure how many players a filter of the champions stops, and how many pass it in vain."""
     listings = champion_listings(read_line_table(spark, data_dir, "champion_lines"))
     country = F.when(is_capitalised(F.col("nationality")), F.col("nationality")).alias("country")
     facts = player_fields(read_line_table(spark, data_dir, "player_lines")).select(country)
@@ -73,7 +74,8 @@ def join_prune_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of today's reputable users, and comments, a filter from mid-year would lose."""
     is_old = (F.col("reputable_since") < MID_YEAR).alias("is_old")
-    users = store(_reputable_since(spark, data_dir).select("user_id", is_old), old=F.count_if("is_old"))
+    reputable = _reputable_since(spark, data_dir).select("user_id", is_old)
+    users = store(reputable, old=F.count_if("is_old"))
     old = train_bloom(users.rows.where("is_old"), "user_id", members=users.totals["old"])
     bloom_filter = scratch_path(spark, "filter")
     save_bloom(old, bloom_filter)
@@ -91,17 +93,8 @@ def bloom_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     series = extend_series(ids, "comment_id", shape, scratch_path(spark, "filters"))
     save_bloom(series.merged(), scratch_path(spark, "merged-filter"))
 
-    merges = series.running_merges(delivery_days(series.blocks))
-    days = (
-        merges.rows.groupBy("delivered_on")
-        .agg(bits_set())
-        .join(count_by_key(first_seen.rows, "delivered_on"), "delivered_on", "left")
-        .join(series.count_held(first_seen.rows, "comment_id", merges), "delivered_on", "left")
-        .fillna(0)
-        .withColumn("keys_so_far", F.sum("n").over(Window.orderBy("delivered_on")))
-    )
-    missed = (F.col("keys_so_far") - F.col("keys_held")).alias("keys_missed")
-    return days.select("delivered_on", "keys_so_far", *shape.columns(), missed, "bits_set")
+    audit = series.audit(first_seen.rows, "comment_id")
+    return audit.select("delivered_on", "keys_so_far", *shape.columns(), "keys_missed", "bits_set")
 
 
 def bloom_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +132,13 @@ def bloom_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bloom_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index every dump file, and say which ones a search for the ten top users has to read."""
-    index, wanted = scratch_path(spark, "index"), _top_users(spark, data_dir)
-    counts = index_comment_files(read_line_table(spark, data_dir, "comment_lines"), index)
+    index, lines = scratch_path(spark, "index"), read_line_table(spark, data_dir, "comment_lines")
+    index_commenters(lines, index)
+    wanted = _top_users(spark, data_dir)
+    true_counts = count_by_key(records_of(lines, wanted), "user_id", "file_name")
     return (
-        search_file_index(spark, index, wanted)
-        .join(counts.where(F.col("user_id").isin(wanted)), ["user_id", "file_name"], "left")
+        files_to_read(spark, index, wanted)
+        .join(true_counts, ["user_id", "file_name"], "left")
         .select("user_id", "file_name", F.zeroifnull("n").alias("n"), "must_read")
     )
 
@@ -151,7 +146,7 @@ def bloom_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def indexed_comment_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch all records of the ten top users, skipping the files that the index rules out."""
     index, lines = scratch_path(spark, "index"), read_line_table(spark, data_dir, "comment_lines")
-    index_comment_files(lines, index)
+    index_commenters(lines, index)
     return find_comments(lines, index, _top_users(spark, data_dir))
 
 
@@ -164,4 +159,5 @@ def _top_users(spark: SparkSession, data_dir: str) -> list[str]:
     """Return the ten ids with the greatest reputation on any line."""
     listings = account_listings(read_line_table(spark, data_dir, "user_lines"), "reputation")
     best = listings.groupBy("user_id").agg(F.max("reputation").alias("reputation")).dropna()
-    return [row.user_id for row in limit_rows(best, 10, [F.desc("reputation"), "user_id"]).collect()]
+    top = limit_rows(best, 10, [F.desc("reputation"), "user_id"])
+    return [row.user_id for row in top.collect()]

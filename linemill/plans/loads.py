@@ -41,7 +41,8 @@ def player_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's first time, last time and count, then merge in later deliveries."""
-    return _start_then_update(merge_user_activity, read_line_table(spark, data_dir, "comment_lines"))
+    lines = read_line_table(spark, data_dir, "comment_lines")
+    return _start_then_update(merge_user_activity, lines)
 
 
 def comment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

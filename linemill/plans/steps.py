@@ -181,8 +181,8 @@ def partition_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five archive rows with the most page views."""
-    archive = football.with_player_types(read_table(spark, data_dir, "player_archive"), "page_views")
-    top = ordering.limit_rows(archive, 5, order_by=[F.desc("page_views"), "row_id"])
+    rows = football.with_player_types(read_table(spark, data_dir, "player_archive"), "page_views")
+    top = ordering.limit_rows(rows, 5, order_by=[F.desc("page_views"), "row_id"])
     return top.select("row_id", "player_name", "page_views")
 
 
@@ -199,7 +199,8 @@ def normalize_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the archive's ages, page views and points as ints, with null for other text."""
-    figures = (casts.cast_int(F.col(name)).alias(name) for name in ("age", "page_views", "fpl_points"))
+    names = ("age", "page_views", "fpl_points")
+    figures = (casts.cast_int(F.col(name)).alias(name) for name in names)
     return read_table(spark, data_dir, "player_archive").select("row_id", *figures)
 
 

@@ -62,7 +62,9 @@ SELECT user_id, count(*) AS n FROM records SEMI JOIN reputable USING (user_id) G
 
 ALL_REPUTABLE_COUNTS = f"""
 WITH {COMMENTS}, {ACCOUNTS}
-SELECT user_id, count(line_id) AS n FROM reputable LEFT JOIN records USING (user_id) GROUP BY user_id
+SELECT user_id, count(line_id) AS n
+FROM reputable LEFT JOIN records USING (user_id)
+GROUP BY user_id
 """
 
 BEST_REPUTATION_AND_COUNT = f"""

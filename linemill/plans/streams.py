@@ -59,7 +59,7 @@ def stream_reputable_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_new_user_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the arriving comments and accounts to find what was written in an account's first week."""
+    """Join the two arriving dumps to find the comments written in an account's first week."""
     folder = scratch_path(spark, "stream")
     dumps = [read_line_table(spark, data_dir, name) for name in ("comment_lines", "user_lines")]
     replay(dumps, partial(comments.keep_first_week_comments, folder=folder))

@@ -5,22 +5,22 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.evaluation import evaluated_once
-from linemill.functions.text import normalize_token, split_tokens
 from linemill.jobs.counts import (
     count_tokens,
     merge_token_counts,
     read_token_counts,
     save_token_counts,
 )
+from linemill.jobs.indexes import index_tokens, read_token_index
+from linemill.jobs.sketches import estimate_token_counts, sketch_tokens
+from linemill.layouts.keywords import word_sets
 from linemill.operators.aggregates import count_by_key
 from linemill.operators.cooccurrence import frequent_sets, repeated_pairs
 from linemill.operators.ordering import top_per_group
 from linemill.operators.records import explode_words
-from linemill.operators.sketches import CountMin
 from linemill.plans.cutoffs import MID_YEAR
 from linemill.sources.archive import read_line_table, restore_table, split_deliveries
-from linemill.storage.scratch import materialize, scratch_path
+from linemill.storage.scratch import scratch_path
 
 
 def token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count two halves of the year separately, then merge their saved text results."""
-    halves = split_deliveries(read_line_table(spark, data_dir, "token_lines"), MID_YEAR)
+    halves = split_deliveries(_token_lines(spark, data_dir), MID_YEAR)
     saved = {name: scratch_path(spark, name) for name in ("earlier", "later")}
     for lines, output in zip(halves, saved.values()):
         save_token_counts(lines, output)
@@ -41,65 +41,39 @@ def token_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tokens_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twenty most frequent non-empty tokens of each delivery."""
-    counts = _counts_by_delivery(spark, data_dir).where(F.col("word") != "")
+    words = explode_words(_token_lines(spark, data_dir)).where(F.col("word") != "")
+    counts = count_by_key(words, "delivered_on", "word")
     top = top_per_group(counts, "delivered_on", [F.desc("n"), "word"], k=20)
     return top.select("delivered_on", "place", "word", "n")
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index each non-empty token with its occurrences, its lines and the files that hold it.
-
-    The stored index has one small row per token and file. Only the returned view gathers a
-    token's file names, so it grows with the number of files and never with the occurrences.
-    """
-    words, position = F.col("words"), F.col("position")
-    is_first_in_line = ~F.get(words, position - 1).eqNullSafe(F.col("word"))
-    postings = materialize(
-        _word_lists(spark, data_dir)
-        .select("*", F.posexplode(words).alias("position", "word"))
-        .groupBy("word", "file_name")
-        .agg(F.count("*").alias("n"), F.count_if(is_first_in_line).alias("n_lines"))
-    )
-    return postings.groupBy("word").agg(
-        F.sum("n").alias("n"),
-        F.sum("n_lines").alias("n_lines"),
-        F.sort_array(F.collect_list("file_name")).alias("file_names"),
-    )
+    """Index each non-empty token with its occurrences, its lines and the files that hold it."""
+    table = scratch_path(spark, "token-index")
+    index_tokens(_token_lines(spark, data_dir), table)
+    return read_token_index(spark, table)
 
 
 def token_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the token pairs that share two lines or more, and how far that exceeds chance."""
-    pairs = repeated_pairs(_word_sets(spark, data_dir), "words")
+    pairs = repeated_pairs(word_sets(_token_lines(spark, data_dir)), "words")
     return pairs.withColumnsRenamed({"item_a": "word_a", "item_b": "word_b"})
 
 
 def frequent_token_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every set of tokens that is in at least ten lines, and in one line out of 200."""
-    sets = frequent_sets(_word_sets(spark, data_dir), "words", 10, Fraction(1, 200))
-    return sets.select(
+    lines = word_sets(_token_lines(spark, data_dir))
+    return frequent_sets(lines, "words", min_rows=10, min_share=Fraction(1, 200)).select(
         F.array_join("items", ",").alias("words"), F.size("items").alias("n_words"), "n"
     )
 
 
 def token_frequency_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a fixed-size sketch per delivery, and estimate each token's count from their merge."""
-    counts = materialize(_counts_by_delivery(spark, data_dir))
-    sketch = CountMin.sized_for(error=0.0001, miss_rate=0.005)
-    stored = materialize(sketch.build(counts, "word", ["delivered_on"]))
-    return sketch.estimate(counts.select("word"), "word", stored)
-
-
-def _counts_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    words = explode_words(read_line_table(spark, data_dir, "token_lines"))
-    return count_by_key(words, "delivered_on", "word")
-
-
-def _word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each line's non-empty ``words`` in sorted order, repeats included."""
-    words = F.array_remove(F.transform(split_tokens(F.col("line")), normalize_token), "")
-    lines = read_line_table(spark, data_dir, "token_lines")
-    return lines.select("file_name", evaluated_once(F.sort_array(words)).alias("words"))
+    table, lines = scratch_path(spark, "token-sketches"), _token_lines(spark, data_dir)
+    sketch_tokens(lines, table)
+    return estimate_token_counts(explode_words(lines), table)
 
 
-def _word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _word_lists(spark, data_dir).select(F.array_distinct("words").alias("words"))
+def _token_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_line_table(spark, data_dir, "token_lines")

@@ -136,7 +136,7 @@ def top_players_per_champion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def urgent_orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the urgent orders of each customer with a balance above 9000, even if there are none."""
+    """Count the urgent orders of each customer with a balance above 9000, even if 0."""
     balance = F.col("c_acctbal")
     customers = read_table(spark, data_dir, "customer").where((balance > 9000) & ~F.isnan(balance))
     urgent = read_table(spark, data_dir, "orders").where(F.col("o_orderpriority") == "1-URGENT")

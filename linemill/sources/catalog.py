@@ -11,12 +11,13 @@ from linemill.functions.text import NULL_MARK
 from linemill.sources.text import Paths, read_delimited
 from linemill.storage.scratch import scratch_path
 
-# Spark's CSV reader takes a bare empty field for null, and skips lines that look blank. With
-# every field quoted and nothing trimmed, any text comes back from the table as it went in.
+# By default Spark's CSV reader takes a bare empty field for null, skips lines that look blank and
+# drops NUL characters. With these options, any text comes back from the table as it went in.
 _LOSSLESS_CSV = {
     "nullValue": NULL_MARK,
     "quoteAll": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

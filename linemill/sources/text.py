@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import NULL_MARK, split_fields
-from linemill.operators.ordering import number_across_files
+from linemill.operators.ordering import number_rows
 from linemill.operators.records import project_fields, with_attribute_map
 
 Paths = str | list[str]
@@ -18,21 +18,14 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read ``line_id, file_name, line``, counting from 1 through the files in name order.
-
-    Each file is numbered by one task, so this suits many files of moderate size.
-    """
+    """Read ``line_id, file_name, line``, counting from 1 through the files in name order."""
     lines = read_lines(spark, paths).select(
         "line",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
-    in_file = Window.partitionBy("file").orderBy("split_start", "read_order")
-    indexed = lines.withColumn("read_order", F.monotonically_increasing_id()).withColumn(
-        "index", F.row_number().over(in_file) - 1
-    )
     escaped_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
-    return number_across_files(indexed, "file", "index", "line_id").select(
+    return number_rows(lines, ["file", "split_start"], "line_id").select(
         "line_id", F.url_decode(escaped_name).alias("file_name"), "line"
     )
 

@@ -51,13 +51,21 @@ class FileSystem:
         finally:
             stream.close()
 
-    def make_temporary_folder(self, parent: str) -> str:
+    def folder_until_exit(self, parent: str) -> str:
         """Make a new folder in ``parent`` that is removed when the Spark application exits."""
-        folder = posixpath.join(parent, f"linemill-{uuid.uuid4().hex}")
-        self._hadoop.mkdirs(self._path(folder))
+        folder = self._make_new_folder(parent)
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder in ``parent`` that is removed when the block ends."""
+        folder = self._make_new_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
     @contextmanager
     def publishing(self, path: str) -> Iterator[str]:
         """Yield a hidden name to write to, and rename it to ``path`` if the block succeeds.
@@ -76,3 +84,8 @@ class FileSystem:
         except BaseException:
             self._hadoop.delete(self._path(draft), True)
             raise
+
+    def _make_new_folder(self, parent: str) -> str:
+        folder = posixpath.join(parent, f"linemill-{uuid.uuid4().hex}")
+        self._hadoop.mkdirs(self._path(folder))
+        return folder

@@ -8,8 +8,11 @@ from linemill.storage.versioned import Notes, VersionedTable
 
 Combine = Callable[[DataFrame], DataFrame]
 
-# A deferred rewrite falls due when the waiting rows reach this share of the table, or this
-# number of folders.
+# A table up to this size is simply rewritten by every upsert.
+REWRITE_LIMIT_SETTING = "spark.linemill.rewriteLimitBytes"
+DEFAULT_REWRITE_LIMIT = 1 << 30
+
+# A larger one is rewritten when the waiting rows reach this share of it, or this many folders.
 _MAX_WAITING_SHARE = 0.25
 _MAX_WAITING_PARTS = 32
 
@@ -21,17 +24,14 @@ class KeyedTable:
     same result however the rows are ordered or split. As it aggregates before it shuffles, a hot
     key needs no special care.
 
-    An upsert rewrites the table. When upserts are frequent, give ``defer_above`` in bytes: beyond
-    that size new rows wait next to the table, are merged into every read, and are written into it
-    once they are a fair share of it. The bytes written then follow the input, not the table.
+    New rows for a large table wait next to it, are merged into every read, and are written into
+    it once they are a fair share of it. The cost of upserts thus follows the input, not the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, combine: Combine, defer_above: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, combine: Combine):
         self._table = VersionedTable(spark, path)
         self._combine = combine
-        self._defer_above = defer_above
+        self._rewrite_limit = int(spark.conf.get(REWRITE_LIMIT_SETTING, str(DEFAULT_REWRITE_LIMIT)))
 
     @property
     def notes(self) -> Notes:
@@ -45,18 +45,15 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, notes: Notes) -> None:
         """Update known keys and insert new ones, in one step that also records ``notes``."""
-        if not self._table.exists:
-            self._table.replace(self._combine(rows), notes)
-        elif self._can_defer():
+        if not self._table.exists or self._rows_can_wait():
             self._table.append(self._combine(rows), notes)
         else:
             self._table.replace(self._combine(self._table.read().unionByName(rows)), notes)
 
-    def _can_defer(self) -> bool:
+    def _rows_can_wait(self) -> bool:
         merged, *waiting = self._table.part_sizes
         return (
-            self._defer_above is not None
-            and merged > self._defer_above
+            merged > self._rewrite_limit
             and sum(waiting) < _MAX_WAITING_SHARE * merged
             and len(waiting) < _MAX_WAITING_PARTS
         )

@@ -6,6 +6,9 @@ Nothing is held on an executor's own disk or memory, so losing one costs only it
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +17,27 @@ from linemill.storage.filesystem import FileSystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path that all executors can reach. It lasts until the application exits."""
-    root = _shared_folder(spark)
-    if root not in _run_folders:
-        _run_folders[root] = FileSystem(spark, root).make_temporary_folder(root)
-    return f"{_run_folders[root]}/{label}-{uuid.uuid4().hex}"
+    """Return an unused path that all executors can reach.
+
+    It lasts until the application exits, or until the enclosing :func:`scratch_scope` ends.
+    """
+    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block used, which a stream would otherwise pile up."""
+    parent = _run_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        outer_scope = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer_scope)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    root = _shared_folder(spark)
+    if root not in _run_folders:
+        _run_folders[root] = FileSystem(spark, root).folder_until_exit(root)
+    return _run_folders[root]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -86,12 +86,13 @@ class VersionedTable:
     ) -> None:
         part = f"{_PART_COLUMN}=p{uuid.uuid4().hex}"
         rows.write.parquet(self._folder(part), partitionBy=list(partition_by))
+        number = self._version["number"] + 1
         version = {
-            "number": self._version["number"] + 1,
+            "number": number,
             "schema": rows.schema.jsonValue(),
             "parts": {**kept_parts, part: self._files.size(self._folder(part))},
             "notes": notes or {},
         }
-        with self._files.publishing(f"{self._path}/versions/{version['number']:010d}.json") as draft:
+        with self._files.publishing(f"{self._path}/versions/{number:010d}.json") as draft:
             self._files.write_text(draft, json.dumps(version))
         self._version = version

@@ -1,6 +1,6 @@
 """Watching folders, and writing each micro-batch to a table exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from linemill.sources.archive import LINE_SCHEMA
 from linemill.storage.keyed import Combine, KeyedTable
-from linemill.storage.versioned import VersionedTable
-
-# A summary up to this size is simply rewritten by every batch.
-_REWRITE_LIMIT_BYTES = 1 << 30
+from linemill.storage.scratch import scratch_scope
+from linemill.storage.versioned import Notes, VersionedTable
 
 
 def watch_text_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -28,9 +26,13 @@ def for_each_batch(
     stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Prepare a stream whose checkpoint lies in ``folder``, next to the tables it belongs with."""
-    return stream.writeStream.foreachBatch(process).option(
-        "checkpointLocation", f"{folder}/checkpoint"
-    )
+
+    def process_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            process(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(process_and_tidy_up)
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -47,21 +49,34 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Append rows unless the table already has this batch, and return the whole table."""
+def append_batch(
+    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+) -> VersionedTable:
+    """Append rows unless the table already has this batch, and return the table."""
     table = VersionedTable(rows.sparkSession, path)
-    if batch_id > table.notes.get("last_batch", -1):
-        table.append(rows, {"last_batch": batch_id})
-    return table.read()
+    if _lacks_batch(table.notes, batch_id):
+        table.append(rows, {"last_batch": batch_id}, partition_by)
+    return table
 
 
 def upsert_batch(rows: DataFrame, path: str, batch_id: int, combine: Combine) -> None:
     """Merge rows into a keyed table unless it already has this batch."""
-    table = KeyedTable(rows.sparkSession, path, combine, defer_above=_REWRITE_LIMIT_BYTES)
-    if batch_id > table.notes.get("last_batch", -1):
+    table = KeyedTable(rows.sparkSession, path, combine)
+    if _lacks_batch(table.notes, batch_id):
         table.upsert(rows, {"last_batch": batch_id})
 
 
+def _lacks_batch(notes: Notes, batch_id: int) -> bool:
+    """Only the latest batch is ever repeated. Any other jump would lose or double some rows."""
+    last_batch = notes.get("last_batch", -1)
+    if batch_id not in (last_batch, last_batch + 1):
+        raise ValueError(
+            f"the checkpoint is at batch {batch_id} and the table at {last_batch}; "
+            "they do not belong together"
+        )
+    return batch_id > last_batch
+
+
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest, as a late one may be.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

@@ -4,17 +4,19 @@ Each ``keep_`` function returns a writer for the caller to start with a trigger
 or to ``drain``. The matching ``read_`` function reads the result from the same ``folder``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linemill.functions.times import DAY_MS, period_number
 from linemill.layouts.forum import account_listings, comment_records, reputable_users, timed_records
 from linemill.operators.bloom import load_bloom, prune_for_join, save_bloom, train_bloom
-from linemill.operators.lookup import lookup_join, measure
+from linemill.operators.lookup import lookup_join, measure, store
 from linemill.operators.records import union_inputs
 from linemill.storage.versioned import VersionedTable
-from linemill.streaming.batches import append_batch, cached, for_each_batch
+from linemill.streaming.batches import append_batch, for_each_batch
 
 WEEK_MS = 7 * DAY_MS
 
@@ -25,25 +27,20 @@ _NO_WEEK = -1_000_000
 def keep_distinct_comments(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Store each record once, however often and however late its exact text is delivered again.
 
-    Texts are compared by SHA-256. A copy was created in the same week as its original, so a batch
-    reads only the stored digests of the weeks that it touches, and no stored text.
+    Texts are compared by SHA-256, so no stored text is read. A copy was created in the same week as
+    its original, so a batch is compared only with the stored digests of the weeks that it touches.
     """
     path = f"{folder}/comments"
+    week = F.coalesce(_week("created_at"), F.lit(_NO_WEEK))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        digested = batch.select("line", F.unhex(F.sha2("line", 256)).alias("digest"))
+        fresh = digested.dropDuplicates(["digest"])
         table = VersionedTable(batch.sparkSession, path)
-        records = comment_records(batch.select("line").distinct(), "comment_id").withColumns(
-            {
-                "digest": F.unhex(F.sha2("line", 256)),
-                "week": F.coalesce(period_number(F.col("created_at"), WEEK_MS), F.lit(_NO_WEEK)),
-            }
-        )
-        if not table.exists:
-            append_batch(records, path, batch_id)
-            return
-        with cached(records):
-            known = _in_weeks_of(table.read(), records).select("digest")
-            append_batch(records.join(known, "digest", "left_anti"), path, batch_id)
+        if table.exists:
+            weeks = comment_records(batch).agg(F.collect_set(week)).first()[0]
+            fresh = fresh.join(table.read().where(_in_weeks(weeks)), "digest", "left_anti")
+        append_batch(comment_records(fresh, "comment_id").withColumn("week", week), path, batch_id)
 
     return for_each_batch(lines, folder, process)
 
@@ -90,32 +87,18 @@ def keep_first_week_comments(
 ) -> DataStreamWriter:
     """Join two arriving dumps to store the comments written in an account's first week.
 
-    Either side may come first, so the join columns of both are stored. A batch matches its own
-    comments with all sign-ups, and earlier comments with its own sign-ups; thus each pair is
-    found exactly once. The join is on user and week, which lets it skip the stored weeks that
-    the batch does not touch.
+    Either side may come first, so the join columns of both are stored. A pair is found by the
+    batch that brings its later half, and thus exactly once. The join is on user and week, which
+    lets a batch skip the stored weeks that it does not touch.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        def remember(rows: DataFrame, name: str) -> DataFrame:
-            return append_batch(rows.withColumn("batch", F.lit(batch_id)), f"{folder}/{name}", batch_id)
-
-        arrived_sign_ups = _sign_ups(batch.where(F.col("origin") == "users"))
-        known = VersionedTable(batch.sparkSession, f"{folder}/sign_ups")
-        if known.exists:
-            arrived_sign_ups = arrived_sign_ups.join(known.read(), arrived_sign_ups.columns, "left_anti")
-        sign_ups = remember(arrived_sign_ups, "sign_ups")
-        comments = remember(_weekly_comments(batch.where(F.col("origin") == "comments")), "comments")
-
-        is_new = F.col("batch") == batch_id
-        new_comments, new_sign_ups = comments.where(is_new), sign_ups.where(is_new)
-        matches = _first_week_matches(new_comments, _in_weeks_of(sign_ups, new_comments)).union(
-            _first_week_matches(_in_weeks_of(comments.where(~is_new), new_sign_ups), new_sign_ups)
-        )
-        append_batch(matches, f"{folder}/matches", batch_id)
+        arrived = batch.withColumn("batch", F.lit(batch_id)).sortWithinPartitions("origin", "week")
+        seen = append_batch(arrived, f"{folder}/seen", batch_id, ["origin"]).read()
+        append_batch(_first_week_matches(seen, batch_id), f"{folder}/matches", batch_id)
 
-    both = union_inputs({"comments": comment_lines, "users": user_lines})
-    return for_each_batch(both, folder, process)
+    both = {"comments": _weekly_comments(comment_lines), "users": _weekly_sign_ups(user_lines)}
+    return for_each_batch(union_inputs(both), folder, process)
 
 
 def read_first_week_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,26 +106,42 @@ def read_first_week_comments(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(spark, f"{folder}/matches").read()
 
 
-def _in_weeks_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Narrow a table's scan to the weeks that occur in ``arrived``, which the calendar bounds."""
-    weeks = arrived.agg(F.collect_set("week")).first()[0]
-    return stored.where(f"week IN ({', '.join(map(str, weeks)) or 'NULL'})")
+def _week(time: str) -> Column:
+    return period_number(F.col(time), WEEK_MS)
+
+
+def _in_weeks(weeks: Iterable[int]) -> Column:
+    """Narrow a table's scan to some weeks. The calendar bounds their number."""
+    return F.expr(f"week IN ({', '.join(map(str, weeks)) or 'NULL'})")
 
 
 def _weekly_comments(lines: DataFrame) -> DataFrame:
-    week = period_number(F.col("created_at"), WEEK_MS)
-    return timed_records(lines).select("line_id", "user_id", "created_at", week.alias("week"))
+    comments = timed_records(lines).select("line_id", "user_id", "created_at")
+    return comments.withColumn("week", _week("created_at"))
 
 
-def _sign_ups(lines: DataFrame) -> DataFrame:
-    """List each distinct sign-up under both calendar weeks that its first seven days can touch."""
-    sign_ups = account_listings(lines, "joined_at").select("user_id", "joined_at").dropna().distinct()
-    week = period_number(F.col("joined_at"), WEEK_MS)
+def _weekly_sign_ups(lines: DataFrame) -> DataFrame:
+    """List each sign-up under both calendar weeks that its first seven days can touch."""
+    sign_ups = account_listings(lines, "joined_at").select("user_id", "joined_at").dropna()
+    week = _week("joined_at")
     return sign_ups.withColumn("week", F.explode(F.array(week, week + 1)))
 
 
-def _first_week_matches(comments: DataFrame, sign_ups: DataFrame) -> DataFrame:
-    pairs = lookup_join(comments.drop("batch"), measure(sign_ups.drop("batch")), ["user_id", "week"])
+def _first_week_matches(seen: DataFrame, batch_id: int) -> DataFrame:
+    """Match the comments and sign-ups of which at least one first came with this batch."""
+    in_batch, origin = F.col("batch") == batch_id, F.col("origin")
+    weeks = seen.where(in_batch).agg(F.collect_set("week")).first()[0]
+    sign_ups = store(
+        seen.where((origin == "users") & _in_weeks(weeks))
+        .groupBy("user_id", "week", "joined_at")
+        .agg(F.bool_and(in_batch).alias("is_new")),
+        new_weeks=F.collect_set(F.when(F.col("is_new"), F.col("week"))),
+    )
+    may_match = in_batch | _in_weeks(sign_ups.totals["new_weeks"])
+    comments = seen.where((origin == "comments") & may_match).drop("joined_at")
     age = F.unix_millis("created_at") - F.unix_millis("joined_at")
-    matches = pairs.where((age >= 0) & (age < WEEK_MS))
-    return matches.select("line_id", "joined_at", "user_id", "created_at")
+    return (
+        lookup_join(comments, sign_ups, ["user_id", "week"])
+        .where((in_batch | F.col("is_new")) & (age >= 0) & (age < WEEK_MS))
+        .select("line_id", "joined_at", "user_id", "created_at")
+    )

@@ -11,9 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from linemill.functions.times import utc_date, utc_hour
 from linemill.layouts.football import champions, player_countries
 from linemill.layouts.forum import comment_records
-from linemill.operators.aggregates import count_by_key
+from linemill.operators.aggregates import count_by_key, merged_span, single_span
 from linemill.operators.joins import attach_counts
-from linemill.operators.lookup import measure
 from linemill.operators.records import explode_words
 from linemill.storage.keyed import KeyedTable
 from linemill.storage.versioned import VersionedTable
@@ -41,12 +40,7 @@ def keep_user_activity(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Keep each commenter's first time, last time and record count current."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sightings = comment_records(batch).select(
-            "user_id",
-            F.col("created_at").alias("first_seen"),
-            F.col("created_at").alias("last_seen"),
-            F.lit(1).alias("n"),
-        )
+        sightings = comment_records(batch).select("user_id", *single_span("created_at"))
         upsert_batch(sightings, f"{folder}/users", batch_id, _add_user_activity)
 
     return for_each_batch(lines, folder, process)
@@ -60,28 +54,19 @@ def read_user_activity(spark: SparkSession, folder: str) -> DataFrame:
 def keep_champion_report(
     player_lines: DataFrame, champion_lines: DataFrame, folder: str
 ) -> DataStreamWriter:
-    """Keep the number of players of each champion current, for a fixed list of champions.
-
-    That list bounds the state, so the running counts are an ordinary streaming aggregation.
-    """
-    known = measure(champions(champion_lines))
-    facts = player_countries(player_lines)
-    if known.fits_broadcast:
-        facts = facts.join(F.broadcast(known.rows), "country", "left_semi")
+    """Keep the number of players of each champion current, for a fixed list of champions."""
 
-    def process(counts: DataFrame, _batch_id: int) -> None:
-        with cached(counts):
-            # Reading every partition commits the state, which the join alone does not promise.
-            counts.count()
-            report = attach_counts(known.rows, counts, "country")
-            VersionedTable(counts.sparkSession, f"{folder}/report").replace(report)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        counts = count_by_key(player_countries(batch), "country")
+        report = attach_counts(champions(champion_lines), counts, "country")
+        upsert_batch(report, f"{folder}/report", batch_id, _add_champion_counts)
 
-    return for_each_batch(count_by_key(facts, "country"), folder, process).outputMode("complete")
+    return for_each_batch(player_lines, folder, process)
 
 
 def read_champion_report(spark: SparkSession, folder: str) -> DataFrame:
     """Read the current ``country, wins, n``."""
-    return VersionedTable(spark, f"{folder}/report").read()
+    return KeyedTable(spark, f"{folder}/report", _add_champion_counts).read()
 
 
 def keep_hourly_activity(
@@ -134,11 +119,11 @@ def _add_token_counts(rows: DataFrame) -> DataFrame:
 
 
 def _add_user_activity(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("n").alias("n"),
-    )
+    return rows.groupBy("user_id").agg(*merged_span())
+
+
+def _add_champion_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("country").agg(F.max("wins").alias("wins"), F.sum("n").alias("n"))
 
 
 def _add_hourly_activity(rows: DataFrame) -> DataFrame:
