@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 from linemill.layouts.football import PLAYER_FIELDS
 from tests.support import player, write_tables, xml_row
 
+ACUTE = "\N{COMBINING ACUTE ACCENT}"
 BOM = "\N{BYTE ORDER MARK}"
 LINE_SEPARATOR = "\N{LINE SEPARATOR}"
 
@@ -59,13 +60,13 @@ ODD_COUNTRIES = [
     *('"Alba"', "Al\tba", f"Alba{LINE_SEPARATOR}", "Straße", "STRASSE", "Kestri", "Alda", "*"),
 ]
 CHAMPION_LINES = [
-    *(BOM + "Alba,1", "Alba,3", "Alba,5", "Alba,x", "Alca,1", "Kestria,+2,extra", "Lumia,", "Ten,10"),
-    *("Zeta Isles", "Delta,1", "Delta,1", "Éire,1", "Silent,-4", "", ",2", "\\N,1", "Straße,02"),
-    *("A,2147483648", "Al\tba,1", '"Alba",\\N', "X win: 1 times,7", "#Comment, 5"),
+    *(BOM + "Alba,1", "Alba,3", "Alba,5", "Alba,x", "Alca,1", "Kestria,+2,extra", "Lumia,"),
+    *("Ten,10", "Zeta Isles", "Delta,1", "Delta,1", "Éire,1", "Silent,-4", "", ",2", "\\N,1"),
+    *("Straße,02", "A,2147483648", "Al\tba,1", '"Alba",\\N', "X win: 1 times,7", "#Comment, 5"),
 ]
 
-WORDS = ["bus", "Car", " bus ", "red car", "straße", "STRASSE", "ｚ", "🙂", "é", "e\N{COMBINING ACUTE ACCENT}"]
-ODD_WORDS = ["", " ", "\tbus\x01", "a\tb", '"q"', "\\N", "\xa0bus", "1\t2", BOM + "x", "ς", "a\x00b"]
+WORDS = ["bus", "Car", " bus ", "red car", "straße", "STRASSE", "ｚ", "🙂", "é", "e" + ACUTE]
+ODD_WORDS = ["", " ", "\tbus\x01", "a\tb", '"q"', "\\N", "\xa0bus", "1\t2", BOM + "x", "ς", "a\0b"]
 
 
 def write_awkward_tables(folder):

@@ -4,14 +4,18 @@ import math
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from linemill.layouts.football import PLAYER_FIELDS
 from linemill.operators.lookup import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from linemill.sources.archive import LINE_SCHEMA
+from linemill.storage.filesystem import FileSystem
+from linemill.storage.keyed import REWRITE_LIMIT_SETTING
 
 LINE_TABLES = ("comment_lines", "user_lines", "player_lines", "champion_lines", "token_lines")
 FIRST_DELIVERY = date(2023, 2, 1)
@@ -19,11 +23,17 @@ FIRST_DELIVERY = date(2023, 2, 1)
 AS_IF_HUGE = {
     BROADCAST_LIMIT_SETTING: "0",
     HOT_KEY_SETTING: "5",
+    REWRITE_LIMIT_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
 _LINES = pa.schema(
-    {"line_id": pa.int64(), "file_name": pa.string(), "delivered_on": pa.date32(), "line": pa.string()}
+    {
+        "line_id": pa.int64(),
+        "file_name": pa.string(),
+        "delivered_on": pa.date32(),
+        "line": pa.string(),
+    }
 )
 _OTHER_TABLES = {
     "player_archive": pa.schema({"row_id": pa.int64()} | dict.fromkeys(PLAYER_FIELDS, pa.string())),
@@ -118,7 +128,7 @@ def assert_same_table(actual, expected):
 
 def plan_of(rows):
     """Run a DataFrame, and return the physical plan that was finally used."""
-    rows.collect()
+    rows.toArrow()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
@@ -137,6 +147,25 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_before_commit(path_part=""):
+    """Let writes to matching paths do all their work, and then fail instead of being published."""
+    publishing = FileSystem.publishing
+
+    @contextmanager
+    def failing(files, path):
+        with publishing(files, path) as draft:
+            yield draft
+            if path_part in path:
+                raise InterruptedError("stopped by the test")
+
+    with (
+        patch.object(FileSystem, "publishing", failing),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield
+
+
 def _is_close(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9)

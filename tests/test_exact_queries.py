@@ -116,7 +116,7 @@ EXPECTED = {
     warehouse.warehouse_join_job: warehouse_sql.CHAMPION_PLAYER_PAIRS,
 }
 
-# These choose another plan when something is too large to broadcast.
+# These choose another plan when something is too large to broadcast or to rewrite.
 SIZE_DEPENDENT = [
     accounts.reputable_user_activity,
     countries.bloom_pruned_join_job,
@@ -124,6 +124,10 @@ SIZE_DEPENDENT = [
     countries.nationality_near_misses,
     countries.player_wins_join,
     filters.indexed_comment_search,
+    loads.comment_upsert,
+    loads.player_roster_upsert,
+    loads.sorted_key_export,
+    loads.user_activity_merge,
     network.commenter_components,
     network.reply_rank,
     streams.stream_champion_report,
