@@ -27,12 +27,13 @@ def pagerank(
         return numbered.rows.select("node", F.lit(0.0).alias("rank"))
     flows = store(_flows(weighted, numbered, damping))
 
+    max_slices = numbered.count + 1 + flows.count // hot_key_rows(links.sparkSession)
     pool_start = 1 - damping + damping * numbered.totals["idle"] / numbered.count
     ranks = numbered.rows.select("id", "slices", F.lit(1 / numbered.count).alias("rank")).union(
         _pool(numbered).withColumn("rank", F.lit(pool_start))
     )
     for iteration in range(1, iterations + 1):
-        ranks = _iterate(ranks, flows, damping)
+        ranks = _iterate(ranks, flows.rows, max_slices, damping)
         if iteration % _ITERATIONS_PER_WRITE == 0:
             ranks = materialize(ranks)
     return numbered.rows.join(ranks, "id").select("node", "rank")
@@ -90,13 +91,13 @@ def _flows(weighted: DataFrame, numbered: Measured, damping: float) -> DataFrame
     return flows.withColumn("slice", F.pmod(F.xxhash64("to_id"), "slices")).drop("slices")
 
 
-def _iterate(ranks: DataFrame, flows: Measured, damping: float) -> DataFrame:
+def _iterate(ranks: DataFrame, flows: DataFrame, max_slices: int, damping: float) -> DataFrame:
+    """Pass every rank along its flows. The flows stay where they are if the ranks are few."""
     slices = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    strategy = "broadcast" if flows.fits_broadcast else "merge"
+    sent = Measured.bounded(ranks.select("id", "rank", slices), max_slices)
     undamped = F.when(F.col("to_id") == _POOL, 1 - damping).otherwise(0.0)
     return (
-        ranks.select("id", "rank", slices)
-        .join(flows.rows.hint(strategy), ["id", "slice"])
+        flows.join(sent.rows.hint("broadcast" if sent.fits_broadcast else "merge"), ["id", "slice"])
         .groupBy("to_id", "to_slices")
         .agg(F.sum(F.col("rank") * F.col("share")) + undamped)
         .toDF("id", "slices", "rank")

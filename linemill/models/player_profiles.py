@@ -27,12 +27,8 @@ def assign_profiles(archive: DataFrame, folder: str, profiles: int = 5) -> DataF
             *(F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in _AXES)
         ),
     )
-    centres = []
-    if points.count:
-        scaled = points.rows.select(feature_vector(*_scaled(points.totals)).alias("features"))
-        # The block solver fails if there are fewer distinct points than profiles.
-        model = KMeans(k=profiles, seed=1, maxIter=100, tol=0.005, solver="row").fit(scaled)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    scaled = points.rows.select(feature_vector(*_scaled(points.totals)).alias("features"))
+    centres = _find_centres(scaled, profiles) if points.count else []
     save_report(spark, path, {"axes": _AXES, **points.totals, "centres": centres})
     return points.rows.select("row_id", _nearest_centre(load_report(spark, path)).alias("profile"))
 
@@ -56,6 +52,16 @@ def _scaled(scaling: dict) -> list[Column]:
     ]
 
 
+def _find_centres(features: DataFrame, profiles: int) -> list[list[float]]:
+    """Run k-means, and again with a longer start if a few outliers have crowded out the rest."""
+    # The block solver fails if there are fewer distinct points than profiles.
+    k_means = KMeans(k=profiles, seed=1, maxIter=100, tol=0.005, solver="row")
+    centres = k_means.fit(features).clusterCenters()
+    if len(centres) < profiles:
+        centres = k_means.setInitSteps(2 * profiles).fit(features).clusterCenters()
+    return sorted(centre.tolist() for centre in centres)
+
+
 def _nearest_centre(stored: dict) -> Column:
     point = _scaled(stored)
     distances = F.array(

@@ -1,5 +1,7 @@
 """Summaries per key. Each task folds its own rows first, so a hot key adds little to a shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,22 @@ def newest(*columns: str) -> Column:
     return F.max(F.struct("delivered_on", "line_id", *columns))
 
 
+def versions(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Give a key's ``columns`` for each ``delivered_on`` that introduced or changed them.
+
+    ``previous`` is a struct of the values before, or null. Within a delivery only the newest line
+    counts, so the window sees one row per key and delivery, however often a key is repeated.
+    """
+    values, by_delivery = F.struct(*columns), Window.partitionBy(*keys).orderBy("delivered_on")
+    return (
+        rows.groupBy(*keys, "delivered_on")
+        .agg(F.max_by(values, "line_id").alias("newest"))
+        .select(*keys, "delivered_on", "newest.*")
+        .withColumn("previous", F.lag(values).over(by_delivery))
+        .where(~F.col("previous").eqNullSafe(values))
+    )
+
+
 def sessionize(rows: DataFrame, key: str, time: str, max_gap_ms: int) -> DataFrame:
     """Give ``first_seen``, ``last_seen`` and ``n`` for each run of a key's times.
 

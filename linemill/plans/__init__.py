@@ -15,6 +15,7 @@ from linemill.plans import (
     activity,
     countries,
     filters,
+    history,
     learning,
     loads,
     network,
@@ -32,6 +33,7 @@ _MODULES = (
     activity,
     countries,
     filters,
+    history,
     learning,
     loads,
     network,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linemill.functions.evaluation import checked
@@ -19,7 +19,7 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 def write_lines(rows: DataFrame, path: str, column: str = "line") -> None:
     """Write one column as lines, with one file per partition and the rows' order kept."""
     with FileSystem(rows.sparkSession, path).publishing(path) as draft:
-        _as_file_lines(rows, F.col(column)).write.text(draft)
+        _write_text(rows, F.col(column), draft)
 
 
 def write_kv_text(rows: DataFrame, path: str) -> None:
@@ -34,10 +34,9 @@ def write_routed_files(rows: DataFrame, path: str, key: str, routing: Routing) -
     results. Raw rows belong in :func:`write_routed_folders`.
     """
     routed = partition_by_rules(rows, key, routing).sortWithinPartitions(key)
-    lines = _as_file_lines(routed, _tab_separated(rows.columns))
     files = FileSystem(rows.sparkSession, path)
     with files.publishing(path) as draft:
-        lines.write.option("maxRecordsPerFile", 0).text(draft)
+        _write_text(routed, _tab_separated(rows.columns), draft)
         written = {int(name.split("-")[1]) for name in files.names_in(draft)}
         for output_no in set(range(routing.outputs)) - written:
             files.write_text(f"{draft}/part-{output_no:05d}-empty.txt", "")
@@ -54,14 +53,22 @@ def write_routed_folders(rows: DataFrame, path: str, key: str, routing: Routing)
     Every task writes its own share of each output, so nothing is shuffled and an output that
     takes most of the rows is no bottleneck.
     """
+    output_no = F.col("output_no")
     routed = rows.withColumn("output_no", routing.output_no(F.col(key)))
-    ordered = routed.sortWithinPartitions("output_no", key).select("output_no", "line")
+    # The rare lines that start with a byte order mark get files of their own; see _write_text.
+    is_marked, marked = F.col("line").startswith(_BYTE_ORDER_MARK), Observation()
+    observed = routed.observe(marked, F.collect_set(F.when(is_marked, output_no)).alias("outputs"))
+    ordered = observed.where(~is_marked).sortWithinPartitions(output_no, key)
     files = FileSystem(rows.sparkSession, path)
     with files.publishing(path) as draft:
-        ordered.write.partitionBy("output_no").text(draft)
-        expected = {f"output_no={output_no}" for output_no in range(routing.outputs)}
-        for folder in expected - set(files.names_in(draft)):
-            files.write_text(f"{draft}/{folder}/part-00000-empty.txt", "")
+        ordered.select(output_no, "line").write.partitionBy("output_no").text(draft)
+        for number in range(routing.outputs):
+            folder = f"{draft}/output_no={number}"
+            if number in marked.get["outputs"]:
+                left_over = routed.where(is_marked & (output_no == number))
+                _write_text(left_over.sortWithinPartitions(key), F.col("line"), folder)
+            elif not files.exists(folder):
+                files.write_text(f"{folder}/part-00000-empty.txt", "")
 
 
 def _tab_separated(columns: Sequence[str]) -> Column:
@@ -69,8 +76,8 @@ def _tab_separated(columns: Sequence[str]) -> Column:
     return F.concat_ws("\t", *fields)
 
 
-def _as_file_lines(rows: DataFrame, text: Column) -> DataFrame:
-    """Prepare text so that reading the files gives exactly these lines again.
+def _write_text(rows: DataFrame, text: Column, folder: str) -> None:
+    """Add one file per partition to a folder, such that reading it gives exactly these lines.
 
     A line break inside a line is an error. Readers drop a byte order mark at the start of a
     file, so a first line that really begins with that character gets a mark in front of it.
@@ -82,6 +89,7 @@ def _as_file_lines(rows: DataFrame, text: Column) -> DataFrame:
         F.concat(F.lit(_BYTE_ORDER_MARK), line),
     ).otherwise(line)
     is_single_line = ~line.contains("\n") & ~line.contains("\r")
-    return rows.select(text.alias("line"), opens_file.alias("opens_file")).select(
+    lines = rows.select(text.alias("line"), opens_file.alias("opens_file")).select(
         checked(marked, is_single_line, "not a single line", line).alias("line")
     )
+    lines.write.mode("append").option("maxRecordsPerFile", 0).text(folder)

@@ -11,6 +11,8 @@ from linemill.plans import (
     countries_sql,
     filters,
     filters_sql,
+    history,
+    history_sql,
     loads,
     loads_sql,
     network,
@@ -49,6 +51,10 @@ EXPECTED = {
     countries.player_wins_join: countries_sql.PLAYERS_WITH_WINS,
     countries.tagged_input_union: countries_sql.TAGGED_INPUTS,
     filters.indexed_comment_search: filters_sql.TOP_USER_COMMENTS,
+    history.account_history: history_sql.ACCOUNT_HISTORY,
+    history.comment_edits: history_sql.COMMENT_EDITS,
+    history.delivery_lateness: history_sql.DELIVERY_LATENESS,
+    history.player_transfers: history_sql.PLAYER_TRANSFERS,
     loads.comment_ingest: loads_sql.TYPED_COMMENTS,
     loads.comment_quarantine: loads_sql.QUARANTINED_COMMENTS,
     loads.comment_upsert: loads_sql.CURRENT_COMMENTS,

@@ -128,3 +128,11 @@ def test_models_cope_with_a_few_equal_rows(spark, tmp_path, row_ids, predicted):
     assert rows_of(scored) == [(row_id, predicted) for row_id in row_ids]
     profiles = learning.player_profile_clusters(spark, data_dir)
     assert rows_of(profiles) == [(row_id, 0) for row_id in row_ids]
+
+
+def test_outliers_on_every_scale_still_leave_five_profiles(spark, tmp_path):
+    figures = dict.fromkeys(["market_value", "page_views", "fpl_points"], "1")
+    ages = [2_000_000_000, 1_000_000, *range(120)]
+    rows = [figures | {"row_id": row_id, "age": str(age)} for row_id, age in enumerate(ages)]
+    profiles = learning.player_profile_clusters(spark, write_tables(tmp_path, player_archive=rows))
+    assert {profile for _, profile in rows_of(profiles)} == set(range(5))

@@ -113,6 +113,12 @@ def test_routed_folders_follow_the_callers_rules_and_are_sorted_by_key(spark, tm
     assert outputs == [["z\nw\n"], [""], ["y\nx\n"]]
 
 
+def test_a_routed_line_keeps_a_byte_order_mark_at_the_start_of_its_file(spark, tmp_path):
+    rows = frame(spark, key=["A", "B", "C"], line=[BOM + "x", BOM + "y", "z"]).coalesce(1)
+    write_routed_folders(rows, f"{tmp_path}/out", "key", Routing(INITIAL_RULES, 2))
+    assert rows_of(read_lines(spark, f"{tmp_path}/out/output_no=1")) == rows_of(rows.select("line"))
+
+
 @pytest.fixture
 def table(spark):
     return f"{catalog.create_scratch_database(spark)}.champions"
