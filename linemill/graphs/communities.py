@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from linemill.graphs.components import name_clusters
 from linemill.operators.lookup import Measured, lookup_join, store
+from linemill.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Gains this close, in memberships, are a tie that the larger community wins. Without that,
-# labels get stuck in pairs and triples.
-_GAIN_STEP = 0.1
+# Gains count in tenths of a membership. Among equal ones the larger community wins, or else labels
+# get stuck in pairs and triples. The label's own digits settle what ties remain.
+_PREFERENCE = """
+    ceil(10 * (votes - degree * (volume / {links})))
+    + (volume + pmod(label, 1000) / 1000) / ({links} + 1)
+"""
 
 
 def find_communities(
@@ -26,27 +30,35 @@ def find_communities(
 ) -> DataFrame:
     """Give each member its ``community``, named after its smallest member, and its size ``n``.
 
-    Sweeps end once modularity, which is at most 1, rises by less than ``min_gain``.
+    Sweeps end once modularity, which is at most 1, rises by less than ``min_gain``. They work on
+    hashes of the ids; a collision merely puts two members in the same community.
     """
-    pairs = store(memberships.select(member, group).dropna().distinct().toDF("member", "group"))
-    members = store(_degrees(pairs.rows, "member").withColumn("label", F.xxhash64("member")))
-    sized = lookup_join(pairs.rows, members.select("member", "member_degree"), "member")
-    links = store(lookup_join(sized, store(_degrees(pairs.rows, "group")), "group"))
-
+    pairs = materialize(
+        memberships.dropna(subset=[member, group])
+        .select(F.col(member).alias("name"), F.xxhash64(group).alias("group"))
+        .distinct()
+    ).withColumn("member", F.xxhash64("name"))
+    names = store(pairs.groupBy("member", "name").agg(F.count("*").alias("member_degree")))
+    crowds = store(pairs.groupBy("group").agg(F.count("*").alias("group_degree")))
+    with_degree = lookup_join(pairs.drop("name"), names.select("member", "member_degree"), "member")
+    links = store(lookup_join(with_degree, crowds, "group"))
+
+    members = names.select("member", "member_degree", F.col("member").alias("label"))
     modularity = 0.0
     for sweep in range(max_sweeps if links.count else 0):
         groups = _choose_labels(links, "group", members, "member")
         members = _choose_labels(links, "member", groups, "group")
-        members, reached = _merge_communities(links, members, groups)
-        log.info("modularity after sweep %d: %.4f", sweep + 1, reached)
-        if reached - modularity < min_gain:
+        shares = _link_shares(links, members, groups)
+        communities = _describe_communities(shares)
+        members = _merge(members, _best_partners(shares, communities))
+        before, modularity = modularity, communities.totals["modularity"]
+        log.info("modularity after sweep %d: %.4f", sweep + 1, modularity)
+        if modularity - before < min_gain:
             break
-        modularity = reached
-    return name_clusters(members.rows.withColumnRenamed("member", member), member, "community")
 
-
-def _degrees(pairs: DataFrame, side: str) -> DataFrame:
-    return pairs.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+    labels = members.rows.groupBy("member").agg(F.min("label").alias("label"))
+    labelled = names.rows.join(labels, "member").select(F.col("name").alias(member), "label")
+    return name_clusters(labelled, member, "community")
 
 
 def _choose_labels(links: Measured, side: str, others: Measured, other_side: str) -> Measured:
@@ -55,62 +67,69 @@ def _choose_labels(links: Measured, side: str, others: Measured, other_side: str
     A node's gain depends only on the other side, so all can move at once without undoing each
     other's choice.
     """
-    degree = f"{side}_degree"
     volumes = others.rows.groupBy("label").agg(F.sum(f"{other_side}_degree").alias("volume"))
-    votes = (
-        lookup_join(links.rows, others.select(other_side, "label"), other_side)
-        .groupBy(side, degree, "label")
-        .agg(F.count("*").alias("votes"))
-    )
-    gain = F.col("votes") - F.col(degree) * (F.col("volume") / links.count)
-    preference = F.struct(F.ceil(gain / _GAIN_STEP), "volume", "label")
+    voters = lookup_join(others.rows, Measured.bounded(volumes, others.count), "label")
     return store(
-        lookup_join(votes, Measured.bounded(volumes, others.count), "label")
-        .groupBy(side, degree)
-        .agg(F.max(preference)["label"].alias("label"))
+        lookup_join(links.rows, Measured.bounded(voters, others.count), other_side)
+        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "label", "volume")
+        .agg(F.count("*").alias("votes"))
+        .groupBy(side, F.col("degree").alias(f"{side}_degree"))
+        .agg(F.max_by("label", F.expr(_PREFERENCE.format(links=f"{links.count}L"))).alias("label"))
     )
 
 
-def _merge_communities(
-    links: Measured, members: Measured, groups: Measured
-) -> tuple[Measured, float]:
-    """Let each community join its best partner if that is larger and modularity gains by it.
+def _link_shares(links: Measured, members: Measured, groups: Measured) -> DataFrame:
+    """Give the ``share`` of all links between a ``label`` and a ``partner``, seen from both.
 
-    Returns the relabelled members, and the modularity that they had before.
+    ``outward`` tells whether the members, or else the groups, are those of the label.
     """
     ends = lookup_join(links.rows, members.select("member", "label"), "member")
     ends = lookup_join(ends, groups.select("group", F.col("label").alias("partner")), "group")
-    share_of_links = (F.count("*") / links.count).alias("share")
-    between = store(ends.groupBy("label", "partner").agg(share_of_links))
-
-    shares = between.rows.withColumn("outward", F.lit(True)).union(
-        between.rows.select("partner", "label", "share", F.lit(False))
-    )
-    share, outward, is_inside = F.col("share"), F.col("outward"), F.col("label") == F.col("partner")
-    totals = shares.groupBy("label").agg(
-        F.sum(F.when(outward, share).otherwise(0.0)).alias("of_members"),
-        F.sum(F.when(~outward, share).otherwise(0.0)).alias("of_groups"),
-        F.sum(F.when(outward & is_inside, share).otherwise(0.0)).alias("inside"),
+    share = (F.count("*") / links.count).alias("share")
+    between = materialize(ends.groupBy("label", "partner").agg(share))
+    outward = between.withColumn("outward", F.lit(True))
+    return outward.union(between.select("partner", "label", "share", F.lit(False)))
+
+
+def _describe_communities(shares: DataFrame) -> Measured:
+    """Store the share of links that each community has ``inside``, and at either of their ends."""
+    communities = shares.groupBy("label").agg(
+        F.expr("sum(if(outward, share, 0)) AS of_members"),
+        F.expr("sum(if(outward, 0, share)) AS of_groups"),
+        F.expr("sum(if(outward AND label = partner, share, 0)) AS inside"),
     )
-    own = store(totals, modularity=F.expr("sum(inside - of_members * of_groups)"))
-    theirs = own.select(
+    return store(communities, modularity=F.expr("sum(inside - of_members * of_groups)"))
+
+
+def _best_partners(shares: DataFrame, communities: Measured) -> Measured:
+    """Give each community the ``partner`` with which it would gain most, if that one is larger.
+
+    Moving only towards larger communities keeps two of them from swapping their labels.
+    """
+    theirs = communities.select(
         F.col("label").alias("partner"),
         F.col("of_members").alias("their_members"),
         F.col("of_groups").alias("their_groups"),
     )
-
-    crossing = shares.where(~is_inside)
-    neighbours = crossing.groupBy("label", "partner").agg(F.sum(share).alias("share"))
-    by_chance = F.expr("of_members * their_groups + of_groups * their_members")
-    is_larger = F.expr("(their_members + their_groups, partner) > (of_members + of_groups, label)")
-    merges = (
-        lookup_join(lookup_join(neighbours, own, "label"), theirs, "partner")
-        .where(share > by_chance)
+    crossing = shares.where("label <> partner").groupBy("label", "partner")
+    neighbours = lookup_join(crossing.agg(F.sum("share").alias("share")), communities, "label")
+    partners = (
+        lookup_join(neighbours, theirs, "partner")
+        .selectExpr(
+            "label",
+            "partner",
+            "share - of_members * their_groups - of_groups * their_members AS gain",
+            "(their_members + their_groups, partner) > (of_members + of_groups, label) AS larger",
+        )
+        .where("gain > 0")
         .groupBy("label")
-        .agg(F.max(F.struct(share - by_chance, "partner", is_larger.alias("larger"))).alias("best"))
+        .agg(F.max(F.struct("gain", "partner", "larger")).alias("best"))
         .where("best.larger")
         .select("label", "best.partner")
     )
-    merged = lookup_join(members.rows, Measured.bounded(merges, own.count), "label", "left")
-    relabelled = merged.withColumn("label", F.coalesce("partner", "label")).drop("partner")
-    return store(relabelled), own.totals["modularity"]
+    return Measured.bounded(partners, communities.count)
+
+
+def _merge(members: Measured, partners: Measured) -> Measured:
+    merged = lookup_join(members.rows, partners, "label", "left")
+    return store(merged.withColumn("label", F.coalesce("partner", "label")).drop("partner"))

@@ -81,7 +81,7 @@ class BloomFilter:
 
 def build_bloom(rows: DataFrame, key: str, shape: BloomShape) -> BloomFilter:
     """Build a filter of a given shape. Repeats and the rows' order do not affect its bits."""
-    located = locate_keys(rows.select(key).dropna(), key, F.lit(shape.bits))
+    located = locate_keys(rows.select(key).dropna(), key, shape.bits)
     return BloomFilter(shape, build_blocks(located, shape.hashes, combine_first=shape.is_small))
 
 
@@ -124,7 +124,7 @@ def load_bloom(spark: SparkSession, path: str) -> BloomFilter:
 
 def flag_bloom(rows: DataFrame, key: str, bloom: BloomFilter, flag: str = "passes") -> DataFrame:
     """Add the filter's answer for each row's key as the boolean column ``flag``."""
-    located = locate_keys(rows, key, F.lit(bloom.shape.bits))
+    located = locate_keys(rows, key, bloom.shape.bits)
     blocks = bloom.measured.select(F.col("block").alias("_block"), F.col("words").alias("_words"))
     passes = F.col(key).isNotNull() & has_key_bits("_words", bloom.shape.hashes)
     return lookup_join(located, blocks, "_block", "left").select(*rows.columns, passes.alias(flag))
@@ -146,8 +146,8 @@ def prune_for_join(facts: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
 
 def rejected_keys(rows: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
     """Return the distinct keys that the filter does not hold."""
-    keys = rows.select(key).dropna().distinct()
-    return flag_bloom(keys, key, bloom).where(~F.col("passes")).select(key)
+    answers = flag_bloom(rows.select(key).dropna(), key, bloom)
+    return answers.where(~F.col("passes")).select(key).distinct()
 
 
 def require_covers(bloom: BloomFilter, dimension: DataFrame, key: str) -> None:
@@ -163,16 +163,17 @@ def bits_set() -> Column:
     return F.coalesce(F.sum(in_block), zero).alias("bits_set")
 
 
-def locate_keys(rows: DataFrame, key: str, bits: Column) -> DataFrame:
-    """Add each key's ``_hash``, and its ``_block`` and that one's ``_width`` among ``bits``.
+def locate_keys(rows: DataFrame, key: str, bits: int | str) -> DataFrame:
+    """Add each key's ``_hash``, its ``_block``, and that block's ``_width``.
 
-    Widths differ by at most one and add up to exactly ``bits``.
+    ``bits`` is the filter's size, or the column that holds it. Widths differ by at most one and
+    add up to exactly that size.
     """
-    block_count = F.ceil(bits / BLOCK_BITS)
-    key_hash = F.xxhash64(F.col(key).cast("string"))
-    block = F.pmod(key_hash, block_count)
-    width = F.ceil((bits - block) / block_count)
-    return rows.withColumns({"_hash": key_hash, "_block": block, "_width": width})
+    block_count = f"ceil({bits} / {BLOCK_BITS})"
+    block = f"pmod(_hash, {block_count})"
+    return rows.withColumn("_hash", F.xxhash64(F.col(key).cast("string"))).selectExpr(
+        "*", f"{block} AS _block", f"ceil(({bits} - {block}) / {block_count}) AS _width"
+    )
 
 
 def build_blocks(

@@ -38,7 +38,7 @@ class FileIndex:
         keys = materialize(rows.select("file_name", self.key).dropna().distinct())
         bits = F.greatest(F.ceil(F.count("*") * bits_per_member(self.rate)), F.lit(_MIN_BITS))
         sizes = store(keys.groupBy("file_name").agg(bits.alias("bits")))
-        located = locate_keys(lookup_join(keys, sizes, "file_name"), self.key, F.col("bits"))
+        located = locate_keys(lookup_join(keys, sizes, "file_name"), self.key, "bits")
         return build_blocks(located, self.hashes, ["file_name", "bits"], combine_first=False)
 
     def search(self, filters: DataFrame, wanted: Sequence[str]) -> DataFrame:
@@ -49,7 +49,7 @@ class FileIndex:
         asked = filters.withColumn(self.key, F.explode(F.lit(list(wanted)).cast("array<string>")))
         is_hit = (F.col("block") == F.col("_block")) & has_key_bits("words", self.hashes)
         return (
-            locate_keys(asked, self.key, F.col("bits"))
+            locate_keys(asked, self.key, "bits")
             .groupBy(self.key, "file_name")
             .agg(F.bool_or(is_hit).alias("must_read"))
         )

@@ -76,7 +76,7 @@ class BloomSeries:
 
     def _rejected(self, keys: DataFrame, key: str, merges: Measured) -> DataFrame:
         """Keep the keys that the merge of their ``delivered_on`` does not hold."""
-        located = locate_keys(keys, key, F.lit(self.shape.bits))
+        located = locate_keys(keys, key, self.shape.bits)
         blocks = merges.select("delivered_on", F.col("block").alias("_block"), "words")
         probed = lookup_join(located, blocks, ["delivered_on", "_block"], "left")
         return probed.where(~has_key_bits("words", self.shape.hashes)).select(*keys.columns)
@@ -90,7 +90,7 @@ def extend_series(rows: DataFrame, key: str, shape: BloomShape, path: str) -> Bl
     table = VersionedTable(rows.sparkSession, path)
     if table.exists:
         common_shape(BloomShape(**table.notes), shape)
-    located = locate_keys(rows.select("delivered_on", key).dropna(), key, F.lit(shape.bits))
+    located = locate_keys(rows.select("delivered_on", key).dropna(), key, shape.bits)
     blocks = build_blocks(located, shape.hashes, ["delivered_on"], combine_first=shape.is_small)
     table.append(blocks, asdict(shape))
     return load_series(rows.sparkSession, path)

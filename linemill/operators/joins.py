@@ -32,7 +32,7 @@ from linemill.operators.bloom import (
     require_covers,
     train_bloom,
 )
-from linemill.operators.lookup import measure
+from linemill.operators.lookup import measure, store
 
 log = logging.getLogger(__name__)
 
@@ -85,11 +85,13 @@ def bloom_join_count(
     kinds = [side.schema[on].dataType for side in (facts, dimension)]
     if not any(all(isinstance(k, kind) for k in kinds) for kind in (StringType, IntegralType)):
         raise TypeError(f"keys must be text on both sides or integers on both, not {kinds}")
+    keys = store(dimension.select(on).distinct())
     if bloom is None:
-        bloom = train_bloom(dimension, on, rate)
+        bloom = train_bloom(keys.rows, on, rate, members=keys.count)
     else:
-        require_covers(bloom, dimension, on)
-    return outer_join_count(prune_for_join(facts.select(on), on, bloom), dimension, on)
+        require_covers(bloom, keys.rows, on)
+    likely = prune_for_join(facts.select(on), on, bloom)
+    return attach_counts(keys.rows, count_by_key(likely, on), on)
 
 
 def inner_join_count(

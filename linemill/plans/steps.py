@@ -12,7 +12,7 @@ from linemill.jobs.counts import INITIAL_RULES
 from linemill.layouts import football, forum
 from linemill.operators import aggregates, bloom, joins, ordering, records, routing
 from linemill.sources import catalog
-from linemill.sources.archive import read_line_table, read_table, restore_table
+from linemill.sources.archive import read_line_table, read_table, restore_table, table_path
 from linemill.sources.sinks import write_kv_text
 from linemill.sources.text import read_delimited, read_lines, read_xml_rows
 from linemill.storage.scratch import scratch_path
@@ -48,12 +48,10 @@ def sink_kv_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_managed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the player files twice into a managed table of their first three fields."""
+    """Load the player files into a managed table that declares only their first three fields."""
     table = f"{catalog.create_scratch_database(spark)}.squads"
-    files = restore_table(spark, data_dir, "player_lines")
     catalog.create_delimited_table(spark, table, football.PLAYER_FIELDS[:3])
-    catalog.load_table(spark, table, files)
-    catalog.load_table(spark, table, files)
+    catalog.load_table(spark, table, restore_table(spark, data_dir, "player_lines"))
     return catalog.scan_table(spark, table)
 
 
@@ -67,9 +65,9 @@ def table_external_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the player archive under a table name, and read all of it by that name."""
+    """Declare the player archive as a table where it lies, and read all of it by that name."""
     table = f"{catalog.create_scratch_database(spark)}.player_archive"
-    read_table(spark, data_dir, "player_archive").write.saveAsTable(table)
+    spark.catalog.createTable(table, table_path(data_dir, "player_archive"), source="parquet")
     return catalog.scan_table(spark, table)
 
 

@@ -33,10 +33,9 @@ CLUB_COUNTS = "SELECT club, count(*) AS n FROM player_archive GROUP BY club"
 
 CLUB_COUNT_LINES = rf"SELECT coalesce(club, '\N') || chr(9) || n AS line FROM ({CLUB_COUNTS})"
 
-SQUADS_LOADED_TWICE = rf"""
-WITH {PLAYERS},
-loaded AS (SELECT nullif(COLUMNS(['player_name', 'club', 'age']), '\N') FROM player_fields)
-SELECT * FROM loaded UNION ALL SELECT * FROM loaded
+LOADED_SQUADS = rf"""
+WITH {PLAYERS}
+SELECT nullif(COLUMNS(['player_name', 'club', 'age']), '\N') FROM player_fields
 """
 
 WHOLE_ARCHIVE = "SELECT * FROM player_archive"

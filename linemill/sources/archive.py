@@ -14,14 +14,19 @@ LINE_SCHEMA = "line_id bigint, file_name string, delivered_on date, line string"
 LINE_COLUMNS = ("line_id", "file_name", "delivered_on", "line")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Return where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read any table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the line table ``<name>.parquet`` of a data folder."""
-    return read_archive(spark, f"{data_dir}/{name}.parquet")
+    """Read a line table of a data folder."""
+    return read_archive(spark, table_path(data_dir, name))
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

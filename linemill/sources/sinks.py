@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linemill.functions.evaluation import checked
 from linemill.functions.text import NULL_MARK
 from linemill.operators.routing import Routing, partition_by_rules
 from linemill.storage.filesystem import FileSystem
@@ -13,7 +12,7 @@ from linemill.storage.filesystem import FileSystem
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # monotonically_increasing_id() keeps a row's number within its partition in the low 33 bits.
-_ROW_IN_PARTITION = (1 << 33) - 1
+_OPENS_FILE = "monotonically_increasing_id() % shiftleft(1L, 33) = 0"
 
 
 def write_lines(rows: DataFrame, path: str, column: str = "line") -> None:
@@ -82,14 +81,15 @@ def _write_text(rows: DataFrame, text: Column, folder: str) -> None:
     A line break inside a line is an error. Readers drop a byte order mark at the start of a
     file, so a first line that really begins with that character gets a mark in front of it.
     """
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-    line = F.col("line")
-    marked = F.when(
-        F.col("opens_file") & line.startswith(_BYTE_ORDER_MARK),
-        F.concat(F.lit(_BYTE_ORDER_MARK), line),
-    ).otherwise(line)
-    is_single_line = ~line.contains("\n") & ~line.contains("\r")
-    lines = rows.select(text.alias("line"), opens_file.alias("opens_file")).select(
-        checked(marked, is_single_line, "not a single line", line).alias("line")
+    lines = rows.select(text.alias("line"), F.expr(_OPENS_FILE).alias("opens_file")).selectExpr(
+        rf"""
+        CASE
+            WHEN line IS NULL OR contains(line, '\n') OR contains(line, '\r')
+                THEN raise_error(format_string('not a single line: %s', line))
+            WHEN opens_file AND startswith(line, '{_BYTE_ORDER_MARK}')
+                THEN '{_BYTE_ORDER_MARK}' || line
+            ELSE line
+        END AS line
+        """
     )
     lines.write.mode("append").option("maxRecordsPerFile", 0).text(folder)

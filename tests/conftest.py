@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Tests are too short for the optimising compiler to repay its own work.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving and a half-hour offset shows up any reliance on UTC.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -73,11 +75,12 @@ def result(running_queries, query, tables):
 @pytest.fixture(scope="module")
 def running_queries(request, spark, folders):
     """Start the queries of a module's selected tests together, as one alone leaves cores idle."""
+    usual, huge = spark.newSession(), spark.newSession()
+    for setting in AS_IF_HUGE.items():
+        huge.conf.set(*setting)
 
     def run(query, tables):
-        session = spark.newSession()
-        with settings(session, AS_IF_HUGE if tables == "huge" else {}):
-            return query(session, folders[tables]).toArrow()
+        return query(huge if tables == "huge" else usual, folders[tables]).toArrow()
 
     # PySpark sets this up for the first foreachBatch, but not in a way that threads can share.
     ensure_callback_server_started(spark.sparkContext._gateway)

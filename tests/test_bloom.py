@@ -69,7 +69,7 @@ def test_a_full_filter_has_exactly_its_bits(spark, bits):
 
 def test_bits_depend_only_on_the_set_of_keys(spark):
     def blocks(keys, combine_first):
-        located = locate_keys(keys, "id", F.lit(5 * BLOCK_BITS))
+        located = locate_keys(keys, "id", 5 * BLOCK_BITS)
         return rows_of(build_blocks(located, 7, combine_first=combine_first))
 
     shuffled_twice = spark.range(600).select(F.expr("string(id % 300)").alias("id")).repartition(5)

@@ -94,7 +94,7 @@ EXPECTED = {
     steps.sink_kv_text: steps_sql.CLUB_COUNT_LINES,
     steps.sort_by_key: steps_sql.LISTINGS_IN_ID_ORDER,
     steps.table_external_load: warehouse_sql.LOADED_PLAYERS,
-    steps.table_managed_load: steps_sql.SQUADS_LOADED_TWICE,
+    steps.table_managed_load: steps_sql.LOADED_SQUADS,
     steps.table_scan: steps_sql.WHOLE_ARCHIVE,
     steps.union_inputs: steps_sql.TAGGED_USER_IDS,
     steps.word_count: tokens_sql.TOKEN_COUNTS,
