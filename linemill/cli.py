@@ -9,7 +9,7 @@ from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linemill.jobs import champions, counts, exports, indexes, ingest, sketches, upserts
 from linemill.operators.routing import Routing
@@ -17,31 +17,60 @@ from linemill.plans import named_queries
 from linemill.session import build_session
 from linemill.sources.archive import archive_delivery, read_archive
 from linemill.sources.text import read_lines
+from linemill.storage.filesystem import FileSystem
 from linemill.storage.versioned import VersionedTable
 from linemill.streaming import comments, summaries
 from linemill.streaming.batches import drain, watch_line_table, watch_text_files
 
-_TABLE_JOBS = {
-    "typed-comments": ingest.ingest_comments,
-    "typed-players": ingest.ingest_players,
-    "user-activity": upserts.merge_user_activity,
-    "current-comments": upserts.upsert_comments,
-    "roster": upserts.upsert_roster,
-    "token-index": indexes.index_tokens,
-    "commenter-index": indexes.index_commenters,
-    "token-sketches": sketches.sketch_tokens,
-    "monthly-users": sketches.sketch_monthly_users,
+# Each kind of stored table, with the job that updates it and the function that reads it.
+_TABLES = {
+    "typed-comments": (ingest.ingest_comments, ingest.read_ingested),
+    "typed-players": (ingest.ingest_players, ingest.read_ingested),
+    "user-activity": (upserts.merge_user_activity, upserts.read_user_activity),
+    "current-comments": (upserts.upsert_comments, upserts.read_current_comments),
+    "roster": (upserts.upsert_roster, upserts.read_roster),
+    "token-index": (indexes.index_tokens, indexes.read_token_index),
+    "monthly-users": (sketches.sketch_monthly_users, sketches.estimate_monthly_users),
 }
 
-# Each stream, and how each of its inputs is opened.
+# Each kind of stream, with its job, the reader of its result, and how each input is opened.
 _STREAMS = {
-    "token-counts": (summaries.keep_token_counts, [watch_text_files]),
-    "user-activity": (summaries.keep_user_activity, [watch_text_files]),
-    "champion-report": (summaries.keep_champion_report, [watch_text_files, read_lines]),
-    "hourly-activity": (summaries.keep_hourly_activity, [watch_line_table]),
-    "distinct-comments": (comments.keep_distinct_comments, [watch_text_files]),
-    "reputable-comments": (comments.keep_reputable_comments, [watch_line_table, read_archive]),
-    "first-week-comments": (comments.keep_first_week_comments, [watch_line_table] * 2),
+    "token-counts": (summaries.keep_token_counts, summaries.read_token_counts, [watch_text_files]),
+    "live-activity": (
+        summaries.keep_user_activity,
+        summaries.read_user_activity,
+        [watch_text_files],
+    ),
+    "champion-report": (
+        summaries.keep_champion_report,
+        summaries.read_champion_report,
+        [watch_text_files, read_lines],
+    ),
+    "hourly-activity": (
+        summaries.keep_hourly_activity,
+        summaries.read_hourly_activity,
+        [watch_line_table],
+    ),
+    "distinct-comments": (
+        comments.keep_distinct_comments,
+        comments.read_distinct_comments,
+        [watch_text_files],
+    ),
+    "reputable-comments": (
+        comments.keep_reputable_comments,
+        comments.read_reputable_comments,
+        [watch_line_table, read_archive],
+    ),
+    "first-week-comments": (
+        comments.keep_first_week_comments,
+        comments.read_first_week_comments,
+        [watch_line_table, watch_line_table],
+    ),
+}
+
+_READERS = {kind: read for kind, (_, read, *_) in (_TABLES | _STREAMS).items()} | {
+    "quarantine": ingest.read_quarantine,
+    "set-aside": summaries.read_set_aside,
 }
 
 
@@ -50,6 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     job, master, settings = (arguments.pop(name) for name in ("job", "master", "conf"))
     logging.basicConfig(format="linemill: %(message)s")
+    logging.getLogger("linemill").setLevel(logging.INFO)
     try:
         job(build_session(master, dict(settings)), **arguments)
     except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
@@ -88,14 +118,15 @@ def list_unused(spark: SparkSession, table: str) -> None:
 
 def update_table(spark: SparkSession, kind: str, archive: str, table: str) -> None:
     """Bring a stored table up to date with the deliveries in an archive."""
-    _TABLE_JOBS[kind](read_archive(spark, archive), table)
+    job, _ = _TABLES[kind]
+    job(read_archive(spark, archive), table)
 
 
 def run_stream(
     spark: SparkSession, kind: str, inputs: Sequence[str], folder: str, every: str | None
 ) -> None:
     """Keep a stored table current while files arrive in the input folders."""
-    job, openers = _STREAMS[kind]
+    job, _, openers = _STREAMS[kind]
     if len(inputs) != len(openers):
         raise ValueError(f"the {kind} stream takes {len(openers)} input(s), not {len(inputs)}")
     writer = job(*(opener(spark, path) for opener, path in zip(openers, inputs)), folder)
@@ -105,11 +136,20 @@ def run_stream(
         drain(writer)
 
 
+def show_table(spark: SparkSession, kind: str, path: str, output: str | None) -> None:
+    """Show what an update or a stream has stored, or save it as ordinary Parquet."""
+    _deliver(_READERS[kind](spark, path), output)
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a named query on a folder of tables."""
-    result = named_queries()[name](spark, data_dir)
+    _deliver(named_queries()[name](spark, data_dir), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        result.write.parquet(output)
+        with FileSystem(result.sparkSession, output).publishing(output) as draft:
+            result.write.parquet(draft)
     else:
         result.show()
 
@@ -163,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("delivered_on", type=date.fromisoformat, help="as YYYY-MM-DD")
 
     update = command("update", update_table)
-    update.add_argument("kind", choices=_TABLE_JOBS)
+    update.add_argument("kind", choices=_TABLES)
     update.add_argument("archive")
     update.add_argument("table")
     command("unused-folders", list_unused, "table")
@@ -174,11 +214,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="folder for the tables and the checkpoint")
     stream.add_argument("--every", help='keep running, such as "10 minutes"; default: catch up')
 
+    output_help = "new Parquet folder; default: print some rows"
+    show = command("show", show_table)
+    show.add_argument("kind", choices=_READERS)
+    show.add_argument("path")
+    show.add_argument("--output", help=output_help)
+
     queries = command("query", run_query).add_subparsers(required=True, dest="name", metavar="name")
     for name, function in sorted(named_queries().items()):
         query = queries.add_parser(name, help=_summary(function).replace("%", "%%"))
         query.add_argument("data_dir")
-        query.add_argument("--output", help="new Parquet folder; default: show some rows")
+        query.add_argument("--output", help=output_help)
     return parser
 
 

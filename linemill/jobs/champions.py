@@ -4,6 +4,8 @@ A ``strict`` job fails on a short line, or on wins that it needs and cannot read
 lines are skipped.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from linemill.sources.catalog import create_database, create_delimited_table, lo
 from linemill.sources.sinks import write_kv_text
 from linemill.sources.text import Paths, read_delimited, read_kv_text, read_lines
 
+log = logging.getLogger(__name__)
+
 # The sentence that stands before the tab in the report, and the pattern of a whole report line.
 REPORT_SENTENCE = "%s win: %d times, boots count:  "
 _REPORT_LINE = r"(?s)\A(.*) win: (-?\d+) times, boots count:  \t(\d+)\z"
@@ -71,6 +75,7 @@ def train_filter(
     It is sized so that other keys pass at ``rate`` if there are ``members`` distinct keys.
     """
     shape = BloomShape.sized_for(members, rate)
+    log.info("training a filter of %d bits and %d hashes", shape.bits, shape.hashes)
     keys = read_delimited(spark, inputs, ["key"])
     return save_bloom(build_bloom(keys, "key", shape), destination)
 

@@ -39,13 +39,12 @@ def append_deliveries(
         table.append(to_rows(unseen), notes, partition_by)
 
 
-def upsert_deliveries(lines: DataFrame, path: str, to_rows: ToRows, combine: Combine) -> DataFrame:
-    """Merge the rows of the new deliveries into a keyed table, and return it as it is then."""
+def upsert_deliveries(lines: DataFrame, path: str, to_rows: ToRows, combine: Combine) -> None:
+    """Merge the rows that ``to_rows`` makes of the new deliveries into a keyed table."""
     table = KeyedTable(lines.sparkSession, path, combine)
     unseen, deliveries = _unseen_deliveries(lines, table.notes)
     if deliveries != table.notes.get("deliveries"):
         table.upsert(to_rows(unseen), {"deliveries": deliveries})
-    return table.read()
 
 
 def is_unseen(notes: Notes) -> Column:

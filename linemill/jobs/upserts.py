@@ -1,10 +1,9 @@
-"""Stored tables that are kept current as deliveries arrive, without reading earlier ones again.
+"""Stored tables with one current row per key, which never read an earlier delivery again.
 
-Each job takes rows of a line table and returns the table as it is afterwards. Deliveries can be
-offered in any order, singly or together, and one that is offered again changes nothing.
+Each job takes rows of a line table, and has a ``read_`` function for the table that it keeps.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.deliveries import upsert_deliveries
@@ -12,67 +11,90 @@ from linemill.layouts.football import champions, player_countries, players, with
 from linemill.layouts.forum import comment_records
 from linemill.operators.aggregates import merged_span, newest, single_span
 from linemill.operators.joins import attach_counts
+from linemill.storage.keyed import KeyedTable
 from linemill.storage.versioned import VersionedTable
 
+_COMMENT_CONTENT = ("user_id", "score", "body")
+_PLAYER_KEY = ("player_name", "nationality")
+_PLAYER_CONTENT = ("club", "market_value")
 
-def merge_user_activity(lines: DataFrame, table: str) -> DataFrame:
+
+def merge_user_activity(lines: DataFrame, table: str) -> None:
     """Keep each commenter's first time, last time, record count and last delivery."""
+    upsert_deliveries(lines, table, _activity_rows, _combine_activity)
+
+
+def read_user_activity(spark: SparkSession, table: str) -> DataFrame:
+    """Read the current ``user_id, first_seen, last_seen, n, last_delivery``."""
+    return KeyedTable(spark, table, _combine_activity).read()
+
 
-    def to_rows(unseen: DataFrame) -> DataFrame:
-        last_delivery = F.col("delivered_on").alias("last_delivery")
-        return comment_records(unseen).select("user_id", *single_span("created_at"), last_delivery)
+def _activity_rows(lines: DataFrame) -> DataFrame:
+    last_delivery = F.col("delivered_on").alias("last_delivery")
+    return comment_records(lines).select("user_id", *single_span("created_at"), last_delivery)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        last_delivery = F.max("last_delivery").alias("last_delivery")
-        return rows.groupBy("user_id").agg(*merged_span(), last_delivery)
 
-    return upsert_deliveries(lines, table, to_rows, combine)
+def _combine_activity(rows: DataFrame) -> DataFrame:
+    last_delivery = F.max("last_delivery").alias("last_delivery")
+    return rows.groupBy("user_id").agg(*merged_span(), last_delivery)
 
 
-def upsert_comments(lines: DataFrame, table: str) -> DataFrame:
+def upsert_comments(lines: DataFrame, table: str) -> None:
     """Keep the newest version of each comment, and the number of copies delivered."""
-    content = ("user_id", "score", "body")
+    upsert_deliveries(lines, table, _comment_rows, _combine_comments)
+
 
-    def to_rows(unseen: DataFrame) -> DataFrame:
-        return (
-            comment_records(unseen, "comment_id", "score", "body")
-            .where(F.col("comment_id") != "")
-            .select("comment_id", "delivered_on", "line_id", *content, F.lit(1).alias("copies"))
-        )
+def read_current_comments(spark: SparkSession, table: str) -> DataFrame:
+    """Read the current ``comment_id, line_id, delivered_on, user_id, score, body, copies``."""
+    comments = KeyedTable(spark, table, _combine_comments).read()
+    return comments.select("comment_id", "line_id", "delivered_on", *_COMMENT_CONTENT, "copies")
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("comment_id")
-            .agg(newest(*content).alias("newest"), F.sum("copies").alias("copies"))
-            .select("comment_id", "newest.*", "copies")
-        )
 
-    comments = upsert_deliveries(lines, table, to_rows, combine)
-    return comments.select("comment_id", "line_id", "delivered_on", *content, "copies")
+def _comment_rows(lines: DataFrame) -> DataFrame:
+    return (
+        comment_records(lines, "comment_id", "score", "body")
+        .where(F.col("comment_id") != "")
+        .select("comment_id", "delivered_on", "line_id", *_COMMENT_CONTENT)
+        .withColumn("copies", F.lit(1))
+    )
 
 
-def upsert_roster(lines: DataFrame, table: str) -> DataFrame:
+def _combine_comments(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("comment_id")
+        .agg(newest(*_COMMENT_CONTENT).alias("newest"), F.sum("copies").alias("copies"))
+        .select("comment_id", "newest.*", "copies")
+    )
+
+
+def upsert_roster(lines: DataFrame, table: str) -> None:
     """Keep one row per player, known by name and nationality, from recurring squad lists."""
-    player, content = ("player_name", "nationality"), ("club", "market_value")
-
-    def to_rows(unseen: DataFrame) -> DataFrame:
-        return (
-            with_player_types(players(unseen, "player_name", *content), "market_value")
-            .where(F.col("player_name") != "")
-            .select(*player, "delivered_on", "line_id", *content)
-            .withColumn("first_delivery", F.col("delivered_on"))
-        )
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*player)
-            .agg(newest(*content).alias("newest"), F.min("first_delivery").alias("first_delivery"))
-            .select(*player, "newest.*", "first_delivery")
-        )
-
-    roster = upsert_deliveries(lines, table, to_rows, combine)
+    upsert_deliveries(lines, table, _roster_rows, _combine_roster)
+
+
+def read_roster(spark: SparkSession, table: str) -> DataFrame:
+    """Read each player's current club and value, and ``first_delivery`` and ``last_delivery``."""
+    roster = KeyedTable(spark, table, _combine_roster).read()
     last_delivery = F.col("delivered_on").alias("last_delivery")
-    return roster.select(*player, *content, "first_delivery", last_delivery)
+    return roster.select(*_PLAYER_KEY, *_PLAYER_CONTENT, "first_delivery", last_delivery)
+
+
+def _roster_rows(lines: DataFrame) -> DataFrame:
+    return (
+        with_player_types(players(lines, "player_name", *_PLAYER_CONTENT), "market_value")
+        .where(F.col("player_name") != "")
+        .select(*_PLAYER_KEY, "delivered_on", "line_id", *_PLAYER_CONTENT)
+        .withColumn("first_delivery", F.col("delivered_on"))
+    )
+
+
+def _combine_roster(rows: DataFrame) -> DataFrame:
+    first_delivery = F.min("first_delivery").alias("first_delivery")
+    return (
+        rows.groupBy(*_PLAYER_KEY)
+        .agg(newest(*_PLAYER_CONTENT).alias("newest"), first_delivery)
+        .select(*_PLAYER_KEY, "newest.*", "first_delivery")
+    )
 
 
 def refresh_champion_report(
@@ -83,19 +105,32 @@ def refresh_champion_report(
     ``champion_lines`` is the whole list so far. Counts are kept for every nationality, so a new
     champion gets its earlier players without their lines being read again.
     """
-    counts = upsert_deliveries(
-        player_lines,
-        f"{folder}/player_counts",
-        lambda unseen: player_countries(unseen).withColumn("n", F.lit(1)),
-        lambda rows: rows.groupBy("country").agg(F.sum("n").alias("n")),
-    )
-    current = attach_counts(champions(champion_lines), counts, "country")
-    report = VersionedTable(champion_lines.sparkSession, f"{folder}/report")
-    previous = (report.read() if report.exists else current.limit(0)).withColumnsRenamed(
-        {"wins": "old_wins", "n": "old_n"}
-    )
+    spark, counts = champion_lines.sparkSession, f"{folder}/player_counts"
+    upsert_deliveries(player_lines, counts, _country_rows, _combine_countries)
+    all_counts = KeyedTable(spark, counts, _combine_countries).read()
+    current = attach_counts(champions(champion_lines), all_counts, "country")
+
+    report = VersionedTable(spark, f"{folder}/report")
+    previous = report.read() if report.exists else current.limit(0)
     report.replace(current)
+    return _report_changes(previous, report.read())
+
+
+def read_refreshed_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the last complete ``country, wins, n``."""
+    return VersionedTable(spark, f"{folder}/report").read()
+
+
+def _country_rows(lines: DataFrame) -> DataFrame:
+    return player_countries(lines).withColumn("n", F.lit(1))
+
+
+def _combine_countries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("country").agg(F.sum("n").alias("n"))
+
+
+def _report_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     is_same = (F.col("wins") == F.col("old_wins")) & (F.col("n") == F.col("old_n"))
     outcome = F.when(F.col("old_n").isNull(), "added").when(is_same, "same").otherwise("changed")
-    changes = report.read().join(previous, "country", "left")
+    changes = current.join(previous.toDF("country", "old_wins", "old_n"), "country", "left")
     return changes.select("country", "old_wins", "old_n", "wins", "n", outcome.alias("outcome"))

@@ -12,7 +12,14 @@ from linemill.jobs.exports import (
     read_routed_export,
 )
 from linemill.jobs.ingest import ingest_comments, ingest_players, read_ingested, read_quarantine
-from linemill.jobs.upserts import merge_user_activity, upsert_comments, upsert_roster
+from linemill.jobs.upserts import (
+    merge_user_activity,
+    read_current_comments,
+    read_roster,
+    read_user_activity,
+    upsert_comments,
+    upsert_roster,
+)
 from linemill.operators.routing import Routing
 from linemill.plans.cutoffs import LAST_QUARTER
 from linemill.sources.archive import read_line_table, split_deliveries
@@ -42,17 +49,19 @@ def player_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's first time, last time and count, then merge in later deliveries."""
     lines = read_line_table(spark, data_dir, "comment_lines")
-    return _start_then_update(merge_user_activity, lines)
+    return read_user_activity(spark, _start_then_update(merge_user_activity, lines))
 
 
 def comment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per comment, then apply the repeats and edits of later deliveries."""
-    return _start_then_update(upsert_comments, read_line_table(spark, data_dir, "comment_lines"))
+    lines = read_line_table(spark, data_dir, "comment_lines")
+    return read_current_comments(spark, _start_then_update(upsert_comments, lines))
 
 
 def player_roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per player, then apply later squad lists."""
-    return _start_then_update(upsert_roster, read_line_table(spark, data_dir, "player_lines"))
+    lines = read_line_table(spark, data_dir, "player_lines")
+    return read_roster(spark, _start_then_update(upsert_roster, lines))
 
 
 def routed_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +90,9 @@ def _ingested_players(spark: SparkSession, data_dir: str) -> str:
     return table
 
 
-def _start_then_update(job: Callable[[DataFrame, str], DataFrame], lines: DataFrame) -> DataFrame:
+def _start_then_update(job: Callable[[DataFrame, str], None], lines: DataFrame) -> str:
     table = scratch_path(lines.sparkSession, "current")
     history, later = split_deliveries(lines, LAST_QUARTER)
     job(history, table)
-    return job(later, table)
+    job(later, table)
+    return table

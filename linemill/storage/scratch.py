@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from linemill.storage.filesystem import FileSystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_materialized: WeakSet[DataFrame] = WeakSet()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -42,10 +44,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and return them as a table in scratch space with no lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    if rows in _materialized:
+        return rows
+    path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized.add(table)
+    return table
 
 
 def _run_folder(spark: SparkSession) -> str:

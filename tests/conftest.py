@@ -9,7 +9,7 @@ from linemill.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import AS_IF_HUGE, settings, write_tables
 
-_CONCURRENT_QUERIES = 8
+_CONCURRENT_QUERIES = 5
 
 
 @pytest.fixture(scope="session")
@@ -72,9 +72,9 @@ def result(running_queries, query, tables):
     return running_queries[query, tables].result()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session", autouse=True)
 def running_queries(request, spark, folders):
-    """Start the queries of a module's selected tests together, as one alone leaves cores idle."""
+    """Compute every selected test's ``result`` in the background, to keep all cores busy."""
     usual, huge = spark.newSession(), spark.newSession()
     for setting in AS_IF_HUGE.items():
         huge.conf.set(*setting)
@@ -86,9 +86,17 @@ def running_queries(request, spark, folders):
     ensure_callback_server_started(spark.sparkContext._gateway)
     cases = dict.fromkeys(
         (test.callspec.params["query"], test.callspec.params["tables"])
-        for test in request.session.items
-        if test.module is request.module and "result" in test.fixturenames
+        for test in filter(_needs_result, request.session.items)
     )
     pool = ThreadPoolExecutor(_CONCURRENT_QUERIES)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    """Let the other tests run while the queries are still being computed."""
+    items.sort(key=_needs_result)
+
+
+def _needs_result(test):
+    return "result" in test.fixturenames

@@ -148,15 +148,15 @@ def settings(spark, changes):
 
 
 @contextmanager
-def stopped_before_commit(path_part=""):
-    """Let writes to matching paths do all their work, and then fail instead of being published."""
+def stopped_before_commit(folder):
+    """Let writes below a folder do all their work, and then fail instead of being published."""
     publishing = FileSystem.publishing
 
     @contextmanager
     def failing(files, path):
         with publishing(files, path) as draft:
             yield draft
-            if path_part in path:
+            if Path(path).is_relative_to(folder):
                 raise InterruptedError("stopped by the test")
 
     with (

@@ -5,10 +5,8 @@ from pathlib import Path
 import pytest
 
 from linemill.cli import main
-from linemill.jobs.upserts import upsert_roster
 from linemill.layouts.football import PLAYER_FIELDS
-from linemill.streaming.summaries import read_token_counts
-from tests.support import comment, line_frame, part_files, player, rows_of, write_file
+from tests.support import comment, part_files, player, rows_of, write_file
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -179,14 +177,16 @@ def test_wrong_usage_exits_with_2():
 
 def test_a_delivery_is_archived_and_merged_into_a_table(spark, tmp_path, players, output):
     assert run("archive", players, tmp_path / "archive", "2023-02-01") == 0
-    assert run("update", "roster", tmp_path / "archive", output) == 0
-    assert upsert_roster(line_frame(spark, []), str(output)).count() == 61
+    assert run("update", "roster", tmp_path / "archive", tmp_path / "roster") == 0
+    assert run("show", "roster", tmp_path / "roster", "--output", output) == 0
+    assert spark.read.parquet(str(output)).count() == 61
 
 
-def test_a_stream_catches_up_with_a_folder(spark, tmp_path, output):
-    write_file(tmp_path / "inbox" / "words.txt", ["a,A"])
+def test_a_stream_catches_up_with_a_folder(tmp_path, output, capsys):
+    write_file(tmp_path / "inbox" / "words.txt", ["word,Word"])
     assert run("stream", "token-counts", tmp_path / "inbox", output) == 0
-    assert rows_of(read_token_counts(spark, str(output))) == [("A", 2)]
+    assert run("show", "token-counts", output) == 0
+    assert "|WORD|  2|" in capsys.readouterr().out
 
 
 def test_a_named_query_is_saved_as_parquet(spark, folders, output):

@@ -21,6 +21,7 @@ from tests.support import (
     frame,
     line_frame,
     line_table,
+    player,
     rows_of,
     run_sql,
     stopped_before_commit,
@@ -30,40 +31,57 @@ from tests.support import (
 
 LATER = date(2023, 9, 1)
 
+TABLE_JOBS = {
+    ingest.ingest_players: (ingest.read_ingested, "player_lines", loads_sql.TYPED_PLAYERS),
+    ingest.ingest_comments: (
+        ingest.read_quarantine,
+        "comment_lines",
+        loads_sql.QUARANTINED_COMMENTS,
+    ),
+    upserts.merge_user_activity: (
+        upserts.read_user_activity,
+        "comment_lines",
+        loads_sql.USER_ACTIVITY_WITH_DELIVERY,
+    ),
+    upserts.upsert_comments: (
+        upserts.read_current_comments,
+        "comment_lines",
+        loads_sql.CURRENT_COMMENTS,
+    ),
+    upserts.upsert_roster: (upserts.read_roster, "player_lines", loads_sql.CURRENT_ROSTER),
+    indexes.index_tokens: (indexes.read_token_index, "token_lines", tokens_sql.TOKEN_FILE_INDEX),
+}
 
-@pytest.mark.parametrize(
-    ("job", "read", "source", "sql"),
-    [
-        (ingest.ingest_players, ingest.read_ingested, "player_lines", loads_sql.TYPED_PLAYERS),
-        (
-            ingest.ingest_comments,
-            ingest.read_quarantine,
-            "comment_lines",
-            loads_sql.QUARANTINED_COMMENTS,
-        ),
-        (upserts.merge_user_activity, None, "comment_lines", loads_sql.USER_ACTIVITY_WITH_DELIVERY),
-        (upserts.upsert_comments, None, "comment_lines", loads_sql.CURRENT_COMMENTS),
-        (upserts.upsert_roster, None, "player_lines", loads_sql.CURRENT_ROSTER),
-        (
-            indexes.index_tokens,
-            indexes.read_token_index,
-            "token_lines",
-            tokens_sql.TOKEN_FILE_INDEX,
-        ),
-    ],
-    ids=["players", "comments", "activity", "current comments", "roster", "token index"],
-)
-def test_deliveries_may_come_late_twice_or_after_a_stop(
-    spark, folders, tmp_path, job, read, source, sql
-):
+
+@pytest.mark.parametrize("job", TABLE_JOBS)
+def test_deliveries_may_come_late_twice_or_after_a_stop(spark, folders, tmp_path, job):
+    read, source, sql = TABLE_JOBS[job]
     table, lines = str(tmp_path), read_line_table(spark, folders["awkward"], source)
     earlier, later = split_deliveries(lines, MID_YEAR)
     job(later, table)
-    with stopped_before_commit():
+    with stopped_before_commit(table):
         job(earlier, table)
     job(lines, table)
-    current = job(earlier, table)
-    assert_same_table(read(spark, table) if read else current, run_sql(folders["awkward"], sql))
+    job(earlier, table)
+    assert_same_table(read(spark, table), run_sql(folders["awkward"], sql))
+
+
+def test_a_stopped_refresh_keeps_the_old_report_and_can_be_repeated(spark, tmp_path):
+    folder, old_list = str(tmp_path), ["Alba,1"]
+    new_list, new_players = [*old_list, (LATER, "Lumia,2")], [(LATER, player("Alba"))]
+
+    def refresh(champions, players):
+        inputs = (line_frame(spark, lines) for lines in (champions, players))
+        return upserts.refresh_champion_report(*inputs, folder)
+
+    refresh(old_list, [player("Alba"), player("Lumia")])
+    with stopped_before_commit(tmp_path / "report"):
+        refresh(new_list, new_players)
+    assert rows_of(upserts.read_refreshed_report(spark, folder)) == [("Alba", 1, 1)]
+    assert rows_of(refresh(new_list, new_players)) == [
+        ("Alba", 1, 1, 1, 2, "changed"),
+        ("Lumia", None, None, 2, 1, "added"),
+    ]
 
 
 def test_comments_are_stored_by_their_utc_month(spark, tmp_path):
@@ -203,7 +221,7 @@ def test_a_join_that_stops_between_its_two_tables_loses_no_match(spark, tmp_path
     dump.deliver(line_table([comment(7, time) for time in times]))
     drain(job())
     accounts.deliver(sign_up)
-    with stopped_before_commit("/matches/"):
+    with stopped_before_commit(f"{folder}/matches"):
         drain(job())
     accounts.deliver(sign_up)
     drain(job())

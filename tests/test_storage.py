@@ -31,6 +31,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark):
 def test_materialized_rows_are_computed_only_once(spark):
     rows = materialize(spark.range(3).select(F.current_timestamp().alias("computed_at")))
     assert rows_of(rows) == rows_of(rows)
+    assert materialize(rows) is rows
 
 
 def test_a_scope_frees_only_its_own_scratch_space(spark):
@@ -58,7 +59,7 @@ def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, tmp_path):
 @pytest.mark.parametrize("write", [VersionedTable.append, VersionedTable.replace])
 def test_a_stopped_write_leaves_the_last_complete_table(spark, tmp_path, write):
     VersionedTable(spark, str(tmp_path)).replace(spark.range(1), {"step": 1})
-    with stopped_before_commit():
+    with stopped_before_commit(tmp_path):
         write(VersionedTable(spark, str(tmp_path)), spark.range(5), {"step": 2})
     table = VersionedTable(spark, str(tmp_path))
     assert (rows_of(table.read()), table.notes) == ([(0,)], {"step": 1})
