@@ -62,13 +62,14 @@ def picked_slots(pieces: str, names: Sequence[str], layout: Sequence[str]) -> Co
     """
     if not layout or not all(map(_XML_NAME.fullmatch, layout)):
         raise ValueError(f"a layout is a list of XML attribute names, not {layout}")
-    fits = [f"size({pieces}) = {2 * len(layout) + 1}", f"endswith({pieces}[0], ' {layout[0]}=')"]
-    fits += [f"{pieces}[{2 * place}] = ' {name}='" for place, name in enumerate(layout) if place]
-    found = {name: f"'=', {pieces}[{2 * place + 1}]" for place, name in enumerate(layout)}
+    labels = [f"get({pieces}, {2 * place})" for place in range(len(layout))]
+    fits = [f"size({pieces}) = {2 * len(layout) + 1}", f"endswith({labels[0]}, ' {layout[0]}=')"]
+    fits += [f"{label} = ' {name}='" for label, name in zip(labels[1:], layout[1:])]
+    found = {name: f"'=', get({pieces}, {2 * place + 1})" for place, name in enumerate(layout)}
     slots = (found.get(name, "'', ''") for name in names)
     return F.expr(f"CASE WHEN {' AND '.join(fits)} THEN array({', '.join(slots)}) END")
 
 
 def slot_value(slots: str, index: int) -> Column:
     """Return the value of the name at ``index`` from a column of slots; null if it is absent."""
-    return F.expr(f"CASE WHEN {slots}[{2 * index}] = '=' THEN {slots}[{2 * index + 1}] END")
+    return F.expr(f"if(get({slots}, {2 * index}) = '=', get({slots}, {2 * index + 1}), NULL)")

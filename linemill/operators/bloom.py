@@ -189,19 +189,17 @@ def build_blocks(
         keys = keys.distinct().repartition(*groups, "block")
     words = (
         keys.withColumn("position", F.expr(f"explode(array({', '.join(_positions(hashes))}))"))
-        .groupBy(*groups, "block", F.expr("int(position div 64)").alias("word_no"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(position % 64)))").alias("word"))
+        .groupBy(*groups, "block", F.shiftright("position", 6).alias("word_no"))
+        .agg(F.expr("bit_or(shiftleft(1L, position % 64))").alias("word"))
     )
     return _pack_blocks(words, groups)
 
 
 def has_key_bits(words: str, hashes: int) -> Column:
     """Tell whether the block in column ``words`` has all bits of a located key set."""
-    tests = (
-        f"bit_get(get({words}, int({position} div 64)), int({position} % 64)) <=> 1Y"
-        for position in _positions(hashes)
-    )
-    return F.expr(" AND ".join(tests))
+    # A long is shifted by the distance modulo 64, which is the bit's place in its word.
+    bits = (f"shiftright(get({words}, shiftright({at}, 6)), {at})" for at in _positions(hashes))
+    return F.expr(f"({' & '.join(bits)} & 1) <=> 1")
 
 
 def unpack_blocks(blocks: DataFrame) -> DataFrame:
@@ -236,4 +234,4 @@ def _pack_blocks(words: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def _positions(hashes: int) -> list[str]:
     """Return SQL for the position of each of a located key's bits within its block."""
-    return [f"pmod(xxhash64({number}, _hash), _width)" for number in range(hashes)]
+    return [f"int(pmod(xxhash64({number}, _hash), _width))" for number in range(hashes)]

@@ -4,12 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These shorten the planning between the many small steps of an iterative job or a stream. One
-# application runs one job, so its sessions can share their compiled code.
-_QUICK_PLANNING = {
+_DEFAULTS = {
+    # These shorten the planning between the many small steps of an iterative job or a stream. One
+    # application runs one job, so its sessions can share their compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, such as that of a parse and a probe of many hashes.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -23,4 +25,4 @@ def build_session(
     builder = SparkSession.builder.appName("linemill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_QUICK_PLANNING, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

@@ -97,7 +97,7 @@ def test_an_outer_join_shuffles_only_one_aggregate_of_each_side(facts, dimension
 
 def test_a_filter_is_probed_before_the_facts_are_counted(facts, dimension):
     plan = plan_of(bloom_join_count(facts, dimension, "key"))
-    assert plan.index("partial_count") < plan.index("bit_get")
+    assert plan.index("partial_count") < plan.index("shiftright(_words")
 
 
 @pytest.mark.parametrize(("rate", "rows_passed", "keys_passed"), [(1e-6, 7, 3), (0.99, 11, 4)])

@@ -6,12 +6,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from linemill.layouts.forum import comment_records, timed_records
+from linemill.layouts.forum import comment_records, reputable_users, timed_records
+from linemill.operators.bloom import probe_bloom, train_bloom
 from linemill.operators.lookup import lookup_join, store
 from linemill.operators.ordering import with_place
 from linemill.plans import accounts, activity, quality, tokens, warehouse
 from linemill.sources.archive import read_line_table
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings
 
 # The JVM does not compile a method with more bytecode than this.
 _LARGEST_COMPILED_METHOD = 8000
@@ -64,11 +65,15 @@ def test_a_line_is_parsed_once_however_many_filters_follow(spark, data_dir):
     assert plan.count("regexp_replace(") == plan.count("split(line") == 1
 
 
-def test_the_widest_parse_is_small_enough_to_be_compiled(spark, data_dir, capsys):
+def test_the_longest_row_steps_are_small_enough_to_be_compiled(spark, data_dir, capsys):
     lines = read_line_table(spark, data_dir, "comment_lines")
-    comment_records(lines, "comment_id", "post_id", "score", "body").explain("codegen")
-    [size] = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
-    assert int(size) < _LARGEST_COMPILED_METHOD
+    users = store(reputable_users(read_line_table(spark, data_dir, "user_lines")))
+    likely = probe_bloom(comment_records(lines), "user_id", train_bloom(users.rows, "user_id"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        comment_records(lines, "comment_id", "post_id", "score", "body").explain("codegen")
+        lookup_join(likely, users, "user_id").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < _LARGEST_COMPILED_METHOD
 
 
 @pytest.mark.usefixtures("as_if_huge")
