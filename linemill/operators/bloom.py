@@ -21,8 +21,11 @@ from linemill.operators.lookup import Measured, lookup_join
 from linemill.storage.versioned import VersionedTable
 
 DEFAULT_RATE = 0.01
-BLOCK_BITS = 1 << 14
-_SMALL_FILTER_BITS = 1 << 23
+
+# The size of the bitmaps that Spark can aggregate. Stored filters depend on it, as on the hash.
+BLOCK_BITS = 1 << 15
+
+_SMALL_FILTER_BITS = 1 << 27
 
 
 class StaleFilterError(ValueError):
@@ -58,7 +61,7 @@ class BloomShape:
 
     @property
     def is_small(self) -> bool:
-        """Whether one task's keys are likely to hit the same words again and again."""
+        """Whether one task's keys are likely to hit the same blocks again and again."""
         return self.bits <= _SMALL_FILTER_BITS
 
     def columns(self) -> list[Column]:
@@ -181,18 +184,22 @@ def build_blocks(
 ) -> DataFrame:
     """Turn located keys into the blocks of one filter for each value of ``groups``.
 
-    With ``combine_first`` every task sets its own copy of the words, and those are shuffled. For
+    With ``combine_first`` every task fills its own copy of the blocks, and those are shuffled. For
     a large filter that saves nothing, and it is better to send one hash per key to its block.
     """
     keys = located.select(*groups, F.col("_block").alias("block"), "_hash", "_width")
     if not combine_first:
         keys = keys.distinct().repartition(*groups, "block")
-    words = (
+    # A word is read from the bitmap with its highest byte first. XOR 56 puts each bit there.
+    bitmap = "bitmap_construct_agg(position ^ 56)"
+    word = "bigint(conv(hex(substring(bitmap, 8 * word_no + 1, 8)), 16, -10))"
+    words = f"transform(sequence(0, int((width - 1) div 64)), word_no -> {word})"
+    return (
         keys.withColumn("position", F.expr(f"explode(array({', '.join(_positions(hashes))}))"))
-        .groupBy(*groups, "block", F.shiftright("position", 6).alias("word_no"))
-        .agg(F.expr("bit_or(shiftleft(1L, position % 64))").alias("word"))
+        .groupBy(*groups, "block")
+        .agg(F.expr(bitmap).alias("bitmap"), F.max("_width").alias("width"))
+        .select(*groups, "block", F.expr(words).alias("words"))
     )
-    return _pack_blocks(words, groups)
 
 
 def has_key_bits(words: str, hashes: int) -> Column:
@@ -218,20 +225,11 @@ def union_words(left: Column, right: Column) -> Column:
 
 
 def union_blocks(blocks: DataFrame) -> DataFrame:
-    """Merge the blocks of several filters. A group holds 2 KiB for each of those filters."""
+    """Merge the blocks of several filters. A group holds 4 KiB for each of those filters."""
     merged = F.aggregate(F.collect_list("words"), no_words(), union_words)
     return blocks.groupBy("block").agg(merged.alias("words"))
 
 
-def _pack_blocks(words: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Gather the at most 256 rows of ``word_no, word`` of each block, with zeros in the gaps."""
-    entries = F.sort_array(F.collect_list(F.struct("word_no", "word"))).alias("entries")
-    gap = "entry.word_no - coalesce(get(entries, index - 1).word_no + 1, 0)"
-    runs = f"transform(entries, (entry, index) -> array_repeat(0L, {gap}) || array(entry.word))"
-    sparse = words.groupBy(*groups, "block").agg(entries)
-    return sparse.select(*groups, "block", F.flatten(F.expr(runs)).alias("words"))
-
-
 def _positions(hashes: int) -> list[str]:
     """Return SQL for the position of each of a located key's bits within its block."""
     return [f"int(pmod(xxhash64({number}, _hash), _width))" for number in range(hashes)]

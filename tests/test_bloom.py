@@ -102,7 +102,7 @@ def test_a_missing_filter_is_reported(spark, tmp_path):
 
 
 def test_a_merge_has_the_bits_of_one_filter_of_all_keys(spark):
-    shape, ranges = BloomShape.sized_for(5000), [(0, 2), (1, 900), (900, 903)]
+    shape, ranges = BloomShape.sized_for(10_000), [(0, 2), (1, 900), (900, 903)]
     parts = [build_bloom(spark.range(*ends), "id", shape) for ends in ranges]
     whole = build_bloom(spark.range(903), "id", shape)
     assert rows_of(merge_blooms(parts).blocks) == rows_of(whole.blocks)
@@ -119,7 +119,7 @@ def test_filters_of_different_shapes_are_not_merged(spark, tmp_path):
 
 
 def test_each_running_merge_has_the_bits_of_all_keys_so_far(spark, tmp_path):
-    shape = BloomShape.sized_for(5000)
+    shape = BloomShape.sized_for(10_000)
     keys = frame(spark, key=range(503), delivered_on=[DAYS[0]] * 2 + [DAYS[1]] * 500 + [DAYS[2]])
     extend_series(keys.where("key % 2 = 0"), "key", shape, str(tmp_path))
     series = extend_series(keys.where("key % 2 = 1"), "key", shape, str(tmp_path))

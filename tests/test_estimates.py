@@ -8,7 +8,6 @@ from itertools import product
 import pytest
 import xxhash
 
-from linemill.operators.bloom import BLOCK_BITS
 from linemill.plans import activity, filters, quality, steps, tokens
 from linemill.plans.common_sql import ACCOUNTS, CHAMPIONS, COMMENTS, PLAYERS, TOKENS
 from tests.support import rows_of, run_sql
@@ -47,7 +46,7 @@ class PlainBloom:
                 state = xxhash.xxh64_intdigest(value, state)
             return state - (state >> 63 << 64)
 
-        key_hash, blocks = spark_hash(key.encode()), math.ceil(self.m / BLOCK_BITS)
+        key_hash, blocks = spark_hash(key.encode()), math.ceil(self.m / 32768)
         block, hash_bytes = key_hash % blocks, key_hash.to_bytes(8, "little", signed=True)
         width = len(range(block, self.m, blocks))
         for number in range(self.k):
