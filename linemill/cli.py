@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+import linemill
 from linemill.jobs import champions, counts, exports, indexes, ingest, sketches, upserts
 from linemill.operators.routing import Routing
 from linemill.plans import named_queries
@@ -123,13 +124,23 @@ def update_table(spark: SparkSession, kind: str, archive: str, table: str) -> No
 
 
 def run_stream(
-    spark: SparkSession, kind: str, inputs: Sequence[str], folder: str, every: str | None
+    spark: SparkSession,
+    kind: str,
+    inputs: Sequence[str],
+    folder: str,
+    every: str | None,
+    max_files: int | None,
 ) -> None:
     """Keep a stored table current while files arrive in the input folders."""
+
+    def open_input(opener: Callable[..., DataFrame], path: str) -> DataFrame:
+        is_watched = opener in (watch_text_files, watch_line_table)
+        return opener(spark, path, max_files) if is_watched else opener(spark, path)
+
     job, _, openers = _STREAMS[kind]
     if len(inputs) != len(openers):
         raise ValueError(f"the {kind} stream takes {len(openers)} input(s), not {len(inputs)}")
-    writer = job(*(opener(spark, path) for opener, path in zip(openers, inputs)), folder)
+    writer = job(*map(open_input, openers, inputs), folder)
     if every:
         writer.trigger(processingTime=every).start().awaitTermination()
     else:
@@ -155,7 +166,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="linemill", description=__doc__)
+    parser = argparse.ArgumentParser(prog="linemill", description=linemill.__doc__)
     parser.add_argument("--master", help="Spark master URL")
     parser.add_argument(
         "--conf", action="append", default=[], type=_setting, help="Spark setting, as KEY=VALUE"
@@ -210,9 +221,10 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", run_stream)
     stream.add_argument("kind", choices=_STREAMS)
-    stream.add_argument("inputs", nargs="+")
+    stream.add_argument("inputs", nargs="+", help="folder to watch, then any to join it with")
     stream.add_argument("folder", help="folder for the tables and the checkpoint")
     stream.add_argument("--every", help='keep running, such as "10 minutes"; default: catch up')
+    stream.add_argument("--max-files", type=int, help="files per batch; default: all that are new")
 
     output_help = "new Parquet folder; default: print some rows"
     show = command("show", show_table)

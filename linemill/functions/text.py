@@ -35,7 +35,10 @@ def split_tokens(line: Column, sep: str = ",") -> Column:
 
 def normalize_token(token: Column) -> Column:
     """Upper-case (``ß`` gives ``SS``), then strip spaces and control characters at both ends."""
-    return F.btrim(F.upper(token), F.lit(_PADDING))
+    # Stripping a set of characters is slow, and the outer bytes show that few tokens need it.
+    utf8, first_visible = token.cast("binary"), F.lit(b"!")
+    is_bare = (utf8 >= first_visible) & (F.substring(utf8, -1, 1) >= first_visible)
+    return F.upper(F.when(is_bare, token).otherwise(F.btrim(token, F.lit(_PADDING))))
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -9,6 +9,7 @@ positives practically unchanged.
 Keys are hashed as text, so 7 and "7" are the same key. Null is never a member.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from linemill.operators.lookup import Measured, lookup_join
 from linemill.storage.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RATE = 0.01
 
 # The size of the bitmaps that Spark can aggregate. Stored filters depend on it, as on the hash.
@@ -144,7 +147,10 @@ def prune_for_join(facts: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
     A filter too large to broadcast could only be probed by shuffling the facts, which is the
     cost that pruning is meant to avoid. The facts are then left for the join to sort out.
     """
-    return probe_bloom(facts, key, bloom) if bloom.measured.fits_broadcast else facts
+    if bloom.measured.fits_broadcast:
+        return probe_bloom(facts, key, bloom)
+    log.warning("not pruning: a filter of %d bytes is too much to broadcast", bloom.measured.size)
+    return facts
 
 
 def rejected_keys(rows: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries whose result depends on a hash or a sketch keep their bounds around the exact answer."""
+"""Queries that SQL cannot state, such as filters and sketches, are checked by brute force."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 import xxhash
 
-from linemill.plans import activity, filters, quality, steps, tokens
+from linemill.plans import activity, filters, quality, steps, tokens, warehouse
 from linemill.plans.common_sql import ACCOUNTS, CHAMPIONS, COMMENTS, PLAYERS, TOKENS
 from tests.support import rows_of, run_sql
 
@@ -210,3 +210,9 @@ def test_token_estimates(result, exact):
     excess = [estimate - counts[word] for word, estimate in rows]
     assert min(excess, default=0) >= 0
     assert sum(over > math.ceil(0.0001 * counts.total()) for over in excess) <= 0.01 * len(rows)
+
+
+@pytest.mark.parametrize("query", [warehouse.table_preview])
+def test_a_preview_has_five_of_the_tables_own_rows(result, exact):
+    archive, shown = set(exact("SELECT * FROM player_archive")), rows_of(result)
+    assert len(shown) == len(archive.intersection(shown)) == min(5, len(archive))

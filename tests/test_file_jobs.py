@@ -170,6 +170,21 @@ def test_an_existing_output_is_refused_and_left_alone(players, output, command):
     assert part_files(output) == ["earlier\n"]
 
 
+def test_raw_player_lines_are_routed_to_any_number_of_folders(tmp_path, output):
+    lines = [player("Latvia"), player("Kenya"), "short"]
+    squad = write_file(tmp_path / "squad.csv", lines)
+    assert run("route-players", squad, output, "--outputs", 2) == 0
+    assert part_files(output / "output_no=0") == [f"short\n{lines[0]}\n"]
+    assert part_files(output / "output_no=1") == [f"{lines[1]}\n"]
+
+
+def test_archived_comments_are_exported_in_the_byte_order_of_their_users(tmp_path, output):
+    dump = write_file(tmp_path / "dump.xml", [comment(user) for user in (2, 10, "", 2)])
+    assert run("archive", dump, tmp_path / "archive", "2023-02-01") == 0
+    assert run("sort-comments", tmp_path / "archive", output) == 0
+    assert "".join(part_files(output)) == "\t3\n10\t2\n2\t1\n2\t4\n"
+
+
 def test_wrong_usage_exits_with_2():
     with pytest.raises(SystemExit, match="2"):
         run("champion-report", "only-one-path")
@@ -183,10 +198,14 @@ def test_a_delivery_is_archived_and_merged_into_a_table(spark, tmp_path, players
 
 
 def test_a_stream_catches_up_with_a_folder(tmp_path, output, capsys):
-    write_file(tmp_path / "inbox" / "words.txt", ["word,Word"])
-    assert run("stream", "token-counts", tmp_path / "inbox", output) == 0
+    for number, word in enumerate(["word", "Word"]):
+        write_file(tmp_path / "inbox" / f"{number}.txt", [word])
+    assert run("stream", "token-counts", tmp_path / "inbox", output, "--max-files", 1) == 0
     assert run("show", "token-counts", output) == 0
     assert "|WORD|  2|" in capsys.readouterr().out
+    assert run("unused-folders", output / "counts") == 0
+    [first_version] = capsys.readouterr().out.splitlines()
+    assert Path(first_version).is_dir()
 
 
 def test_a_named_query_is_saved_as_parquet(spark, folders, output):

@@ -59,6 +59,9 @@ def test_normal_form_is_upper_case_without_padding(spark):
         " bus ": "BUS",
         "\tstraße \x01": "STRASSE",
         "a\tb": "A\tB",
+        "!é\x1f": "!É",
+        "\x00🙂": "🙂",
+        "": "",
         "\xa0bus": "\xa0BUS",
         "ﬁn": "FIN",
         "e\N{COMBINING ACUTE ACCENT}": "E\N{COMBINING ACUTE ACCENT}",
