@@ -7,7 +7,7 @@ offered in any order, singly or together. One that the table already has is not
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.sources.archive import delivery_days
@@ -33,29 +33,29 @@ def append_deliveries(
     table = VersionedTable(lines.sparkSession, path)
     if table.exists and table.notes["parameters"] != parameters:
         raise ValueError(f"{path} was built with {table.notes['parameters']}, not {parameters}")
-    unseen, deliveries = _unseen_deliveries(lines, table.notes)
-    if deliveries != table.notes.get("deliveries"):
-        notes = {"deliveries": deliveries, "parameters": parameters}
-        table.append(to_rows(unseen), notes, partition_by)
+    days = unseen_days(lines, table.notes)
+    if days or not table.exists:
+        notes = _with_days(table.notes, days) | {"parameters": parameters}
+        table.append(to_rows(lines.where(F.col("delivered_on").isin(days))), notes, partition_by)
 
 
 def upsert_deliveries(lines: DataFrame, path: str, to_rows: ToRows, combine: Combine) -> None:
     """Merge the rows that ``to_rows`` makes of the new deliveries into a keyed table."""
     table = KeyedTable(lines.sparkSession, path, combine)
-    unseen, deliveries = _unseen_deliveries(lines, table.notes)
-    if deliveries != table.notes.get("deliveries"):
-        table.upsert(to_rows(unseen), {"deliveries": deliveries})
+    days = unseen_days(lines, table.notes)
+    if days or not table.notes:
+        unseen = lines.where(F.col("delivered_on").isin(days))
+        table.upsert(to_rows(unseen), _with_days(table.notes, days))
 
 
-def is_unseen(notes: Notes) -> Column:
-    """Tell whether a line is of a delivery that the table with these ``notes`` does not have."""
-    seen = [date.fromisoformat(day) for day in notes.get("deliveries", [])]
-    return ~F.col("delivered_on").isin(seen)
+def unseen_days(lines: DataFrame, notes: Notes) -> list[date]:
+    """List the deliveries among the lines that the table with these ``notes`` does not have.
+
+    A filter that names them lets Parquet skip the rest of the archive.
+    """
+    seen = notes.get("deliveries", [])
+    return [day for day in delivery_days(lines) if day.isoformat() not in seen]
 
 
-def _unseen_deliveries(lines: DataFrame, notes: Notes) -> tuple[DataFrame, list[str]]:
-    """Return the lines of the new deliveries, and all deliveries that the table will have."""
-    days = delivery_days(lines.where(is_unseen(notes)))
-    # Naming the wanted days, not the unwanted ones, lets Parquet skip the rest of the archive.
-    unseen = lines.where(F.col("delivered_on").isin(days))
-    return unseen, sorted([*notes.get("deliveries", []), *(day.isoformat() for day in days)])
+def _with_days(notes: Notes, days: Sequence[date]) -> Notes:
+    return {"deliveries": sorted([*notes.get("deliveries", []), *map(date.isoformat, days)])}

@@ -6,14 +6,17 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.jobs.deliveries import append_deliveries, is_unseen
+from linemill.jobs.deliveries import append_deliveries, unseen_days
 from linemill.layouts.forum import comment_records, records_of
 from linemill.layouts.keywords import word_lists
 from linemill.operators.bloom import DEFAULT_RATE
 from linemill.operators.bloom_index import FileIndex
-from linemill.operators.lookup import lookup_join, store
 from linemill.storage.versioned import VersionedTable
 
+# Up to this many file names are handed to the scan, which skips the others. If the index leaves
+# more files open than that, all are searched.
+_MAX_NAMED_FILES = 10_000
+
 
 def index_tokens(lines: DataFrame, table: str) -> None:
     """Index new deliveries of keyword files, with one small row for each token and file."""
@@ -64,12 +67,11 @@ def find_comments(lines: DataFrame, table: str, user_ids: Sequence[str]) -> Data
     Deliveries that are not indexed yet are searched in full, so an old index loses nothing.
     """
     stored = VersionedTable(lines.sparkSession, table)
-    files = store(_search(stored, user_ids).where("must_read").select("file_name").distinct())
-    # Shuffling the whole dump to skip some of it would cost more than searching all of it.
-    if files.fits_broadcast:
-        unindexed = is_unseen(stored.notes)
-        likely = lookup_join(lines.where(~unindexed), files, "file_name", "left_semi")
-        lines = likely.unionByName(lines.where(unindexed))
+    open_files = _search(stored, user_ids).where("must_read").select("file_name").distinct()
+    names = [row.file_name for row in open_files.take(_MAX_NAMED_FILES + 1)]
+    if len(names) <= _MAX_NAMED_FILES:
+        is_unindexed = F.col("delivered_on").isin(unseen_days(lines, stored.notes))
+        lines = lines.where(F.col("file_name").isin(names) | is_unindexed)
     return records_of(lines, user_ids).select("user_id", "file_name", "line_id", "created_at")
 
 

@@ -23,13 +23,19 @@ from linemill.storage.scratch import scratch_path
 
 
 def user_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the comments of every account, silent ones included."""
+    """Count the comments of every account, silent ones included.
+
+    ``reputation`` is that of the account's newest line. Comments of unknown users are left out.
+    """
     accounts = current_accounts(read_line_table(spark, data_dir, "user_lines"), "reputation")
     return attach_counts(accounts, count_by_key(_records(spark, data_dir), "user_id"), "user_id")
 
 
 def reputable_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise reputable users exactly, discarding other comments early with a Bloom filter."""
+    """Summarise reputable users exactly, discarding other comments early with a Bloom filter.
+
+    A user is reputable if any line ever gave them a reputation of 1000 or more.
+    """
     users = store(reputable_users(read_line_table(spark, data_dir, "user_lines")))
     bloom = train_bloom(users.rows, "user_id", members=users.count)
     stored = save_bloom(bloom, scratch_path(spark, "filter"))
@@ -38,7 +44,10 @@ def reputable_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find commenters whose account is unknown, or was delivered only after their comments."""
+    """Find commenters whose account is unknown, or was delivered only after their comments.
+
+    ``n_orphans`` counts the records that a join would have missed on the day they came.
+    """
     known = (
         account_listings(read_line_table(spark, data_dir, "user_lines"))
         .groupBy("user_id")
@@ -60,7 +69,10 @@ def orphan_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_country_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the accounts located in each champion country, and their comments."""
+    """Count the accounts located in each champion country, and their comments.
+
+    An account is located where its newest line says.
+    """
     accounts = current_accounts(read_line_table(spark, data_dir, "user_lines"), "location")
     countries = (
         attach_counts(accounts, count_by_key(_records(spark, data_dir), "user_id"), "user_id")

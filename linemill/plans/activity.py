@@ -14,7 +14,10 @@ from linemill.storage.scratch import scratch_path
 
 
 def user_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each user's first time, last time and count from the dump files, and read that back."""
+    """Write each user's first time, last time and count from the dump files, and read that back.
+
+    A record with a bad date counts, but is neither first nor last. Times are text, as in the dump.
+    """
     output = scratch_path(spark, "user-summary")
     summarise_users(spark, restore_table(spark, data_dir, "comment_lines"), output)
     return read_user_summary(spark, output)
@@ -71,7 +74,10 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users by the month of their first comment, and count who returns in later months."""
+    """Group users by the month of their first comment, and count who returns in later months.
+
+    ``retention`` is the share of the cohort that was active ``months_after`` its first month.
+    """
     records = timed_records(_comment_lines(spark, data_dir))
     user_months = records.select("user_id", utc_month(F.col("created_at")).alias("month"))
     # Every user of a cohort is active in its first month, which is therefore its fullest.
@@ -99,7 +105,10 @@ def approx_monthly_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how record counts and active lifetimes are distributed over all users."""
+    """Estimate how record counts and active lifetimes are distributed over all users.
+
+    The ``measure`` is ``records``, or ``span_ms`` from a user's first comment to their last.
+    """
     users = min_max_count(comment_records(_comment_lines(spark, data_dir)), "user_id", "created_at")
     span = F.unix_millis("last_seen") - F.unix_millis("first_seen")
     measures = users.select(F.col("n").alias("records"), span.alias("span_ms"))

@@ -43,21 +43,30 @@ def nationality_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the players of each country in the lookup file into sorted text, and read that back."""
+    """Count the players of each country in the lookup file into sorted text, and read that back.
+
+    A country is listed by any line with a second field. One without players gets no row.
+    """
     output = scratch_path(spark, "lookup")
     lookup_champions(spark, *_files(spark, data_dir), output, strict=False)
     return read_country_counts(spark, output)
 
 
 def champion_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a sentence with each champion's wins and players, and read the report back."""
+    """Write a sentence with each champion's wins and players, and read the report back.
+
+    A champion that is listed again keeps its greatest wins. One without players gets 0.
+    """
     output = scratch_path(spark, "report")
     report_champions(spark, *_files(spark, data_dir), output, strict=False)
     return read_champion_report(spark, output)
 
 
 def bloom_pruned_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a filter of the champions, count their players with its help, and read that back."""
+    """Store a filter of the champions, count their players with its help, and read that back.
+
+    The filter only saves work: the counts are exact, and 0 for a champion without players.
+    """
     champion_files, player_files = _files(spark, data_dir)
     bloom_filter, output = scratch_path(spark, "filter"), scratch_path(spark, "counts")
     listings = champion_listings(read_lines(spark, champion_files))
@@ -67,7 +76,10 @@ def bloom_pruned_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the champion report at mid-year, refresh it with later files, and show the changes."""
+    """Store the champion report at mid-year, refresh it with later files, and show the changes.
+
+    A country's ``outcome`` is ``added``, ``changed`` or ``same``.
+    """
     champion_lines, player_lines = _lines(spark, data_dir)
     early_champions, _ = split_deliveries(champion_lines, MID_YEAR)
     early_players, late_players = split_deliveries(player_lines, MID_YEAR)
@@ -99,7 +111,12 @@ def tagged_input_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_variant_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the lookup, report and warehouse joins give different counts."""
+    """Show where the lookup, report and warehouse joins give different counts.
+
+    The lookup needs a second field and a player, the report needs wins that are an int, and both
+    count only capitalised countries. The warehouse join checks nothing and counts every pair of
+    lines. A null means that the join has no row for the country.
+    """
     champion_lines, player_lines = _lines(spark, data_dir)
     listed = (
         champion_fields(champion_lines)
@@ -136,7 +153,10 @@ def non_champion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nationality_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spellings that miss a listed country only by case, padding or one typing error."""
+    """Find the spellings that miss a listed country only by case, padding or one typing error.
+
+    These players drop out of every join unnoticed. Each spelling gets its nearest country.
+    """
     champion_lines, player_lines = _lines(spark, data_dir)
     countries = champion_fields(champion_lines).select("country").distinct()
     spellings = count_by_key(player_fields(player_lines), F.col("nationality").alias("spelling"))

@@ -38,7 +38,11 @@ _SWEPT_ODDS = (10, 100, 1000)
 
 
 def bloom_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store a filter of the champion files' keys, and describe the stored copy."""
+    """Train and store a filter of the champion files' keys, and describe the stored copy.
+
+    ``entries`` counts lines and ``members`` distinct keys. The filter has ``m`` bits and ``k``
+    hashes. A sound one has no ``keys_missed``, and about half of its bits set.
+    """
     files = restore_table(spark, data_dir, "champion_lines")
     keys = read_delimited(spark, files, ["key"])
     entries, distinct_keys = keys.agg(F.count("*"), F.count_distinct("key")).first()
@@ -54,7 +58,10 @@ def bloom_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bloom_probe_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen all comments against a stored filter of reputable users, without an exact join."""
+    """Screen all comments against a stored filter of reputable users, without an exact join.
+
+    Every comment of such a user ``passes``, and so do those of about one other user in a hundred.
+    """
     users = store(_reputable_since(spark, data_dir).select("user_id"))
     bloom_filter = scratch_path(spark, "filter")
     save_bloom(train_bloom(users.rows, "user_id", members=users.count), bloom_filter)
@@ -63,7 +70,11 @@ def bloom_probe_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_prune_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many players a filter of the champions stops, and how many pass it in vain."""
+    """Measure how many players a filter of the champions stops, and how many pass it in vain.
+
+    Rows and distinct nationalities are counted as they are offered to the filter, are passed by it,
+    and are matched by a champion.
+    """
     listings = champion_listings(read_line_table(spark, data_dir, "champion_lines"))
     country = F.when(is_capitalised(F.col("nationality")), F.col("nationality")).alias("country")
     facts = player_fields(read_line_table(spark, data_dir, "player_lines")).select(country)
@@ -72,7 +83,10 @@ def join_prune_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which of today's reputable users, and comments, a filter from mid-year would lose."""
+    """Show which of today's reputable users, and comments, a filter from mid-year would lose.
+
+    ``is_old`` marks the users it was trained on. Each user who does not pass costs ``n`` records.
+    """
     is_old = (F.col("reputable_since") < MID_YEAR).alias("is_old")
     reputable = _reputable_since(spark, data_dir).select("user_id", is_old)
     users = store(reputable, old=F.count_if("is_old"))
@@ -84,7 +98,10 @@ def stale_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bloom_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a filter of the comment ids of each delivery, and check their merge after each."""
+    """Store a filter of the comment ids of each delivery, and check their merge after each.
+
+    All filters are sized for the ids of all deliveries, as only those of one shape can be merged.
+    """
     fields = comment_fields(read_line_table(spark, data_dir, "comment_lines"), "comment_id")
     ids = materialize(fields.where(F.col("comment_id") != "").select("comment_id", "delivered_on"))
     first_seen = store(ids.groupBy("comment_id").agg(F.min("delivered_on").alias("delivered_on")))
@@ -131,7 +148,10 @@ def bloom_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bloom_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index every dump file, and say which ones a search for the ten top users has to read."""
+    """Index every dump file, and say which ones a search for the ten top users has to read.
+
+    ``n`` is the user's true number of records in the file, to set against the index's answer.
+    """
     index, lines = scratch_path(spark, "index"), read_line_table(spark, data_dir, "comment_lines")
     index_commenters(lines, index)
     wanted = _top_users(spark, data_dir)

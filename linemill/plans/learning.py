@@ -16,7 +16,10 @@ _QUARTER_END = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
 def market_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a player's market value from age, attention, points and club, and score every row."""
+    """Learn a player's market value from age, attention, points and club, and score every row.
+
+    ``actual`` and ``predicted`` are logarithms. Every fifth row ``is_test`` and is not learnt from.
+    """
     archive = read_table(spark, data_dir, "player_archive")
     return estimate_market_values(archive, scratch_path(spark, "market-value"))
 
@@ -28,6 +31,9 @@ def player_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from earlier comments alone who will comment in the last quarter of 2023."""
+    """Estimate from earlier comments alone who will comment in the last quarter of 2023.
+
+    ``returned`` is what really happened, and serves only to measure the ``probability``.
+    """
     records = timed_records(read_line_table(spark, data_dir, "comment_lines"))
     return estimate_returns(records, _QUARTER_START, _QUARTER_END, scratch_path(spark, "returns"))

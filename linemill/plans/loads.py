@@ -27,7 +27,10 @@ from linemill.storage.scratch import scratch_path
 
 
 def comment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the comment dump into a typed table divided by month."""
+    """Load the comment dump into a typed table divided by month.
+
+    A record needs a valid time and an Id that is a bigint. Every other line is quarantined.
+    """
     return read_ingested(spark, _ingested_comments(spark, data_dir)).drop("month")
 
 
@@ -37,7 +40,10 @@ def comment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the squad lists into a typed table."""
+    """Load the squad lists into a typed table.
+
+    A figure that does not fit its type is null. A line that is no player is quarantined.
+    """
     return read_ingested(spark, _ingested_players(spark, data_dir))
 
 
@@ -53,13 +59,19 @@ def user_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per comment, then apply the repeats and edits of later deliveries."""
+    """Store one row per comment, then apply the repeats and edits of later deliveries.
+
+    The newest record decides, and ``copies`` counts all that were delivered.
+    """
     lines = read_line_table(spark, data_dir, "comment_lines")
     return read_current_comments(spark, _start_then_update(upsert_comments, lines))
 
 
 def player_roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per player, then apply later squad lists."""
+    """Store one row per player, then apply later squad lists.
+
+    A player is known by name and nationality, and stays even if later lists leave them out.
+    """
     lines = read_line_table(spark, data_dir, "player_lines")
     return read_roster(spark, _start_then_update(upsert_roster, lines))
 

@@ -13,7 +13,10 @@ from linemill.storage.scratch import materialize
 
 
 def commenter_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the groups of users that are connected, however distantly, through shared posts."""
+    """Find the groups of users that are connected, however distantly, through shared posts.
+
+    A ``component`` is named after its first user id. Small ones are closed circles.
+    """
     components = connected_members(_thread_records(spark, data_dir), "user_id", "post_id")
     return components.withColumnRenamed("n", "n_users")
 

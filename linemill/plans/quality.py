@@ -17,7 +17,11 @@ _DIGEST_LENGTH = 64
 
 
 def delimited_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the player and champion files that would fail a strict job, or lose lines silently."""
+    """Find the player and champion files that would fail a strict job, or lose lines silently.
+
+    A malformed line is too short, or has wins that are no int. A dropped one has a nationality that
+    is not capitalised, as a header does.
+    """
     nationality = F.col("nationality")
     player_lines = player_fields(read_line_table(spark, data_dir, "player_lines")).withColumns(
         {"malformed": nationality.isNull(), "dropped": ~is_capitalised(nationality)}
@@ -39,7 +43,11 @@ def delimited_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of each dump file: sound, or flawed for which reason."""
+    """Account for every line of each dump file: sound, or flawed for which reason.
+
+    The ``outcome`` is the first that applies of ``no_attributes``, ``prolog``, ``no_date``,
+    ``no_user``, ``bad_time`` and ``ok``.
+    """
     return (
         comment_fields(read_line_table(spark, data_dir, "comment_lines"))
         .groupBy("file_name", F.coalesce(line_defect(), F.lit("ok")).alias("outcome"))
@@ -85,7 +93,10 @@ def xml_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users, posts and nationalities with 1% of their rows, which can unbalance a join."""
+    """Find the users, posts and nationalities with 1% of their rows, which can unbalance a join.
+
+    None is missed, and a key with somewhat less may appear too. ``total`` is exact.
+    """
     records = comment_records(read_line_table(spark, data_dir, "comment_lines"), "post_id")
     forum = records.select(F.col("user_id").alias("user"), F.col("post_id").alias("post"))
     football = players(read_line_table(spark, data_dir, "player_lines")).select("nationality")

@@ -44,7 +44,10 @@ def stream_late_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_comment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each arriving record once, however often it is delivered."""
+    """Store each arriving record once, however often it is delivered.
+
+    A copy has exactly the same text, so an edited comment is stored again.
+    """
     folder, lines = scratch_path(spark, "stream"), read_line_table(spark, data_dir, "comment_lines")
     replay([lines], partial(comments.keep_distinct_comments, folder=folder), as_text=True)
     return comments.read_distinct_comments(spark, folder)
@@ -59,7 +62,10 @@ def stream_reputable_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_new_user_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the two arriving dumps to find the comments written in an account's first week."""
+    """Join the two arriving dumps to find the comments written in an account's first week.
+
+    Either side may be delivered months before the other.
+    """
     folder = scratch_path(spark, "stream")
     dumps = [read_line_table(spark, data_dir, name) for name in ("comment_lines", "user_lines")]
     replay(dumps, partial(comments.keep_first_week_comments, folder=folder))

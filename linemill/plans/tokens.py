@@ -24,14 +24,20 @@ from linemill.storage.scratch import scratch_path
 
 
 def token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the tokens of the keyword files into sorted text, and read that back."""
+    """Count the tokens of the keyword files into sorted text, and read that back.
+
+    Case and padding are ignored. An empty token counts like any other, unless it ends its line.
+    """
     output = scratch_path(spark, "token-counts")
     count_tokens(spark, restore_table(spark, data_dir, "token_lines"), output)
     return read_token_counts(spark, output)
 
 
 def token_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count two halves of the year separately, then merge their saved text results."""
+    """Count two halves of the year separately, then merge their saved text results.
+
+    The merge reads only those results. A word that one of them lacks has 0 there.
+    """
     halves = split_deliveries(_token_lines(spark, data_dir), MID_YEAR)
     saved = {name: scratch_path(spark, name) for name in ("earlier", "later")}
     for lines, output in zip(halves, saved.values()):
@@ -40,7 +46,10 @@ def token_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tokens_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twenty most frequent non-empty tokens of each delivery."""
+    """List the twenty most frequent non-empty tokens of each delivery.
+
+    Ties go to the token that sorts first, so a ``place`` is never shared.
+    """
     words = explode_words(_token_lines(spark, data_dir)).where(F.col("word") != "")
     counts = count_by_key(words, "delivered_on", "word")
     top = top_per_group(counts, "delivered_on", [F.desc("n"), "word"], k=20)
@@ -55,13 +64,19 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the token pairs that share two lines or more, and how far that exceeds chance."""
+    """Count the token pairs that share two lines or more, and how far that exceeds chance.
+
+    ``lift`` is ``n`` divided by the number of lines that two independent tokens would share.
+    """
     pairs = repeated_pairs(word_sets(_token_lines(spark, data_dir)), "words")
     return pairs.withColumnsRenamed({"item_a": "word_a", "item_b": "word_b"})
 
 
 def frequent_token_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every set of tokens that is in at least ten lines, and in one line out of 200."""
+    """Find every set of tokens that is in at least ten lines, and in one line out of 200.
+
+    ``words`` has the set's tokens in order, joined by commas, and ``n`` its number of lines.
+    """
     lines = word_sets(_token_lines(spark, data_dir))
     return frequent_sets(lines, "words", min_rows=10, min_share=Fraction(1, 200)).select(
         F.array_join("items", ",").alias("words"), F.size("items").alias("n_words"), "n"
@@ -69,7 +84,10 @@ def frequent_token_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_frequency_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a fixed-size sketch per delivery, and estimate each token's count from their merge."""
+    """Store a fixed-size sketch per delivery, and estimate each token's count from their merge.
+
+    An estimate is never too low, and rarely too high by more than a ten-thousandth of all tokens.
+    """
     table, lines = scratch_path(spark, "token-sketches"), _token_lines(spark, data_dir)
     sketch_tokens(lines, table)
     return estimate_token_counts(explode_words(lines), table)

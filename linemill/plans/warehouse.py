@@ -35,7 +35,10 @@ from linemill.storage.scratch import scratch_path
 
 
 def warehouse_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load champion and player files into managed tables, and count their joined rows."""
+    """Load champion and player files into managed tables, and count their joined rows.
+
+    As in SQL, a country that is listed twice has its players counted twice.
+    """
     database = create_scratch_database(spark)
     champion_files = restore_table(spark, data_dir, "champion_lines")
     load_warehouse(spark, champion_files, restore_table(spark, data_dir, "player_lines"), database)
@@ -43,7 +46,10 @@ def warehouse_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def managed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the player files to a managed table in two loads, and read the table by name."""
+    """Append the player files to a managed table in two loads, and read the table by name.
+
+    Nothing is validated, so headers and blank lines are rows. An absent field is null.
+    """
     table = f"{create_scratch_database(spark)}.players"
     create_delimited_table(spark, table, PLAYER_FIELDS)
     for lines in split_deliveries(read_line_table(spark, data_dir, "player_lines"), MID_YEAR):
@@ -52,7 +58,10 @@ def managed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the champion files twice into an external table, drop it, and declare it again."""
+    """Load the champion files twice into an external table, drop it, and declare it again.
+
+    Its files outlive the table, so every line is still there, once for each load.
+    """
     table, location = f"{create_scratch_database(spark)}.champions", scratch_path(spark, "external")
     files = restore_table(spark, data_dir, "champion_lines")
     create_delimited_table(spark, table, CHAMPION_FIELDS, location)
@@ -93,7 +102,11 @@ def club_champion_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def squad_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise market values by nationality and position, with subtotals and a total as ``*``."""
+    """Summarise market values by nationality and position, with subtotals and a total as ``*``.
+
+    ``depth`` is the number of keys that a row is specific to. ``n_valued`` counts the players whose
+    value is a number; only those enter the lowest, highest and mean value.
+    """
     cells = (
         _capitalised_archive(spark, data_dir)
         .fillna({"field_position": ""})
@@ -120,7 +133,10 @@ def squad_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_players_per_champion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the three most valuable players of each champion country."""
+    """List the three most valuable players of each champion country.
+
+    Rows with the same name are one player, at their greatest value. Ties go by name.
+    """
     valued = (
         with_player_types(read_table(spark, data_dir, "player_archive"), "market_value")
         .where((F.col("player_name") != "") & F.col("market_value").isNotNull())

@@ -26,6 +26,7 @@ from tests.support import (
     run_sql,
     stopped_before_commit,
     write_file,
+    write_tables,
     xml_row,
 )
 
@@ -119,6 +120,14 @@ def test_a_search_also_covers_deliveries_that_are_not_indexed_yet(spark, tmp_pat
     assert rows_of(found.select("user_id", "line_id")) == [("1", 1), ("3", 7)]
 
 
+def test_a_search_hands_the_files_to_read_to_the_scan(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "data", comment_lines=[comment(1), (LATER, comment(2))])
+    lines, index = read_line_table(spark, data_dir, "comment_lines"), str(tmp_path / "index")
+    indexes.index_commenters(lines, index)
+    indexes.find_comments(lines, index, ["2"]).explain("formatted")
+    assert f"EqualTo(file_name,{LATER}.txt)" in capsys.readouterr().out
+
+
 class Inbox:
     """A watched folder into which a test delivers rows of a line table."""
 
