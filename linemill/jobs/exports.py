@@ -10,7 +10,7 @@ from linemill.operators.routing import Routing
 from linemill.sources.sinks import write_kv_text, write_routed_folders
 from linemill.sources.text import kv_columns, read_numbered_lines
 from linemill.storage.filesystem import FileSystem
-from linemill.storage.scratch import materialize
+from linemill.storage.scratch import materialize, scratch_scope
 
 
 def export_routed_players(lines: DataFrame, output: str, routing: Routing) -> None:
@@ -31,8 +31,9 @@ def export_comments_by_user(lines: DataFrame, output: str) -> None:
     takes. A sort reads its input twice; storing the two columns first saves parsing it twice.
     """
     FileSystem(lines.sparkSession, output).require_absent(output)
-    keys = materialize(comment_records(lines).select("user_id", "line_id"))
-    write_kv_text(sort_by_key(keys, "user_id", "line_id"), output)
+    with scratch_scope(lines.sparkSession):
+        keys = materialize(comment_records(lines).select("user_id", "line_id"))
+        write_kv_text(sort_by_key(keys, "user_id", "line_id"), output)
 
 
 def read_comment_export(spark: SparkSession, path: str) -> DataFrame:

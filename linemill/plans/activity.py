@@ -10,7 +10,7 @@ from linemill.layouts.forum import comment_records, timed_records
 from linemill.operators.aggregates import count_by_key, min_max_count, sessionize
 from linemill.operators.sketches import quantiles
 from linemill.sources.archive import read_line_table, restore_table
-from linemill.storage.scratch import scratch_path
+from linemill.storage.scratch import scratch_path, scratch_scope
 
 
 def user_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,8 @@ def user_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     A record with a bad date counts, but is neither first nor last. Times are text, as in the dump.
     """
     output = scratch_path(spark, "user-summary")
-    summarise_users(spark, restore_table(spark, data_dir, "comment_lines"), output)
+    with scratch_scope(spark):
+        summarise_users(spark, restore_table(spark, data_dir, "comment_lines"), output)
     return read_user_summary(spark, output)
 
 

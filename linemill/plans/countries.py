@@ -32,13 +32,15 @@ from linemill.operators.records import union_inputs
 from linemill.plans.cutoffs import MID_YEAR
 from linemill.sources.archive import read_line_table, restore_files, restore_table, split_deliveries
 from linemill.sources.text import read_lines
-from linemill.storage.scratch import scratch_path
+from linemill.storage.scratch import scratch_path, scratch_scope
 
 
 def nationality_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count players per nationality into two files split by first letter, and read them back."""
     output = scratch_path(spark, "nationalities")
-    count_nationalities(spark, restore_table(spark, data_dir, "player_lines"), output, strict=False)
+    with scratch_scope(spark):
+        files = restore_table(spark, data_dir, "player_lines")
+        count_nationalities(spark, files, output, strict=False)
     return read_nationality_counts(spark, output)
 
 
@@ -48,7 +50,8 @@ def champion_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     A country is listed by any line with a second field. One without players gets no row.
     """
     output = scratch_path(spark, "lookup")
-    lookup_champions(spark, *_files(spark, data_dir), output, strict=False)
+    with scratch_scope(spark):
+        lookup_champions(spark, *_files(spark, data_dir), output, strict=False)
     return read_country_counts(spark, output)
 
 
@@ -58,7 +61,8 @@ def champion_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     A champion that is listed again keeps its greatest wins. One without players gets 0.
     """
     output = scratch_path(spark, "report")
-    report_champions(spark, *_files(spark, data_dir), output, strict=False)
+    with scratch_scope(spark):
+        report_champions(spark, *_files(spark, data_dir), output, strict=False)
     return read_champion_report(spark, output)
 
 
@@ -67,11 +71,12 @@ def bloom_pruned_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The filter only saves work: the counts are exact, and 0 for a champion without players.
     """
-    champion_files, player_files = _files(spark, data_dir)
     bloom_filter, output = scratch_path(spark, "filter"), scratch_path(spark, "counts")
-    listings = champion_listings(read_lines(spark, champion_files))
-    save_bloom(train_bloom(listings, "country"), bloom_filter)
-    count_with_filter(spark, bloom_filter, champion_files, player_files, output, strict=False)
+    with scratch_scope(spark):
+        champion_files, player_files = _files(spark, data_dir)
+        listings = champion_listings(read_lines(spark, champion_files))
+        save_bloom(train_bloom(listings, "country"), bloom_filter)
+        count_with_filter(spark, bloom_filter, champion_files, player_files, output, strict=False)
     return read_country_counts(spark, output)
 
 

@@ -20,7 +20,7 @@ from linemill.operators.ordering import top_per_group
 from linemill.operators.records import explode_words
 from linemill.plans.cutoffs import MID_YEAR
 from linemill.sources.archive import read_line_table, restore_table, split_deliveries
-from linemill.storage.scratch import scratch_path
+from linemill.storage.scratch import scratch_path, scratch_scope
 
 
 def token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Case and padding are ignored. An empty token counts like any other, unless it ends its line.
     """
     output = scratch_path(spark, "token-counts")
-    count_tokens(spark, restore_table(spark, data_dir, "token_lines"), output)
+    with scratch_scope(spark):
+        count_tokens(spark, restore_table(spark, data_dir, "token_lines"), output)
     return read_token_counts(spark, output)
 
 

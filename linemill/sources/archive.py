@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linemill.sources.sinks import write_lines
 from linemill.sources.text import Paths, read_numbered_lines
 from linemill.storage.filesystem import FileSystem
-from linemill.storage.scratch import scratch_path
+from linemill.storage.scratch import scratch_path, scratch_scope
 
 LINE_SCHEMA = "line_id bigint, file_name string, delivered_on date, line string"
 LINE_COLUMNS = ("line_id", "file_name", "delivered_on", "line")
@@ -43,10 +43,10 @@ def archive_delivery(spark: SparkSession, inputs: Paths, archive: str, delivered
     last_id = 0
     if files.names_in(archive):
         last_id = read_archive(spark, archive).agg(F.max("line_id")).first()[0] or 0
-    lines = read_numbered_lines(spark, inputs).withColumns(
-        {"line_id": F.col("line_id") + last_id, "delivered_on": F.lit(delivered_on)}
-    )
-    with files.publishing(f"{archive}/delivery={delivered_on}") as draft:
+    with files.publishing(f"{archive}/delivery={delivered_on}") as draft, scratch_scope(spark):
+        lines = read_numbered_lines(spark, inputs).withColumns(
+            {"line_id": F.col("line_id") + last_id, "delivered_on": F.lit(delivered_on)}
+        )
         lines.select(*LINE_COLUMNS).write.parquet(draft)
 
 

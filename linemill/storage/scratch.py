@@ -32,7 +32,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that the block used, which a stream would otherwise pile up."""
+    """Give the block a scratch folder of its own, and remove that folder when the block ends."""
     parent = _run_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
         outer_scope = _scope_folder.set(folder)

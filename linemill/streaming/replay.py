@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linemill.sources.archive import delivery_days
 from linemill.sources.sinks import write_lines
-from linemill.storage.scratch import scratch_path
+from linemill.storage.scratch import scratch_path, scratch_scope
 from linemill.streaming.batches import drain, watch_line_table, watch_text_files
 
 
@@ -24,21 +24,21 @@ def replay(
     """Let line tables arrive in ``waves`` of deliveries, and drain ``job`` after each.
 
     ``job`` is called with one stream per table. With ``as_text`` the deliveries arrive as plain
-    text files, and otherwise as line-table files.
+    text files, and otherwise as line-table files. Those copies are removed at the end.
     """
     spark = tables[0].sparkSession
-    inboxes = [scratch_path(spark, "inbox") for _ in tables]
     watch = watch_text_files if as_text else watch_line_table
-    writer = None
-    for number, in_wave in enumerate(_waves(reduce(DataFrame.unionByName, tables), waves)):
-        for lines, inbox in zip(tables, inboxes):
-            if as_text:
-                write_lines(lines.where(in_wave), f"{inbox}/wave-{number}")
-            else:
-                lines.where(in_wave).write.parquet(f"{inbox}/wave-{number}")
-        # A folder can only be watched once it exists.
-        writer = writer or job(*(watch(spark, inbox) for inbox in inboxes))
-        drain(writer)
+    with scratch_scope(spark):
+        inboxes, writer = [scratch_path(spark, "inbox") for _ in tables], None
+        for number, in_wave in enumerate(_waves(reduce(DataFrame.unionByName, tables), waves)):
+            for lines, inbox in zip(tables, inboxes):
+                if as_text:
+                    write_lines(lines.where(in_wave), f"{inbox}/wave-{number}")
+                else:
+                    lines.where(in_wave).write.parquet(f"{inbox}/wave-{number}")
+            # A folder can only be watched once it exists.
+            writer = writer or job(*(watch(spark, inbox) for inbox in inboxes))
+            drain(writer)
 
 
 def _waves(lines: DataFrame, waves: int) -> list[Column]:
