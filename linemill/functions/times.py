@@ -4,6 +4,9 @@ Spark's calendar functions follow the session's time zone. These give the same a
 zone, so the library never has to change that setting.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,3 +62,8 @@ def utc_month(time: Column) -> Column:
 def months_apart(earlier: Column, later: Column) -> Column:
     """Count the calendar months from one date's month to another's."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+
+def sql_dates(days: Iterable[date]) -> str:
+    """List days as SQL literals. Unlike ``F.lit``, this takes any year, and one call for all."""
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)

@@ -8,9 +8,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from linemill.sources.archive import delivery_days
+from linemill.sources.archive import delivered_in, delivery_days
 from linemill.storage.keyed import Combine, KeyedTable
 from linemill.storage.versioned import Notes, VersionedTable
 
@@ -36,7 +35,7 @@ def append_deliveries(
     days = unseen_days(lines, table.notes)
     if days or not table.exists:
         notes = _with_days(table.notes, days) | {"parameters": parameters}
-        table.append(to_rows(lines.where(F.col("delivered_on").isin(days))), notes, partition_by)
+        table.append(to_rows(lines.where(delivered_in(days))), notes, partition_by)
 
 
 def upsert_deliveries(lines: DataFrame, path: str, to_rows: ToRows, combine: Combine) -> None:
@@ -44,15 +43,11 @@ def upsert_deliveries(lines: DataFrame, path: str, to_rows: ToRows, combine: Com
     table = KeyedTable(lines.sparkSession, path, combine)
     days = unseen_days(lines, table.notes)
     if days or not table.notes:
-        unseen = lines.where(F.col("delivered_on").isin(days))
-        table.upsert(to_rows(unseen), _with_days(table.notes, days))
+        table.upsert(to_rows(lines.where(delivered_in(days))), _with_days(table.notes, days))
 
 
 def unseen_days(lines: DataFrame, notes: Notes) -> list[date]:
-    """List the deliveries among the lines that the table with these ``notes`` does not have.
-
-    A filter that names them lets Parquet skip the rest of the archive.
-    """
+    """List the deliveries among the lines that the table with these ``notes`` does not have."""
     seen = notes.get("deliveries", [])
     return [day for day in delivery_days(lines) if day.isoformat() not in seen]
 

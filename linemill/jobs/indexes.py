@@ -11,6 +11,7 @@ from linemill.layouts.forum import comment_records, records_of
 from linemill.layouts.keywords import word_lists
 from linemill.operators.bloom import DEFAULT_RATE
 from linemill.operators.bloom_index import FileIndex
+from linemill.sources.archive import delivered_in
 from linemill.storage.versioned import VersionedTable
 
 # Up to this many file names are handed to the scan, which skips the others. If the index leaves
@@ -70,7 +71,7 @@ def find_comments(lines: DataFrame, table: str, user_ids: Sequence[str]) -> Data
     open_files = _search(stored, user_ids).where("must_read").select("file_name").distinct()
     names = [row.file_name for row in open_files.take(_MAX_NAMED_FILES + 1)]
     if len(names) <= _MAX_NAMED_FILES:
-        is_unindexed = F.col("delivered_on").isin(unseen_days(lines, stored.notes))
+        is_unindexed = delivered_in(unseen_days(lines, stored.notes))
         lines = lines.where(F.col("file_name").isin(names) | is_unindexed)
     return records_of(lines, user_ids).select("user_id", "file_name", "line_id", "created_at")
 

@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.times import sql_dates
 from linemill.operators.bloom import (
     BloomFilter,
     BloomShape,
@@ -39,7 +40,7 @@ class BloomSeries:
         ``delivered_on, keys_so_far, keys_missed, bits_set`` per delivery.
         """
         days = self.blocks.agg(F.sort_array(F.collect_set("delivered_on"))).first()[0]
-        calendar = F.lit(days).cast("array<date>")
+        calendar = F.expr(f"array({sql_dates(days)})").cast("array<date>")
         merges = store(self._running_merges(calendar))
         # Merging only adds bits, so a key that passes on its first day passes on all later ones.
         days_due = F.explode(F.filter(calendar, lambda day: day >= F.col("delivered_on")))

@@ -1,10 +1,12 @@
 """Line tables: the Parquet archive of delivered text files, with one row per line."""
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.times import sql_dates
 from linemill.sources.sinks import write_lines
 from linemill.sources.text import Paths, read_numbered_lines
 from linemill.storage.filesystem import FileSystem
@@ -71,3 +73,8 @@ def split_deliveries(lines: DataFrame, day: date) -> tuple[DataFrame, DataFrame]
 def delivery_days(lines: DataFrame) -> list[date]:
     """List the days on which lines were delivered. The calendar bounds their number."""
     return sorted(row.delivered_on for row in lines.select("delivered_on").distinct().collect())
+
+
+def delivered_in(days: Iterable[date]) -> Column:
+    """Tell whether a line came on one of the days. Parquet skips the other deliveries unread."""
+    return F.expr(f"delivered_on IN ({sql_dates(days) or 'NULL'})")

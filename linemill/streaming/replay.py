@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from linemill.sources.archive import delivery_days
+from linemill.sources.archive import delivered_in, delivery_days
 from linemill.sources.sinks import write_lines
 from linemill.storage.scratch import scratch_path, scratch_scope
 from linemill.streaming.batches import drain, watch_line_table, watch_text_files
@@ -47,5 +47,4 @@ def _waves(lines: DataFrame, waves: int) -> list[Column]:
     if not days:
         return [F.lit(True)]
     step = math.ceil(len(days) / waves)
-    runs = (days[start : start + step] for start in range(0, len(days), step))
-    return [F.col("delivered_on").between(run[0], run[-1]) for run in runs]
+    return [delivered_in(days[start : start + step]) for start in range(0, len(days), step)]

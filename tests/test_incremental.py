@@ -85,6 +85,12 @@ def test_a_stopped_refresh_keeps_the_old_report_and_can_be_repeated(spark, tmp_p
     ]
 
 
+def test_a_delivery_may_bear_any_date(spark, tmp_path):
+    days = [date.min, date(1582, 10, 10), date.max]
+    indexes.index_tokens(line_frame(spark, [(day, "a") for day in days]), str(tmp_path))
+    assert indexes.read_token_index(spark, str(tmp_path)).first().n == 3
+
+
 def test_comments_are_stored_by_their_utc_month(spark, tmp_path):
     times = ["2023-02-28T23:59:59.999", "2023-03-01T00:00:00.000"]
     lines = line_frame(spark, [comment(7, time, Id=1) for time in times])
