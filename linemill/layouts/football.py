@@ -30,6 +30,7 @@ _PLAYER_LAYOUT = {
     "new_signing": cast_int,
 }
 PLAYER_FIELDS = tuple(_PLAYER_LAYOUT)
+PLAYER_CASTS = {name: cast for name, cast in _PLAYER_LAYOUT.items() if cast}
 
 
 def player_fields(lines: DataFrame, *extra: str, strict: bool = False) -> DataFrame:
@@ -56,8 +57,8 @@ def player_countries(lines: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def with_player_types(rows: DataFrame, *fields: str) -> DataFrame:
     """Convert those of the ``fields`` that are figures. Text that does not fit becomes null."""
-    casts = {name: _PLAYER_LAYOUT[name] for name in fields}
-    return rows.withColumns({name: cast(F.col(name)) for name, cast in casts.items() if cast})
+    figures = (name for name in fields if name in PLAYER_CASTS)
+    return rows.withColumns({name: PLAYER_CASTS[name](F.col(name)) for name in figures})
 
 
 def champion_fields(lines: DataFrame, *, strict: bool = False) -> DataFrame:

@@ -68,6 +68,24 @@ def orphan_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_id_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find unknown commenters who would match an account but for spaces or leading zeros.
+
+    Ids are compared as raw text, so every join loses these ``n`` records.
+    """
+    listings = account_listings(read_line_table(spark, data_dir, "user_lines"))
+    known = listings.select("user_id").distinct()
+    tidied = F.regexp_replace(F.trim("user_id"), r"\A0+(?=[0-9])", "")
+    untidy = _records(spark, data_dir).where(F.col("user_id") != tidied)
+    return (
+        count_by_key(untidy, "user_id")
+        .join(known, "user_id", "left_anti")
+        .withColumn("account_id", tidied)
+        .join(known.toDF("account_id"), "account_id", "left_semi")
+        .select("user_id", "account_id", "n")
+    )
+
+
 def champion_country_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accounts located in each champion country, and their comments.
 

@@ -27,6 +27,14 @@ GROUP BY user_id, known_since
 HAVING n_orphans > 0
 """
 
+USER_ID_NEAR_MISSES = rf"""
+WITH {COMMENTS}, {ACCOUNTS}
+SELECT user_id, regexp_replace(trim(user_id, ' '), '^0*([0-9])', '\1') AS account_id, count(*) AS n
+FROM records
+WHERE user_id NOT IN (SELECT user_id FROM listings) AND account_id IN (SELECT user_id FROM listings)
+GROUP BY user_id
+"""
+
 CHAMPION_COUNTRY_ACTIVITY = f"""
 WITH {COMMENTS}, {ACCOUNTS}, {CHAMPIONS}
 SELECT country, wins, count(DISTINCT accounts.user_id) AS n_users, count(records.line_id) AS n

@@ -1,12 +1,18 @@
 """Queries that show what is in the delivered files before a job relies on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.casts import cast_bigint, cast_int
 from linemill.functions.text import is_capitalised
 from linemill.functions.times import cast_timestamp
-from linemill.layouts.football import champion_fields, player_fields, players
+from linemill.layouts.football import (
+    PLAYER_CASTS,
+    PLAYER_FIELDS,
+    champion_fields,
+    player_fields,
+    players,
+)
 from linemill.layouts.forum import comment_fields, comment_records, line_defect
 from linemill.operators.aggregates import count_by_key
 from linemill.operators.records import explode_attributes, union_inputs
@@ -15,6 +21,14 @@ from linemill.sources.archive import read_line_table
 
 _DIGEST_LENGTH = 64
 
+_ORIGINS = {
+    "champions": "champion_lines",
+    "comments": "comment_lines",
+    "players": "player_lines",
+    "tokens": "token_lines",
+    "users": "user_lines",
+}
+
 
 def delimited_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the player and champion files that would fail a strict job, or lose lines silently.
@@ -55,6 +69,55 @@ def dump_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each field of the players how often it is missing or unreadable, and its range.
+
+    Loading turns such figures into nulls without a word. ``n_unfit`` counts those that are there
+    but do not fit the field's type. A text field has no range.
+    """
+    texts = players(read_line_table(spark, data_dir, "player_lines"), *PLAYER_FIELDS)
+    fields = texts.unpivot([], list(PLAYER_FIELDS), "field", "text")
+    text, figure = F.col("text"), F.col("figure")
+    is_figure = F.col("field").isin(list(PLAYER_CASTS))
+    readings = (
+        F.when(F.col("field") == name, cast(text).cast("double"))
+        for name, cast in PLAYER_CASTS.items()
+    )
+    return (
+        fields.withColumn("figure", F.coalesce(*readings))
+        .groupBy("field")
+        .agg(
+            F.count_if(text.isNull()).alias("n_absent"),
+            F.count_if(text == "").alias("n_empty"),
+            F.count_if(is_figure & (text != "") & figure.isNull()).alias("n_unfit"),
+            F.min(figure).alias("lowest"),
+            F.max(figure).alias("highest"),
+        )
+    )
+
+
+def repeated_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many lines of each delivery are repeats, which the counting jobs count again.
+
+    A line is new, a repeat of a new line of its delivery, or was seen in an earlier delivery. Lines
+    are compared by their SHA-256, so they are never shuffled.
+    """
+    tables = {origin: read_line_table(spark, data_dir, name) for origin, name in _ORIGINS.items()}
+    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    day, n, is_new = F.col("delivered_on"), F.col("n"), F.col("is_new")
+    return (
+        count_by_key(union_inputs(tables), "origin", digest, day)
+        .withColumn("is_new", day == F.min(day).over(Window.partitionBy("digest", "origin")))
+        .groupBy("origin", day)
+        .agg(
+            F.sum(n).alias("n_lines"),
+            F.count_if(is_new).alias("n_new"),
+            F.sum(F.when(is_new, n - 1).otherwise(0)).alias("n_repeated"),
+            F.sum(F.when(is_new, 0).otherwise(n)).alias("n_seen_before"),
+        )
+    )
+
+
 def xml_attribute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the comment dump into one row per line and attribute, without knowing its schema."""
     lines = read_line_table(spark, data_dir, "comment_lines")

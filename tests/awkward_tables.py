@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from linemill.layouts.football import PLAYER_FIELDS
-from tests.support import player, write_tables, xml_row
+from tests.support import comment, player, write_tables, xml_row
 
 ACUTE = "\N{COMBINING ACUTE ACCENT}"
 BOM = "\N{BYTE ORDER MARK}"
@@ -132,7 +132,8 @@ def _comment_lines(draw):
         xml_row(PostId=f"c{(n + 1) // 2}", UserId=f"c{n // 2}", CreationDate=_time(draw))
         for n in range(40)
     ]
-    return [BOM + 'UserId="1" CreationDate=""', *rows, *chain, *ODD_DUMP_LINES]
+    padded = [comment(f"{padding}{user}") for padding in ("0", " 00") for user in range(12)]
+    return [BOM + 'UserId="1" CreationDate=""', *rows, *chain, *padded, *ODD_DUMP_LINES]
 
 
 def _user_lines(draw):

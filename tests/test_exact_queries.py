@@ -35,6 +35,7 @@ EXPECTED = {
     accounts.orphan_commenters: accounts_sql.ORPHAN_COMMENTERS,
     accounts.reputable_user_activity: accounts_sql.REPUTABLE_USER_ACTIVITY,
     accounts.user_comment_counts: accounts_sql.USER_COMMENT_COUNTS,
+    accounts.user_id_near_misses: accounts_sql.USER_ID_NEAR_MISSES,
     activity.cohort_retention: activity_sql.COHORT_RETENTION,
     activity.daily_activity: activity_sql.DAILY_ACTIVITY,
     activity.post_thread_summary: activity_sql.POST_THREAD_SUMMARY,
@@ -68,6 +69,8 @@ EXPECTED = {
     network.reply_rank: network_sql.REPLY_RANK,
     quality.delimited_input_check: quality_sql.DELIMITED_INPUT_CHECK,
     quality.dump_input_check: quality_sql.DUMP_INPUT_CHECK,
+    quality.player_field_profile: quality_sql.PLAYER_FIELD_PROFILE,
+    quality.repeated_line_audit: quality_sql.REPEATED_LINE_AUDIT,
     quality.xml_attribute_profile: quality_sql.XML_ATTRIBUTE_PROFILE,
     quality.xml_attribute_rows: quality_sql.XML_ATTRIBUTE_ROWS,
     steps.cast_int: steps_sql.ARCHIVE_INTS,

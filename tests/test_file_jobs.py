@@ -162,11 +162,22 @@ def test_a_malformed_line_fails_a_job_unless_it_is_lenient(
 
 
 @pytest.mark.parametrize(
-    "command", ["token-count", "user-activity", "nationality-count", "route-players"]
+    ("command", "inputs"),
+    [
+        ("token-count", ["players"]),
+        ("user-activity", ["players"]),
+        ("nationality-count", ["players"]),
+        ("route-players", ["players"]),
+        ("sort-comments", ["players"]),
+        ("champion-lookup", ["champions", "players"]),
+        ("champion-report", ["champions", "players"]),
+        ("bloom-join", ["bloom_filter", "champions", "players"]),
+    ],
 )
-def test_an_existing_output_is_refused_and_left_alone(players, output, command):
+def test_an_existing_output_is_refused_and_left_alone(request, output, capsys, command, inputs):
     write_file(output / "part-0", ["earlier"])
-    assert run(command, players, output) == 1
+    assert run(command, *map(request.getfixturevalue, inputs), output) == 1
+    assert "already exists" in capsys.readouterr().err
     assert part_files(output) == ["earlier\n"]
 
 

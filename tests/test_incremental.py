@@ -118,7 +118,9 @@ def test_token_sketches_add_up_only_if_they_have_one_shape(spark, tmp_path):
     assert rows_of(estimates) == [("A", 3), ("B", 1), ("C", 0)]
 
 
-def test_a_search_also_covers_deliveries_that_are_not_indexed_yet(spark, tmp_path):
+@pytest.mark.parametrize("max_files", [0, 10])
+def test_a_search_also_covers_unindexed_deliveries(spark, tmp_path, monkeypatch, max_files):
+    monkeypatch.setattr(indexes, "_MAX_NAMED_FILES", max_files)
     indexed = [comment(1), comment(2, EditorUserId=3)]
     indexes.index_commenters(line_frame(spark, indexed), str(tmp_path))
     lines = line_frame(spark, [*indexed, (LATER, comment(3))])
