@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
-Nothing is held on an executor's own disk or memory, so losing one costs only its running tasks.
+They do not depend on any executor's own disk or memory, so they survive the loss of one.
 """
 
 import re

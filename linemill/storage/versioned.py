@@ -51,9 +51,8 @@ class VersionedTable:
         """Return this version's rows. Later writes do not disturb the result."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self._path}")
-        schema = StructType.fromJson(self._version["schema"])
-        reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/data")
-        return reader.parquet(*map(self._folder, self._version["parts"])).select(*schema.names)
+        reader = self._spark.read.schema(self._schema).option("basePath", f"{self._path}/data")
+        return reader.parquet(*map(self._folder, self._version["parts"])).select(self._schema.names)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
@@ -63,6 +62,10 @@ class VersionedTable:
         self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Add ``rows``. Every append to a table must use the same ``partition_by``."""
+        if self.exists:
+            if set(rows.columns) != set(self._schema.names):
+                raise ValueError(f"{self._path} has other columns: {self._schema.names}")
+            rows = rows.select(self._schema.names)
         self._commit(rows, notes, partition_by, kept_parts=self._version["parts"])
 
     def unused_folders(self) -> list[str]:
@@ -74,6 +77,10 @@ class VersionedTable:
         parts = self._files.names_in(f"{self._path}/data")
         return [self._folder(part) for part in parts if part not in self._version["parts"]]
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._version["schema"])
+
     def _folder(self, part: str) -> str:
         return f"{self._path}/data/{part}"
 

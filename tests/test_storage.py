@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linemill.storage.keyed import KeyedTable
 from linemill.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from linemill.storage.versioned import VersionedTable
-from tests.support import rows_of, stopped_before_commit
+from tests.support import frame, rows_of, stopped_before_commit
 
 
 def session_on_a_cluster(spark, checkpoint_dir):
@@ -65,6 +65,15 @@ def test_a_stopped_write_leaves_the_last_complete_table(spark, tmp_path, write):
     assert (rows_of(table.read()), table.notes) == ([(0,)], {"step": 1})
 
 
+def test_appended_rows_need_the_same_columns_in_any_order(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.append(frame(spark, key=["a"], n=[1]))
+    table.append(frame(spark, n=[2], key=["b"]))
+    with pytest.raises(ValueError, match="other columns"):
+        table.append(frame(spark, key=["c"]))
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+
+
 def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     slow, fast = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
     fast.append(spark.range(1))
