@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linemill.graphs.components import name_clusters
 from linemill.operators.lookup import Measured, lookup_join, store
-from linemill.storage.scratch import materialize
+from linemill.storage.scratch import materialize, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -46,12 +46,8 @@ def find_communities(
     members = names.select("member", "member_degree", F.col("member").alias("label"))
     modularity = 0.0
     for sweep in range(max_sweeps if links.count else 0):
-        groups = _choose_labels(links, "group", members, "member")
-        members = _choose_labels(links, "member", groups, "group")
-        shares = _link_shares(links, members, groups)
-        communities = _describe_communities(shares)
-        members = _merge(members, _best_partners(shares, communities))
-        before, modularity = modularity, communities.totals["modularity"]
+        before = modularity
+        members, modularity = _sweep(links, members)
         log.info("modularity after sweep %d: %.4f", sweep + 1, modularity)
         if modularity - before < min_gain:
             break
@@ -61,6 +57,24 @@ def find_communities(
     return name_clusters(labelled, member, "community")
 
 
+def _sweep(links: Measured, members: Measured) -> tuple[Measured, float]:
+    """Relabel the groups and then the members, and merge communities. Only the members are kept.
+
+    Also returns the modularity that they had before the merges.
+    """
+    spark = links.rows.sparkSession
+    path = scratch_path(spark, "members")
+    with scratch_scope(spark):
+        groups = _choose_labels(links, "group", members, "member")
+        members = _choose_labels(links, "member", groups, "group")
+        shares = _link_shares(links, members, groups)
+        communities = _describe_communities(shares)
+        joined = lookup_join(members.rows, _best_partners(shares, communities), "label", "left")
+        merged = joined.withColumn("label", F.coalesce("partner", "label")).drop("partner")
+        kept = Measured.bounded(materialize(merged, path), members.count)
+    return kept, communities.totals["modularity"]
+
+
 def _choose_labels(links: Measured, side: str, others: Measured, other_side: str) -> Measured:
     """Give every node of one side the best label among its neighbours.
 
@@ -128,8 +142,3 @@ def _best_partners(shares: DataFrame, communities: Measured) -> Measured:
         .select("label", "best.partner")
     )
     return Measured.bounded(partners, communities.count)
-
-
-def _merge(members: Measured, partners: Measured) -> Measured:
-    merged = lookup_join(members.rows, partners, "label", "left")
-    return store(merged.withColumn("label", F.coalesce("partner", "label")).drop("partner"))

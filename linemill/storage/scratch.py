@@ -42,11 +42,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer_scope)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, and return them as a table in scratch space with no lineage."""
-    if rows in _materialized:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once, and return them as a table in scratch space with no lineage.
+
+    To let the table outlive a scope, give it a :func:`scratch_path` from before that scope.
+    """
+    if path is None and rows in _materialized:
         return rows
-    path = scratch_path(rows.sparkSession, "table")
+    path = path or scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _materialized.add(table)

@@ -12,20 +12,29 @@ from linemill.storage.versioned import VersionedTable
 from tests.support import frame, rows_of, stopped_before_commit
 
 
-def session_on_a_cluster(spark, checkpoint_dir):
-    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+def session_with(spark, master, checkpoint_dir):
+    folders = [None]
+    context = Mock(
+        master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1]
+    )
     conf = {CHECKPOINT_SETTING: checkpoint_dir}
     return Mock(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark, tmp_path):
-    path = scratch_path(session_on_a_cluster(spark, str(tmp_path)), "rows")
+    path = scratch_path(session_with(spark, "yarn", str(tmp_path)), "rows")
     assert Path(path).is_relative_to(tmp_path)
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder(spark):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_path(session_on_a_cluster(spark, None), "rows")
+        scratch_path(session_with(spark, "yarn", None), "rows")
+
+
+def test_a_local_session_without_the_setting_makes_its_own_folder(spark):
+    session = session_with(spark, "local[2]", None)
+    path = scratch_path(session, "rows")
+    assert Path(path).is_relative_to(session.sparkContext.getCheckpointDir())
 
 
 def test_materialized_rows_are_computed_only_once(spark):
@@ -35,13 +44,13 @@ def test_materialized_rows_are_computed_only_once(spark):
 
 
 def test_a_scope_frees_only_its_own_scratch_space(spark):
-    before = materialize(spark.range(1))
+    before, reserved = materialize(spark.range(1)), scratch_path(spark, "kept")
     with scratch_scope(spark):
         inside = scratch_path(spark, "rows")
-        spark.range(2).write.parquet(inside)
+        kept = materialize(materialize(spark.range(2), inside), reserved)
     after = materialize(spark.range(3))
     assert not Path(inside.removeprefix("file:")).exists()
-    assert (before.count(), after.count()) == (1, 3)
+    assert (before.count(), kept.count(), after.count()) == (1, 2, 3)
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, tmp_path):
