@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linemill.graphs.components import name_clusters
 from linemill.operators.lookup import Measured, lookup_join, store
-from linemill.storage.scratch import materialize, scratch_path, scratch_scope
+from linemill.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -62,16 +62,14 @@ def _sweep(links: Measured, members: Measured) -> tuple[Measured, float]:
 
     Also returns the modularity that they had before the merges.
     """
-    spark = links.rows.sparkSession
-    path = scratch_path(spark, "members")
-    with scratch_scope(spark):
+    with scratch_scope(links.rows.sparkSession) as keep:
         groups = _choose_labels(links, "group", members, "member")
         members = _choose_labels(links, "member", groups, "group")
         shares = _link_shares(links, members, groups)
         communities = _describe_communities(shares)
         joined = lookup_join(members.rows, _best_partners(shares, communities), "label", "left")
         merged = joined.withColumn("label", F.coalesce("partner", "label")).drop("partner")
-        kept = Measured.bounded(materialize(merged, path), members.count)
+        kept = Measured.bounded(keep(merged), members.count)
     return kept, communities.totals["modularity"]
 
 

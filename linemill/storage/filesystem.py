@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -45,12 +45,21 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file that does not exist yet."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
         stream = self._hadoop.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def remover_of_new(self, path: str) -> Callable[[], None]:
+        """Return a function that removes what the caller is about to write at an unused path."""
+        self.require_absent(path)
+        return lambda: self._hadoop.delete(self._path(path), True)
+
     def folder_until_exit(self, parent: str) -> str:
         """Make a new folder in ``parent`` that is removed when the Spark application exits."""
         folder = self._make_new_folder(parent)

@@ -6,10 +6,11 @@ They do not depend on any executor's own disk or memory, so they survive the los
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,10 @@ from linemill.storage.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BUCKET_LIMIT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+
 _run_folders: dict[str, str] = {}
-_materialized: WeakSet[DataFrame] = WeakSet()
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -30,29 +33,63 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """Return an unused shared path that lasts until the application exits, even from a scope."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give the block a scratch folder of its own, and remove that folder when the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give the block a scratch folder of its own, and remove that folder when the block ends.
+
+    It yields a function like :func:`materialize` for the results that must outlive the block.
+    """
     parent = _run_folder(spark)
+    outside = _scope_folder.get() or parent
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
         outer_scope = _scope_folder.set(folder)
         try:
-            yield
+            yield partial(_write_table, outside)
         finally:
             _scope_folder.reset(outer_scope)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute the rows once, and return them as a table in scratch space with no lineage.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, and return them as a table in scratch space with no lineage."""
+    if rows in _removers:
+        return rows
+    return _write_table(_scope_folder.get() or _run_folder(rows.sparkSession), rows)
 
-    To let the table outlive a scope, give it a :func:`scratch_path` from before that scope.
+
+def discard(table: DataFrame) -> None:
+    """Free the space of a table that :func:`materialize` returned. Other rows are left alone."""
+    if table in _removers:
+        _removers.pop(table)()
+
+
+def materialize_bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Store rows in buckets of their keys, so that no later join on those has to shuffle them.
+
+    Spark keeps bucketing only in its catalog. The table is listed there just long enough to be
+    read, and its files stay in scratch space.
     """
-    if path is None and rows in _materialized:
-        return rows
-    path = path or scratch_path(rows.sparkSession, "table")
+    spark = rows.sparkSession
+    buckets = min(int(spark.conf.get(setting)) for setting in _BUCKET_LIMIT_SETTINGS)
+    name = f"linemill_bucketed_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "bucketed"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _write_table(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/table-{uuid.uuid4().hex}"
+    remover = FileSystem(rows.sparkSession, path).remover_of_new(path)
     rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _materialized.add(table)
+    _removers[table] = remover
     return table
 
 

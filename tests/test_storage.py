@@ -7,11 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from linemill.storage.keyed import KeyedTable
-from linemill.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
+from linemill.storage.scratch import (
+    CHECKPOINT_SETTING,
+    discard,
+    materialize,
+    scratch_path,
+    scratch_scope,
+)
 from linemill.storage.versioned import VersionedTable
 from tests.support import frame, rows_of, stopped_before_commit
 
 
+def files_of(table):
+    return [Path(file.removeprefix("file:")) for file in table.inputFiles()]
+
+
 def session_with(spark, master, checkpoint_dir):
     folders = [None]
     context = Mock(
@@ -44,15 +54,24 @@ def test_materialized_rows_are_computed_only_once(spark):
 
 
 def test_a_scope_frees_only_its_own_scratch_space(spark):
-    before, reserved = materialize(spark.range(1)), scratch_path(spark, "kept")
-    with scratch_scope(spark):
-        inside = scratch_path(spark, "rows")
-        kept = materialize(materialize(spark.range(2), inside), reserved)
+    before = materialize(spark.range(1))
+    with scratch_scope(spark) as keep:
+        inside = materialize(spark.range(2))
+        kept = keep(inside)
     after = materialize(spark.range(3))
-    assert not Path(inside.removeprefix("file:")).exists()
+    assert not any(map(Path.exists, files_of(inside)))
     assert (before.count(), kept.count(), after.count()) == (1, 2, 3)
 
 
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "own"))
+    own, scratch = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(2))
+    discard(own)
+    discard(scratch)
+    assert all(map(Path.exists, files_of(own)))
+    assert not any(map(Path.exists, files_of(scratch)))
+
+
 def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.append(spark.range(2))
