@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.lookup import Measured, lookup_join, store
-from linemill.storage.scratch import materialize
+from linemill.operators.lookup import NO_HOT_KEYS, HotKeys, Measured, lookup_join, store
+from linemill.storage.scratch import discard, materialize
 
 # Keeping the priorities for a few passes lets a leader snowball through a dense graph. Drawing
 # them anew keeps the number of passes logarithmic on long chains.
@@ -18,37 +18,55 @@ def connected_members(memberships: DataFrame, member: str, group: str) -> DataFr
     group is tied together by linking everyone to one of its members, not to each other.
     """
     pairs = materialize(memberships.select(member, group).dropna().distinct())
-    anchors = store(pairs.groupBy(group).agg(F.min_by(member, _priority(member, 0)).alias("b")))
-    links = lookup_join(pairs, anchors, group).select(F.col(member).alias("a"), "b")
+    anchor = F.min_by(member, _priority(member, 0))
+    anchors = store(pairs.groupBy(group).agg(anchor.alias("b"), F.count("*").alias("_members")))
+    crowded = HotKeys(anchors.rows.select(group, "_members"))
+    links = lookup_join(pairs, anchors, group, hot=crowded).select(F.col(member).alias("a"), "b")
     loners = pairs.select(member).distinct().withColumn("label", F.col(member))
-    return name_clusters(_relabel(loners, "label", _label_nodes(links)), member, "component")
+    labelled = relabel(loners, "label", connected_components(links), NO_HOT_KEYS)
+    named = name_clusters(labelled, member, "component")
+    discard(pairs)
+    return named
 
 
 def name_clusters(labelled: DataFrame, member: str, name: str) -> DataFrame:
     """Replace each member's arbitrary ``label`` by its cluster's smallest member and size ``n``."""
     members = materialize(labelled.select(member, "label"))
-    clusters = members.groupBy("label").agg(F.min(member).alias(name), F.count("*").alias("n"))
-    return lookup_join(members, store(clusters), "label").drop("label")
+    smallest, size = F.min(member).alias(name), F.count("*").alias("n")
+    clusters = store(members.groupBy("label").agg(smallest, size))
+    large = HotKeys(clusters.rows.select("label", "n"))
+    return lookup_join(members, clusters, "label", hot=large).drop("label")
 
 
-def _label_nodes(links: DataFrame) -> Measured:
-    """Give ``node, label`` for the ends of links ``a, b``, with one label for each component.
+def connected_components(links: DataFrame) -> Measured:
+    """Give ``node, label`` for the ends of links ``a, b``; a label is a node of its component.
 
     In every pass each node joins the first in priority among itself and its neighbours, which
-    shrinks the graph by a constant factor. The passes are then undone from the smallest up.
+    shrinks the graph by a constant factor. The passes are then undone from the smallest up. Only
+    one pass's links are kept at a time, and the degrees tell which nodes are hot.
     """
     remaining = _distinct_links(links)
     passes = []
     while not passes or remaining.count:
         leaders = store(_choose_leaders(remaining.rows, len(passes) // _PASSES_PER_DRAW))
-        remaining = _distinct_links(_relabel(_relabel(remaining.rows, "a", leaders), "b", leaders))
-        passes.append(leaders)
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        labels = store(_relabel(leaders.rows, "label", labels))
+        hubs = HotKeys(leaders.rows.select("node", "degree"))
+        spent = remaining.rows
+        remaining = _distinct_links(relabel(relabel(spent, "a", leaders, hubs), "b", leaders, hubs))
+        discard(spent)
+        passes.append((leaders.select("node", "label"), hubs))
+    labels, _ = passes.pop()
+    for leaders, hubs in reversed(passes):
+        labels = store(relabel(leaders.rows, "label", labels, hubs))
     return labels
 
 
+def relabel(rows: DataFrame, column: str, labels: Measured, hot: HotKeys) -> DataFrame:
+    """Replace the nodes in ``column`` by their labels, where they have one."""
+    renames = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+    joined = lookup_join(rows, renames, column, "left", hot)
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
 def _priority(node: str, draw: int) -> Column:
     return F.xxhash64(F.lit(draw), node)
 
@@ -60,14 +78,8 @@ def _distinct_links(links: DataFrame) -> Measured:
 
 def _choose_leaders(links: DataFrame, draw: int) -> DataFrame:
     both_ways = links.toDF("node", "other").unionByName(links.toDF("other", "node"))
-    best = both_ways.groupBy("node").agg(F.min_by("other", _priority("other", draw)).alias("other"))
+    first = F.min_by("other", _priority("other", draw))
+    best = both_ways.groupBy("node").agg(first.alias("other"), F.count("*").alias("degree"))
     follows = _priority("other", draw) < _priority("node", draw)
     leader = F.when(follows, F.col("other")).otherwise(F.col("node"))
-    return best.select("node", leader.alias("label"))
-
-
-def _relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    renames = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    joined = lookup_join(rows, renames, column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return best.select("node", leader.alias("label"), "degree")

@@ -6,6 +6,7 @@ by a shuffle in which the hot keys are spread over many tasks.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +31,8 @@ _MAX_HOT_KEYS = 100_000
 _ROW_BYTES = 32
 _VALUE_BYTES = 8
 
+_UNHASHABLE_TYPES = ("map<", "variant")
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -71,51 +74,104 @@ def store(rows: DataFrame, **totals: Column) -> Measured:
     return Measured(stored, seen.pop("_count"), seen.pop("_size"), seen)
 
 
+class HotKeys:
+    """The keys with more facts than one task should get. They are found once, on first use.
+
+    ``counts`` has the key columns and, last, each key's number of facts or a bound on it. Counts
+    that are wrong unbalance a join, but never change its rows. Without counts no key is hot.
+    """
+
+    def __init__(self, counts: DataFrame | None = None):
+        self._counts = counts
+
+    @classmethod
+    def sampled(cls, facts: DataFrame, *keys: str) -> "HotKeys":
+        """Estimate the counts from a sample, at the cost of a pass over the key columns."""
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(facts.sparkSession))
+        sample = facts.select(*keys).sample(fraction, seed=0)
+        return cls(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_facts")))
+
+    def __bool__(self) -> bool:
+        return self._slices is not None
+
+    def salt(self, facts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        """Add a ``_salt`` that deals the rows of a hot key over its slices, and is 0 otherwise.
+
+        It follows from a row's position in its partition, which spreads even identical rows. The
+        partition is first ordered by content, so a task that is run again deals the same way.
+        """
+        content = F.struct("*")
+        if any(kind in facts.schema.simpleString() for kind in _UNHASHABLE_TYPES):
+            content = content.cast("string")
+        ordered = facts.withColumn("_salt", F.xxhash64(content)).sortWithinPartitions("_salt")
+        placed = ordered.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+        sliced = self._with_slices(placed, keys)
+        return sliced.withColumn("_salt", F.pmod("_salt", "_slices")).drop("_slices")
+
+    def copy_per_slice(self, dimension: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        """Repeat each row with every ``_salt`` that the facts of its key can get."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._with_slices(dimension, keys).withColumn("_salt", salts).drop("_slices")
+
+    def _with_slices(self, rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+        joined = hashed.join(F.broadcast(self._slices), "_key_hash", "left").drop("_key_hash")
+        return joined.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+
+    @cached_property
+    def _slices(self) -> DataFrame | None:
+        if self._counts is None:
+            return None
+        *keys, count = self._counts.columns
+        slice_rows = hot_key_rows(self._counts.sparkSession)
+        hottest = store(
+            self._counts.where(F.col(count) > slice_rows)
+            .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            .agg(F.ceil(F.max(count) / slice_rows).alias("_slices"))
+            .orderBy(F.desc("_slices"))
+            .limit(_MAX_HOT_KEYS)
+        )
+        return hottest.rows if hottest.count else None
+
+
+NO_HOT_KEYS = HotKeys()
+
+
 def lookup_join(
-    facts: DataFrame, dimension: Measured, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: Measured,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join facts with a dimension of any size; ``how`` is inner, left, left_semi or left_anti."""
+    """Join facts with a dimension of any size; ``how`` is inner, left, left_semi or left_anti.
+
+    Pass the facts' ``hot`` keys where they are known. A shuffle otherwise has to sample for them.
+    """
     keys = [on] if isinstance(on, str) else list(on)
     if dimension.fits_broadcast:
         return facts.join(F.broadcast(dimension.rows), keys, how)
-    return salted_join(facts, dimension.rows, keys, how)
+    return salted_join(facts, dimension.rows, keys, how, hot)
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Shuffle-join with each hot key split into slices that go to different tasks.
 
-    The facts are stored first. Looking for hot keys then reads only the key columns, and a fact's
-    position in its file can choose its slice, which spreads even identical rows and stays the
-    same when a task is run again. Only hot keys have their dimension rows copied, once per slice.
+    Only hot keys have their dimension rows copied, once per slice. The facts are never stored.
     """
-    stored = materialize(facts)
-    slice_rows = hot_key_rows(facts.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / slice_rows)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot_keys = materialize(
-        stored.select(key_hash.alias("_key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") / fraction / slice_rows).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(_MAX_HOT_KEYS)
-    )
-
-    def with_slices(rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_key_hash", key_hash)
-        return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_slices": 1})
-
-    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    salted = with_slices(stored.select("*", position.alias("_salt"))).select(
-        *facts.columns, F.pmod("_salt", "_slices").alias("_salt")
-    )
-    copies = with_slices(dimension).select(
-        *dimension.columns, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_salt")
-    )
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    if hot is None:
+        hot = HotKeys.sampled(facts, *keys)
+    if not hot:
+        return facts.join(dimension.hint("merge"), list(keys), how)
+    as_in_facts = [F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys]
+    copies = hot.copy_per_slice(dimension, as_in_facts).hint("merge")
+    return hot.salt(facts, keys).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_key_rows(spark: SparkSession) -> int:
