@@ -1,5 +1,7 @@
 """Control over how often an expression runs and what it does with bad input."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for ``body``, even if that uses it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def checked(value: Column, valid: Column, problem: str, culprit: Column) -> Column:
     """Return ``value``, but fail the job, quoting ``culprit``, on a row that is not ``valid``."""
     message = F.format_string("%s: '%s'", F.lit(problem), culprit)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.operators.lookup import lookup_join, store
+from linemill.operators.lookup import NO_HOT_KEYS, lookup_join, store
 from linemill.storage.scratch import materialize
 
 # Spark pads the number in a file's name to five digits. Beyond that, names sort out of order.
@@ -57,10 +57,39 @@ def number_rows(rows: DataFrame, chunk: Sequence[str], place: str = "place") ->
         .select(*chunk, (rows_before + 1 - F.col("_start")).alias("_offset"))
     )
     number = F.col("_position") + F.col("_offset")
-    return lookup_join(stored, store(offsets), chunk).select(*rows.columns, number.alias(place))
+    placed = lookup_join(stored, store(offsets), chunk, hot=NO_HOT_KEYS)
+    return placed.select(*rows.columns, number.alias(place))
 
 
 def with_place(rows: DataFrame, *keys: str) -> DataFrame:
     """Add each row's ``place``, from 1, in the total order of ``keys``."""
     ranges = sort_by_key(rows, *keys).withColumn("_range", F.spark_partition_id())
     return number_rows(ranges, ["_range"]).drop("_range")
+
+
+def running_total(
+    rows: DataFrame,
+    value: Column,
+    chunk: str,
+    order_by: Sequence[Column | str],
+    group: Sequence[str] = (),
+) -> DataFrame:
+    """Add the ``total`` of a value over each row and all that precede it in its group.
+
+    Rows are ordered by ``chunk`` and then by ``order_by``; group and chunk must not be null. A
+    task adds up one chunk at a time, so a group of any size is spread. Only the sums of a
+    group's chunks meet in one place. The rows are read twice, and must be the same both times.
+    """
+    keys = [*group, chunk]
+    before = F.sum("_sum").over(Window.partitionBy(*group).orderBy(chunk)) - F.col("_sum")
+    sums = rows.groupBy(*keys).agg(F.sum(value).alias("_sum"))
+    offsets = sums.select(*keys, before.alias("_before"))
+    so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_before") + F.sum(value).over(so_far)
+    return rows.join(offsets, keys).withColumn("total", total).drop("_before")
+
+
+def hash_chunk(rows: DataFrame, hashed: Column | str) -> Column:
+    """Cut the order of a 64-bit hash into equal chunks, several for each shuffle partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.shiftright(hashed, 64 - (4 * partitions).bit_length())
