@@ -4,6 +4,8 @@ Ids travel as binary values of little-endian unsigned 32-bit numbers, the form t
 loaders map into memory.
 """
 
+import struct
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -14,16 +16,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linemill.llm.workers import in_chunks, split_words
+from linemill.llm.workers import Words, in_chunks, split_words
 
 ID_BYTES = 4
 
 _MAX_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_WORD = 32
+_LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 500
 
-# Tokenizers that keep white space, or merge across it, give this text other ids than its words.
-_PROBE = " It's 2  of the\tbest,\r\nnaïve\x0b\x0c(one) .\n"
+# A full stop or comma after a Latin letter, at the end of a word.
+_CLOSING_MARK = "([a-zß-öø-ÿ])([.,])$"
+
+# A tokenizer gives this text other ids than its words if it keeps white space or case, or if it
+# merges letters with what follows them.
+_PROBE = " It's 2  of the\tBEST,\r\nnaïve\x0b\x0c(one) . Café, etc. Mr. Unheardof Inc.\n"
 
 
 def token_ids(text: Column, tokenizer_file: str) -> Column:
@@ -38,48 +44,60 @@ def token_ids(text: Column, tokenizer_file: str) -> Column:
 
 def id_bytes(*ids: int) -> bytes:
     """Return ids in their binary form."""
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word only once, if white space has no ids."""
+    """A tokenizer that encodes each distinct word only once, if that gives the same ids."""
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[str, bytes] = {}
-        self._by_word = self._encode_text(_PROBE) == b"".join(self._encode_words(_PROBE.split()))
+        self._by_word = self._encode_by_word(pa.array([_PROBE]))[0].as_py() == self._whole(_PROBE)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.array([*map(self._encode_text, texts.to_pylist())], pa.binary())
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return pa.array([*map(self._whole, texts.to_pylist())], pa.binary())
+
+    def _whole(self, text: str) -> bytes:
+        return id_bytes(*self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        ids = pa.array(self._look_up(words.vocabulary.to_pylist()), pa.binary())
-        per_text = pa.LargeListArray.from_arrays(words.bounds, ids.take(words.codes))
-        return pc.binary_join(per_text, b"")
+        parts = split_words(pc.replace_substring_regex(words.vocabulary, _CLOSING_MARK, r"\1 \2"))
+        ids = self._look_up(parts.vocabulary.to_numpy(zero_copy_only=False).tolist())
+        return _joined(words, _joined(parts, pa.array(ids, pa.binary())))
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self._remembered) > _MAX_REMEMBERED_WORDS:
             self._remembered.clear()
         found = [*map(self._remembered.get, words)]
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[i] for i in places])):
-                found[place] = ids
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._remembered[words[place]] = ids
-        return found
-
-    def _encode_text(self, text: str) -> bytes:
-        return id_bytes(*self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = id_bytes(*encoding.ids)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_BYTES
-        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+        new = dict(self._encode_words([word for word, ids in zip(words, found) if ids is None]))
+        self._remembered.update(item for item in new.items() if len(item[0]) <= _LONGEST_REMEMBERED)
+        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Hand words of ASCII letters straight to the model. Others need normalising first."""
+        model, others = self._tokenizer.model, []
+        for word in words:
+            if word.isascii() and word.isalpha():
+                yield word, id_bytes(*[token.id for token in model.tokenize(word.lower())])
+            else:
+                others.append(word)
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            batch = others[first : first + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
+            ids = id_bytes(*encoding.ids)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(batch) + 1)) * ID_BYTES
+            yield from zip(batch, (ids[start:stop] for start, stop in pairwise(bounds.tolist())))
+
+
+def _joined(words: Words, vocabulary_ids: pa.Array) -> pa.Array:
+    per_text = pa.LargeListArray.from_arrays(words.bounds, vocabulary_ids.take(words.codes))
+    return pc.binary_join(per_text, b"")
 
 
 @lru_cache(maxsize=1)
