@@ -20,8 +20,7 @@ from linemill.llm.workers import Words, in_chunks, split_words
 
 ID_BYTES = 4
 
-_MAX_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 32
+_MAX_REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_CALL = 500
 
 # A full stop or comma after a Latin letter, at the end of a word.
@@ -54,7 +53,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
         self._by_word = self._encode_by_word(pa.array([_PROBE]))[0].as_py() == self._whole(_PROBE)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -68,16 +67,24 @@ class _Encoder:
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         parts = split_words(pc.replace_substring_regex(words.vocabulary, _CLOSING_MARK, r"\1 \2"))
-        ids = self._look_up(parts.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        return _joined(words, _joined(parts, pa.array(ids, pa.binary())))
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        found = [*map(self._remembered.get, words)]
-        new = dict(self._encode_words([word for word, ids in zip(words, found) if ids is None]))
-        self._remembered.update(item for item in new.items() if len(item[0]) <= _LONGEST_REMEMBERED)
-        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
+        return _joined(words, _joined(parts, self._look_up(parts.vocabulary.cast(pa.string()))))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(self._words, words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        spellings = new.to_numpy(zero_copy_only=False).tolist()
+        ids = dict(self._encode_words(spellings))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(map(ids.get, spellings), pa.binary())])
+        return self._ids.take(rows)
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Hand words of ASCII letters straight to the model. Others need normalising first."""
