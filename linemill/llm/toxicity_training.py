@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.evaluation import evaluated_once
 from linemill.llm.documents import bounded_sample, text_of
 from linemill.llm.fuzzy_lexicon import ANY_ENDING
 from linemill.llm.term_hits import HIT_TYPE, Context, find_hits, folded_words
@@ -136,7 +137,7 @@ def _hits(examples: DataFrame, max_edits: Mapping[str, int]) -> DataFrame:
     """List the examples' hits; ``explained`` tells whether an example has an exact one."""
     found = per_batch(f"array<{HIT_TYPE}>")(lambda texts: find_hits(texts, max_edits))
     explained = F.array_contains("hits.edits", 0).alias("explained")
-    with_hits = examples.select("example", "toxic", found("text").alias("hits"))
+    with_hits = examples.select("example", "toxic", evaluated_once(found("text")).alias("hits"))
     return with_hits.select("*", explained).select("*", F.inline("hits")).drop("hits")
 
 
