@@ -7,13 +7,14 @@ alternates with merging whole communities (Liu and Murata, 2010).
 """
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.graphs.components import name_clusters
-from linemill.operators.lookup import Measured, lookup_join, store
-from linemill.storage.scratch import materialize, scratch_scope
+from linemill.operators.lookup import FixedFacts, HotKeys, Measured, lookup_join, store
+from linemill.storage.scratch import discard, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +26,23 @@ _PREFERENCE = """
 """
 
 
+@dataclass(frozen=True)
+class _Links:
+    """The memberships, laid out once for joins on either side, so that only labels move."""
+
+    by_side: dict[str, FixedFacts]
+    crowded: HotKeys
+    count: int
+
+
 def find_communities(
-    memberships: DataFrame, member: str, group: str, min_gain: float = 0.02, max_sweeps: int = 20
+    memberships: DataFrame, member: str, group: str, tolerance: float = 0.001
 ) -> DataFrame:
     """Give each member its ``community``, named after its smallest member, and its size ``n``.
 
-    Sweeps end once modularity, which is at most 1, rises by less than ``min_gain``. They work on
-    hashes of the ids; a collision merely puts two members in the same community.
+    The search has converged once a sweep raises modularity, which is at most 1, by no more than
+    ``tolerance``. The labels that scored best are returned. Sweeps work on hashes of the ids; a
+    collision merely puts two members in the same community.
     """
     pairs = materialize(
         memberships.dropna(subset=[member, group])
@@ -40,40 +51,56 @@ def find_communities(
     ).withColumn("member", F.xxhash64("name"))
     names = store(pairs.groupBy("member", "name").agg(F.count("*").alias("member_degree")))
     crowds = store(pairs.groupBy("group").agg(F.count("*").alias("group_degree")))
-    with_degree = lookup_join(pairs.drop("name"), names.select("member", "member_degree"), "member")
-    links = store(lookup_join(with_degree, crowds, "group"))
-
+    busy = HotKeys(names.rows.select("member", "member_degree"))
+    crowded = HotKeys(crowds.rows)
     members = names.select("member", "member_degree", F.col("member").alias("label"))
-    modularity = 0.0
-    for sweep in range(max_sweeps if links.count else 0):
-        before = modularity
-        members, modularity = _sweep(links, members)
-        log.info("modularity after sweep %d: %.4f", sweep + 1, modularity)
-        if modularity - before < min_gain:
-            break
-
-    labels = members.rows.groupBy("member").agg(F.min("label").alias("label"))
+    degrees = names.select("member", "member_degree")
+    with_degree = lookup_join(pairs.drop("name"), degrees, "member", hot=busy)
+    stored = store(lookup_join(with_degree, crowds, "group", hot=crowded))
+    by_side = {
+        "member": FixedFacts(stored.rows, ["member"], busy),
+        "group": FixedFacts(stored.rows, ["group"], crowded),
+    }
+    links = _Links(by_side, crowded, stored.count)
+
+    best = _best_sweep(links, members, tolerance) if links.count else members.rows
+    labels = best.groupBy("member").agg(F.min("label").alias("label"))
     labelled = names.rows.join(labels, "member").select(F.col("name").alias(member), "label")
     return name_clusters(labelled, member, "community")
 
 
-def _sweep(links: Measured, members: Measured) -> tuple[Measured, float]:
+def _best_sweep(links: _Links, members: Measured, tolerance: float) -> DataFrame:
+    """Sweep until modularity stops rising, and return the best scored ``member, label``."""
+    best, best_modularity = _sweep(links, members)
+    gain = float("inf")
+    while gain > tolerance:
+        swept, modularity = _sweep(links, best.select(*members.rows.columns))
+        gain = modularity - best_modularity
+        log.info("modularity %.4f after a gain of %.4f", modularity, gain)
+        discard(best.rows if gain > 0 else swept.rows)
+        if gain > 0:
+            best, best_modularity = swept, modularity
+    return best.rows.select("member", F.col("scored").alias("label"))
+
+
+def _sweep(links: _Links, members: Measured) -> tuple[Measured, float]:
     """Relabel the groups and then the members, and merge communities. Only the members are kept.
 
-    Also returns the modularity that they had before the merges.
+    Also returns the modularity of the labels from before the merges, which are kept as ``scored``.
     """
-    with scratch_scope(links.rows.sparkSession) as keep:
+    with scratch_scope(members.rows.sparkSession) as keep:
         groups = _choose_labels(links, "group", members, "member")
         members = _choose_labels(links, "member", groups, "group")
         shares = _link_shares(links, members, groups)
         communities = _describe_communities(shares)
         joined = lookup_join(members.rows, _best_partners(shares, communities), "label", "left")
-        merged = joined.withColumn("label", F.coalesce("partner", "label")).drop("partner")
+        labels = {"scored": F.col("label"), "label": F.coalesce("partner", "label")}
+        merged = joined.withColumns(labels).drop("partner")
         kept = Measured.bounded(keep(merged), members.count)
     return kept, communities.totals["modularity"]
 
 
-def _choose_labels(links: Measured, side: str, others: Measured, other_side: str) -> Measured:
+def _choose_labels(links: _Links, side: str, others: Measured, other_side: str) -> Measured:
     """Give every node of one side the best label among its neighbours.
 
     A node's gain depends only on the other side, so all can move at once without undoing each
@@ -82,7 +109,8 @@ def _choose_labels(links: Measured, side: str, others: Measured, other_side: str
     volumes = others.rows.groupBy("label").agg(F.sum(f"{other_side}_degree").alias("volume"))
     voters = lookup_join(others.rows, Measured.bounded(volumes, others.count), "label")
     return store(
-        lookup_join(links.rows, Measured.bounded(voters, others.count), other_side)
+        links.by_side[other_side]
+        .join(Measured.bounded(voters, others.count))
         .groupBy(side, F.col(f"{side}_degree").alias("degree"), "label", "volume")
         .agg(F.count("*").alias("votes"))
         .groupBy(side, F.col("degree").alias(f"{side}_degree"))
@@ -90,14 +118,17 @@ def _choose_labels(links: Measured, side: str, others: Measured, other_side: str
     )
 
 
-def _link_shares(links: Measured, members: Measured, groups: Measured) -> DataFrame:
+def _link_shares(links: _Links, members: Measured, groups: Measured) -> DataFrame:
     """Give the ``share`` of all links between a ``label`` and a ``partner``, seen from both.
 
     ``outward`` tells whether the members, or else the groups, are those of the label.
     """
-    ends = lookup_join(links.rows, members.select("member", "label"), "member")
-    ends = lookup_join(ends, groups.select("group", F.col("label").alias("partner")), "group")
-    share = (F.count("*") / links.count).alias("share")
+    partners = groups.select("group", F.col("label").alias("partner"))
+    ends = links.by_side["member"].join(members.select("member", "label")).withColumn("n", F.lit(1))
+    if not partners.fits_broadcast:
+        ends = ends.groupBy("group", "label").agg(F.count("*").alias("n"))
+    ends = lookup_join(ends, partners, "group", hot=links.crowded)
+    share = (F.sum("n") / links.count).alias("share")
     between = materialize(ends.groupBy("label", "partner").agg(share))
     outward = between.withColumn("outward", F.lit(True))
     return outward.union(between.select("partner", "label", "share", F.lit(False)))

@@ -3,8 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.lookup import Measured, hot_key_rows, lookup_join, store
-from linemill.storage.scratch import materialize
+from linemill.operators.lookup import (
+    NO_HOT_KEYS,
+    FixedFacts,
+    HotKeys,
+    Measured,
+    hot_key_rows,
+    lookup_join,
+    store,
+)
+from linemill.storage.scratch import discard, materialize
 
 # An extra node that gathers all rank which is shared out evenly: the undamped part, and that of
 # nodes without links of their own. With it, an iteration needs no separate total.
@@ -32,10 +40,13 @@ def pagerank(
     ranks = numbered.rows.select("id", "slices", F.lit(1 / numbered.count).alias("rank")).union(
         _pool(numbered).withColumn("rank", F.lit(pool_start))
     )
+    fixed, stored = FixedFacts(flows.rows, ["id", "slice"], NO_HOT_KEYS), weighted
     for iteration in range(1, iterations + 1):
-        ranks = _iterate(ranks, flows.rows, max_slices, damping)
+        ranks = _iterate(ranks, fixed, max_slices, damping)
         if iteration % _ITERATIONS_PER_WRITE == 0:
             ranks = materialize(ranks)
+            discard(stored)
+            stored = ranks
     return numbered.rows.join(ranks, "id").select("node", "rank")
 
 
@@ -71,8 +82,9 @@ def _flows(weighted: DataFrame, numbered: Measured, damping: float) -> DataFrame
         F.col("out_weight").isNull().alias("to_idle"),
     )
     pool_id, pool_slices = F.lit(_POOL).cast("long"), _pool_slices(numbered)
+    sent = lookup_join(weighted, senders, "source")
     along_links = (
-        lookup_join(lookup_join(weighted, senders, "source"), receivers, "target")
+        lookup_join(sent, receivers, "target", hot=HotKeys.sampled(weighted, "target"))
         .withColumn("share", damping * F.col("weight") / F.col("out_weight"))
         .drop("source", "weight", "out_weight")
     )
@@ -91,13 +103,13 @@ def _flows(weighted: DataFrame, numbered: Measured, damping: float) -> DataFrame
     return flows.withColumn("slice", F.pmod(F.xxhash64("to_id"), "slices")).drop("slices")
 
 
-def _iterate(ranks: DataFrame, flows: DataFrame, max_slices: int, damping: float) -> DataFrame:
-    """Pass every rank along its flows. The flows stay where they are if the ranks are few."""
+def _iterate(ranks: DataFrame, flows: FixedFacts, max_slices: int, damping: float) -> DataFrame:
+    """Pass every rank along its flows. The flows stay where they are."""
     slices = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     sent = Measured.bounded(ranks.select("id", "rank", slices), max_slices)
     undamped = F.when(F.col("to_id") == _POOL, 1 - damping).otherwise(0.0)
     return (
-        flows.join(sent.rows.hint("broadcast" if sent.fits_broadcast else "merge"), ["id", "slice"])
+        flows.join(sent)
         .groupBy("to_id", "to_slices")
         .agg(F.sum(F.col("rank") * F.col("share")) + undamped)
         .toDF("id", "slices", "rank")

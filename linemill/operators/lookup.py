@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linemill.storage.scratch import materialize
+from linemill.storage.scratch import materialize, materialize_bucketed
 
 BROADCAST_LIMIT_SETTING = "spark.linemill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -174,6 +174,32 @@ def salted_join(
     return hot.salt(facts, keys).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+class FixedFacts:
+    """Facts that are joined again and again on the same keys, such as the edges of a graph.
+
+    They never move for a join. For dimensions that are too large to broadcast they are stored
+    once, in buckets of their salted keys. Keys must have the same types on both sides.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hot: HotKeys):
+        self._rows, self._keys, self._hot = rows, list(keys), hot
+
+    def join(self, dimension: Measured) -> DataFrame:
+        """Return the inner join with a dimension."""
+        if dimension.fits_broadcast:
+            return self._rows.join(F.broadcast(dimension.rows), self._keys)
+        if not self._hot:
+            return self._bucketed.join(dimension.rows.hint("shuffle_hash"), self._keys)
+        copies = self._hot.copy_per_slice(dimension.rows, self._keys).hint("shuffle_hash")
+        return self._bucketed.join(copies, [*self._keys, "_salt"]).drop("_salt")
+
+    @cached_property
+    def _bucketed(self) -> DataFrame:
+        if not self._hot:
+            return materialize_bucketed(self._rows, *self._keys)
+        return materialize_bucketed(self._hot.salt(self._rows, self._keys), *self._keys, "_salt")
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """Return the number of rows beyond which a key is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

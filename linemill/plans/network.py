@@ -1,16 +1,18 @@
 """Queries about who comments with whom."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.times import DAY_MS, period_number
 from linemill.graphs.communities import find_communities
 from linemill.graphs.components import connected_members
 from linemill.graphs.pagerank import pagerank
 from linemill.layouts.forum import comment_records
-from linemill.operators.ordering import with_place
 from linemill.sources.archive import read_line_table
 from linemill.storage.scratch import materialize
 
+_HOUR_MS = DAY_MS // 24
+
 
 def commenter_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of users that are connected, however distantly, through shared posts.
@@ -33,18 +35,25 @@ def commenter_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank users by the replies they draw, weighting each reply by its writer's own rank.
 
-    A comment replies to the one before it in its post. That one is found by its place in a total
-    order, because a window per post would give a crowded post to a single task.
+    A comment replies to the one before it in its post. Posts are cut into hours, so a crowded one
+    is spread over many tasks. Only the first and last comment of each hour then meet per post.
     """
-    order = ("post_id", "created_at", "line_id")
-    records = materialize(_thread_records(spark, data_dir).select(*order, "user_id").dropna())
-    placed = with_place(records, *order)
-    replies = placed.select("post_id", "place", F.col("user_id").alias("source"))
-    answered = placed.select(
-        "post_id", (F.col("place") + 1).alias("place"), F.col("user_id").alias("target")
+    records = _thread_records(spark, data_dir).dropna(subset=["created_at"])
+    in_hour = Window.partitionBy("post_id", "hour").orderBy("created_at", "line_id")
+    replies = materialize(
+        records.withColumn("hour", period_number(F.col("created_at"), _HOUR_MS)).select(
+            "post_id",
+            "hour",
+            F.col("user_id").alias("source"),
+            F.lag("user_id").over(in_hour).alias("target"),
+            F.lead("line_id").over(in_hour).isNull().alias("is_last"),
+        )
     )
-    links = replies.join(answered, ["post_id", "place"]).where(F.col("source") != F.col("target"))
-    users = records.select(F.col("user_id").alias("node"))
+    before = F.lag("source").over(Window.partitionBy("post_id").orderBy("hour", "is_last"))
+    ends = replies.where("target IS NULL OR is_last")
+    openers = ends.withColumn("target", F.when(F.isnull("target"), before))
+    links = replies.union(openers).where("source <> target")
+    users = replies.select(F.col("source").alias("node"))
     return pagerank(links, users, iterations=20).toDF("user_id", "influence")
 
 

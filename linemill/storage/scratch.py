@@ -71,13 +71,13 @@ def materialize_bucketed(rows: DataFrame, *keys: str) -> DataFrame:
     """Store rows in buckets of their keys, so that no later join on those has to shuffle them.
 
     Spark keeps bucketing only in its catalog. The table is listed there just long enough to be
-    read, and its files stay in scratch space.
+    read, and its files last until the application exits.
     """
     spark = rows.sparkSession
     buckets = min(int(spark.conf.get(setting)) for setting in _BUCKET_LIMIT_SETTINGS)
     name = f"linemill_bucketed_{uuid.uuid4().hex}"
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "bucketed"))
+    writer.saveAsTable(name, format="parquet", path=lasting_path(spark, "bucketed"))
     try:
         return spark.table(name)
     finally:
