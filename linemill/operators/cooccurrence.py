@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.lookup import Measured, lookup_join, store
+from linemill.operators.lookup import HotKeys, Measured, lookup_join, store
 from linemill.storage.scratch import materialize
 
 # No row is expanded into more pairs than two runs of this many items have between them.
@@ -24,19 +24,20 @@ def repeated_pairs(rows: DataFrame, items: str, tile_items: int = TILE_ITEMS) ->
     expanded only once, and long ones only as far as :func:`_count_with_long_sets` must.
     """
     sets = _weighted_sets(rows, items)
-    repeated = store(_item_counts(sets.rows).where(F.col("n") >= 2))
+    members = sets.rows.selectExpr("explode(items) AS item", "weight", "size(items) AS size")
+    counts = members.groupBy("item").agg(F.sum("weight").alias("n"), F.sum("size").alias("pairs"))
+    repeated = store(counts.where(F.col("n") >= 2))
+    popular = HotKeys(repeated.rows.select("item", "pairs"))
     is_long = F.size("items") > tile_items
     short_tiles = sets.rows.where(~is_long).select(
         F.col("items").alias("left"), F.col("items").alias("right"), "weight"
     )
     if sets.totals["longest"] > tile_items:
-        pairs = _count_with_long_sets(short_tiles, sets.rows.where(is_long), repeated, tile_items)
+        long_sets = sets.rows.where(is_long)
+        pairs = _count_with_long_sets(short_tiles, long_sets, repeated, popular, tile_items)
     else:
-        pairs = _count_pairs(short_tiles)
-    pairs = pairs.where(F.col("n") >= 2)
-    for side in "ab":
-        counts = repeated.select(F.col("item").alias(f"item_{side}"), F.col("n").alias(f"n_{side}"))
-        pairs = lookup_join(pairs, counts, f"item_{side}")
+        pairs = _count_pairs(short_tiles).where(F.col("n") >= 2)
+        pairs = _describe_items(pairs, repeated.select("item", "n"), popular)
     by_chance = F.col("n_a").cast("double") * F.col("n_b")
     lift = F.col("n").cast("double") * sets.totals["weight"] / by_chance
     return pairs.select("item_a", "item_b", "n", lift.alias("lift"))
@@ -123,10 +124,22 @@ def _count_pairs(tiles: DataFrame) -> DataFrame:
     )
 
 
+def _describe_items(pairs: DataFrame, items: Measured, popular: HotKeys) -> DataFrame:
+    """Add the columns of ``items`` for both items of a pair, ending in ``_a`` and ``_b``."""
+    for side in "ab":
+        renamed = (F.col(name).alias(f"{name}_{side}") for name in items.rows.columns)
+        pairs = lookup_join(pairs, items.select(*renamed), f"item_{side}", hot=popular)
+    return pairs
+
+
 def _count_with_long_sets(
-    short_tiles: DataFrame, long_sets: DataFrame, repeated: Measured, tile_items: int
+    short_tiles: DataFrame,
+    long_sets: DataFrame,
+    repeated: Measured,
+    popular: HotKeys,
+    tile_items: int,
 ) -> DataFrame:
-    """Count pairs so that all counts of two or more are exact, without expanding long sets whole.
+    """Count the pairs that occur at least twice exactly, without expanding long sets whole.
 
     A pair in two sets can be discovered in the shorter one. So every item is held back from the
     longest one-off set that it is in (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
@@ -144,19 +157,16 @@ def _count_with_long_sets(
     expanded = lookup_join(members.rows, held_back, ["item", "set"], "left_anti")
     pairs = _count_pairs(short_tiles.unionByName(_cut_into_tiles(expanded, tile_items)))
 
-    for side in "ab":
-        held = held_back.select(F.col("item").alias(f"item_{side}"), F.col("set").alias(side))
-        pairs = lookup_join(pairs, held, f"item_{side}", "left")
-    a_is_shorter = F.col("a") <= F.col("b")
-    questions = pairs.select(
-        "item_a",
-        "item_b",
-        "n",
-        F.when(a_is_shorter, F.col("a")).when(~a_is_shorter, F.col("b")).alias("set"),
-        F.when(a_is_shorter, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-    )
-    answered = lookup_join(questions, members, ["set", "item"], "left")
-    return answered.select("item_a", "item_b", (F.col("n") + F.zeroifnull("weight")).alias("n"))
+    items = store(repeated.rows.select("item", "n").join(held_back.rows, "item", "left"))
+    may_be_hidden = F.isnotnull("set_a") & F.isnotnull("set_b")
+    pairs = _describe_items(pairs, items, popular)
+    pairs = materialize(pairs.where(may_be_hidden | (F.col("n") >= 2)))
+    sought = F.when(F.col("set_a") <= F.col("set_b"), F.col("item_b")).otherwise(F.col("item_a"))
+    question = {"set": F.least("set_a", "set_b"), "item": sought}
+    asking = pairs.where(may_be_hidden).withColumns(question)
+    answered = lookup_join(asking, members, ["set", "item"], "left")
+    repaired = answered.withColumn("n", F.col("n") + F.zeroifnull("weight")).select(*pairs.columns)
+    return pairs.where(~may_be_hidden).union(repaired.where(F.col("n") >= 2))
 
 
 def _cut_into_tiles(members: DataFrame, tile_items: int) -> DataFrame:
