@@ -1,5 +1,6 @@
 """Grouping players into profiles with k-means, by age, value, attention and points."""
 
+import logging
 import sys
 
 from pyspark.ml.clustering import KMeans
@@ -10,14 +11,19 @@ from linemill.layouts.football import with_player_types
 from linemill.models.common import feature_vector, load_report, save_report
 from linemill.operators.lookup import store
 
+log = logging.getLogger(__name__)
+
 _AXES = ("age", "log_value", "log_views", "fpl_points")
 
 
-def assign_profiles(archive: DataFrame, folder: str, profiles: int = 5) -> DataFrame:
+def assign_profiles(
+    archive: DataFrame, folder: str, profiles: int = 5, max_iterations: int = 100
+) -> DataFrame:
     """Give each usable archive row its ``profile``, numbered from 0, as ``row_id, profile``.
 
     The scaling and the centres are stored as ``profiles.json`` in the new ``folder``, and rows
-    go to the nearest of the stored centres.
+    go to the nearest of the stored centres. A fit that uses up ``max_iterations`` is reported there
+    as not ``converged``, and with a warning.
     """
     spark, path = archive.sparkSession, f"{folder}/profiles.json"
     points = store(
@@ -28,8 +34,8 @@ def assign_profiles(archive: DataFrame, folder: str, profiles: int = 5) -> DataF
         ),
     )
     scaled = points.rows.select(feature_vector(*_scaled(points.totals)).alias("features"))
-    centres = _find_centres(scaled, profiles) if points.count else []
-    save_report(spark, path, {"axes": _AXES, **points.totals, "centres": centres})
+    fit = _find_centres(scaled, profiles, max_iterations) if points.count else {"centres": []}
+    save_report(spark, path, {"axes": _AXES, **points.totals, **fit})
     return points.rows.select("row_id", _nearest_centre(load_report(spark, path)).alias("profile"))
 
 
@@ -52,14 +58,18 @@ def _scaled(scaling: dict) -> list[Column]:
     ]
 
 
-def _find_centres(features: DataFrame, profiles: int) -> list[list[float]]:
+def _find_centres(features: DataFrame, profiles: int, max_iterations: int) -> dict:
     """Run k-means, and again with a longer start if a few outliers have crowded out the rest."""
     # The block solver fails if there are fewer distinct points than profiles.
-    k_means = KMeans(k=profiles, seed=1, maxIter=100, tol=0.005, solver="row")
-    centres = k_means.fit(features).clusterCenters()
-    if len(centres) < profiles:
-        centres = k_means.setInitSteps(2 * profiles).fit(features).clusterCenters()
-    return sorted(centre.tolist() for centre in centres)
+    k_means = KMeans(k=profiles, seed=1, maxIter=max_iterations, tol=0.005, solver="row")
+    model = k_means.fit(features)
+    if len(model.clusterCenters()) < profiles:
+        model = k_means.setInitSteps(2 * profiles).fit(features)
+    converged = model.summary.numIter < max_iterations
+    if not converged:
+        log.warning("k-means has not converged within %d iterations", max_iterations)
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    return {"centres": centres, "converged": converged}
 
 
 def _nearest_centre(stored: dict) -> Column:

@@ -1,11 +1,12 @@
 """A logistic model of whether a commenter will come back, from first time, last time and count."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.times import DAY_MS
@@ -13,8 +14,8 @@ from linemill.models.common import feature_vector, save_report
 from linemill.operators.lookup import store
 from linemill.storage.scratch import materialize
 
-# With fewer examples than this of either outcome, a fit is less reliable than recency alone.
-MIN_EXAMPLES = 20
+# The belief that recent users return sooner counts as much as this many examples.
+PRIOR_EXAMPLES = 40
 
 
 def estimate_returns(records: DataFrame, now: datetime, until: datetime, folder: str) -> DataFrame:
@@ -23,6 +24,9 @@ def estimate_returns(records: DataFrame, now: datetime, until: datetime, folder:
     The model learns from the same question asked one such period earlier, so it sees nothing from
     ``now`` on. Later records only fill in ``returned``, against which it is measured. The new
     ``folder`` gets the ``model``, and a ``report.json`` with the area under its ROC curve.
+
+    A prior that goes by recency alone is always part of the fit. It hardly matters with many
+    examples, and gives a sound model with few, or with only one outcome among them.
     """
     spark, then = records.sparkSession, now - (until - now)
     users = store(
@@ -34,19 +38,17 @@ def estimate_returns(records: DataFrame, now: datetime, until: datetime, folder:
         returning_users=F.count_if("now_returned"),
     )
 
-    returning, examples = users.totals["returning_examples"], users.totals["examples"]
-    if min(returning, examples - returning) >= MIN_EXAMPLES:
-        training = users.rows.where("then_n > 0").select(
-            _features("then", then), F.col("then_returned").cast("double").alias("label")
-        )
-        LogisticRegression(regParam=0.01, tol=1e-4).fit(training).save(f"{folder}/model")
-        model = LogisticRegressionModel.load(f"{folder}/model")
-        scored = model.transform(users.rows.select("*", _features("now", now)))
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        scored = users.rows
-        period_days = (until - now).days
-        probability = period_days / (period_days + _days_before("now_last", now))
+    examples = users.rows.where("then_n > 0").select(
+        _features("then", then),
+        F.col("then_returned").cast("double").alias("label"),
+        F.lit(1.0).alias("weight"),
+    )
+    training = examples.union(_prior(spark, (until - now) / timedelta(days=1)))
+    learner = LogisticRegression(regParam=0.01, tol=1e-4, weightCol="weight")
+    learner.fit(training).save(f"{folder}/model")
+    model = LogisticRegressionModel.load(f"{folder}/model")
+    scored = model.transform(users.rows.select("*", _features("now", now)))
+    probability = vector_to_array(F.col("probability"))[1]
 
     result = materialize(
         scored.select(
@@ -63,6 +65,18 @@ def estimate_returns(records: DataFrame, now: datetime, until: datetime, folder:
     return result
 
 
+def _prior(spark: SparkSession, period_days: float) -> DataFrame:
+    """Give weighted examples in which the odds of a return are one period to the days absent."""
+    days = (1.0, period_days, 4 * period_days)
+    grid = [list(point) for point in product(days, days, (1.0, 100.0))]
+    points = spark.range(1, numPartitions=1).select(F.explode(F.lit(grid)).alias("at"))
+    absent, known, comments = (F.col("at")[axis] for axis in range(3))
+    chance = F.when(F.col("label") == 1, period_days).otherwise(absent) / (period_days + absent)
+    return points.withColumn("label", F.explode(F.lit([0.0, 1.0]))).select(
+        _feature_vector(absent, known, comments), "label", chance * PRIOR_EXAMPLES / len(grid)
+    )
+
+
 def _history(name: str, moment: datetime, end: datetime) -> list[Column]:
     """Aggregate what was known at ``moment``, and whether the user came back before ``end``."""
     time = F.col("created_at")
@@ -76,11 +90,13 @@ def _history(name: str, moment: datetime, end: datetime) -> list[Column]:
 
 
 def _features(name: str, moment: datetime) -> Column:
-    return feature_vector(
-        F.log1p(_days_before(f"{name}_last", moment)),
-        F.log1p(_days_before(f"{name}_first", moment)),
-        F.log(f"{name}_n"),
-    ).alias("features")
+    absent, known = (_days_before(f"{name}_{end}", moment) for end in ("last", "first"))
+    return _feature_vector(absent, known, F.col(f"{name}_n"))
+
+
+def _feature_vector(days_absent: Column, days_known: Column, comments: Column) -> Column:
+    logarithms = F.log1p(days_absent), F.log1p(days_known), F.log(comments)
+    return feature_vector(*logarithms).alias("features")
 
 
 def _days_before(time: str, moment: datetime) -> Column:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from linemill.layouts.forum import timed_records
 from linemill.models.common import load_report
 from linemill.models.market_value import estimate_market_values
+from linemill.models.player_profiles import assign_profiles
 from linemill.models.user_return import estimate_returns
 from linemill.plans import learning
 from linemill.plans.common_sql import COMMENTS, as_int, as_number
 from linemill.sources.archive import read_line_table, read_table
-from tests.support import assert_same_table, rows_of, run_sql, write_tables
+from tests.support import assert_same_table, comment, line_frame, rows_of, run_sql, write_tables
 
 ALL_TABLES = ["sample", "awkward", "empty"]
 
@@ -136,3 +137,24 @@ def test_outliers_on_every_scale_still_leave_five_profiles(spark, tmp_path):
     rows = [figures | {"row_id": row_id, "age": str(age)} for row_id, age in enumerate(ages)]
     profiles = learning.player_profile_clusters(spark, write_tables(tmp_path, player_archive=rows))
     assert {profile for _, profile in rows_of(profiles)} == set(range(5))
+
+
+@pytest.mark.parametrize(
+    "months",
+    [{1: [3, 6], 2: [4]}, {1: [4], 2: [1]}, {1: [6], 2: [5]}],
+    ids=["few", "one outcome", "none"],
+)
+def test_a_model_is_stored_however_poor_the_examples(spark, tmp_path, months):
+    now, until = (datetime(2023, month, 1, tzinfo=timezone.utc) for month in (7, 9))
+    lines = [comment(user, f"2023-0{n}-15T00:00:00.000") for user in months for n in months[user]]
+    scored = estimate_returns(timed_records(line_frame(spark, lines)), now, until, str(tmp_path))
+    (_, recent), (_, absent) = rows_of(scored.select("user_id", "probability"))
+    assert 0 < absent < recent < 1
+    assert (tmp_path / "model").exists()
+
+
+def test_a_clustering_that_has_not_converged_says_so(spark, folders, tmp_path, caplog):
+    archive = read_table(spark, folders["sample"], "player_archive")
+    assign_profiles(archive, str(tmp_path), max_iterations=1)
+    assert load_report(spark, f"{tmp_path}/profiles.json")["converged"] is False
+    assert "has not converged" in caplog.text
