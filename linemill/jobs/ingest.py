@@ -52,7 +52,8 @@ def _comment_rows(lines: DataFrame) -> DataFrame:
         }
     )
     reason = F.coalesce(line_defect(), F.when(F.col("comment_id").isNull(), "bad_id"))
-    return _assign_areas(fields, reason, (*_COMMENT_COLUMNS, "month"))
+    rows = _assign_areas(fields, reason, (*_COMMENT_COLUMNS, "month"))
+    return rows.hint("rebalance", "area", "month")
 
 
 def _player_rows(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ deliveries are in the table, so rows and bookkeeping can never disagree.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ Notes = dict[str, Any]
 
 _PART_COLUMN = "table_part"
 
+MAX_PARTS = 40
+
 
 class VersionedTable:
     """The newest version of the table at ``path``. A table has one writer at a time."""
@@ -51,8 +53,7 @@ class VersionedTable:
         """Return this version's rows. Later writes do not disturb the result."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self._path}")
-        reader = self._spark.read.schema(self._schema).option("basePath", f"{self._path}/data")
-        return reader.parquet(*map(self._folder, self._version["parts"])).select(self._schema.names)
+        return self._read_parts(self._version["parts"])
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
@@ -61,12 +62,21 @@ class VersionedTable:
     def append(
         self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
     ) -> None:
-        """Add ``rows``. Every append to a table must use the same ``partition_by``."""
+        """Add ``rows``. Every append to a table must use the same ``partition_by``.
+
+        Once the table has ``MAX_PARTS``, the smaller half of its appends is written along with
+        them as one part. Large parts are thus seldom rewritten.
+        """
         if self.exists:
             if set(rows.columns) != set(self._schema.names):
                 raise ValueError(f"{self._path} has other columns: {self._schema.names}")
             rows = rows.select(self._schema.names)
-        self._commit(rows, notes, partition_by, kept_parts=self._version["parts"])
+        parts = self._version["parts"]
+        if len(parts) >= MAX_PARTS:
+            folded = sorted(list(parts)[1:], key=parts.get)[: MAX_PARTS // 2]
+            rows = rows.union(self._read_parts(folded)).hint("rebalance", *partition_by)
+            parts = {part: size for part, size in parts.items() if part not in folded}
+        self._commit(rows, notes, partition_by, kept_parts=parts)
 
     def unused_folders(self) -> list[str]:
         """List the folders of replaced versions and unfinished writes.
@@ -81,6 +91,10 @@ class VersionedTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._version["schema"])
 
+    def _read_parts(self, parts: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).option("basePath", f"{self._path}/data")
+        return reader.parquet(*map(self._folder, parts)).select(self._schema.names)
+
     def _folder(self, part: str) -> str:
         return f"{self._path}/data/{part}"
 

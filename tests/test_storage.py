@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from linemill.storage import versioned
 from linemill.storage.keyed import KeyedTable
 from linemill.storage.scratch import (
     CHECKPOINT_SETTING,
@@ -121,3 +122,13 @@ def test_a_large_table_is_rewritten_only_when_enough_rows_wait(spark, tmp_path):
         parts.append(len(VersionedTable(spark, str(tmp_path)).part_sizes))
         assert rows_of(table.read().where("id = 0")) == [(0, len(parts))]
     assert parts == [1, 2, 3, 4, 1]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("odd",)])
+def test_many_appends_leave_a_bounded_number_of_parts(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr(versioned, "MAX_PARTS", 4)
+    table = VersionedTable(spark, str(tmp_path))
+    for n in range(9):
+        table.append(spark.range(n, n + 1).selectExpr("id", "id % 2 AS odd"), None, partition_by)
+        assert len(table.part_sizes) <= 4
+    assert rows_of(table.read()) == [(n, n % 2) for n in range(9)]
