@@ -1,20 +1,25 @@
 """Stored tables that take in each delivery of a line table exactly once.
 
 A delivery is all lines of one ``delivered_on``, and must be offered as a whole. Deliveries can be
-offered in any order, singly or together. One that the table already has is not read again.
+offered in any order, singly or together. One that the table already has is not parsed again. If it
+comes with other files or another number of lines than before, it is refused.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from linemill.sources.archive import delivered_in, delivery_days
+from linemill.sources.archive import delivered_in
 from linemill.storage.keyed import Combine, KeyedTable
 from linemill.storage.versioned import Notes, VersionedTable
 
 ToRows = Callable[[DataFrame], DataFrame]
 
+# A prime small enough that no delivery's checksum can overflow.
+_NAME_CHECKSUM_MODULUS = 65_521
+
 
 def append_deliveries(
     lines: DataFrame,
@@ -32,7 +37,7 @@ def append_deliveries(
     table = VersionedTable(lines.sparkSession, path)
     if table.exists and table.notes["parameters"] != parameters:
         raise ValueError(f"{path} was built with {table.notes['parameters']}, not {parameters}")
-    days = unseen_days(lines, table.notes)
+    days = _unseen_days(lines, table.notes)
     if days or not table.exists:
         notes = _with_days(table.notes, days) | {"parameters": parameters}
         table.append(to_rows(lines.where(delivered_in(days))), notes, partition_by)
@@ -41,16 +46,35 @@ def append_deliveries(
 def upsert_deliveries(lines: DataFrame, path: str, to_rows: ToRows, combine: Combine) -> None:
     """Merge the rows that ``to_rows`` makes of the new deliveries into a keyed table."""
     table = KeyedTable(lines.sparkSession, path, combine)
-    days = unseen_days(lines, table.notes)
+    days = _unseen_days(lines, table.notes)
     if days or not table.notes:
         table.upsert(to_rows(lines.where(delivered_in(days))), _with_days(table.notes, days))
 
 
-def unseen_days(lines: DataFrame, notes: Notes) -> list[date]:
-    """List the deliveries among the lines that the table with these ``notes`` does not have."""
-    seen = notes.get("deliveries", [])
-    return [day for day in delivery_days(lines) if day.isoformat() not in seen]
+def merged_days(notes: Notes) -> list[date]:
+    """List the deliveries that the table with these ``notes`` has taken in."""
+    return [date.fromisoformat(day) for day in notes.get("deliveries", ())]
+
+
+def _unseen_days(lines: DataFrame, notes: Notes) -> dict[date, Notes]:
+    """Describe the deliveries that the table lacks, and check the others against its notes."""
+    names = F.sum(F.crc32(F.col("file_name").cast("binary")) % _NAME_CHECKSUM_MODULUS)
+    unseen, merged = {}, set(merged_days(notes))
+    for day, count, checksum in lines.groupBy("delivered_on").agg(F.count("*"), names).collect():
+        content = {"lines": count, "file_names": checksum}
+        if day not in merged:
+            unseen[day] = content
+        elif (before := notes.get("contents", {}).get(day.isoformat(), content)) != content:
+            raise ValueError(
+                f"the delivery of {day} was merged with {before['lines']} lines, and now comes "
+                f"with {count} other ones; deliver late files under a new day"
+            )
+    return unseen
 
 
-def _with_days(notes: Notes, days: Sequence[date]) -> Notes:
-    return {"deliveries": sorted([*notes.get("deliveries", []), *map(date.isoformat, days)])}
+def _with_days(notes: Notes, days: dict[date, Notes]) -> Notes:
+    contents = {day.isoformat(): content for day, content in days.items()}
+    return {
+        "deliveries": sorted([*notes.get("deliveries", ()), *contents]),
+        "contents": notes.get("contents", {}) | contents,
+    }

@@ -6,17 +6,17 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.jobs.deliveries import append_deliveries, unseen_days
+from linemill.jobs.deliveries import append_deliveries, merged_days
 from linemill.layouts.forum import comment_records, records_of
 from linemill.layouts.keywords import word_lists
 from linemill.operators.bloom import DEFAULT_RATE
 from linemill.operators.bloom_index import FileIndex
+from linemill.operators.lookup import lookup_join, store
 from linemill.sources.archive import delivered_in
 from linemill.storage.versioned import VersionedTable
 
-# Up to this many file names are handed to the scan, which skips the others. If the index leaves
-# more files open than that, all are searched.
-_MAX_NAMED_FILES = 10_000
+# File names of up to this size are handed to the scan. More are applied by a join just after it.
+_SCAN_FILTER_BYTES = 1 << 19
 
 
 def index_tokens(lines: DataFrame, table: str) -> None:
@@ -68,11 +68,15 @@ def find_comments(lines: DataFrame, table: str, user_ids: Sequence[str]) -> Data
     Deliveries that are not indexed yet are searched in full, so an old index loses nothing.
     """
     stored = VersionedTable(lines.sparkSession, table)
-    open_files = _search(stored, user_ids).where("must_read").select("file_name").distinct()
-    names = [row.file_name for row in open_files.take(_MAX_NAMED_FILES + 1)]
-    if len(names) <= _MAX_NAMED_FILES:
-        is_unindexed = delivered_in(unseen_days(lines, stored.notes))
+    to_read = _search(stored, user_ids).where("must_read").select("file_name", "must_read")
+    open_files = store(to_read.distinct())
+    is_unindexed = ~delivered_in(merged_days(stored.notes))
+    if open_files.size <= _SCAN_FILTER_BYTES:
+        names = [row.file_name for row in open_files.rows.collect()]
         lines = lines.where(F.col("file_name").isin(names) | is_unindexed)
+    else:
+        flagged = lookup_join(lines, open_files, "file_name", "left")
+        lines = flagged.where(F.col("must_read") | is_unindexed)
     return records_of(lines, user_ids).select("user_id", "file_name", "line_id", "created_at")
 
 

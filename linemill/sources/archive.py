@@ -27,13 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a line table of a data folder."""
-    return read_archive(spark, table_path(data_dir, name))
+    """Read a line table of a data folder. Its schema is known, which saves Spark a job."""
+    return spark.read.schema(LINE_SCHEMA).parquet(table_path(data_dir, name)).select(*LINE_COLUMNS)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """Read the line table at a path. Its schema is known, which saves Spark a job."""
-    return spark.read.schema(LINE_SCHEMA).parquet(archive).select(*LINE_COLUMNS)
+    """Read the line table at a path. A filter on the day skips the folders of other deliveries."""
+    lines = spark.read.schema(LINE_SCHEMA).parquet(archive)
+    if "delivery" in lines.columns:
+        lines = lines.withColumn("delivered_on", F.col("delivery").cast("date"))
+    return lines.select(*LINE_COLUMNS)
 
 
 def archive_delivery(spark: SparkSession, inputs: Paths, archive: str, delivered_on: date) -> None:
@@ -45,13 +48,18 @@ def archive_delivery(spark: SparkSession, inputs: Paths, archive: str, delivered
     last_id = 0
     if files.names_in(archive):
         last_id = read_archive(spark, archive).agg(F.max("line_id")).first()[0] or 0
-    with files.publishing(f"{archive}/delivery={delivered_on}") as draft, scratch_scope(spark):
+    with files.publishing(delivery_folder(archive, delivered_on)) as draft, scratch_scope(spark):
         lines = read_numbered_lines(spark, inputs).withColumns(
             {"line_id": F.col("line_id") + last_id, "delivered_on": F.lit(delivered_on)}
         )
         lines.select(*LINE_COLUMNS).write.parquet(draft)
 
 
+def delivery_folder(archive: str, day: date) -> str:
+    """Return where an archive keeps the lines of one day."""
+    return f"{archive}/delivery={day}"
+
+
 def restore_files(lines: DataFrame) -> str:
     """Write archived lines back out as text files in scratch space, and return their folder."""
     folder = scratch_path(lines.sparkSession, "files")
@@ -77,4 +85,5 @@ def delivery_days(lines: DataFrame) -> list[date]:
 
 def delivered_in(days: Iterable[date]) -> Column:
     """Tell whether a line came on one of the days. Parquet skips the other deliveries unread."""
-    return F.expr(f"delivered_on IN ({sql_dates(days) or 'NULL'})")
+    listed = sql_dates(days)
+    return F.expr(f"delivered_on IN ({listed})") if listed else F.lit(False)
