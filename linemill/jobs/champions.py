@@ -1,12 +1,14 @@
 """File-to-file jobs that count the players of each champion country, by different joins.
 
 A ``strict`` job fails on a short line, or on wins that it needs and cannot read. Otherwise such
-lines are skipped.
+lines are skipped. Players are counted and stored before they are joined, so every line is checked
+even if the champions make the join trivial.
 """
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import format_report
@@ -17,18 +19,22 @@ from linemill.layouts.football import (
     champion_listings,
     player_countries,
 )
-from linemill.operators.bloom import BloomFilter, BloomShape, build_bloom, load_bloom, save_bloom
-from linemill.operators.joins import (
-    Side,
-    bloom_join_count,
-    inner_join_count,
-    outer_join_count,
-    semi_join_count,
+from linemill.operators.aggregates import count_by_key
+from linemill.operators.bloom import (
+    BloomFilter,
+    BloomShape,
+    build_bloom,
+    load_bloom,
+    require_covers,
+    save_bloom,
 )
+from linemill.operators.joins import Side, attach_counts, count_likely, inner_join_count
+from linemill.operators.lookup import NO_HOT_KEYS, lookup_join, measure, store
 from linemill.operators.ordering import sort_by_key
 from linemill.sources.catalog import create_database, create_delimited_table, load_table, scan_table
 from linemill.sources.sinks import write_kv_text
 from linemill.sources.text import Paths, read_delimited, read_kv_text, read_lines
+from linemill.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +43,33 @@ REPORT_SENTENCE = "%s win: %d times, boots count:  "
 _REPORT_LINE = r"(?s)\A(.*) win: (-?\d+) times, boots count:  \t(\d+)\z"
 
 
+@dataclass(frozen=True)
+class Training:
+    """A stored filter, with the ``entries`` that were read for it and their distinct ``keys``."""
+
+    bloom: BloomFilter
+    entries: int
+    keys: int
+
+
+@dataclass(frozen=True)
+class Pruning:
+    """How many players were offered to a filter, and how many of them it stopped."""
+
+    offered: int
+    pruned: int
+
+
 def lookup_champions(
     spark: SparkSession, champions: Paths, players: Paths, output: str, *, strict: bool = True
 ) -> None:
-    """Count the players of each listed country that has any, looking them up as they are read."""
+    """Count the players of each listed country that has any."""
     listed = champion_fields(read_lines(spark, champions), strict=strict).dropna(subset=["wins"])
     facts = player_countries(read_lines(spark, players), strict=strict)
-    write_country_counts(semi_join_count(facts, listed, "country"), output)
+    with scratch_scope(spark):
+        counts, countries = materialize(count_by_key(facts, "country")), listed.select("country")
+        found = lookup_join(counts, measure(countries), "country", "left_semi", NO_HOT_KEYS)
+        write_country_counts(found, output)
 
 
 def report_champions(
@@ -52,9 +78,11 @@ def report_champions(
     """Write one sentence per champion, with its wins and its number of players, even if 0."""
     listings = champion_listings(read_lines(spark, champions), strict=strict)
     facts = player_countries(read_lines(spark, players), strict=strict)
-    report = sort_by_key(outer_join_count(facts, listings, "country", value="wins"), "country")
-    sentence = format_report(REPORT_SENTENCE, "country", "wins")
-    write_kv_text(report.select(sentence.alias("sentence"), "n"), output)
+    best = listings.groupBy("country").agg(F.max("wins").alias("wins"))
+    sentence = format_report(REPORT_SENTENCE, "country", "wins").alias("sentence")
+    with scratch_scope(spark):
+        report = attach_counts(best, materialize(count_by_key(facts, "country")), "country")
+        write_kv_text(sort_by_key(report, "country").select(sentence, "n"), output)
 
 
 def read_champion_report(spark: SparkSession, path: str) -> DataFrame:
@@ -69,15 +97,21 @@ def read_champion_report(spark: SparkSession, path: str) -> DataFrame:
 
 def train_filter(
     spark: SparkSession, inputs: Paths, members: int, rate: float, destination: str
-) -> BloomFilter:
+) -> Training:
     """Store a Bloom filter of the first field of every line, superseding any earlier one.
 
-    It is sized so that other keys pass at ``rate`` if there are ``members`` distinct keys.
+    It is sized so that other keys pass at ``rate`` if there are ``members`` distinct keys. More
+    than that still give a sound filter, but a leakier one, and a warning.
     """
     shape = BloomShape.sized_for(members, rate)
-    log.info("training a filter of %d bits and %d hashes", shape.bits, shape.hashes)
-    keys = read_delimited(spark, inputs, ["key"])
-    return save_bloom(build_bloom(keys, "key", shape), destination)
+    with scratch_scope(spark):
+        keys = store(count_by_key(read_delimited(spark, inputs, ["key"]), "key"), entries=_total())
+        bloom = save_bloom(build_bloom(keys.rows, "key", shape), destination)
+    training = Training(bloom, keys.totals["entries"], keys.count)
+    log.info("trained %s on %d entries with %d keys", shape, training.entries, training.keys)
+    if training.keys > members:
+        log.warning("the filter is overfull: it holds %d keys, not %d", training.keys, members)
+    return training
 
 
 def count_with_filter(
@@ -88,15 +122,26 @@ def count_with_filter(
     output: str,
     *,
     strict: bool = True,
-) -> None:
+) -> Pruning:
     """Count every champion's players exactly, discarding others early with a stored filter.
 
     A filter that rejects any champion fails the job, because it would cause an undercount.
     """
     listings = champion_listings(read_lines(spark, champions), strict=strict)
     facts = player_countries(read_lines(spark, players), strict=strict)
-    counts = bloom_join_count(facts, listings, "country", load_bloom(spark, bloom_filter))
-    write_country_counts(counts, output)
+    bloom = load_bloom(spark, bloom_filter)
+    with scratch_scope(spark):
+        countries = materialize(listings.select("country").distinct())
+        require_covers(bloom, countries, "country")
+        counts = store(
+            count_likely(facts, "country", bloom),
+            offered=_total(),
+            pruned=_total(F.isnull("country")),
+        )
+        write_country_counts(attach_counts(countries, counts.rows, "country"), output)
+    pruning = Pruning(**counts.totals)
+    log.info("the filter stopped %d of %d players", pruning.pruned, pruning.offered)
+    return pruning
 
 
 def write_country_counts(counts: DataFrame, output: str) -> None:
@@ -140,3 +185,8 @@ def count_country_pairs(
     """Count the pairs of a champion row and a player row for each non-empty ``country``."""
     facts = players.select(F.col("nationality").alias("country"))
     return inner_join_count(facts, champions.where(F.col("country") != ""), "country", small_side)
+
+
+def _total(condition: Column | None = None) -> Column:
+    counted = F.col("n") if condition is None else F.when(condition, F.col("n"))
+    return F.coalesce(F.sum(counted), F.lit(0))

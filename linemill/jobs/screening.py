@@ -10,8 +10,9 @@ from linemill.layouts.forum import comment_records
 from linemill.operators.aggregates import count_by_key
 from linemill.operators.bloom import flag_bloom, load_bloom
 from linemill.operators.joins import attach_counts
-from linemill.operators.lookup import store
+from linemill.operators.lookup import NO_HOT_KEYS, HotKeys, lookup_join, store
 from linemill.sources.sinks import write_lines
+from linemill.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,21 +34,25 @@ class FilterAudit:
 def screen_comments(lines: DataFrame, bloom_filter: str, output: str) -> DataFrame:
     """Write the records whose user passes a stored filter as text files.
 
-    Returns the verdict on every record, as ``line_id, user_id, passes``.
+    Returns the verdict on every record, as ``line_id, user_id, passes``. The dump is parsed once
+    and each user is probed once; no text is copied to scratch space.
     """
     bloom = load_bloom(lines.sparkSession, bloom_filter)
-    records = comment_records(lines).select("line_id", "user_id", "line")
-    flagged = flag_bloom(records, "user_id", bloom)
-    write_lines(flagged.where("passes"), output)
-    return flagged.drop("line")
+    records = materialize(comment_records(lines).select("line_id", "user_id"))
+    users = store(flag_bloom(count_by_key(records, "user_id"), "user_id", bloom, hot=NO_HOT_KEYS))
+    busy = HotKeys(users.rows.select("user_id", "n"))
+    verdicts = lookup_join(records, users, "user_id", hot=busy).select(*records.columns, "passes")
+    passed = store(verdicts.where("passes").select("line_id"))
+    write_lines(lookup_join(lines, passed, "line_id", "left_semi", NO_HOT_KEYS), output)
+    return verdicts
 
 
 def audit_filter(lines: DataFrame, users: DataFrame, bloom_filter: str) -> FilterAudit:
     """Check a stored filter against the distinct ``users`` that it should hold today."""
     counted = attach_counts(users, count_by_key(comment_records(lines), "user_id"), "user_id")
-    is_lost = ~F.col("passes")
+    bloom, is_lost = load_bloom(lines.sparkSession, bloom_filter), ~F.col("passes")
     answers = store(
-        flag_bloom(counted, "user_id", load_bloom(lines.sparkSession, bloom_filter)),
+        flag_bloom(counted, "user_id", bloom, hot=NO_HOT_KEYS),
         users_lost=F.count_if(is_lost),
         records_lost=F.coalesce(F.sum(F.when(is_lost, F.col("n"))), F.lit(0)),
     )

@@ -9,20 +9,17 @@ positives practically unchanged.
 Keys are hashed as text, so 7 and "7" are the same key. Null is never a member.
 """
 
-import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators.lookup import Measured, lookup_join
+from linemill.operators.lookup import NO_HOT_KEYS, HotKeys, Measured, lookup_join
 from linemill.storage.versioned import VersionedTable
 
-log = logging.getLogger(__name__)
-
 DEFAULT_RATE = 0.01
 
 # The size of the bitmaps that Spark can aggregate. Stored filters depend on it, as on the hash.
@@ -128,12 +125,18 @@ def load_bloom(spark: SparkSession, path: str) -> BloomFilter:
     return BloomFilter(BloomShape(**table.notes), blocks)
 
 
-def flag_bloom(rows: DataFrame, key: str, bloom: BloomFilter, flag: str = "passes") -> DataFrame:
-    """Add the filter's answer for each row's key as the boolean column ``flag``."""
+def flag_bloom(
+    rows: DataFrame, key: str, bloom: BloomFilter, flag: str = "passes", hot: HotKeys | None = None
+) -> DataFrame:
+    """Add the filter's answer for each row's key as the boolean column ``flag``.
+
+    Distinct keys load all blocks evenly, which ``hot=NO_HOT_KEYS`` tells a large filter's join.
+    """
     located = locate_keys(rows, key, bloom.shape.bits)
     blocks = bloom.measured.select(F.col("block").alias("_block"), F.col("words").alias("_words"))
     passes = F.col(key).isNotNull() & has_key_bits("_words", bloom.shape.hashes)
-    return lookup_join(located, blocks, "_block", "left").select(*rows.columns, passes.alias(flag))
+    probed = lookup_join(located, blocks, "_block", "left", hot)
+    return probed.select(*rows.columns, passes.alias(flag))
 
 
 def probe_bloom(rows: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
@@ -141,16 +144,23 @@ def probe_bloom(rows: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
     return flag_bloom(rows, key, bloom, "_passes").where("_passes").drop("_passes")
 
 
-def prune_for_join(facts: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:
-    """Discard facts that cannot match, ahead of the shuffle of an exact join.
+def summarise_likely(
+    facts: DataFrame, key: str, bloom: BloomFilter, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Fold the facts to one row per key that passes the filter. The others lose their key.
 
-    A filter too large to broadcast could only be probed by shuffling the facts, which is the
-    cost that pruning is meant to avoid. The facts are then left for the join to sort out.
+    What is folded under a null key thus tells what was pruned, and matches nothing in a join. A
+    filter that every executor can hold is probed where the facts are read. A larger one is probed
+    by block after the fold, so that one row per key travels to it and not every fact.
     """
+
+    def without_rejected_keys(rows: DataFrame) -> DataFrame:
+        flagged = flag_bloom(rows, key, bloom, "_passes", NO_HOT_KEYS)
+        return flagged.withColumn(key, F.when(F.col("_passes"), F.col(key))).drop("_passes")
+
     if bloom.measured.fits_broadcast:
-        return probe_bloom(facts, key, bloom)
-    log.warning("not pruning: a filter of %d bytes is too much to broadcast", bloom.measured.size)
-    return facts
+        return summarise(without_rejected_keys(facts))
+    return without_rejected_keys(summarise(facts))
 
 
 def rejected_keys(rows: DataFrame, key: str, bloom: BloomFilter) -> DataFrame:

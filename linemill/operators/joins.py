@@ -16,7 +16,6 @@ The key column has the same name on both sides, and a null key matches nothing.
 counted before they are shuffled, so a hot key costs one row per task.
 """
 
-import logging
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -28,13 +27,11 @@ from linemill.operators.bloom import (
     DEFAULT_RATE,
     BloomFilter,
     flag_bloom,
-    prune_for_join,
     require_covers,
+    summarise_likely,
     train_bloom,
 )
-from linemill.operators.lookup import measure, store
-
-log = logging.getLogger(__name__)
+from linemill.operators.lookup import BROADCAST_LIMIT_SETTING, measure, store
 
 Side = Literal["facts", "dimension"]
 
@@ -77,7 +74,7 @@ def bloom_join_count(
     bloom: BloomFilter | None = None,
     rate: float = DEFAULT_RATE,
 ) -> DataFrame:
-    """Like :func:`outer_join_count`, but let a Bloom filter discard facts before the shuffle.
+    """Like :func:`outer_join_count`, but let a Bloom filter discard facts before the join.
 
     The join removes false positives, so the result is exact. A given filter must hold every key
     of the dimension; without one, a filter is trained at ``rate``.
@@ -90,8 +87,12 @@ def bloom_join_count(
         bloom = train_bloom(keys.rows, on, rate, members=keys.count)
     else:
         require_covers(bloom, keys.rows, on)
-    likely = prune_for_join(facts.select(on), on, bloom)
-    return attach_counts(keys.rows, count_by_key(likely, on), on)
+    return attach_counts(keys.rows, count_likely(facts, on, bloom), on)
+
+
+def count_likely(facts: DataFrame, on: str, bloom: BloomFilter) -> DataFrame:
+    """Count the facts of each key that passes a filter of any size, and the others under null."""
+    return summarise_likely(facts.select(on), on, bloom, lambda rows: count_by_key(rows, on))
 
 
 def inner_join_count(
@@ -100,7 +101,7 @@ def inner_join_count(
     """Count the rows of the inner join for each key, as ``on, n``, without producing them.
 
     ``small_side`` names the side to broadcast, which travels as one count per key. A side that
-    proves too large even so is shuffled instead, with a warning.
+    proves too large even so is refused with a ``ValueError``.
     """
     sides = {
         "facts": facts.groupBy(on).agg(F.count("*").alias("_facts")),
@@ -111,8 +112,11 @@ def inner_join_count(
             raise ValueError(f"small_side is one of {list(sides)}, not {small_side!r}")
         named = measure(sides[small_side])
         if not named.fits_broadcast:
-            log.warning("not broadcasting the %s: %d bytes is too much", small_side, named.size)
-        sides[small_side] = named.rows.hint("broadcast" if named.fits_broadcast else "merge")
+            raise ValueError(
+                f"broadcasting the {small_side} takes {named.size} bytes; "
+                f"name no side, or raise {BROADCAST_LIMIT_SETTING}"
+            )
+        sides[small_side] = F.broadcast(named.rows)
     joined = sides["facts"].join(sides["dimension"], on)
     return joined.select(on, (F.col("_facts") * F.col("_listings")).alias("n"))
 

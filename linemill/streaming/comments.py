@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linemill.functions.times import DAY_MS, period_number
 from linemill.layouts.forum import account_listings, comment_records, reputable_users, timed_records
-from linemill.operators.bloom import load_bloom, prune_for_join, save_bloom, train_bloom
-from linemill.operators.lookup import lookup_join, measure, store
+from linemill.operators.bloom import load_bloom, probe_bloom, save_bloom, train_bloom
+from linemill.operators.lookup import NO_HOT_KEYS, Measured, lookup_join, measure, store
 from linemill.operators.records import union_inputs
 from linemill.storage.versioned import VersionedTable
 from linemill.streaming.batches import append_batch, for_each_batch
@@ -23,28 +23,39 @@ WEEK_MS = 7 * DAY_MS
 # The week that is stored for a record without a time. It lies before the year 1.
 _NO_WEEK = -1_000_000
 
+_DIGEST_BYTES = 32
+
 
 def keep_distinct_comments(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Store each record once, however often and however late its exact text is delivered again.
 
     Texts are compared by SHA-256, so no stored text is read. A copy was created in the same week as
     its original, so a batch is compared only with the stored digests of the weeks that it touches.
+    Those stay where they are if the batch's own digests can be broadcast.
     """
     path = f"{folder}/comments"
     week = F.coalesce(_week("created_at"), F.lit(_NO_WEEK))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         digested = batch.select("line", F.unhex(F.sha2("line", 256)).alias("digest"))
-        fresh = digested.dropDuplicates(["digest"])
-        table = VersionedTable(batch.sparkSession, path)
+        records = comment_records(digested.dropDuplicates(["digest"]), "comment_id")
+        arrived = store(records.withColumn("week", week), weeks=F.collect_set("week"))
+        fresh, table = arrived.rows, VersionedTable(batch.sparkSession, path)
         if table.exists:
-            weeks = comment_records(batch).agg(F.collect_set(week)).first()[0]
-            fresh = fresh.join(table.read().where(_in_weeks(weeks)), "digest", "left_anti")
-        append_batch(comment_records(fresh, "comment_id").withColumn("week", week), path, batch_id)
+            repeats = store(stored_digests(table, arrived))
+            fresh = lookup_join(fresh, repeats, "digest", "left_anti", NO_HOT_KEYS)
+        append_batch(fresh.hint("rebalance", "week"), path, batch_id, ["week"])
 
     return for_each_batch(lines, folder, process)
 
 
+def stored_digests(table: VersionedTable, arrived: Measured) -> DataFrame:
+    """Find the digests of a batch that the table has, looking only in the batch's ``weeks``."""
+    wanted = Measured.bounded(arrived.rows.select("digest"), arrived.count, _DIGEST_BYTES)
+    known = table.read().where(_in_weeks(arrived.totals["weeks"])).select("digest")
+    return lookup_join(known, wanted, "digest", "left_semi", NO_HOT_KEYS)
+
+
 def read_distinct_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Read the stored ``line, comment_id, user_id, created_at``."""
     comments = VersionedTable(spark, f"{folder}/comments").read()
@@ -70,7 +81,7 @@ def keep_reputable_comments(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         records = comment_records(batch).select("line_id", "user_id", "created_at")
-        matches = lookup_join(prune_for_join(records, "user_id", bloom), users, "user_id")
+        matches = lookup_join(probe_bloom(records, "user_id", bloom), users, "user_id")
         append_batch(matches, f"{folder}/comments", batch_id)
 
     return for_each_batch(comment_lines, folder, process)

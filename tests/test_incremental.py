@@ -1,17 +1,21 @@
 """Stored tables and streams end the same, however their input is split, repeated or interrupted."""
 
+import re
 from datetime import date, datetime
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from linemill.jobs import indexes, ingest, sketches, upserts
+from linemill.operators.lookup import store
 from linemill.operators.sketches import CountMin
 from linemill.plans import loads_sql, streams_sql, tokens_sql
 from linemill.plans.cutoffs import MID_YEAR
 from linemill.sources.archive import read_line_table, split_deliveries
+from linemill.storage.versioned import VersionedTable
 from linemill.streaming import comments, summaries
 from linemill.streaming.batches import drain, watch_line_table, watch_text_files
 from tests.awkward_tables import BOM
@@ -21,6 +25,7 @@ from tests.support import (
     frame,
     line_frame,
     line_table,
+    plan_of,
     player,
     rows_of,
     run_sql,
@@ -118,9 +123,9 @@ def test_token_sketches_add_up_only_if_they_have_one_shape(spark, tmp_path):
     assert rows_of(estimates) == [("A", 3), ("B", 1), ("C", 0)]
 
 
-@pytest.mark.parametrize("max_files", [0, 10])
-def test_a_search_also_covers_unindexed_deliveries(spark, tmp_path, monkeypatch, max_files):
-    monkeypatch.setattr(indexes, "_MAX_NAMED_FILES", max_files)
+@pytest.mark.parametrize("scan_bytes", [0, 1000])
+def test_a_search_also_covers_unindexed_deliveries(spark, tmp_path, monkeypatch, scan_bytes):
+    monkeypatch.setattr(indexes, "_SCAN_FILTER_BYTES", scan_bytes)
     indexed = [comment(1), comment(2, EditorUserId=3)]
     indexes.index_commenters(line_frame(spark, indexed), str(tmp_path))
     lines = line_frame(spark, [*indexed, (LATER, comment(3))])
@@ -136,6 +141,38 @@ def test_a_search_hands_the_files_to_read_to_the_scan(spark, tmp_path, capsys):
     assert f"EqualTo(file_name,{LATER}.txt)" in capsys.readouterr().out
 
 
+def test_ruled_out_files_are_skipped_however_many_others_are_open(spark, tmp_path):
+    def dump(user):
+        line = F.format_string(comment("%s"), F.expr(user)).alias("line")
+        files = spark.range(12_000).selectExpr("id AS line_id", "string(id) AS file_name")
+        return files.select("*", F.lit(LATER).alias("delivered_on"), line)
+
+    indexes.index_commenters(dump("if(line_id < 11000, 'wanted', 'other')"), str(tmp_path))
+    # Every file now has the user, so each file that is searched in vain shows in the result.
+    assert indexes.find_comments(dump("'wanted'"), str(tmp_path), ["wanted"]).count() == 11_000
+
+
+def test_new_lines_for_a_merged_day_are_refused(spark, tmp_path):
+    first, second = line_frame(spark, [comment(1)]), line_frame(spark, [comment(1), comment(2)])
+    upserts.merge_user_activity(first, str(tmp_path))
+    upserts.merge_user_activity(first, str(tmp_path))
+    for changed in (second, first.withColumn("file_name", F.lit("late.txt"))):
+        with pytest.raises(ValueError, match="was merged with 1 lines"):
+            upserts.merge_user_activity(changed, str(tmp_path))
+    assert rows_of(upserts.read_user_activity(spark, str(tmp_path)).select("n")) == [(1,)]
+
+
+def test_a_batch_looks_for_its_digests_only_in_the_folders_of_its_weeks(spark, tmp_path):
+    write_file(tmp_path / "inbox" / "a.txt", [comment(1), comment(1, "2023-06-01T00:00:00.000")])
+    folder = str(tmp_path / "stream")
+    drain(comments.keep_distinct_comments(watch_text_files(spark, f"{tmp_path}/inbox"), folder))
+    table = VersionedTable(spark, f"{folder}/comments")
+    batch = store(table.read().limit(1), weeks=F.collect_set("week"))
+    plan = plan_of(comments.stored_digests(table, batch))
+    assert re.search(r"PartitionFilters: \[[^]]*week", plan)
+    assert "Exchange hashpartitioning" not in plan
+
+
 class Inbox:
     """A watched folder into which a test delivers rows of a line table."""
 

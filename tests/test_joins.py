@@ -9,11 +9,20 @@ from linemill.operators.bloom import StaleFilterError, train_bloom
 from linemill.operators.joins import (
     audit_pruning,
     bloom_join_count,
+    count_likely,
     inner_join_count,
     outer_join_count,
     semi_join_count,
 )
-from linemill.operators.lookup import HOT_KEY_SETTING, lookup_join, measure, store
+from linemill.operators.lookup import (
+    BROADCAST_LIMIT_SETTING,
+    HOT_KEY_SETTING,
+    FixedFacts,
+    HotKeys,
+    lookup_join,
+    measure,
+    store,
+)
 from tests.support import frame, plan_of, rows_of, settings
 
 
@@ -61,7 +70,6 @@ def test_a_pruned_join_refuses_keys_that_only_a_cast_makes_equal(spark):
         bloom_join_count(frame(spark, key=["07"]), frame(spark, key=[7]), "key")
 
 
-@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("small_side", [None, "facts", "dimension"])
 def test_an_inner_join_counts_every_pair(facts, dimension, small_side):
     counts = inner_join_count(facts, dimension, "key", small_side)
@@ -79,9 +87,17 @@ def test_the_side_named_as_small_is_the_one_broadcast(facts, dimension, side, bu
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_a_side_wrongly_named_as_small_is_shuffled_with_a_warning(facts, dimension, caplog):
-    assert "Broadcast" not in plan_of(inner_join_count(facts, dimension, "key", "facts"))
-    assert "not broadcasting the facts" in caplog.text
+def test_a_side_wrongly_named_as_small_is_refused(facts, dimension):
+    with pytest.raises(ValueError, match=rf"facts takes \d+ bytes.*{BROADCAST_LIMIT_SETTING}"):
+        inner_join_count(facts, dimension, "key", "facts")
+    counts = inner_join_count(facts, dimension, "key")
+    assert rows_of(counts) == [("Alpha", 2), ("Delta", 6), ("Ten", 2)]
+
+
+@pytest.mark.usefixtures("any_size")
+def test_no_rejected_key_gets_past_a_filter_of_any_size(facts, dimension):
+    counts = count_likely(facts, "key", train_bloom(dimension, "key", rate=1e-6))
+    assert {key for key, _ in rows_of(counts)} == {None, "Alpha", "Delta", "Ten"}
 
 
 def test_a_small_lookup_drops_facts_before_their_shuffle(facts, dimension):
@@ -138,3 +154,19 @@ def test_a_few_wide_rows_are_too_large_to_broadcast(spark, size_up):
     wide = spark.range(70).select(F.expr("repeat(string(id % 10), 1000000)").alias("text"))
     assert size_up(spark.range(70)).fits_broadcast
     assert not size_up(wide).fits_broadcast
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_salted_join_reads_its_facts_where_they_are(spark):
+    skewed = spark.range(100).select(F.expr("if(id % 3 = 0, 7, id)").alias("id"))
+    plan = plan_of(lookup_join(skewed, store(spark.range(50)), "id"))
+    assert "_salt" in plan and "Range (0, 100" in plan
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_fixed_facts_keep_a_hot_key_split(spark):
+    skewed = spark.range(3_000).select(F.expr("if(id % 3 = 0, 7, id)").alias("id"))
+    fixed = FixedFacts(skewed, ["id"], HotKeys(skewed.groupBy("id").count()))
+    joined = fixed.join(measure(spark.range(3_000)))
+    assert rows_of(joined) == rows_of(skewed)
+    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 3_000 / 5

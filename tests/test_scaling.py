@@ -6,13 +6,26 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from linemill.jobs import champions
 from linemill.layouts.forum import comment_records, reputable_users, timed_records
+from linemill.operators import joins
 from linemill.operators.bloom import probe_bloom, train_bloom
-from linemill.operators.lookup import lookup_join, store
+from linemill.operators.lookup import FixedFacts, lookup_join, store
 from linemill.operators.ordering import with_place
-from linemill.plans import accounts, activity, quality, tokens, warehouse
+from linemill.plans import (
+    accounts,
+    activity,
+    countries,
+    network,
+    quality,
+    steps,
+    streams,
+    tokens,
+    warehouse,
+)
 from linemill.sources.archive import read_line_table
-from tests.support import plan_of, rows_of, settings
+from linemill.streaming import comments
+from tests.support import comment, plan_of, player, rows_of, settings, write_tables, xml_row
 
 # The JVM does not compile a method with more bytecode than this.
 _LARGEST_COMPILED_METHOD = 8000
@@ -89,3 +102,53 @@ def test_tasks_that_fail_halfway_and_run_again_change_nothing(spark):
     assert rows_of(with_place(rows, "id")) == [(n, n + 1) for n in range(60)]
     skewed = rows.select((F.col("id") % 2).alias("id"))
     assert rows_of(lookup_join(skewed, stored, "id")) == [(0,)] * 30 + [(1,)] * 30
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    ("query", "module", "exact_join", "facts_at"),
+    [
+        (accounts.reputable_user_activity, accounts, "attach_counts", 1),
+        (countries.bloom_pruned_join_job, champions, "attach_counts", 1),
+        (steps.join_bloom_count, joins, "attach_counts", 1),
+        (streams.stream_reputable_comments, comments, "lookup_join", 0),
+    ],
+)
+def test_a_huge_filter_still_prunes_before_the_exact_join(
+    spark, tmp_path, monkeypatch, query, module, exact_join, facts_at
+):
+    members, join, arrived = [f"K{n}" for n in range(50)], getattr(module, exact_join), set()
+
+    def spying(*arguments):
+        arrived.update(key for (key,) in arguments[facts_at].select(arguments[2]).collect())
+        return join(*arguments)
+
+    monkeypatch.setattr(module, exact_join, spying)
+    data_dir = write_tables(
+        tmp_path,
+        user_lines=[xml_row(Id=key, Reputation=1000) for key in members],
+        champion_lines=[f"{key},1" for key in members],
+        comment_lines=[comment("K1"), comment("Stranger")],
+        player_lines=[player("K1"), player("Stranger")],
+    )
+    query(spark, data_dir)
+    # Queries of other tests run in the background, and may add keys of their own.
+    assert arrived & {"K1", "Stranger"} == {"K1"}
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("query", [network.reply_rank, network.commenter_communities])
+def test_a_round_on_a_huge_graph_does_not_shuffle_its_edges(spark, tmp_path, monkeypatch, query):
+    join = FixedFacts.join
+
+    def stop_with_plan(edges, labels):
+        if labels.rows.sparkSession is not spark:
+            return join(edges, labels)
+        raise InterruptedError(plan_of(join(edges, labels)))
+
+    monkeypatch.setattr(FixedFacts, "join", stop_with_plan)
+    with pytest.raises(InterruptedError) as stopped:
+        query(spark, write_tables(tmp_path, comment_lines=[comment(n, PostId=1) for n in range(9)]))
+    from_join_to_edges = str(stopped.value).split("Bucketed: true")[0]
+    assert "ShuffledHashJoin" in from_join_to_edges
+    assert not re.search("Exchange|Sort", from_join_to_edges)
