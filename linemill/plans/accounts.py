@@ -4,9 +4,12 @@ Both inputs are large and a bot may dominate, so each side is brought down to on
 per user and delivery, before they meet.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.times import DAY_MS, period_number
 from linemill.layouts.football import champions
 from linemill.layouts.forum import (
     account_listings,
@@ -14,10 +17,10 @@ from linemill.layouts.forum import (
     current_accounts,
     reputable_users,
 )
-from linemill.operators.aggregates import count_by_key, min_max_count
-from linemill.operators.bloom import prune_for_join, save_bloom, train_bloom
+from linemill.operators.aggregates import count_by_key, min_max_count, newest
+from linemill.operators.bloom import save_bloom, summarise_likely, train_bloom
 from linemill.operators.joins import attach_counts
-from linemill.operators.lookup import store
+from linemill.operators.lookup import lookup_join, store
 from linemill.sources.archive import read_line_table
 from linemill.storage.scratch import scratch_path
 
@@ -39,8 +42,31 @@ def reputable_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     users = store(reputable_users(read_line_table(spark, data_dir, "user_lines")))
     bloom = train_bloom(users.rows, "user_id", members=users.count)
     stored = save_bloom(bloom, scratch_path(spark, "filter"))
-    likely = prune_for_join(_records(spark, data_dir), "user_id", stored)
-    return attach_counts(users.rows, min_max_count(likely, "user_id", "created_at"), "user_id")
+    activity = partial(min_max_count, key="user_id", time="created_at")
+    likely = summarise_likely(_records(spark, data_dir), "user_id", stored, activity)
+    return attach_counts(users.rows, likely, "user_id")
+
+
+def comment_account_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every comment its writer's reputation and location as they were known on its day.
+
+    They are those of the newest account line that had been delivered by then, on ``listed_on``.
+    An account's history is one row, with at most an entry per delivery, so the join adds no rows.
+    """
+    facts = ("reputation", "location")
+    listings = account_listings(read_line_table(spark, data_dir, "user_lines"), *facts)
+    daily = listings.groupBy("user_id", "delivered_on").agg(newest(*facts).alias("entry"))
+    latest_first = F.sort_array(F.collect_list("entry"), asc=False).alias("history")
+    histories = store(daily.groupBy("user_id").agg(latest_first))
+    records = _records(spark, data_dir).select("line_id", "user_id", "created_at")
+    day = period_number(F.col("created_at"), DAY_MS)
+    known = F.get(F.filter("history", lambda entry: F.unix_date(entry["delivered_on"]) <= day), 0)
+    return lookup_join(records, histories, "user_id", "left").select(
+        *records.columns,
+        known["delivered_on"].alias("listed_on"),
+        known["reputation"].alias("reputation"),
+        known["location"].alias("user_location"),
+    )
 
 
 def orphan_commenters(spark: SparkSession, data_dir: str) -> DataFrame:

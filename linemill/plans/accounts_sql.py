@@ -41,3 +41,14 @@ SELECT country, wins, count(DISTINCT accounts.user_id) AS n_users, count(records
 FROM champions LEFT JOIN accounts ON location = country LEFT JOIN records USING (user_id)
 GROUP BY country, wins
 """
+
+COMMENTS_WITH_KNOWN_ACCOUNT = f"""
+WITH {COMMENTS}, {ACCOUNTS}
+SELECT records.line_id, records.user_id, created_at, listings.delivered_on AS listed_on,
+    reputation, location AS user_location
+FROM records LEFT JOIN listings
+    ON listings.user_id = records.user_id AND listings.delivered_on <= created_at::DATE
+QUALIFY row_number() OVER (
+    PARTITION BY records.line_id ORDER BY listings.delivered_on DESC, listings.line_id DESC
+) = 1
+"""

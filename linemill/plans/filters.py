@@ -7,6 +7,7 @@ from linemill.functions.text import is_capitalised
 from linemill.jobs.champions import train_filter
 from linemill.jobs.indexes import files_to_read, find_comments, index_commenters
 from linemill.jobs.screening import audit_filter, screen_comments
+from linemill.jobs.upkeep import join_deliveries, read_run_log
 from linemill.layouts.football import champion_listings, player_fields
 from linemill.layouts.forum import (
     account_listings,
@@ -27,7 +28,7 @@ from linemill.operators.bloom import (
 )
 from linemill.operators.bloom_series import extend_series
 from linemill.operators.joins import audit_pruning
-from linemill.operators.lookup import store
+from linemill.operators.lookup import NO_HOT_KEYS, store
 from linemill.operators.ordering import limit_rows
 from linemill.plans.cutoffs import MID_YEAR
 from linemill.sources.archive import read_line_table, restore_table
@@ -45,11 +46,11 @@ def bloom_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = restore_table(spark, data_dir, "champion_lines")
     keys = read_delimited(spark, files, ["key"])
-    entries, distinct_keys = keys.agg(F.count("*"), F.count_distinct("key")).first()
-    members = max(1, distinct_keys)
-    bloom = train_filter(spark, files, members, 0.01, scratch_path(spark, "filter"))
+    members = max(1, keys.distinct().count())
+    training = train_filter(spark, files, members, 0.01, scratch_path(spark, "filter"))
+    bloom = training.bloom
     return bloom.blocks.agg(
-        F.lit(entries).cast("long").alias("entries"),
+        F.lit(training.entries).cast("long").alias("entries"),
         F.lit(members).cast("long").alias("members"),
         *bloom.shape.columns(),
         F.lit(rejected_keys(keys, "key", bloom).count()).cast("long").alias("keys_missed"),
@@ -131,7 +132,7 @@ def bloom_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     for one_in in _SWEPT_ODDS:
         shape = BloomShape.sized_for(members, 1 / one_in)
         bloom = build_bloom(ids.rows.where(is_member), "user_id", shape)
-        answers = flag_bloom(answers, "user_id", bloom, f"passes_{one_in}")
+        answers = flag_bloom(answers, "user_id", bloom, f"passes_{one_in}", NO_HOT_KEYS)
         passes = F.col(f"passes_{one_in}")
         outcomes.append(
             F.struct(
@@ -170,6 +171,18 @@ def indexed_comment_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_comments(lines, index, _top_users(spark, data_dir))
 
 
+def bloom_join_upkeep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join each delivery's comments through a filter that grows with the accounts, and log it.
+
+    The filter is sized for ``members``, a power of two, and is ``retrained`` when the known ids
+    outgrow that. Records and their users are counted as they are offered, passed and matched.
+    """
+    folder = scratch_path(spark, "upkeep")
+    dumps = (read_line_table(spark, data_dir, name) for name in ("comment_lines", "user_lines"))
+    join_deliveries(*dumps, folder)
+    return read_run_log(spark, folder)
+
+
 def _reputable_since(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = reputable_listings(read_line_table(spark, data_dir, "user_lines"))
     return listings.groupBy("user_id").agg(F.min("delivered_on").alias("reputable_since"))

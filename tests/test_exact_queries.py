@@ -32,6 +32,7 @@ from tests.support import assert_same_table, run_sql
 
 EXPECTED = {
     accounts.champion_country_activity: accounts_sql.CHAMPION_COUNTRY_ACTIVITY,
+    accounts.comment_account_asof: accounts_sql.COMMENTS_WITH_KNOWN_ACCOUNT,
     accounts.orphan_commenters: accounts_sql.ORPHAN_COMMENTERS,
     accounts.reputable_user_activity: accounts_sql.REPUTABLE_USER_ACTIVITY,
     accounts.user_comment_counts: accounts_sql.USER_COMMENT_COUNTS,
@@ -127,6 +128,7 @@ EXPECTED = {
 
 # These choose another plan when something is too large to broadcast or to rewrite.
 SIZE_DEPENDENT = [
+    accounts.comment_account_asof,
     accounts.reputable_user_activity,
     countries.bloom_pruned_join_job,
     countries.champion_lookup_job,
@@ -139,13 +141,14 @@ SIZE_DEPENDENT = [
     loads.user_activity_merge,
     network.commenter_components,
     network.reply_rank,
+    steps.join_bloom_count,
     streams.stream_champion_report,
+    streams.stream_comment_dedup,
     streams.stream_new_user_comments,
     streams.stream_reputable_comments,
     tokens.frequent_token_sets,
     tokens.token_pair_counts,
     warehouse.club_champion_share,
-    warehouse.hinted_join_count,
     warehouse.top_players_per_champion,
 ]
 
@@ -165,3 +168,10 @@ def test_plan_for_huge_tables_gives_the_same_rows(result, data_dir, query):
 @pytest.mark.parametrize("query", EXPECTED)
 def test_awkward_tables_give_every_query_something_to_find(folders, query):
     assert run_sql(folders["awkward"], EXPECTED[query]).num_rows > 1
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("query", [steps.join_hinted_count, warehouse.hinted_join_count])
+def test_a_hinted_join_is_refused_rather_than_shuffled(spark, folders, query):
+    with pytest.raises(ValueError, match="broadcasting the"):
+        query(spark, folders["huge"])
