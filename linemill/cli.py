@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 import linemill
 from linemill.jobs import champions, counts, exports, indexes, ingest, sketches, upserts
+from linemill.jobs.deliveries import merged_days
+from linemill.operators.ordering import limit_rows
 from linemill.operators.routing import Routing
 from linemill.plans import named_queries
 from linemill.session import build_session
-from linemill.sources.archive import archive_delivery, read_archive
+from linemill.sources import catalog
+from linemill.sources.archive import archive_delivery, delivered_in, delivery_folder, read_archive
 from linemill.sources.text import read_lines
 from linemill.storage.filesystem import FileSystem
 from linemill.storage.versioned import VersionedTable
@@ -95,6 +98,20 @@ def join_warehouse(spark: SparkSession, database: str, output: str, small_side:
     champions.write_country_counts(champions.count_in_warehouse(spark, database, side), output)
 
 
+def load_external(
+    spark: SparkSession, table: str, columns: str, location: str, inputs: str | None
+) -> None:
+    """Declare an external table over a folder of delimited files, and append more files to it."""
+    catalog.create_delimited_table(spark, table, columns.split(","), location)
+    if inputs:
+        catalog.load_table(spark, table, inputs)
+
+
+def preview_table(spark: SparkSession, table: str, rows: int) -> None:
+    """Print a few rows of a named table."""
+    limit_rows(catalog.scan_table(spark, table), rows).show(rows, truncate=False)
+
+
 def merge_counts(spark: SparkSession, saved: Sequence[str], output: str) -> None:
     """Add up saved token counts into one sorted result."""
     counts.merge_token_counts(spark, {str(no): path for no, path in enumerate(saved)}, output)
@@ -120,7 +137,11 @@ def list_unused(spark: SparkSession, table: str) -> None:
 def update_table(spark: SparkSession, kind: str, archive: str, table: str) -> None:
     """Bring a stored table up to date with the deliveries in an archive."""
     job, _ = _TABLES[kind]
-    job(read_archive(spark, archive), table)
+    lines, merged = read_archive(spark, archive), merged_days(VersionedTable(spark, table).notes)
+    # An archive never changes a day that it has, so the merged ones need not be opened again.
+    if merged and FileSystem(spark, archive).exists(delivery_folder(archive, merged[0])):
+        lines = lines.where(~delivered_in(merged))
+    job(lines, table)
 
 
 def run_stream(
@@ -202,6 +223,13 @@ def _parser() -> argparse.ArgumentParser:
     join = command("warehouse-join", join_warehouse, "database", "output")
     join.add_argument("--small-side", choices=["champions", "players"], help="side to broadcast")
 
+    external = command("external-load", load_external, "table")
+    external.add_argument("columns", help="names of the fields, separated by commas")
+    external.add_argument("location")
+    external.add_argument("inputs", nargs="?")
+    preview = command("preview", preview_table, "table")
+    preview.add_argument("--rows", type=int, default=5, help="default: 5")
+
     merge = command("token-merge", merge_counts)
     merge.add_argument("saved", nargs="+", help="output folders of token-count")
     merge.add_argument("output")

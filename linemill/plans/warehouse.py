@@ -1,10 +1,13 @@
 """Queries that load catalog tables, or report on tables that are already loaded."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import CAPITALISED
 from linemill.jobs.champions import count_country_pairs, count_in_warehouse, load_warehouse
+from linemill.jobs.counts import count_nationalities, read_nationality_counts
 from linemill.layouts.football import (
     CHAMPION_FIELDS,
     PLAYER_FIELDS,
@@ -31,7 +34,10 @@ from linemill.sources.catalog import (
     load_table,
     scan_table,
 )
-from linemill.storage.scratch import scratch_path
+from linemill.sources.sinks import write_lines
+from linemill.storage.scratch import materialize, scratch_path, scratch_scope
+
+_AUGUST = date(2023, 8, 1)
 
 
 def warehouse_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +46,10 @@ def warehouse_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     As in SQL, a country that is listed twice has its players counted twice.
     """
     database = create_scratch_database(spark)
-    champion_files = restore_table(spark, data_dir, "champion_lines")
-    load_warehouse(spark, champion_files, restore_table(spark, data_dir, "player_lines"), database)
+    with scratch_scope(spark):
+        champion_files = restore_table(spark, data_dir, "champion_lines")
+        player_files = restore_table(spark, data_dir, "player_lines")
+        load_warehouse(spark, champion_files, player_files, database)
     return count_in_warehouse(spark, database)
 
 
@@ -53,7 +61,8 @@ def managed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{create_scratch_database(spark)}.players"
     create_delimited_table(spark, table, PLAYER_FIELDS)
     for lines in split_deliveries(read_line_table(spark, data_dir, "player_lines"), MID_YEAR):
-        load_table(spark, table, restore_files(lines))
+        with scratch_scope(spark):
+            load_table(spark, table, restore_files(lines))
     return scan_table(spark, table)
 
 
@@ -72,6 +81,32 @@ def external_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, table)
 
 
+def plain_text_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share one folder of raw player files between an external table and a file job.
+
+    The table is declared over the files from before August, and the later ones are loaded into
+    it. Each nationality is counted in the table before and after that, and then by the job.
+    """
+    table = f"{create_scratch_database(spark)}.players"
+    folder, output = scratch_path(spark, "players"), scratch_path(spark, "nationalities")
+    earlier, later = split_deliveries(read_line_table(spark, data_dir, "player_lines"), _AUGUST)
+
+    def counted(name: str) -> DataFrame:
+        return scan_table(spark, table).groupBy("nationality").agg(F.count("*").alias(name))
+
+    write_lines(earlier, folder)
+    create_delimited_table(spark, table, PLAYER_FIELDS, folder)
+    counts = materialize(counted("n_before"))
+    with scratch_scope(spark):
+        load_table(spark, table, restore_files(later))
+    count_nationalities(spark, folder, output, strict=False)
+    by_job = read_nationality_counts(spark, output).selectExpr("nationality", "n AS n_job")
+    for further in (counted("n_after"), by_job):
+        counts = counts.unionByName(further, allowMissingColumns=True)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:])
+    return counts.groupBy("nationality").agg(*totals)
+
+
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show any five rows of the player archive."""
     return limit_rows(read_table(spark, data_dir, "player_archive"), 5)

@@ -1,27 +1,23 @@
-"""Delimited text tables in the session's catalog, for use from SQL."""
+"""Delimited text tables in the session's catalog, for use from SQL.
 
+A table's files hold the delivered lines unchanged, so file jobs can share its folder. Spark's CSV
+reader would drop blank lines and quotes. The files are therefore a text table ``<name>_lines``,
+and ``<name>`` is a view that splits them into fields.
+"""
+
+import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from linemill.functions.text import NULL_MARK
-from linemill.sources.text import Paths, read_delimited
+from linemill.sources.sinks import as_file_lines
+from linemill.sources.text import Paths, read_lines
 from linemill.storage.scratch import scratch_path
 
-# By default Spark's CSV reader takes a bare empty field for null, skips lines that look blank and
-# drops NUL characters. With these options, any text comes back from the table as it went in.
-_LOSSLESS_CSV = {
-    "nullValue": NULL_MARK,
-    "quoteAll": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists, by default in the session's warehouse folder."""
@@ -40,31 +36,43 @@ def create_scratch_database(spark: SparkSession) -> str:
 
 
 def create_delimited_table(
-    spark: SparkSession, name: str, columns: Sequence[str], location: str | None = None
+    spark: SparkSession,
+    name: str,
+    columns: Sequence[str],
+    location: str | None = None,
+    sep: str = ",",
 ) -> None:
-    """Declare a comma-delimited table of string columns, unless it exists.
+    """Declare a delimited table of string columns, unless it exists.
 
-    Without a ``location`` the table is managed. With one it is external: it shows what earlier
-    loads left in that folder, and its files outlive it.
+    Without a ``location`` the table is managed. With one it is external: it shows the files that
+    are already in that folder, and they outlive it. Nothing is validated or unquoted, so a header
+    is a row. Absent fields and ``\\N`` are null, and further fields are ignored.
     """
     if spark.catalog.tableExists(name):
         found = spark.table(name).columns
         if found != list(columns):
             raise ValueError(f"table {name} exists with other columns: {found}")
         return
-    schema = StructType([StructField(column, StringType()) for column in columns])
-    spark.catalog.createTable(name, path=location, source="csv", schema=schema, **_LOSSLESS_CSV)
+    lines = lines_table(name)
+    if not spark.catalog.tableExists(lines):
+        spark.catalog.createTable(lines, location, "text", StructType().add("line", "string"))
+    pattern = re.escape(sep).replace("'", r"\x27")
+    fields = ", ".join(
+        f"nullif(get(fields, {position}), r'{NULL_MARK}') AS {_quoted(column)}"
+        for position, column in enumerate(columns)
+    )
+    split = f"SELECT split(line, r'{pattern}') AS fields FROM {_quoted(*lines.split('.'))}"
+    spark.sql(f"CREATE VIEW {_quoted(*name.split('.'))} AS SELECT {fields} FROM ({split})")
 
 
-def load_table(spark: SparkSession, name: str, paths: Paths, sep: str = ",") -> None:
-    """Append every line of some delimited files to a table, leaving the files in place.
+def lines_table(name: str) -> str:
+    """Return the name of the table that holds a delimited table's files."""
+    return f"{name}_lines"
 
-    Nothing is validated, so a header is a row. Absent fields and ``\\N`` become null.
-    """
-    columns = spark.table(name).columns
-    fields = read_delimited(spark, paths, columns, sep=sep)
-    null_mark = F.lit(NULL_MARK)
-    fields.select(*(F.nullif(column, null_mark) for column in columns)).write.insertInto(name)
+
+def load_table(spark: SparkSession, name: str, paths: Paths) -> None:
+    """Append every line of some files to a table, unchanged, leaving the files in place."""
+    as_file_lines(read_lines(spark, paths), F.col("line")).write.insertInto(lines_table(name))
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
@@ -74,6 +82,11 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 def drop_external_table(spark: SparkSession, name: str) -> None:
     """Forget an external table and keep its files. A managed one would lose them, so is refused."""
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    if spark.catalog.getTable(lines_table(name)).tableType != "EXTERNAL":
         raise ValueError(f"table {name} is not external")
-    spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    spark.sql("DROP VIEW IDENTIFIER(:name)", args={"name": name})
+    spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": lines_table(name)})
+
+
+def _quoted(*parts: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

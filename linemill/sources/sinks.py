@@ -76,12 +76,16 @@ def _tab_separated(columns: Sequence[str]) -> Column:
 
 
 def _write_text(rows: DataFrame, text: Column, folder: str) -> None:
-    """Add one file per partition to a folder, such that reading it gives exactly these lines.
+    as_file_lines(rows, text).write.mode("append").option("maxRecordsPerFile", 0).text(folder)
+
+
+def as_file_lines(rows: DataFrame, text: Column) -> DataFrame:
+    """Prepare a ``line`` per row, such that one file per partition reads back as exactly these.
 
     A line break inside a line is an error. Readers drop a byte order mark at the start of a
     file, so a first line that really begins with that character gets a mark in front of it.
     """
-    lines = rows.select(text.alias("line"), F.expr(_OPENS_FILE).alias("opens_file")).selectExpr(
+    return rows.select(text.alias("line"), F.expr(_OPENS_FILE).alias("opens_file")).selectExpr(
         rf"""
         CASE
             WHEN line IS NULL OR contains(line, '\n') OR contains(line, '\r')
@@ -92,4 +96,3 @@ def _write_text(rows: DataFrame, text: Column, folder: str) -> None:
         END AS line
         """
     )
-    lines.write.mode("append").option("maxRecordsPerFile", 0).text(folder)

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from linemill.cli import main
+from linemill.jobs.champions import Pruning, count_with_filter, train_filter
 from linemill.layouts.football import PLAYER_FIELDS
+from linemill.sources.catalog import create_scratch_database
 from tests.support import comment, part_files, player, rows_of, write_file
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -222,3 +224,29 @@ def test_a_stream_catches_up_with_a_folder(tmp_path, output, capsys):
 def test_a_named_query_is_saved_as_parquet(spark, folders, output):
     assert run("query", "table_preview", folders["sample"], "--output", output) == 0
     assert spark.read.parquet(str(output)).count() == 5
+
+
+@pytest.mark.parametrize("command", ["champion-lookup", "champion-report", "bloom-join"])
+def test_a_short_player_line_fails_a_join_even_without_champions(tmp_path, output, command):
+    nobody, short = write_file(tmp_path / "none.csv", []), write_file(tmp_path / "p.csv", ["a,b"])
+    stored = [tmp_path / "filter"] if command == "bloom-join" else []
+    assert not stored or run("bloom-train", nobody, 1, 0.1, *stored) == 0
+    assert run(command, *stored, nobody, short, output) == 1
+    assert not output.exists()
+
+
+def test_the_filter_jobs_report_their_counts(spark, tmp_path, champions, players, output, caplog):
+    path = str(tmp_path / "filter")
+    training = train_filter(spark, [champions, champions], 6, 1e-9, path)
+    assert (training.entries, training.keys) == (14, 7)
+    assert "overfull" in caplog.text
+    assert count_with_filter(spark, path, champions, players, str(output)) == Pruning(461, 358)
+
+
+def test_a_file_job_reads_an_external_table(spark, tmp_path, champions, players, output, capsys):
+    table, folder = f"{create_scratch_database(spark)}.champions", tmp_path / "external"
+    assert run("external-load", table, "country,wins", folder, champions) == 0
+    assert run("preview", table, "--rows", 7) == 0
+    assert "|Argentina|2 " in capsys.readouterr().out
+    assert run("champion-lookup", folder, players, output) == 0
+    assert "".join(part_files(output)) == COUNTS

@@ -8,7 +8,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from linemill.cli import update_table
 from linemill.jobs.counts import INITIAL_RULES
+from linemill.jobs.indexes import read_token_index
 from linemill.operators.ordering import sort_by_key
 from linemill.operators.routing import Routing
 from linemill.sources import catalog
@@ -77,6 +79,17 @@ def test_an_archive_numbers_on_and_refuses_a_day_twice(spark, tmp_path):
     ]
 
 
+def test_an_update_does_not_open_the_deliveries_that_it_has(spark, tmp_path):
+    archive, table = tmp_path / "archive", str(tmp_path / "index")
+    for month in (2, 3):
+        merged, files = list(archive.glob("*/part-*")), write_file(tmp_path / f"{month}.txt", ["a"])
+        archive_delivery(spark, files, str(archive), date(2023, month, 1))
+        for file in merged:
+            file.write_bytes(b"corrupted on purpose, so that opening it would fail")
+        update_table(spark, "token-index", str(archive), table)
+    assert rows_of(read_token_index(spark, table).select("word", "n")) == [("A", 2)]
+
+
 def test_tab_separated_text_makes_an_exact_round_trip(spark, tmp_path):
     keys = [BOM + "first", "a\tb", "\t", *ODD_LINES]
     rows = frame(spark, key=keys, note=[None, "", *"abcdefghi"], n=range(len(keys)))
@@ -130,7 +143,7 @@ def test_loads_append_to_a_managed_table_and_leave_their_files(spark, tmp_path,
         catalog.create_database(spark, table.split(".")[0])
         catalog.create_delimited_table(spark, table, ["country", "wins"])
         catalog.load_table(spark, table, source)
-    assert spark.catalog.getTable(table).tableType == "MANAGED"
+    assert spark.catalog.getTable(catalog.lines_table(table)).tableType == "MANAGED"
     assert rows_of(catalog.scan_table(spark, table))[::2] == [(None, ""), ("", None), ("Alba", "3")]
     assert catalog.scan_table(spark, table).count() == 6
     assert Path(source).exists()
@@ -144,12 +157,12 @@ def test_a_table_with_other_columns_is_not_reused(spark, table):
 
 def test_the_files_of_an_external_table_outlive_it(spark, tmp_path, table):
     location = str(tmp_path / "it's here")
-    catalog.create_delimited_table(spark, table, ["line"], location)
-    catalog.load_table(spark, table, write_file(tmp_path / "list.txt", ODD_LINES), sep="|")
+    catalog.create_delimited_table(spark, table, ["line"], location, sep="|")
+    catalog.load_table(spark, table, write_file(tmp_path / "list.txt", ODD_LINES))
     catalog.drop_external_table(spark, table)
     assert not spark.catalog.tableExists(table)
     assert part_files(location)
-    catalog.create_delimited_table(spark, table, ["line"], location)
+    catalog.create_delimited_table(spark, table, ["line"], location, sep="|")
     loaded = [row.line for row in catalog.scan_table(spark, table).collect()]
     assert loaded == [None if line == "\\N" else line for line in ODD_LINES]
 
@@ -158,3 +171,14 @@ def test_a_managed_table_is_never_dropped(spark, table):
     catalog.create_delimited_table(spark, table, ["country"])
     with pytest.raises(ValueError, match="not external"):
         catalog.drop_external_table(spark, table)
+
+
+def test_files_give_the_same_rows_whether_declared_over_or_loaded(spark, tmp_path, table):
+    lines = ['"Korea, South",2', "", ",", "\\N,3,extra"]
+    source = write_file(tmp_path / "raw" / "list.csv", lines)
+    catalog.create_delimited_table(spark, f"{table}_raw", ["a", "b"], str(tmp_path / "raw"))
+    catalog.create_delimited_table(spark, table, ["a", "b"], str(tmp_path / "loaded"))
+    catalog.load_table(spark, table, source)
+    expected = [(None, "3"), ("", None), ("", ""), ('"Korea', ' South"')]
+    assert rows_of(spark.table(table)) == rows_of(spark.table(f"{table}_raw")) == expected
+    assert part_files(tmp_path / "loaded") == [Path(source).read_text()]
