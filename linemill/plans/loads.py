@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linemill.jobs import identities
 from linemill.jobs.counts import INITIAL_RULES
 from linemill.jobs.exports import (
     export_comments_by_user,
@@ -76,6 +77,16 @@ def player_roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_roster(spark, _start_then_update(upsert_roster, lines))
 
 
+def player_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each player one id across all lists, despite birthdays and misspelt nationalities.
+
+    ``player_id`` is the player's oldest line, and ``nationality`` its most frequent spelling.
+    """
+    table = scratch_path(spark, "identities")
+    identities.identify_players(read_line_table(spark, data_dir, "player_lines"), table)
+    return identities.read_identities(spark, table)
+
+
 def routed_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw player lines into three outputs: A to K, L to Z, and everything else."""
     output, lines = scratch_path(spark, "routed"), read_line_table(spark, data_dir, "player_lines")
