@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.text import NULL_MARK
 from linemill.functions.times import months_apart, utc_month
 from linemill.layouts.football import players
 from linemill.layouts.forum import account_listings, comment_records, timed_records
@@ -26,9 +27,12 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the players whom a delivery lists at another club than their listing before it."""
+    """Find the players whom a delivery lists at another club than their listing before it.
+
+    A listing whose club is empty or ``\\N`` says nothing about that, and is skipped.
+    """
     squads = players(read_line_table(spark, data_dir, "player_lines"), "player_name", "club")
-    named = squads.where(F.col("player_name") != "")
+    named = squads.where((F.col("player_name") != "") & ~F.col("club").isin("", NULL_MARK))
     moves = versions(named, ["player_name", "nationality"], ["club"]).dropna(subset=["previous"])
     return moves.select(
         "player_name",

@@ -20,7 +20,7 @@ PLAYER_TRANSFERS = f"""
 WITH {PLAYERS},
 daily AS (
     SELECT player_name, nationality, delivered_on, arg_max(club, line_id) AS club
-    FROM players WHERE player_name <> '' GROUP BY ALL
+    FROM players WHERE player_name <> '' AND club NOT IN ('', '\\N') GROUP BY ALL
 )
 SELECT player_name, nationality, delivered_on,
     lag(club) OVER (PARTITION BY player_name, nationality ORDER BY delivered_on) AS from_club,
