@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linemill.llm.documents import bounded_sample, text_of
 from linemill.llm.html_blocks import HEADINGS, Block, Element, Mark, split_blocks
 from linemill.llm.min_cut import cheapest_labels
-from linemill.llm.workers import per_batch, ship_library
+from linemill.llm.workers import per_batch, prepare_workers
 
 # What markup adds to the log-odds of a block: by its mark, or for lying beside the marked content.
 _MARK_ODDS = {Mark.ARTICLE: 3.5, Mark.MAIN: 2.5, Mark.NONE: 0.0, Mark.FURNITURE: -8.0}
@@ -67,7 +67,7 @@ def extract_main_text(
     comments are left out. The text is empty if ``html`` is null or has no content. Broken markup
     is read as far as it goes, and nothing is shuffled.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @per_batch("string")
     def extract(batch: pa.Array) -> Iterator[str]:
@@ -83,7 +83,7 @@ def train_block_classifier(pages: DataFrame, max_pages: int = 1_000) -> BlockCla
     hash of their id. Features are coarse, so only a table of counts is gathered. The default
     weights are the prior, and stay if no page has such markup.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @per_batch("array<struct<features: array<double>, is_content: boolean>>")
     def examples(batch: pa.Array) -> Iterator[list[tuple]]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from linemill.graphs.components import connected_components, name_clusters, relabel
 from linemill.llm.documents import document_key, keep_marked, text_of
 from linemill.llm.similarity_sketch import Similarity
-from linemill.llm.workers import per_batch, ship_library
+from linemill.llm.workers import per_batch, prepare_workers
 from linemill.operators.lookup import (
     NO_HOT_KEYS,
     HotKeys,
@@ -50,7 +50,7 @@ def find_near_duplicates(
     that is null or has no words is linked with nothing, and kept. ``block_load`` is about half
     the number of shingles in a tile, and does not change the result.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with scratch_scope(docs.sparkSession) as keep:
         texts = docs.select(document_key(), text_of().alias("text"))
         sketched = materialize(_sketch(texts, similarity))

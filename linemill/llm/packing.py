@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linemill.functions.evaluation import let
 from linemill.llm.documents import text_of
 from linemill.llm.tokenizing import ID_BYTES, id_bytes, token_ids
-from linemill.llm.workers import ship_library
+from linemill.llm.workers import prepare_workers
 from linemill.storage.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int, end_id: int
     the document's ``doc_tokens``. A null or empty text gives one piece with just the end id, and
     a repeated row gives its pieces again.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def pieces(ids: Column) -> Column:
         doc_tokens = (F.length(ids) / ID_BYTES).cast("long")
@@ -54,7 +54,7 @@ def pack_pieces(pieces: DataFrame, window: int, pieces_per_group: int = 10_000)
     own. That costs about half a sequence of padding per group, and bounds a task's memory. Equal
     lengths are taken in the order of ``doc_id`` and ``start``.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     serial = F.monotonically_increasing_id().alias("serial")
     stored = materialize(pieces.select(F.struct("*").alias("piece"), "length", serial))

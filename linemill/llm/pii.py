@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm.deobfuscation import deobfuscate
 from linemill.llm.documents import text_of
-from linemill.llm.workers import per_batch, ship_library
+from linemill.llm.workers import per_batch, prepare_workers
 
 _SPAN_TYPE = "struct<kind: string, start: long, end: long, disguised: boolean>"
 
@@ -41,7 +41,7 @@ def find_pii(docs: DataFrame) -> DataFrame:
 
     A null or empty text has none. Time is linear in a text's length, and nothing is shuffled.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @per_batch(f"array<{_SPAN_TYPE}>")
     def spans(texts: pa.Array) -> Iterator[list[Span]]:
@@ -55,7 +55,7 @@ def redact_pii(docs: DataFrame) -> DataFrame:
 
     Spans that overlap become one placeholder, named after the one that starts first.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @per_batch("string")
     def redacted(texts: pa.Array) -> Iterator[str]:

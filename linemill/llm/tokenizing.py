@@ -36,6 +36,7 @@ def token_ids(text: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([*map(_load_encoder(tokenizer_file).encode, in_chunks(texts))])
 
     return encode(text)

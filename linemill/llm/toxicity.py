@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm.documents import text_of
 from linemill.llm.term_hits import HIT_TYPE, Hit, find_hits
-from linemill.llm.workers import per_batch, ship_library
+from linemill.llm.workers import per_batch, prepare_workers
 
 THRESHOLD = 0.3
 
@@ -62,7 +62,7 @@ def score_toxicity(
     ``predicted`` is 1 from the threshold on, else 0. Only the text decides, so equal texts score
     alike, and null or empty ones get the base rate. Nothing is shuffled.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     judged = docs.select("doc_id", _judge(model).alias("verdict"))
     predicted = (F.col("verdict.score") >= threshold).cast("int").alias("predicted")
     return judged.select("doc_id", "verdict.score", predicted, "verdict.hits")
@@ -70,7 +70,7 @@ def score_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Keep the rows that score below the threshold, with all of their columns."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.where(_judge(model)["score"] < threshold)
 
 

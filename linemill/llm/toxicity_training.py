@@ -21,7 +21,7 @@ from linemill.llm.documents import bounded_sample, text_of
 from linemill.llm.fuzzy_lexicon import ANY_ENDING
 from linemill.llm.term_hits import HIT_TYPE, Context, find_hits, folded_words
 from linemill.llm.toxicity import CONTEXT_WEIGHTS, ToxicityModel
-from linemill.llm.workers import per_batch, ship_library
+from linemill.llm.workers import per_batch, prepare_workers
 from linemill.operators.lookup import store
 from linemill.storage.scratch import scratch_scope
 
@@ -73,7 +73,7 @@ def train_toxicity(
     times is one example, which is toxic if any of its labels says so. Without examples of both
     kinds the lexicon is empty, and every text scores 0.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         examples = store(_examples(docs, labels, max_examples), toxic=F.count_if("toxic"))
         toxic = examples.totals["toxic"]

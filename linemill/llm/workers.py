@@ -19,6 +19,10 @@ import linemill
 from linemill.storage.filesystem import FileSystem
 from linemill.storage.scratch import lasting_path
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_BATCH_BYTES = 4 << 20
+
 _served_applications: set[str] = set()
 
 
@@ -30,7 +34,18 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready to run this library's Python code on its executors.
+
+    Unless the session has a limit of its own, batches of text are made small. Each is held several
+    times over outside the JVM's heap, where Spark cannot spill.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even where it is not installed on them."""
     context = spark.sparkContext
     if context.applicationId in _served_applications:
@@ -53,6 +68,7 @@ def per_batch(spark_type: str) -> Callable[[Callable[..., Iterable]], Callable[.
         arrow_type = to_arrow_type(DataType.fromDDL(spark_type))
 
         def on_batch(*columns: pa.Array) -> pa.Array:
+            pa.default_memory_pool().release_unused()
             return pa.array(list(function(*columns)), arrow_type)
 
         on_batch.__name__ = function.__name__
@@ -61,10 +77,11 @@ def per_batch(spark_type: str) -> Callable[[Callable[..., Iterable]], Callable[.
     return decorate
 
 
-def in_chunks(texts: pa.Array, chunk_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+def in_chunks(texts: pa.Array, chunk_bytes: int = _BATCH_BYTES) -> Iterator[pa.Array]:
     """Split a batch between its texts, so that the arrays made for one chunk stay small."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
+    sizes = pc.binary_length(texts).to_numpy()
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    cuts = np.flatnonzero(np.diff(starts // chunk_bytes)) + 1
     for start, stop in pairwise([0, *cuts, len(texts)]):
         yield texts[start:stop]
 
