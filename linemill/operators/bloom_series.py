@@ -14,9 +14,8 @@ from linemill.operators.bloom import (
     common_shape,
     has_key_bits,
     locate_keys,
-    no_words,
     union_blocks,
-    union_words,
+    unpack_blocks,
 )
 from linemill.operators.lookup import Measured, lookup_join, store
 from linemill.storage.versioned import VersionedTable
@@ -60,19 +59,22 @@ class BloomSeries:
         )
 
     def _running_merges(self, calendar: Column) -> DataFrame:
-        """Give the blocks of the merge of all filters up to each day of the ``calendar``."""
+        """Give the blocks of the merge of all filters up to each day of the ``calendar``.
 
-        def add_day(merges: Column, day: Column) -> Column:
-            filters = F.filter("filters", lambda entry: entry["delivered_on"] == day)["words"]
-            merge = F.aggregate(filters, F.element_at(merges, -1), union_words)
-            return F.array_append(merges, merge)
-
-        merges = F.slice(F.aggregate(calendar, F.array(no_words()), add_day), 2, F.size(calendar))
-        by_day = F.inline(F.arrays_zip(calendar, merges)).alias("delivered_on", "words")
+        Each 64-bit word is carried forward on its own, so the work is linear in the deliveries.
+        """
+        words = unpack_blocks(self.blocks)
+        every_day = F.explode(calendar).alias("delivered_on")
+        blanks = words.select("block", "word_no").distinct().select("*", every_day)
+        in_order = Window.partitionBy("block", "word_no").orderBy("delivered_on")
+        merged = F.sort_array(F.collect_list(F.struct("word_no", "so_far")))["so_far"]
         return (
-            self.blocks.groupBy("block")
-            .agg(F.collect_list(F.struct("delivered_on", "words")).alias("filters"))
-            .select("block", by_day)
+            words.unionByName(blanks, allowMissingColumns=True)
+            .repartition("block")
+            .withColumn("so_far", F.zeroifnull(F.bit_or("word").over(in_order)))
+            .where(F.isnull("word"))
+            .groupBy("block", "delivered_on")
+            .agg(merged.alias("words"))
         )
 
     def _rejected(self, keys: DataFrame, key: str, merges: Measured) -> DataFrame:
