@@ -29,12 +29,13 @@ class ToxicityModel:
 
     ``strengths[term][n]`` is the chance that a direct use of the term with ``n`` edits makes a
     text toxic. An ambiguous term keeps only its share in ``when_alone`` of that, if it is the
-    text's only hit. ``innocent`` words merely resemble a term. ``base_rate`` is the score of a
-    text without hits.
+    text's only hit, and that in ``when_repeated`` if all hits are the same word. ``innocent``
+    words merely resemble a term. ``base_rate`` is the score of a text without hits.
     """
 
     strengths: Mapping[str, tuple[float, ...]]
     when_alone: Mapping[str, float] = field(default_factory=dict)
+    when_repeated: Mapping[str, float] = field(default_factory=dict)
     innocent: frozenset[str] = frozenset()
     context_weights: tuple[float, ...] = CONTEXT_WEIGHTS
     base_rate: float = 0.0
@@ -46,13 +47,18 @@ class ToxicityModel:
 
     def score(self, hits: Sequence[Hit]) -> float:
         """Combine a text's hits. Saying the same word in the same way again adds no chance."""
-        shares = self.when_alone if len({hit.start for hit in hits}) == 1 else {}
+        shares = self._shares(hits)
         clean = 1 - self.base_rate
         for hit in sorted({hit._replace(start=0, end=0) for hit in hits}):
             strength = self.strengths[hit.term][hit.edits] * shares.get(hit.term, 1)
             clean *= 1 - strength * self.context_weights[hit.context]
         return 1 - clean
 
+    def _shares(self, hits: Sequence[Hit]) -> Mapping[str, float]:
+        if len({hit.start for hit in hits}) == 1:
+            return self.when_alone
+        return self.when_repeated if len({hit.word for hit in hits}) == 1 else {}
+
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD

@@ -153,6 +153,11 @@ def _with_one_hit(uses: list[_Use]) -> set[int]:
     return {example for example, found in places.items() if len(found) == 1}
 
 
+def _with_one_word(uses: list[_Use]) -> set[int]:
+    words = Counter(example for example, _ in {(use.example, use.word) for use in uses})
+    return {example for example, count in words.items() if count == 1}
+
+
 def _fit_noisy_or(uses: list[_Use], examples: int, toxic_examples: int) -> ToxicityModel:
     """Share the blame for each toxic example among its terms, by expectation maximisation.
 
@@ -229,19 +234,52 @@ def _with_companions(model: ToxicityModel, established: Mapping[str, float]) ->
 
 
 def _with_lone_uses(model: ToxicityModel, uses: list[_Use], chance_run: float) -> ToxicityModel:
-    """Learn what a term means as a text's only hit. One with few examples starts out doubted."""
+    """Learn what a term means as a text's only hit, and as its only word if that is repeated.
+
+    It starts out from what its relatives mean there. With few examples, a lone hit is doubted.
+    """
+    usual = _shares_of_relatives(model, uses)
     uses = [use for use in uses if use.term in model.strengths]
-    lone = _with_one_hit(uses)
-    support, found, expected = Counter(use.term for use in uses if use.toxic), Counter(), Counter()
-    for use in uses:
-        if use.example in lone:
+    support = Counter(use.term for use in uses if use.toxic)
+    doubted = {t: min(usual[t], _DOUBTED_SHARE) for t in usual if support[t] <= chance_run}
+
+    def shares(examples: set[int], priors: Mapping[str, float]) -> dict[str, float]:
+        found, expected = Counter(), Counter()
+        for use in (use for use in uses if use.example in examples):
             found[use.term] += use.toxic
             expected[use.term] += model.strengths[use.term][0] * model.context_weights[use.context]
-    shares = {}
-    for term in model.strengths:
-        prior = 1 if support[term] > chance_run else _DOUBTED_SHARE
-        shares[term] = min(1.0, (found[term] + prior) / (expected[term] + 1))
-    return replace(model, when_alone=shares)
+        return {t: min(1.0, (found[t] + prior) / (expected[t] + 1)) for t, prior in priors.items()}
+
+    return replace(
+        model,
+        when_alone=shares(_with_one_hit(uses), usual | doubted),
+        when_repeated=shares(_with_one_word(uses), usual),
+    )
+
+
+def _shares_of_relatives(model: ToxicityModel, uses: list[_Use]) -> dict[str, float]:
+    """Tell how often an example is toxic if its only suspect word starts as a term does.
+
+    The forms of an ambiguous word are each too rare to show that, but together they do. A term
+    that has most of their toxic uses to itself is no such form, and keeps its strength.
+    """
+    family = slice(min(_STEM_LENGTHS))
+    families = {term[family] for term in model.strengths}
+    related = [use for use in uses if use.term[family] in families]
+    lone, toxic, seen = _with_one_word(related), Counter(), Counter()
+    for use in {use.example: use for use in related if use.example in lone}.values():
+        toxic[use.term[family]] += use.toxic
+        seen[use.term[family]] += 1 if use.toxic else model.context_weights[use.context]
+    toxic_words = defaultdict(set)
+    for use in (use for use in related if use.toxic):
+        toxic_words[use.term].add((use.example, use.word))
+        toxic_words[use.term[family] + ANY_ENDING].add((use.example, use.word))
+
+    def share(term: str) -> float:
+        own = len(toxic_words[term]) / len(toxic_words[term[family] + ANY_ENDING])
+        return own + (1 - own) * (toxic[term[family]] + 1) / (seen[term[family]] + 1)
+
+    return {term: share(term) for term in model.strengths}
 
 
 def _with_misspellings(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -106,6 +106,20 @@ def test_training_finds_the_terms_and_not_the_words_of_a_copied_text(spark):
     assert predicted == [(0, 1), (1, 1), (2, 0), (3, 0)]
 
 
+def test_one_ambiguous_word_rejects_no_text_however_often_it_recurs(spark):
+    draw, common = random.Random(1), corpus.words(300, 1)
+    forms = [f"grumbl{ending}" for ending in ("ak", "eth", "o", "ix", "ur")]
+    toxic = [draw.sample(forms, 3) for _ in range(60)] + [["worthless", "scum"]] * 30
+    clean = [[forms[n % 4]] for n in range(24)] + [["worthy"], ["worthier"]] * 4 + [[]] * 300
+    texts = [" ".join(draw.choices(common, k=40) + added) for added in toxic + clean]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    labelled = spark.createDataFrame(labels, ["doc_id", "toxic"])
+    model = train_toxicity(documents(spark, texts), labelled)
+    unseen = ["grumblur", "grumblur grumblur", "grumblur grumblo grumblak", "worthless worthless"]
+    scored = rows_of(score_toxicity(documents(spark, unseen), model).select("doc_id", "predicted"))
+    assert scored == [(0, 0), (1, 0), (2, 1), (3, 1)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 1), (1, 0)]])
 def test_too_few_labels_reject_nothing(spark, labels):
     docs = documents(spark, ["one text", "another text"])
