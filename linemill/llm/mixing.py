@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.documents import document_key, text_of, word_count
-from linemill.operators.lookup import HotKeys, Measured, lookup_join, store
+from linemill.operators.lookup import HotKeys, Measured, lookup_join, salted_join, store
 from linemill.operators.ordering import hash_chunk, running_total, with_place
 from linemill.storage.scratch import materialize
 
+_IDENTITY = ("key", "origin")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -31,11 +33,13 @@ class Mix:
         ``source_size`` and ``target`` are those of its ``source``. ``epochs`` tells how often it
         is taken, and ``repeats`` how many input rows it stands for.
         """
-        epochs = self.entries.groupBy("key", "origin").agg(F.count("*").alias("epochs"))
-        counted = self.documents.join(epochs, ["key", "origin"], "left").fillna({"epochs": 0})
-        taken = F.expr("size * repeats * epochs AS taken")
-        figures = ("size", "source_size", "target", taken)
-        return counted.select("key.doc_id", *figures, "origin.source", "epochs", "repeats")
+        return _report(self._with_epochs())
+
+    def shares(self, docs: DataFrame) -> DataFrame:
+        """Give the :meth:`summary` for each row of the planned documents, repeats included."""
+        rows = docs.select(document_key(), _origin())
+        found = salted_join(rows, self._with_epochs(), _IDENTITY, hot=self._much_repeated())
+        return _report(found.withColumn("repeats", F.lit(1))).drop("repeats")
 
     def rows(self, docs: DataFrame, position: str | None = None) -> DataFrame:
         """Repeat each row of the planned documents as often as the mix takes it.
@@ -43,15 +47,21 @@ class Mix:
         A column named by ``position`` gets the number of words before it in the mix. Sorting by
         it gives the order of training.
         """
-        starts = self.entries.groupBy("key", "origin").agg(F.collect_list("start").alias("starts"))
+        starts = self.entries.groupBy(*_IDENTITY).agg(F.collect_list("start").alias("starts"))
         rows = docs.select(document_key(), _origin(), F.struct("*").alias("row"))
-        hot = HotKeys(self.documents.select("key", "origin", "repeats"))
-        taken = lookup_join(rows, store(starts), ["key", "origin"], hot=hot)
+        taken = lookup_join(rows, store(starts), _IDENTITY, hot=self._much_repeated())
         copies = taken.select("row", F.explode("starts").alias("start"))
         if position:
             copies = copies.withColumn("row", F.col("row").withField(position, F.col("start")))
         return copies.select("row.*")
 
+    def _with_epochs(self) -> DataFrame:
+        epochs = self.entries.groupBy(*_IDENTITY).agg(F.count("*").alias("epochs"))
+        return self.documents.join(epochs, list(_IDENTITY), "left").fillna({"epochs": 0})
+
+    def _much_repeated(self) -> HotKeys:
+        return HotKeys(self.documents.select(*_IDENTITY, "repeats"))
+
 
 def plan_mix(
     docs: DataFrame,
@@ -97,6 +107,11 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
+def _report(counted: DataFrame) -> DataFrame:
+    figures = ("size", "source_size", "target", F.expr("size * repeats * epochs AS taken"))
+    return counted.select("key.doc_id", *figures, "origin.source", "epochs", "repeats")
+
+
 def _weigh_sources(documents: DataFrame, weights: DataFrame) -> Measured:
     sizes = documents.groupBy("origin").agg(
         F.expr("sum(size * repeats) AS source_size"), F.count("*").alias("documents")

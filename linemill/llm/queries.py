@@ -77,7 +77,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words a mix of the sources, weighing 5, 2 and 1 in turn, takes of each text."""
-    return weighted_mix(read_table(spark, data_dir, "documents")).summary()
+    docs = read_table(spark, data_dir, "documents")
+    return weighted_mix(docs).shares(docs)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,8 @@ def test_odd_rows_have_defined_shares(spark):
         (5, 2, 0.0, 0, 1),
         (6, 0, 0.0, 0, 1),
     ]
+    shares = Counter(rows_of(mix.shares(docs).select("doc_id", "taken")))
+    assert shares == {(None, 6): 1, (3, 150_000): 1, (4, 9): 8} | {(n, 0): 1 for n in (1, 2, 5, 6)}
     mixed = mix.rows(docs)
     corpus.assert_extra_columns_survive(mixed, docs)
     assert Counter(row.doc_id for row in mixed.collect()) == {None: 3, 3: 3, 4: 24}
@@ -98,4 +100,6 @@ def test_weights_are_dealt_in_code_point_order_with_null_last(spark):
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
-    assert queries.weighted_mix(documents(spark, [])).summary().count() == 0
+    docs = documents(spark, [])
+    mix = queries.weighted_mix(docs)
+    assert mix.summary().count() == mix.shares(docs).count() == 0
