@@ -18,15 +18,31 @@ _LOOK_ALIKES = {
     "‐‑‒–−。": "-----.",
 }
 
-_DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-_DIGIT_WORD = rf"(?:{'|'.join(_DIGIT_WORDS)})\b"
+# The digits from 0 to 9 in English, German, French and Spanish.
+_ENGLISH_DIGITS = "zero one two three four five six seven eight nine"
+_DIGIT_NAMES = (
+    _ENGLISH_DIGITS,
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGIT_WORD = rf"(?:{'|'.join(_DIGITS)})\b"
+
+# On their own, names such as "un" and "null" are ordinary words. Only English ones count singly.
+_SPELLED_DIGITS = (
+    rf"(?:{_DIGIT_WORD}(?:(?:, |[ .-]){_DIGIT_WORD})+|(?:{_ENGLISH_DIGITS.replace(' ', '|')})\b)"
+)
 
 # Common top-level domains. A plain " at " counts as a disguise only before one of them.
 _TOP_LEVEL = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|ca|au|de|fr|es|it|nl|ch|ru|cn|jp|br"
 
 _LABEL = "[a-z0-9-]{1,63}"
-_BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?|_at_"
-_DISGUISED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?|_dot_| dot "
+_DISGUISED_AT = r" ?[\[({<] ?(?:at|ät|arobase|arroba|@) ?[\])}>] ?|_at_| (?:arobase|arroba) "
+_DISGUISED_DOT = (
+    r" ?[\[({<] ?(?:dot|punkt|point|punto|\.) ?[\])}>] ?|_dot_"
+    r"| (?:dot|punkt|punto|point(?= (?:com|org|net|fr)\b)) "
+)
 
 # "look at example.com" is prose. It takes a capital AT, a sign or a disguised dot to be an address.
 _SPACED_AT = (
@@ -95,10 +111,10 @@ def _source_of(edits: list[Edit], place: int) -> tuple[int, int]:
 def _transducers() -> list[tuple[re.Pattern, Callable[[re.Match], str]]]:
     plain = _plain_characters()
     spelled = {
-        f"{_BRACKETED_AT}|{_SPACED_AT}": lambda _: "@",
+        f"{_DISGUISED_AT}|{_SPACED_AT}": lambda _: "@",
         _DISGUISED_DOT: lambda _: ".",
-        rf"\bplus ?(?=[0-9]|{_DIGIT_WORD})": lambda _: "+",
-        rf"\b({_DIGIT_WORD})(?:(?:, |[ -])(?={_DIGIT_WORD}))?": _digit,
+        rf"\b(?:plus|más) ?(?=[0-9]|{_SPELLED_DIGITS})": lambda _: "+",
+        rf"\b(?=[a-z]){_SPELLED_DIGITS}": _digits,
     }
     return [
         (_any_of(plain), lambda match: plain.get(match[0], match[0])),
@@ -106,8 +122,9 @@ def _transducers() -> list[tuple[re.Pattern, Callable[[re.Match], str]]]:
     ]
 
 
-def _digit(match: re.Match) -> str:
-    return str(_DIGIT_WORDS.index(match[1].lower()))
+def _digits(match: re.Match) -> str:
+    """Write a run of spelled digits as a number, keeping only the dots between them."""
+    return "".join(_DIGITS.get(part, part) for part in re.findall(r"\w+|\.", match[0].lower()))
 
 
 def _any_of(characters: dict[str, str]) -> re.Pattern:

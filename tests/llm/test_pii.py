@@ -70,6 +70,12 @@ def test_matches_that_touch_each_other(text):
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "four one one one 1111 ١١١١ １１１１"),
         ("phone", "plus one (555) zero one zero-four four seven seven"),
+        ("email", "anna (ät) example punkt de"),
+        ("email", "anne arobase example point fr"),
+        ("email", "ana punto luz arroba example punto es"),
+        ("ip", "uno nueve dos punto cero punto dos punto uno siete"),
+        ("card", "vier eins eins eins 1111 1111 Eins-Eins-Eins-Eins"),
+        ("phone", "plus trois trois un, neuf neuf, zéro zéro, cinq six, sept un"),
     ],
 )
 def test_a_disguised_identifier_is_mapped_back_to_its_characters(kind, disguised):
@@ -85,6 +91,14 @@ def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
+def test_ordinary_words_do_not_lengthen_an_identifier():
+    text = "Au +33 1 99 00 56 71 un ami répond. Stop at some point it says: ann@x.org point taken"
+    assert [text[span.start : span.end] for span in find_spans(text)] == [
+        "ann@x.org",
+        "+33 1 99 00 56 71",
+    ]
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     long_runs = f"{'a' * 300_000} {'7' * 100_000} {'0' * 9_000}1.2.3.4 x@y.z"
     rows = [(1, None), (2, ""), (3, long_runs), *[(None, "Ask ann [at] x.org, 1.2.3.4@x.org!")] * 2]
