@@ -39,6 +39,14 @@ def format_timestamp(time: Column) -> Column:
     return F.concat(day, F.lit("T"), clock, F.lit("."), digits(1, SECOND_MS, 3))
 
 
+def time_order(time: Column, tiebreak: Column) -> Column:
+    """Return one number that sorts by a time's millisecond, then by a bigint; null without a time.
+
+    Spark finds the least of such numbers in a hash table. For a struct it would sort all rows.
+    """
+    return F.unix_millis(time).cast("decimal(16,0)") * F.expr(f"{1 << 64}BD") + tiebreak
+
+
 def period_number(time: Column, period_ms: int) -> Column:
     """Count the whole periods between 1970-01-01 and the time; negative before that day."""
     return F.floor(F.unix_millis(time) / period_ms)

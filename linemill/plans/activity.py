@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.times import MINUTE_MS, months_apart, utc_date, utc_month
+from linemill.functions.times import MINUTE_MS, months_apart, time_order, utc_date, utc_month
 from linemill.jobs.counts import read_user_summary, summarise_users
 from linemill.jobs.sketches import estimate_monthly_users, sketch_monthly_users
 from linemill.layouts.forum import comment_records, timed_records
-from linemill.operators.aggregates import count_by_key, min_max_count, sessionize
+from linemill.operators.aggregates import (
+    count_by_key,
+    merged_span,
+    min_max_count,
+    sessionize,
+    single_span,
+)
 from linemill.operators.sketches import quantiles
 from linemill.sources.archive import read_line_table, restore_table
 from linemill.storage.scratch import scratch_path, scratch_scope
@@ -30,24 +36,23 @@ def post_thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are folded per post and user first, which spreads a crowded post over all tasks.
     """
     records = comment_records(_comment_lines(spark, data_dir), "post_id", "score")
-    sighting = F.when(F.col("created_at").isNotNull(), F.struct("created_at", "line_id", "user_id"))
+    order = time_order(F.col("created_at"), F.col("line_id")).alias("order")
     participants = (
         records.where(F.col("post_id") != "")
-        .select("post_id", "user_id", "score", sighting.alias("sighting"))
+        .select("post_id", "user_id", "score", order, *single_span("created_at"))
         .groupBy("post_id", "user_id")
         .agg(
-            F.min("sighting").alias("first"),
-            F.max("sighting").alias("last"),
-            F.count("*").alias("n"),
+            *merged_span(),
+            F.min("order").alias("first"),
+            F.max("order").alias("last"),
             F.sum("score").alias("score"),
         )
     )
-    first, last = F.min("first"), F.max("last")
     return participants.groupBy("post_id").agg(
-        first["created_at"].alias("first_seen"),
-        first["user_id"].alias("first_user"),
-        last["created_at"].alias("last_seen"),
-        last["user_id"].alias("last_user"),
+        F.min("first_seen").alias("first_seen"),
+        F.min_by("user_id", "first").alias("first_user"),
+        F.max("last_seen").alias("last_seen"),
+        F.max_by("user_id", "last").alias("last_user"),
         F.sum("n").alias("n"),
         F.count("*").alias("n_users"),
         F.zeroifnull(F.sum("score")).alias("score_sum"),

@@ -60,6 +60,17 @@ def test_rows_are_aggregated_before_their_first_shuffle(spark, data_dir, query,
     assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan)
 
 
+def test_the_ends_of_a_thread_are_found_without_sorting_its_records(spark, tmp_path):
+    early, late = "0001-01-01T00:00:00.000", "9999-12-31T23:59:59.999"
+    said = [("c", late), ("b", late), ("z", early), ("a", early), ("x", "no time")]
+    lines = [comment(user, time, PostId="1") for user, time in said]
+    folder = write_tables(tmp_path, comment_lines=[*lines, comment("x", "no time", PostId="2")])
+    threads = activity.post_thread_summary(spark, folder)
+    assert "Sort" not in plan_of(threads).rpartition("Exchange")[2]
+    ends = rows_of(threads.select("post_id", "first_user", "last_user", "n"))
+    assert ends == [("1", "z", "b", 5), ("2", None, None, 1)]
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
     warehouse.urgent_orders_per_customer(spark, data_dir).explain("formatted")
     plan = capsys.readouterr().out
