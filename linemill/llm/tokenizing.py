@@ -20,7 +20,9 @@ from linemill.llm.workers import Words, in_chunks, split_words
 
 ID_BYTES = 4
 
+_CHUNK_BYTES = 1 << 20
 _MAX_REMEMBERED_BYTES = 40 << 20
+_MAX_SEGMENTS = 1_000
 _WORDS_PER_CALL = 500
 
 # A full stop or comma after a Latin letter, at the end of a word.
@@ -37,7 +39,8 @@ def token_ids(text: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         pa.default_memory_pool().release_unused()
-        return pa.concat_arrays([*map(_load_encoder(tokenizer_file).encode, in_chunks(texts))])
+        chunks = in_chunks(texts, _CHUNK_BYTES)
+        return pa.concat_arrays([*map(_load_encoder(tokenizer_file).encode, chunks)])
 
     return encode(text)
 
@@ -71,21 +74,28 @@ class _Encoder:
         return _joined(words, _joined(parts, self._look_up(parts.vocabulary.cast(pa.string()))))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(self._words, words)
+        places = pc.index_in(self._known["word"], words)
+        found = self._known["ids"].filter(places.is_valid())
         rows = np.full(len(words), -1)
-        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        spellings = new.to_numpy(zero_copy_only=False).tolist()
-        ids = dict(self._encode_words(spellings))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pa.array(map(ids.get, spellings), pa.binary())])
-        return self._ids.take(rows)
+        rows[places.drop_null().to_numpy()] = np.arange(len(found))
+        learnt = self._learn(words.filter(rows < 0))
+        rows[rows < 0] = len(found) + np.arange(len(learnt))
+        return pa.concat_arrays([*found.chunks, learnt]).take(rows)
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Encode new words, and remember them in a segment, so that the others are not copied."""
+        spellings = words.to_numpy(zero_copy_only=False).tolist()
+        by_spelling = dict(self._encode_words(spellings))
+        ids = pa.array([*map(by_spelling.get, spellings)], pa.binary())
+        self._known = pa.concat_tables([self._known, pa.table({"word": words, "ids": ids})])
+        if self._known["word"].num_chunks > _MAX_SEGMENTS:
+            self._known = self._known.combine_chunks()
+        return ids
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Hand words of ASCII letters straight to the model. Others need normalising first."""

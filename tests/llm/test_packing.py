@@ -6,10 +6,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from linemill.llm import queries
+from linemill.llm import queries, tokenizing
 from linemill.llm.packing import BestFit, assemble_sequences, cut_documents, pack_pieces
 from tests.llm.corpus import SAMPLE_DIR, documents, prose, sample_rows
 from tests.support import rows_of
@@ -50,6 +51,17 @@ def test_the_tree_finds_the_window_that_a_full_search_finds(capacity):
         rooms[window] -= length
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 5_000, 1 << 20])
+def test_remembered_words_keep_their_ids_from_batch_to_batch(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", remembered_bytes)
+    monkeypatch.setattr(tokenizing, "_MAX_SEGMENTS", 4)
+    remembering, encode = tokenizing._Encoder(tokenizer_file()), encoder()
+    batches = [[prose(30, n), prose(30, n // 2), ODD_ROWS[3][1]] for n in range(12)]
+    for texts in [[""], *batches, [" "], batches[0]]:
+        found = remembering.encode(pa.array(texts)).to_pylist()
+        assert found == [tokenizing.id_bytes(*encode(text)[:-1]) for text in texts]
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_sequences_give_back_every_piece_of_odd_documents(spark, name):
     pieces = cut_documents(documents(spark, ODD_ROWS), tokenizer_file(name), 64, END)
