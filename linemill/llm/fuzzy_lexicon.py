@@ -1,7 +1,9 @@
 """Finding the terms of a lexicon within a few edits of each word of a text."""
 
+import struct
 import sys
 from collections.abc import Iterator, Mapping
+from itertools import starmap
 
 import numpy as np
 
@@ -10,8 +12,13 @@ ANY_ENDING = "+"
 
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 
-# Beyond this many table cells the states are forgotten, and worked out again as needed.
-_MAX_CELLS = 1 << 22
+# A state is stored as a run of these: a trie node, and the edits with which it is reached.
+_ENTRY = struct.Struct("<IB")
+
+# What it takes to list and index a state, besides its entries and its row of the table.
+_STATE_BYTES = 150
+
+_WORDS_AT_ONCE = 20_000
 
 
 class FuzzyLexicon:
@@ -22,8 +29,12 @@ class FuzzyLexicon:
     table, so that all words of a batch advance together, by one look-up per letter.
     """
 
-    def __init__(self, max_edits: Mapping[str, int]):
-        """Take each term with the most insertions, deletions and replacements that it allows."""
+    def __init__(self, max_edits: Mapping[str, int], max_bytes: int = 48 << 20):
+        """Take each term with the most insertions, deletions and replacements that it allows.
+
+        Beyond ``max_bytes`` the states are forgotten and worked out again, with the same matches.
+        """
+        self._max_bytes = max_bytes
         alphabet = sorted(set("".join(max_edits)) - {ANY_ENDING})
         self._letters = ["", *alphabet]
         self._symbols = np.zeros(sys.maxunicode + 1, np.int32)
@@ -36,6 +47,11 @@ class FuzzyLexicon:
             self._insert(term, edits)
         self._forget_states()
 
+    @property
+    def nbytes(self) -> int:
+        """About how much memory the states and transitions that are known so far take."""
+        return self._state_bytes + self._table.nbytes
+
     def match(
         self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> Iterator[tuple[int, str, int]]:
@@ -43,11 +59,21 @@ class FuzzyLexicon:
 
         Word ``i`` is the code points ``letters[starts[i]:ends[i]]``, and must not be empty.
         """
-        if self._table.size > _MAX_CELLS:
-            self._forget_states()
         # Further than this, only a stem can still match, and then the state no longer changes.
         decided = max(map(len, self._max_edits), default=0) + self._reach[0] + 1
         ends = np.minimum(ends, starts + decided)
+        for first in range(0, len(starts), _WORDS_AT_ONCE):
+            if self.nbytes > self._max_bytes:
+                self._forget_states()
+            part = slice(first, first + _WORDS_AT_ONCE)
+            final = self._final_states(letters, starts[part], ends[part])
+            for word in np.flatnonzero(np.isin(final, list(self._matches))).tolist():
+                for term, edits in self._matches[final[word]]:
+                    yield first + word, term, edits
+
+    def _final_states(
+        self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
         final = np.full(len(starts), _DEAD)
         words, states, places = np.arange(len(starts)), np.full(len(starts), _START), starts
         while len(words):
@@ -56,9 +82,7 @@ class FuzzyLexicon:
             final[words[is_done]] = states[is_done]
             goes_on = ~is_done & (states != _DEAD)
             words, states, places = words[goes_on], states[goes_on], places[goes_on]
-        for word in np.flatnonzero(np.isin(final, list(self._matches))).tolist():
-            for term, edits in self._matches[final[word]]:
-                yield word, term, edits
+        return final
 
     def _insert(self, term: str, edits: int) -> None:
         node = 0
@@ -72,8 +96,9 @@ class FuzzyLexicon:
         self._term_at[node] = term
 
     def _forget_states(self) -> None:
-        self._states: list[frozenset[tuple[int, int]]] = []
-        self._numbers: dict[frozenset[tuple[int, int]], int] = {}
+        self._states: list[bytes] = []
+        self._state_bytes = 0
+        self._numbers: dict[bytes, int] = {}
         self._matches: dict[int, list[tuple[str, int]]] = {}
         self._table = np.full((2, len(self._letters)), _UNKNOWN, np.int32)
         self._state_of([])
@@ -92,7 +117,7 @@ class FuzzyLexicon:
     def _moves(self, state: int, letter: str) -> list[tuple[int, int]]:
         """List where reading a letter leads: as an insertion, a match or a replacement."""
         moves = []
-        for node, edits in self._states[state]:
+        for node, edits in _ENTRY.iter_unpack(self._states[state]):
             is_ending = self._term_at.get(node, "").endswith(ANY_ENDING)
             moves.append((node, edits + (not is_ending)))
             children = self._children[node].items()
@@ -107,17 +132,19 @@ class FuzzyLexicon:
             if edits < least.get(node, self._reach[node] + 1):
                 least[node] = edits
                 moves += ((child, edits + 1) for child in self._children[node].values())
-        state = frozenset(least.items())
+        state = b"".join(starmap(_ENTRY.pack, sorted(least.items())))
         if state not in self._numbers:
             self._register(state)
         return self._numbers[state]
 
-    def _register(self, state: frozenset[tuple[int, int]]) -> None:
+    def _register(self, state: bytes) -> None:
         number = self._numbers[state] = len(self._states)
         self._states.append(state)
+        self._state_bytes += len(state) + _STATE_BYTES
         if number == len(self._table):
             self._table = np.concatenate([self._table, np.full_like(self._table, _UNKNOWN)])
-        reached = [(self._term_at[node], edits) for node, edits in state if node in self._term_at]
+        entries = _ENTRY.iter_unpack(state)
+        reached = [(self._term_at[node], edits) for node, edits in entries if node in self._term_at]
         if allowed := {term: edits for term, edits in reached if edits <= self._max_edits[term]}:
             fewest = min(allowed.values())
             self._matches[number] = sorted(item for item in allowed.items() if item[1] == fewest)

@@ -38,19 +38,33 @@ def edit_distance(word, term):
     return row[-1]
 
 
+def spelled(words):
+    lengths = np.array([*map(len, words)], int)
+    ends = np.cumsum(lengths)
+    return np.array([*map(ord, "".join(words))], int), ends - lengths, ends
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(
     st.dictionaries(st.from_regex(r"[abé]{1,5}\+?", fullmatch=True), st.integers(0, 2), max_size=6),
     st.lists(st.text("abéx", min_size=1, max_size=12), max_size=20),
 )
 def test_the_automaton_finds_what_comparing_every_term_finds(max_edits, words):
-    lengths = np.array([*map(len, words)], int)
-    letters, ends = np.array([*map(ord, "".join(words))], int), np.cumsum(lengths)
     expected = []
     for number, word in enumerate(words):
         near = {t: d for t in sorted(max_edits) if (d := edit_distance(word, t)) <= max_edits[t]}
         expected += [(number, term, d) for term, d in near.items() if d == min(near.values())]
-    assert list(FuzzyLexicon(max_edits).match(letters, ends - lengths, ends)) == expected
+    assert list(FuzzyLexicon(max_edits).match(*spelled(words))) == expected
+
+
+def test_an_automaton_that_forgets_its_states_inside_a_text_finds_the_same():
+    words = corpus.words(40_100, 1)
+    max_edits = dict.fromkeys(words[::2_000], 1)
+    roomy, tight = FuzzyLexicon(max_edits), FuzzyLexicon(max_edits, max_bytes=1_000)
+    found = list(tight.match(*spelled(words)))
+    assert found == list(roomy.match(*spelled(words)))
+    assert {(n, word, 0) for n, word in enumerate(words) if word in max_edits} <= set(found)
+    assert tight.nbytes < roomy.nbytes / 2
 
 
 @pytest.mark.parametrize(
