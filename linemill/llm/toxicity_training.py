@@ -1,8 +1,8 @@
 """Learning a lexicon of abusive terms from documents that are labelled as toxic or clean.
 
-Spark counts which words and stems lean towards toxic documents. A noisy-OR fit then keeps those
-that are needed to explain the labels. Last, the words that lie near each term show how far its
-misspellings can be trusted.
+Spark counts which words and stems lean towards toxic documents, with each group of near copies as
+one. A noisy-OR fit then tries them all, and keeps those that are needed to explain the labels.
+Last, the words that lie near each term show how far its misspellings can be trusted.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from linemill.functions.evaluation import evaluated_once
 from linemill.llm.documents import bounded_sample, text_of
 from linemill.llm.fuzzy_lexicon import ANY_ENDING
+from linemill.llm.near_dedup import find_near_duplicates
 from linemill.llm.term_hits import HIT_TYPE, Context, find_hits, folded_words
 from linemill.llm.toxicity import CONTEXT_WEIGHTS, ToxicityModel
 from linemill.llm.workers import per_batch, prepare_workers
@@ -60,14 +61,12 @@ class _Use(NamedTuple):
     last: int
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_terms: int = 5_000
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000) -> ToxicityModel:
     """Learn a model from ``labels`` with ``doc_id`` and a ``toxic`` of 0 or 1.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and at most
-    ``max_terms`` terms are tried. Their texts stay on the executors; only which example has which
-    term is gathered.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Every
+    term with enough evidence is tried, and near copies with the same label are evidence only once.
+    The texts stay on the executors; only which example has which term is gathered.
 
     Labels without a value, an id or a document are ignored. An id or a text that occurs several
     times is one example, which is toxic if any of its labels says so. Without examples of both
@@ -79,11 +78,15 @@ def train_toxicity(
         toxic = examples.totals["toxic"]
         if not 0 < toxic < examples.count:
             return ToxicityModel({})
-        words = store(_word_counts(examples.rows))
-        terms = _leaning_terms(words.rows, toxic / examples.count, max_terms)
+        copies = store(_near_copies(examples.rows))
+        grouped = examples.rows.join(F.broadcast(copies.rows), "example", "left")
+        groups = grouped.select(F.coalesce("original", "example"), "toxic").distinct()
+        (toxic_share,) = groups.agg(F.count_if("toxic") / F.count("*")).first()
+        words = store(_word_counts(grouped))
+        terms = _leaning_terms(words.rows, toxic_share)
         uses = _uses(examples.rows, terms)
         # Among this many words, one may well occur in so many toxic examples by chance alone.
-        chance_run = math.log(words.count + 1) / math.log(examples.count / toxic)
+        chance_run = math.log(words.count + 1) / -math.log(toxic_share)
         model = _fit_noisy_or(uses, examples.count, toxic)
         established = _established_terms(model, uses, chance_run)
         model = _with_lone_uses(_with_companions(model, established), uses, chance_run)
@@ -99,20 +102,33 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return one_per_id.groupBy("text").agg(is_toxic).withColumn("example", F.xxhash64("text"))
 
 
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """List each ``example`` that has near copies, with the ``original`` that names its group."""
+    marks = find_near_duplicates(examples.select(F.col("example").alias("doc_id"), "text"))
+    both = F.explode(F.array("doc_id", "component_id"))
+    members = marks.where("NOT kept").select(both, "component_id").distinct()
+    return members.toDF("example", "original")
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
+    """Count the groups that use a word. A group has the words of all its copies with one label."""
+
     @per_batch("string")
     def distinct_words(texts: pa.Array) -> Iterator[str]:
         return (" ".join(set(folded_words(text.as_py()))) or None for text in texts)
 
+    term = F.explode(F.split(distinct_words("text"), " ")).alias("term")
+    single = examples.where("original IS NULL").select("original", "toxic", term)
+    copied = examples.where("original IS NOT NULL").select("original", "toxic", term)
     return (
-        examples.select("toxic", F.explode(F.split(distinct_words("text"), " ")).alias("term"))
+        single.union(copied.distinct())
         .groupBy("term")
         .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("uses"))
     )
 
 
-def _leaning_terms(words: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """List the words, and the stems at which words branch, that lean most towards toxic texts."""
+def _leaning_terms(words: DataFrame, toxic_share: float) -> list[str]:
+    """List all words, and all stems at which words branch, that lean towards toxic texts."""
     length = F.explode(F.lit(list(_STEM_LENGTHS))).alias("length")
     following = F.ascii(F.substring("term", F.col("length") + 1, 1))
     stems = (
@@ -124,13 +140,8 @@ def _leaning_terms(words: DataFrame, toxic_share: float, max_terms: int) -> list
         .drop("branches")
     )
     toxic, uses = F.col("toxic"), F.col("uses")
-    leaning = (
-        words.union(stems)
-        .where((toxic >= _MIN_TOXIC_EXAMPLES) & (toxic >= uses * (1 + toxic_share) / 2))
-        .orderBy((uses * toxic_share - toxic) / F.sqrt(uses), "term")
-        .limit(max_terms)
-    )
-    return [row.term for row in leaning.collect()]
+    leans = (toxic >= _MIN_TOXIC_EXAMPLES) & (toxic >= uses * (1 + toxic_share) / 2)
+    return sorted(row.term for row in words.union(stems).where(leans).select("term").collect())
 
 
 def _hits(examples: DataFrame, max_edits: Mapping[str, int]) -> DataFrame:

@@ -120,6 +120,33 @@ def test_training_finds_the_terms_and_not_the_words_of_a_copied_text(spark):
     assert predicted == [(0, 1), (1, 1), (2, 0), (3, 0)]
 
 
+def trained_on(spark, toxic, clean):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    labelled = spark.createDataFrame(labels, ["doc_id", "toxic"])
+    return train_toxicity(documents(spark, toxic + clean), labelled)
+
+
+def chatter(count, seed, added=""):
+    draw, common = random.Random(seed), corpus.words(300, 1)
+    return [" ".join([*draw.choices(common, k=40), added]) for _ in range(count)]
+
+
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_term(spark):
+    copies = [f"{prose(6_000, 2)} loser {word}" for word in corpus.words(60, 3)]
+    # This term has enough evidence only with the one copy that uses it.
+    copies[17] += " grumblak"
+    others = chatter(9, 4, "loser") + chatter(9, 5, "worthless") + chatter(2, 6, "grumblak")
+    model = trained_on(spark, copies + others, chatter(100, 7))
+    assert set(model.strengths) == {"loser", "worthless", "grumblak"}
+
+
+def test_a_term_is_tried_however_many_others_have_more_evidence(spark):
+    draw, jargon = random.Random(2), corpus.words(6_000, 2)
+    shuffled = [" ".join(["loser", *draw.sample(jargon, len(jargon))]) for _ in range(5)]
+    toxic = shuffled + chatter(9, 4, "loser") + chatter(4, 5, "worthless")
+    assert set(trained_on(spark, toxic, chatter(100, 7)).strengths) == {"loser", "worthless"}
+
+
 def test_one_ambiguous_word_rejects_no_text_however_often_it_recurs(spark):
     draw, common = random.Random(1), corpus.words(300, 1)
     forms = [f"grumbl{ending}" for ending in ("ak", "eth", "o", "ix", "ur")]
