@@ -6,14 +6,16 @@ Last, the words that lie near each term show how far its misspellings can be tru
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.evaluation import evaluated_once
@@ -23,8 +25,8 @@ from linemill.llm.near_dedup import find_near_duplicates
 from linemill.llm.term_hits import HIT_TYPE, Context, find_hits, folded_words
 from linemill.llm.toxicity import CONTEXT_WEIGHTS, ToxicityModel
 from linemill.llm.workers import per_batch, prepare_workers
-from linemill.operators.lookup import store
-from linemill.storage.scratch import scratch_scope
+from linemill.operators.lookup import Measured, store
+from linemill.storage.scratch import materialize, scratch_scope
 
 _STEM_LENGTHS = range(4, 9)
 _MIN_TOXIC_EXAMPLES = 3
@@ -48,25 +50,31 @@ _KEPT_PER_EDIT = 0.7
 # The share that a doubted term keeps when it is alone, which is too little to reject a text.
 _DOUBTED_SHARE = 0.25
 
+# Blame comes in multiples of this, so that its sums are exact in whatever order they are taken.
+_BLAME_STEP = 2.0**-30
 
-class _Use(NamedTuple):
-    """Where an example first and last has one word of a term in one kind of context."""
+# One word of a term in one kind of context, and whether the example has that more than once.
+_USE_TYPE = "struct<term: string, word: string, context: int, repeated: boolean>"
 
-    example: int
-    toxic: bool
-    term: str
-    word: str
-    context: int
-    first: int
-    last: int
 
+class _Chances(NamedTuple):
+    """The chances of some examples to be toxic. Term ``n`` has the causes ``2n`` and ``2n + 1``."""
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000) -> ToxicityModel:
+    example: np.ndarray
+    toxic: np.ndarray
+    cause: np.ndarray
+    context: np.ndarray
+
+
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, task_uses: int = 200_000
+) -> ToxicityModel:
     """Learn a model from ``labels`` with ``doc_id`` and a ``toxic`` of 0 or 1.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Every
     term with enough evidence is tried, and near copies with the same label are evidence only once.
-    The texts stay on the executors; only which example has which term is gathered.
+    Texts and their uses of terms stay on the executors; only sums per term or word are gathered.
+    Up to ``task_uses`` uses are fitted in one task and more in many, with the same result.
 
     Labels without a value, an id or a document are ignored. An id or a text that occurs several
     times is one example, which is toxic if any of its labels says so. Without examples of both
@@ -84,12 +92,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 40_00
         (toxic_share,) = groups.agg(F.count_if("toxic") / F.count("*")).first()
         words = store(_word_counts(grouped))
         terms = _leaning_terms(words.rows, toxic_share)
-        uses = _uses(examples.rows, terms)
+        evidence = _evidence(grouped, terms)
         # Among this many words, one may well occur in so many toxic examples by chance alone.
         chance_run = math.log(words.count + 1) / -math.log(toxic_share)
-        model = _fit_noisy_or(uses, examples.count, toxic)
-        established = _established_terms(model, uses, chance_run)
-        model = _with_lone_uses(_with_companions(model, established), uses, chance_run)
+        model = _fit_noisy_or(evidence, terms, task_uses)
+        established = _established_terms(model, evidence.rows, chance_run)
+        model = _with_lone_uses(_with_companions(model, established), evidence.rows, chance_run)
         return _with_misspellings(model, examples.rows)
 
 
@@ -152,77 +160,178 @@ def _hits(examples: DataFrame, max_edits: Mapping[str, int]) -> DataFrame:
     return with_hits.select("*", explained).select("*", F.inline("hits")).drop("hits")
 
 
-def _uses(examples: DataFrame, terms: list[str]) -> list[_Use]:
-    grouped = _hits(examples, dict.fromkeys(terms, 0)).groupBy(*_Use._fields[:-2])
-    return sorted(_Use(*row) for row in grouped.agg(F.min("start"), F.max("start")).collect())
+def _evidence(examples: DataFrame, terms: list[str]) -> Measured:
+    """Store each example's ``uses``. Near copies with the same label and uses become one row."""
+
+    @per_batch(f"array<{_USE_TYPE}>")
+    def uses_of(texts: pa.Array) -> Iterator[list[tuple]]:
+        for hits in find_hits(texts, dict.fromkeys(terms, 0)):
+            counts = Counter((hit.term, hit.word, hit.context) for hit in hits)
+            yield sorted((*use, count > 1) for use, count in counts.items())
+
+    group = F.coalesce("original", "example").alias("group")
+    folded = (
+        examples.select("example", group, "toxic", uses_of("text").alias("uses"))
+        .groupBy("group", "toxic", "uses")
+        .agg(F.min("example").alias("example"))
+    )
+    size = F.size("uses")
+    return store(
+        folded.drop("group"),
+        uses=F.sum(size),
+        without_hits=F.count_if(size == 0),
+        missed=F.count_if(F.col("toxic") & (size == 0)),
+    )
+
+
+def _has_one_word() -> Column:
+    return F.size(F.array_distinct("uses.word")) == 1
+
 
+def _has_one_hit() -> Column:
+    one_context = F.size(F.array_distinct("uses.context")) == 1
+    return _has_one_word() & one_context & ~F.array_contains("uses.repeated", True)
 
-def _with_one_hit(uses: list[_Use]) -> set[int]:
-    places = defaultdict(set)
-    for use in uses:
-        places[use.example].update((use.first, use.last))
-    return {example for example, found in places.items() if len(found) == 1}
 
+def _uses_where(is_wanted: Callable[[Column], Column]) -> Column:
+    return F.filter("uses", lambda use: is_wanted(use["term"]))
 
-def _with_one_word(uses: list[_Use]) -> set[int]:
-    words = Counter(example for example, _ in {(use.example, use.word) for use in uses})
-    return {example for example, count in words.items() if count == 1}
 
+def _each_use(evidence: DataFrame, **of_example: Column) -> DataFrame:
+    """Give every use a row, with further columns that are computed once for its example."""
+    for name, value in of_example.items():
+        evidence = evidence.withColumn(name, evaluated_once(value))
+    return evidence.select("example", "toxic", *of_example, F.inline("uses"))
 
-def _fit_noisy_or(uses: list[_Use], examples: int, toxic_examples: int) -> ToxicityModel:
+
+def _exposure(model: ToxicityModel, counts: Column) -> Column:
+    """Count some uses, each by the weight of its context."""
+    return sum(
+        F.count_if(counts & (F.col("context") == context)) * weight
+        for context, weight in enumerate(model.context_weights)
+    )
+
+
+def _fit_noisy_or(evidence: Measured, terms: list[str], task_uses: int) -> ToxicityModel:
     """Share the blame for each toxic example among its terms, by expectation maximisation.
 
     A term loses its strength where others explain its examples better. That removes, for
     instance, the rare words of a toxic text that has many near copies. A term gets a second
     chance among other hits, so that an ambiguous one is not lost for its innocent lone uses.
     """
-    missed = toxic_examples - len({use.example for use in uses if use.toxic})
-    without_hits = examples - len({use.example for use in uses})
-    base_rate = min((missed + 0.5) / (without_hits + 1), _MAX_BASE_RATE)
-    lone = _with_one_hit(uses)
-    chances = uses + [use for use in uses if use.example not in lone]
-    _, example = np.unique([use.example for use in chances], return_inverse=True)
-    terms, term = np.unique([use.term for use in chances], return_inverse=True)
-    cause = 2 * term + (np.arange(len(chances)) >= len(uses))
-    is_toxic = np.array([use.toxic for use in chances], bool)
-    context = np.array([use.context for use in chances], int)
-
-    strength = np.full(2 * len(terms), 0.5)
+    totals = evidence.totals
+    base_rate = min((totals["missed"] + 0.5) / (totals["without_hits"] + 1), _MAX_BASE_RATE)
+    if not totals["uses"]:
+        return ToxicityModel({}, base_rate=base_rate)
+    lone = _has_one_hit().alias("lone")
+    rows = evidence.rows.where("size(uses) > 0").select("toxic", lone, "uses.term", "uses.context")
+    tasks = math.ceil(totals["uses"] / task_uses)
+    if tasks == 1:
+        strength, weights = _fit_in_one_task(rows, terms, base_rate)
+    else:
+        strength, weights = _fit_in_many_tasks(rows.repartition(tasks), terms, base_rate)
+    combined = zip(terms, (1 - (1 - strength[::2]) * (1 - strength[1::2])).tolist())
+    strengths = {term: (value,) for term, value in combined if value >= _MIN_STRENGTH}
+    return ToxicityModel(strengths, context_weights=tuple(weights.tolist()), base_rate=base_rate)
+
+
+def _fit_in_one_task(
+    rows: DataFrame, terms: list[str], base_rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take all steps of a small fit on one executor, which saves starting a job for each."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances = _chances(pa.concat_batches(list(batches)), terms)
+        fitted = _maximise(partial(_sums_by_term, chances, base_rate), len(terms), _FIT_ROUNDS)
+        yield pa.record_batch([pa.array([values]) for values in fitted], ["strength", "weights"])
+
+    schema = "strength array<double>, weights array<double>"
+    (row,) = rows.coalesce(1).mapInArrow(fit, schema).collect()
+    return np.array(row.strength), np.array(row.weights)
+
+
+def _fit_in_many_tasks(
+    rows: DataFrame, terms: list[str], base_rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """In each step, let every task share out the blame of its examples, and add that up by term."""
+    stored = materialize(rows)
+    names = [f"sum_{n}" for n in range(4 * len(Context))]
+    schema = ", ".join(["term long", *(f"{name} double" for name in names)])
+
+    def sums(strength: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                part = _sums_by_term(_chances(batch, terms), base_rate, strength, weights)
+                used = np.flatnonzero(part.any(axis=1))
+                yield pa.record_batch([used, *part[used].T], ["term", *names])
+
+        total = np.zeros((len(terms), len(names)))
+        for row in stored.mapInArrow(in_task, schema).groupBy("term").sum(*names).collect():
+            total[row.term] = row[1:]
+        return total
+
+    return _maximise(sums, len(terms), _FIT_ROUNDS)
+
+
+def _chances(rows: pa.RecordBatch, terms: list[str]) -> _Chances:
+    example = pc.list_parent_indices(rows["term"]).to_numpy()
+    term = pc.index_in(rows["term"].flatten(), pa.array(terms)).to_numpy()
+    context = rows["context"].flatten().to_numpy()
+    toxic, lone = (np.array(rows[name]) for name in ("toxic", "lone"))
+    use = np.concatenate([np.arange(len(example)), np.flatnonzero(~lone[example])])
+    cause = 2 * term[use] + (np.arange(len(use)) >= len(example))
+    return _Chances(example[use], toxic[example[use]], cause, context[use])
+
+
+def _sums_by_term(
+    chances: _Chances, base_rate: float, strength: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Give each term a row with the blame and the number of its chances, by cause and context."""
+    example, is_toxic, cause, context = chances
+    chance = strength[cause] * weights[context]
+    score = 1 - (1 - base_rate) * np.exp(np.bincount(example, np.log1p(-chance)))
+    blame = _TRUST_IN_LABELS * is_toxic * chance / score[example]
+    blame = np.rint(blame / _BLAME_STEP) * _BLAME_STEP
+    cell, cells = cause * len(Context) + context, len(strength) * len(Context)
+    sums = [np.bincount(cell, x, cells) for x in (blame, None)]
+    return np.stack(sums, axis=1).reshape(len(strength) // 2, -1)
+
+
+def _maximise(
+    sums_by_term: Callable[[np.ndarray, np.ndarray], np.ndarray], terms: int, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Find the strength of each cause and the weight of each context."""
+    strength = np.full(2 * terms, 0.5)
     weights = prior = np.array(CONTEXT_WEIGHTS)
-    for _ in range(_FIT_ROUNDS):
-        chance = strength[cause] * weights[context]
-        score = 1 - (1 - base_rate) * np.exp(np.bincount(example, np.log1p(-chance)))
-        blame = _TRUST_IN_LABELS * is_toxic * chance / score[example]
-        blamed, exposed = (np.bincount(cause, x, len(strength)) for x in (blame, weights[context]))
+    for _ in range(steps):
+        blame, chances = sums_by_term(strength, weights).reshape(-1, len(Context), 2).T
+        blamed, exposed = blame.sum(axis=0), (chances * weights[:, None]).sum(axis=0)
         strength = np.minimum(blamed / (exposed + 1), _TRUST_IN_LABELS)
-        blamed, exposed = (np.bincount(context, x, len(Context)) for x in (blame, strength[cause]))
+        blamed, exposed = blame.sum(axis=1), (chances * strength).sum(axis=1)
         weights = (blamed + _CONTEXT_PRIOR_EXAMPLES * prior) / (exposed + _CONTEXT_PRIOR_EXAMPLES)
         weights = np.where(prior < 1, np.minimum(weights, 1), 1)
-    combined = zip(terms.tolist(), (1 - (1 - strength[::2]) * (1 - strength[1::2])).tolist())
-    strengths = {term: (value,) for term, value in combined if value >= _MIN_STRENGTH}
-    return ToxicityModel(strengths, context_weights=tuple(weights.tolist()), base_rate=base_rate)
+    return strength, weights
 
 
 def _established_terms(
-    model: ToxicityModel, uses: list[_Use], chance_run: float
+    model: ToxicityModel, evidence: DataFrame, chance_run: float
 ) -> dict[str, float]:
     """Give the precision of each term that chance cannot explain.
 
     Toxic examples with the same hits of the model count once, so a much-copied text proves nothing.
     """
-    hits, companies, clean_uses = defaultdict(set), defaultdict(set), Counter()
-    for use in uses:
-        if use.term in model.strengths:
-            hits[use.example].add(use.word)
-    for use in uses:
-        if use.toxic:
-            companies[use.term].add(frozenset(hits[use.example]))
-        else:
-            clean_uses[use.term] += model.context_weights[use.context]
+    known = _uses_where(lambda term: term.isin(list(model.strengths)))
+    company = F.xxhash64(F.sort_array(F.array_distinct(known["word"])))
+    toxic = F.col("toxic")
+    counts = (
+        _each_use(evidence, company=company)
+        .groupBy("term")
+        .agg(F.count_distinct(F.when(toxic, F.col("company"))), _exposure(model, ~toxic))
+    )
     return {
-        term: len(seen) / (len(seen) + clean_uses[term] + 1)
-        for term, seen in companies.items()
-        if len(seen) > chance_run * (1 + clean_uses[term])
+        term: companies / (companies + clean_uses + 1)
+        for term, companies, clean_uses in sorted(counts.collect())
+        if companies > chance_run * (1 + clean_uses)
     }
 
 
@@ -244,50 +353,64 @@ def _with_companions(model: ToxicityModel, established: Mapping[str, float]) ->
     return replace(model, strengths={**model.strengths, **restored})
 
 
-def _with_lone_uses(model: ToxicityModel, uses: list[_Use], chance_run: float) -> ToxicityModel:
+def _with_lone_uses(model: ToxicityModel, evidence: DataFrame, chance_run: float) -> ToxicityModel:
     """Learn what a term means as a text's only hit, and as its only word if that is repeated.
 
     It starts out from what its relatives mean there. With few examples, a lone hit is doubted.
     """
-    usual = _shares_of_relatives(model, uses)
-    uses = [use for use in uses if use.term in model.strengths]
-    support = Counter(use.term for use in uses if use.toxic)
-    doubted = {t: min(usual[t], _DOUBTED_SHARE) for t in usual if support[t] <= chance_run}
-
-    def shares(examples: set[int], priors: Mapping[str, float]) -> dict[str, float]:
-        found, expected = Counter(), Counter()
-        for use in (use for use in uses if use.example in examples):
-            found[use.term] += use.toxic
-            expected[use.term] += model.strengths[use.term][0] * model.context_weights[use.context]
-        return {t: min(1.0, (found[t] + prior) / (expected[t] + 1)) for t, prior in priors.items()}
-
-    return replace(
-        model,
-        when_alone=shares(_with_one_hit(uses), usual | doubted),
-        when_repeated=shares(_with_one_word(uses), usual),
+    usual = _shares_of_relatives(model, evidence)
+    known = evidence.withColumn("uses", _uses_where(lambda term: term.isin(list(model.strengths))))
+    toxic = F.col("toxic")
+
+    def outcomes(case: str) -> Column:
+        return F.struct(F.count_if(toxic & F.col(case)), _exposure(model, F.col(case))).alias(case)
+
+    counts = (
+        _each_use(known, alone=_has_one_hit(), one_word=_has_one_word())
+        .groupBy("term")
+        .agg(F.count_if(toxic), outcomes("alone"), outcomes("one_word"))
     )
 
+    def share(term: str, prior: float, found: int, exposed: float) -> float:
+        return min(1.0, (found + prior) / (model.strengths[term][0] * exposed + 1))
+
+    when_alone, when_repeated = {}, {}
+    for term, support, alone, one_word in sorted(counts.collect()):
+        prior = usual[term] if support > chance_run else min(usual[term], _DOUBTED_SHARE)
+        when_alone[term] = share(term, prior, *alone)
+        when_repeated[term] = share(term, usual[term], *one_word)
+    return replace(model, when_alone=when_alone, when_repeated=when_repeated)
 
-def _shares_of_relatives(model: ToxicityModel, uses: list[_Use]) -> dict[str, float]:
+
+def _shares_of_relatives(model: ToxicityModel, evidence: DataFrame) -> dict[str, float]:
     """Tell how often an example is toxic if its only suspect word starts as a term does.
 
     The forms of an ambiguous word are each too rare to show that, but together they do. A term
     that has most of their toxic uses to itself is no such form, and keeps its strength.
     """
     family = slice(min(_STEM_LENGTHS))
-    families = {term[family] for term in model.strengths}
-    related = [use for use in uses if use.term[family] in families]
-    lone, toxic, seen = _with_one_word(related), Counter(), Counter()
-    for use in {use.example: use for use in related if use.example in lone}.values():
-        toxic[use.term[family]] += use.toxic
-        seen[use.term[family]] += 1 if use.toxic else model.context_weights[use.context]
-    toxic_words = defaultdict(set)
-    for use in (use for use in related if use.toxic):
-        toxic_words[use.term].add((use.example, use.word))
-        toxic_words[use.term[family] + ANY_ENDING].add((use.example, use.word))
+    families = sorted({term[family] for term in model.strengths})
+    relatives = _uses_where(lambda term: term.substr(1, family.stop).isin(families))
+    related = evidence.withColumn("uses", relatives)
+    start = F.substring("term", 1, family.stop)
+    lone = related.where(_has_one_word()).withColumn("uses", F.array(F.array_max("uses")))
+    outcomes = F.count_if("toxic"), _exposure(model, ~F.col("toxic"))
+    toxic, seen = Counter(), Counter()
+    for name, found, clean in _each_use(lone).groupBy(start).agg(*outcomes).collect():
+        toxic[name], seen[name] = found, found + clean
+    term_and_family = F.explode(F.array("term", F.concat(start, F.lit(ANY_ENDING))))
+    toxic_words = Counter(
+        dict(
+            _each_use(related.where("toxic"))
+            .select("example", "word", term_and_family.alias("name"))
+            .groupBy("name")
+            .agg(F.count_distinct("example", "word"))
+            .collect()
+        )
+    )
 
     def share(term: str) -> float:
-        own = len(toxic_words[term]) / len(toxic_words[term[family] + ANY_ENDING])
+        own = toxic_words[term] / toxic_words[term[family] + ANY_ENDING]
         return own + (1 - own) * (toxic[term[family]] + 1) / (seen[term[family]] + 1)
 
     return {term: share(term) for term in model.strengths}

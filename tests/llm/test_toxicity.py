@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linemill.llm import queries
+from linemill.llm import queries, toxicity_training
 from linemill.llm.fuzzy_lexicon import FuzzyLexicon
 from linemill.llm.term_hits import Context, find_hits
 from linemill.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
@@ -120,10 +120,10 @@ def test_training_finds_the_terms_and_not_the_words_of_a_copied_text(spark):
     assert predicted == [(0, 1), (1, 1), (2, 0), (3, 0)]
 
 
-def trained_on(spark, toxic, clean):
+def trained_on(spark, toxic, clean, **options):
     labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
     labelled = spark.createDataFrame(labels, ["doc_id", "toxic"])
-    return train_toxicity(documents(spark, toxic + clean), labelled)
+    return train_toxicity(documents(spark, toxic + clean), labelled, **options)
 
 
 def chatter(count, seed, added=""):
@@ -147,6 +147,27 @@ def test_a_term_is_tried_however_many_others_have_more_evidence(spark):
     assert set(trained_on(spark, toxic, chatter(100, 7)).strengths) == {"loser", "worthless"}
 
 
+def test_only_sums_are_gathered_and_many_tasks_fit_as_one_does(spark, monkeypatch):
+    frame = type(spark.range(0))
+    collect, gathered = frame.collect, []
+
+    def counting(rows):
+        found = collect(rows)
+        gathered.append(len(found))
+        return found
+
+    monkeypatch.setattr(frame, "collect", counting)
+    # The two fits agree after every step, so a few steps show it.
+    monkeypatch.setattr(toxicity_training, "_FIT_ROUNDS", 5)
+    toxic = chatter(60, 4, "loser") + chatter(60, 5, "worthless loser")
+    clean = chatter(200, 6) + chatter(10, 7, 'he wrote "loser"')
+    model = trained_on(spark, toxic, clean)
+    assert set(model.strengths) == {"loser", "worthless"}
+    assert max(gathered) <= 4
+    assert trained_on(spark, toxic, clean, task_uses=50) == model
+    assert max(gathered) <= 4
+
+
 def test_one_ambiguous_word_rejects_no_text_however_often_it_recurs(spark):
     draw, common = random.Random(1), corpus.words(300, 1)
     forms = [f"grumbl{ending}" for ending in ("ak", "eth", "o", "ix", "ur")]
