@@ -36,12 +36,24 @@ class Syncmers:
         if not 0 < self.s <= self.k - 2:
             raise ValueError("s must be from 1 to k - 2")
 
+    @property
+    def sure_run(self) -> int:
+        """How many symbols in a row always hold an anchor."""
+        return 2 * self.k - self.s - 1
+
     def anchors(self, text: Column) -> Column:
         """List the ``position``, in symbols from 0, and the ``hash`` of each anchor of a text.
 
         A text that is too short to have any is one anchor as a whole, even if it is empty.
         """
-        symbols = F.regexp_extract_all(text, F.lit(self.symbol), 0)
+        return self.anchors_in(self.symbols(text))
+
+    def symbols(self, text: Column) -> Column:
+        """Split a text into its symbols."""
+        return F.regexp_extract_all(text, F.lit(self.symbol), 0)
+
+    def anchors_in(self, symbols: Column) -> Column:
+        """List the anchors of a text that is already split."""
         return let(F.transform(symbols, lambda symbol: F.xxhash64(symbol)), self._anchors_or_whole)
 
     def _anchors_or_whole(self, symbols: Column) -> Column:
@@ -65,6 +77,10 @@ class Syncmers:
         return F.transform(F.filter(_starts(inner, last + 1), is_closed), anchor)
 
 
+# Any five characters in a row hold one of these anchors.
+_SPELLED = Syncmers(4, 2, CHARACTERS)
+
+
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     """Give every row its ``doc_id`` and its ``anchors``. Nothing is shuffled.
 
@@ -81,16 +97,37 @@ def compare_texts(
     Every one of them gets a ``<name>_digest`` of its anchors, and each of the others a
     ``<name>_likeness``: the share of the two texts' distinct anchors that both have. These replace
     any columns of the same names. Two empty or null texts have a likeness of 1.
+
+    A text is short if a third of it need not hold an anchor, by default under 27 words. Its
+    digest, and its likeness with any other text, come from runs of four characters instead.
     """
+
+    def is_short(symbols: Column) -> Column:
+        return F.size(symbols) < 3 * syncmers.sure_run
+
+    def by_symbols(symbols: Column) -> Column:
+        return F.array_distinct(syncmers.anchors_in(symbols)["hash"])
+
+    def by_characters(symbols: Column) -> Column:
+        if syncmers.symbol != CHARACTERS:
+            symbols = F.split(F.array_join(symbols, " "), "")
+        return F.array_distinct(_SPELLED.anchors_in(symbols)["hash"])
+
     names = (text, *others)
-    anchors = (F.array_distinct(syncmers.anchors(text_of(name))["hash"]) for name in names)
-    hashed = rows.select(F.struct("*").alias("row"), F.array(*anchors).alias("hashes"))
-    row, own = F.col("row"), F.col("hashes")[0]
+    split = F.array(*(syncmers.symbols(text_of(name)) for name in names))
+    hashed = rows.select(F.struct("*").alias("row"), split.alias("texts")).select(
+        "row",
+        F.transform("texts", is_short).alias("short"),
+        F.transform("texts", by_symbols).alias("coarse"),
+        F.when(F.exists("texts", is_short), F.transform("texts", by_characters)).alias("fine"),
+    )
+    row, short, coarse, fine = map(F.col, hashed.columns)
     for number, name in enumerate(names):
-        hashes = F.col("hashes")[number]
+        hashes = F.when(short[number], fine[number]).otherwise(coarse[number])
         row = row.withField(f"{name}_digest", _digest(hashes))
         if name != text:
-            row = row.withField(f"{name}_likeness", _likeness(own, hashes))
+            scale = F.when(short[0] | short[number], fine).otherwise(coarse)
+            row = row.withField(f"{name}_likeness", _likeness(scale[0], scale[number]))
     return hashed.select(row.alias("row")).select("row.*")
 
 

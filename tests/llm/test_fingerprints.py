@@ -87,5 +87,21 @@ def test_likeness_and_digests_of_odd_texts(spark):
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
+def test_short_texts_that_share_a_half_are_more_alike_than_unrelated_ones(spark):
+    halves = [prose(2 + n % 7, n) for n in range(70)] + ["horse", "é🙂é🙂x"]
+    texts = [
+        (f"{half} {prose(3, 100 + n)}", f"{half} {prose(3, 200 + n)}", prose(6, 300 + n))
+        for n, half in enumerate(halves)
+    ]
+    texts.append((prose(4, 1), prose(40, 1), prose(40, 2)))
+    compared = compare_texts(spark.createDataFrame(texts, ["x", "y", "z"]), "x", "y", "z")
+    assert all(row.y_likeness > row.z_likeness for row in compared.collect())
+
+
+def test_one_more_word_leaves_texts_of_any_length_alike(spark):
+    rows = spark.createDataFrame([(prose(n, 1), prose(n + 1, 1)) for n in range(5, 40)], ["x", "y"])
+    assert all(row.y_likeness > 0.6 for row in compare_texts(rows, "x", "y").collect())
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert anchors_of(spark, []) == []
