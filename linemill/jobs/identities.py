@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from linemill.functions.text import normalize_token
 from linemill.graphs.components import connected_members
 from linemill.layouts.football import player_fields, with_player_types
-from linemill.operators.lookup import lookup_join, store
+from linemill.operators.lookup import HotKeys, lookup_join, store
 from linemill.storage.scratch import materialize, scratch_scope
 from linemill.storage.versioned import VersionedTable
 
-_DESCRIPTION = ["player_name", "field_position", "age", "country"]
+_DESCRIPTION = ["player_name", "field_position", "age", "nationality"]
+
+# Only descriptions that agree in these can be linked.
+_PEERS = ["player_name", "field_position", "span"]
 
 
 def identify_players(lines: DataFrame, table: str) -> None:
@@ -24,18 +27,22 @@ def identify_players(lines: DataFrame, table: str) -> None:
         fields = with_player_types(player_fields(lines, *_DESCRIPTION[:3]), "age")
         listings = materialize(
             fields.where("player_name <> '' AND age IS NOT NULL AND nationality IS NOT NULL")
-            .withColumn("country", normalize_token(F.col("nationality")))
-            .select("line_id", "delivered_on", "nationality", *_DESCRIPTION)
+            .select("line_id", "delivered_on", *_DESCRIPTION)
         )
         oldest = F.min(F.struct("delivered_on", "line_id")).alias("oldest")
-        described = materialize(listings.groupBy(*_DESCRIPTION).agg(oldest))
-        players = connected_members(_cliques(described), "oldest", "clique")
-        player_id = F.col("component.line_id").alias("player_id")
-        ids = store(described.join(players, "oldest").select(*_DESCRIPTION, player_id))
-        placed = materialize(lookup_join(listings, ids, _DESCRIPTION).drop(*_DESCRIPTION))
+        described = materialize(
+            listings.groupBy(*_DESCRIPTION).agg(oldest, F.count("*").alias("lines"))
+        )
+        linked = connected_members(_cliques(described), "oldest", "clique")
+        player_id = F.coalesce("component", "oldest")["line_id"].alias("player_id")
+        placed = materialize(
+            described.join(linked, "oldest", "left").select(*_DESCRIPTION, "lines", player_id)
+        )
         usual = store(_usual_spellings(placed))
-        named = lookup_join(placed.drop("nationality"), usual, "player_id")
-        mapping = named.select("line_id", "player_id", "nationality")
+        ids = store(lookup_join(placed.drop("lines"), usual, "player_id"))
+        frequent = HotKeys(described.select(*_DESCRIPTION, "lines"))
+        named = lookup_join(listings, ids, _DESCRIPTION, hot=frequent)
+        mapping = named.select("line_id", "player_id", F.col("usual").alias("nationality"))
         VersionedTable(lines.sparkSession, table).replace(mapping)
 
 
@@ -49,15 +56,28 @@ def _cliques(described: DataFrame) -> DataFrame:
 
     Two texts are within one edit exactly if they have the same head and tail around a gap of at
     most one character. Two ages are within one exactly if they lie in one span of two years.
+
+    Every gap takes a row, so gaps are tried only among peers whose countries differ. Peers of one
+    country are a group as they are, and a description without peers is in no group.
     """
     gap, country = F.col("gap"), F.col("country")
+    spans = described.withColumn("country", normalize_token(F.col("nationality"))).withColumn(
+        "span", F.expr("explode(array(bigint(age), bigint(age) + 1))")
+    )
+    shared = store(
+        spans.groupBy(*_PEERS)
+        .agg(F.count("*").alias("peers"), (F.min(country) != F.max(country)).alias("differ"))
+        .where("peers > 1")
+    )
+    crowded = HotKeys(shared.rows.select(*_PEERS, "peers"))
+    last_gap = F.when(F.col("differ"), 2 * F.length(country)).otherwise(0)
     variants = (
-        described.withColumn("gap", F.explode(F.sequence(F.lit(0), 2 * F.length(country))))
+        lookup_join(spans, shared, _PEERS, hot=crowded)
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
         .withColumn("head", F.left(country, _halved(gap)))
         .withColumn("tail", F.substr(country, _halved(gap + 1) + 1))
-        .withColumn("span", F.expr("explode(array(bigint(age), bigint(age) + 1))"))
     )
-    clique = F.concat_ws(",", "player_name", "field_position", "span", "head", "tail")
+    clique = F.concat_ws(",", *_PEERS, "head", "tail")
     return variants.select("oldest", F.unhex(F.md5(clique)).alias("clique"))
 
 
@@ -66,6 +86,6 @@ def _halved(number: Column) -> Column:
 
 
 def _usual_spellings(placed: DataFrame) -> DataFrame:
-    counts = placed.groupBy("player_id", "nationality").count()
-    usual = F.min(F.struct(-F.col("count"), "nationality"))["nationality"]
-    return counts.groupBy("player_id").agg(usual.alias("nationality"))
+    counts = placed.groupBy("player_id", "nationality").agg(F.sum("lines").alias("lines"))
+    usual = F.min(F.struct(-F.col("lines"), "nationality"))["nationality"]
+    return counts.groupBy("player_id").agg(usual.alias("usual"))

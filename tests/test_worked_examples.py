@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from linemill.jobs import upkeep
+from linemill.jobs import identities, upkeep
 from linemill.plans import accounts, filters, history, loads, quality, warehouse
 from linemill.storage.versioned import VersionedTable
 from tests.support import (
@@ -113,6 +113,31 @@ def test_a_player_is_followed_through_birthdays_and_misspellings(run):
     ]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_misspellings_are_sought_only_where_countries_differ(spark, run, monkeypatch):
+    connect, memberships = identities.connected_members, []
+
+    def spying(cliques, *columns):
+        if cliques.sparkSession is spark:
+            memberships.extend(row.oldest.line_id for row in cliques.collect())
+        return connect(cliques, *columns)
+
+    monkeypatch.setattr(identities, "connected_members", spying)
+    listed = [("Alone", "Argentina", 20), ("Ages", "Argentina", 20), ("Ages", "argentina", 21)]
+    listed += [("Ages", "argentina", 21), ("Ages", "Argentine", 23)]
+    listed += [("Typo", "", 20), ("Typo", "É", 21), ("Typo", "Chile", 21)]
+    lines = [player(country, player_name=name, age=age) for name, country, age in listed]
+    assert run(loads.player_identity_job, player_lines=lines) == [
+        (1, 1, "Argentina"),
+        *((line_id, 4, "argentina") for line_id in (4, 7, 10)),
+        (13, 13, "Argentine"),
+        (16, 16, ""),
+        (19, 16, ""),
+        (22, 22, "Chile"),
+    ]
+    assert sorted(line_id for line_id in memberships if line_id < 16) == [4, 7]
+
+
 def test_a_table_and_a_file_job_count_the_same_files(run):
     lines = [(FEB, player("Peru")), (FEB, ""), (SEP, player("Peru")), (SEP, player("\\N"))]
     assert run(warehouse.plain_text_table_job, player_lines=[*lines, (SEP, player(""))]) == [
