@@ -40,7 +40,7 @@ def pagerank(
     ranks = numbered.rows.select("id", "slices", F.lit(1 / numbered.count).alias("rank")).union(
         _pool(numbered).withColumn("rank", F.lit(pool_start))
     )
-    fixed, stored = FixedFacts(flows.rows, ["id", "slice"], NO_HOT_KEYS), weighted
+    fixed, stored = FixedFacts(flows.rows, ["id", "slice"], NO_HOT_KEYS, iterations), weighted
     for iteration in range(1, iterations + 1):
         ranks = _iterate(ranks, fixed, max_slices, damping)
         if iteration % _ITERATIONS_PER_WRITE == 0:

@@ -5,7 +5,7 @@ by a shuffle in which the hot keys are spread over many tasks.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any
 
@@ -179,14 +179,21 @@ class FixedFacts:
 
     They never move for a join. For dimensions that are too large to broadcast they are stored
     once, in buckets of their salted keys. Keys must have the same types on both sides.
+
+    Every broadcast passes through the driver, so all joins share one broadcast limit. A caller
+    that knows their number passes it as ``joins``; the limit is then used only if it will last.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], hot: HotKeys):
-        self._rows, self._keys, self._hot = rows, list(keys), hot
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hot: HotKeys, joins: int = 1):
+        # Hot keys are found now, as a join may run in a scratch scope that ends before the next.
+        self._rows, self._keys, self._hot = rows, list(keys), hot or NO_HOT_KEYS
+        self._joins, self._broadcast_bytes = joins, 0
 
     def join(self, dimension: Measured) -> DataFrame:
         """Return the inner join with a dimension."""
-        if dimension.fits_broadcast:
+        in_all = max(self._broadcast_bytes + dimension.size, self._joins * dimension.size)
+        if replace(dimension, size=in_all).fits_broadcast:
+            self._broadcast_bytes += dimension.size
             return self._rows.join(F.broadcast(dimension.rows), self._keys)
         if not self._hot:
             return self._bucketed.join(dimension.rows.hint("shuffle_hash"), self._keys)

@@ -10,9 +10,10 @@ import pytest
 from linemill.graphs.communities import find_communities
 from linemill.graphs.components import connected_members
 from linemill.graphs.pagerank import pagerank
+from linemill.operators.lookup import BROADCAST_LIMIT_SETTING
 from linemill.plans import network
 from linemill.plans.common_sql import COMMENTS
-from tests.support import frame, rows_of, run_sql
+from tests.support import frame, plan_of, rows_of, run_sql, settings
 
 
 def memberships(spark, pairs):
@@ -45,6 +46,16 @@ def test_ranks_are_those_of_the_plain_iteration(spark, links):
     assert dict(ranked.collect()) == pytest.approx(ranks)
 
 
+def test_ranks_are_not_broadcast_if_all_iterations_together_exceed_the_limit(spark):
+    nodes = spark.range(100).toDF("node")
+    ring = nodes.selectExpr("node AS source", "(node + 1) % 100 AS target")
+    room_for_one = {BROADCAST_LIMIT_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, room_for_one):
+        ranked = pagerank(ring, nodes, iterations=3)
+        assert "Broadcast" not in plan_of(ranked)
+    assert dict(ranked.collect()) == pytest.approx(dict.fromkeys(range(100), 0.01))
+
+
 def test_planted_circles_are_found_despite_a_bot_and_a_crowded_post(spark):
     draw, users = random.Random(4), range(240)
     pairs = [(user, user // 40 * 100 + draw.randrange(30)) for user in users for _ in range(6)]

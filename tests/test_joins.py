@@ -23,6 +23,7 @@ from linemill.operators.lookup import (
     measure,
     store,
 )
+from linemill.storage.scratch import scratch_scope
 from tests.support import frame, plan_of, rows_of, settings
 
 
@@ -170,3 +171,20 @@ def test_fixed_facts_keep_a_hot_key_split(spark):
     joined = fixed.join(measure(spark.range(3_000)))
     assert rows_of(joined) == rows_of(skewed)
     assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 3_000 / 5
+
+
+def test_the_joins_of_fixed_facts_share_one_broadcast_limit(spark):
+    fixed, labels = FixedFacts(spark.range(20), ["id"], HotKeys()), measure(spark.range(10))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(2 * labels.size)}):
+        rounds = [fixed.join(labels) for _ in range(3)]
+    assert ["Broadcast" in plan_of(joined) for joined in rounds] == [True, True, False]
+    assert all(rows_of(joined) == rows_of(labels.rows) for joined in rounds)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_fixed_facts_outlive_the_scratch_scope_of_their_first_join(spark):
+    skewed = spark.range(30).select(F.expr("if(id % 3 = 0, 7, id)").alias("id"))
+    fixed = FixedFacts(skewed, ["id"], HotKeys(skewed.groupBy("id").count()))
+    for _ in range(2):
+        with scratch_scope(spark):
+            assert rows_of(fixed.join(measure(spark.range(30)))) == rows_of(skewed)
