@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from linemill.functions.times import DAY_MS, period_number
 from linemill.layouts.forum import account_listings, comment_records, reputable_users, timed_records
 from linemill.operators.bloom import load_bloom, probe_bloom, save_bloom, train_bloom
-from linemill.operators.lookup import NO_HOT_KEYS, Measured, lookup_join, measure, store
+from linemill.operators.lookup import NO_HOT_KEYS, HotKeys, Measured, lookup_join, measure, store
 from linemill.operators.records import union_inputs
 from linemill.storage.versioned import VersionedTable
 from linemill.streaming.batches import append_batch, for_each_batch
@@ -32,19 +32,23 @@ def keep_distinct_comments(lines: DataFrame, folder: str) -> DataStreamWriter:
     Texts are compared by SHA-256, so no stored text is read. A copy was created in the same week as
     its original, so a batch is compared only with the stored digests of the weeks that it touches.
     Those stay where they are if the batch's own digests can be broadcast.
+
+    Copies are found from the digests alone. The texts are then read from the batch again, and go
+    to the folders of their weeks without a stop in scratch space.
     """
     path = f"{folder}/comments"
     week = F.coalesce(_week("created_at"), F.lit(_NO_WEEK))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         digested = batch.select("line", F.unhex(F.sha2("line", 256)).alias("digest"))
-        records = comment_records(digested.dropDuplicates(["digest"]), "comment_id")
-        arrived = store(records.withColumn("week", week), weeks=F.collect_set("week"))
-        fresh, table = arrived.rows, VersionedTable(batch.sparkSession, path)
+        counts = comment_records(digested).groupBy("digest", week.alias("week")).count()
+        arrived = store(counts, weeks=F.collect_set("week"))
+        fresh, table = _without_copies(digested, arrived), VersionedTable(batch.sparkSession, path)
         if table.exists:
             repeats = store(stored_digests(table, arrived))
             fresh = lookup_join(fresh, repeats, "digest", "left_anti", NO_HOT_KEYS)
-        append_batch(fresh.hint("rebalance", "week"), path, batch_id, ["week"])
+        records = comment_records(fresh, "comment_id").withColumn("week", week)
+        append_batch(records.hint("rebalance", "week"), path, batch_id, ["week"])
 
     return for_each_batch(lines, folder, process)
 
@@ -117,6 +121,16 @@ def read_first_week_comments(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(spark, f"{folder}/matches").read()
 
 
+def _without_copies(digested: DataFrame, arrived: Measured) -> DataFrame:
+    """Keep one line per record. Only those whose digest has a ``count`` above one are grouped."""
+    copied = store(arrived.rows.where("count > 1").select("digest", "count"))
+    if not copied.count:
+        return digested
+    digests, hot = copied.select("digest"), HotKeys(copied.rows)
+    copies = lookup_join(digested, digests, "digest", "left_semi", hot)
+    return lookup_join(digested, digests, "digest", "left_anti", hot).unionByName(copies.distinct())
+
+
 def _week(time: str) -> Column:
     return period_number(F.col(time), WEEK_MS)
 

@@ -173,6 +173,25 @@ def test_a_batch_looks_for_its_digests_only_in_the_folders_of_its_weeks(spark, t
     assert "Exchange hashpartitioning" not in plan
 
 
+@pytest.mark.usefixtures("any_size")
+def test_copies_are_dropped_without_storing_texts_in_scratch_space(spark, tmp_path, monkeypatch):
+    folder, scratch_columns = str(tmp_path / "stream"), set()
+
+    def spying(rows, **totals):
+        scratch_columns.update(rows.columns)
+        return store(rows, **totals)
+
+    monkeypatch.setattr(comments, "store", spying)
+    often, once, untimed, later = comment(1), comment(2), comment(3, "no time"), comment(4)
+    deliveries = [[often] * 12 + [once, "", ""], [often, often, once, untimed, untimed, later]]
+    for number, lines in enumerate(deliveries):
+        write_file(tmp_path / "inbox" / f"{number}.txt", lines)
+        drain(comments.keep_distinct_comments(watch_text_files(spark, f"{tmp_path}/inbox"), folder))
+    stored = comments.read_distinct_comments(spark, folder).select("user_id", "line")
+    assert rows_of(stored) == [("1", often), ("2", once), ("3", untimed), ("4", later)]
+    assert "digest" in scratch_columns and "line" not in scratch_columns
+
+
 class Inbox:
     """A watched folder into which a test delivers rows of a line table."""
 
