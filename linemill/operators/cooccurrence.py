token_pair_counts: count pairs by token hashes instead of texts

Symptom: Counting the pairs in 14 MB of keyword lines shuffled 159 MB.
Evidence: 117 MB of that were 4.3 million partial pair counts, each with the full text of both tokens.
Fix: Group pairs by 64-bit token hashes and take the texts from the joins that already add the token counts; the vocabulary is searched for collisions first, and with one the texts stay the keys, so counts are exact.
Effect: at 1 GB of input CPU 568 -> 496 s, shuffle 1.42 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.38 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2778 -> 2098 s, shuffle 7.31 -> 5.60 GB, spill 2.86 -> 2.15 GB, read 2.45 -> 2.49 GB, longest task 96 -> 70 s, peak JVM execution memory of a task 1309 -> 772 MB; with hot keys, at 1 GB of input CPU 577 -> 408 s, shuffle 1.42 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.38 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -4,8 +4,9 @@ from fractions import Fraction
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linemill.operators.lookup import HotKeys, Measured, lookup_join, store
 from linemill.storage.scratch import materialize
@@ -24,23 +25,24 @@ def repeated_pairs(rows: DataFrame, items: str, tile_items: int = TILE_ITEMS) ->
     expanded only once, and long ones only as far as :func:`_count_with_long_sets` must.
     """
     sets = _weighted_sets(rows, items)
-    members = sets.rows.selectExpr("explode(items) AS item", "weight", "size(items) AS size")
-    counts = members.groupBy("item").agg(F.sum("weight").alias("n"), F.sum("size").alias("pairs"))
-    repeated = store(counts.where(F.col("n") >= 2))
+    members = sets.rows.selectExpr("explode(items) AS name", "weight", "size(items) AS size")
+    counts = members.groupBy("name").agg(F.sum("weight").alias("n"), F.sum("size").alias("pairs"))
+    keyed, repeated = _with_short_keys(sets.rows, counts)
     popular = HotKeys(repeated.rows.select("item", "pairs"))
     is_long = F.size("items") > tile_items
-    short_tiles = sets.rows.where(~is_long).select(
+    short_tiles = keyed.where(~is_long).select(
         F.col("items").alias("left"), F.col("items").alias("right"), "weight"
     )
     if sets.totals["longest"] > tile_items:
-        long_sets = sets.rows.where(is_long)
+        long_sets = keyed.where(is_long)
         pairs = _count_with_long_sets(short_tiles, long_sets, repeated, popular, tile_items)
     else:
         pairs = _count_pairs(short_tiles).where(F.col("n") >= 2)
-        pairs = _describe_items(pairs, repeated.select("item", "n"), popular)
+        pairs = _describe_items(pairs, repeated.select("item", "name", "n"), popular)
     by_chance = F.col("n_a").cast("double") * F.col("n_b")
     lift = F.col("n").cast("double") * sets.totals["weight"] / by_chance
-    return pairs.select("item_a", "item_b", "n", lift.alias("lift"))
+    first, second = F.least("name_a", "name_b"), F.greatest("name_a", "name_b")
+    return pairs.select(first.alias("item_a"), second.alias("item_b"), "n", lift.alias("lift"))
 
 
 def frequent_sets(rows: DataFrame, items: str, min_rows: int, min_share: Fraction) -> DataFrame:
@@ -109,6 +111,27 @@ def _weighted_sets(rows: DataFrame, items: str) -> Measured:
     )
 
 
+def _with_short_keys(sets: DataFrame, counts: DataFrame) -> tuple[DataFrame, Measured]:
+    """Put keys in place of the sets' items, and store the repeated ``counts`` by key, as ``item``.
+
+    An item is shuffled once per partner, so a text's key is its 64-bit hash. Items are their own
+    keys if they are no plain texts, or if a repeated one shares its hash with any other.
+    """
+    is_repeated, own_key = F.col("n") >= 2, F.col("name").alias("item")
+    if counts.schema["name"].dataType != T.StringType():
+        return sets, store(counts.where(is_repeated).select("*", own_key))
+    collides = F.count("*").over(Window.partitionBy("item")) > 1
+    hashed = counts.withColumn("item", _hash(F.col("name"))).withColumn("collides", collides)
+    repeated = store(hashed.where(is_repeated), collisions=F.count_if("collides"))
+    if repeated.totals["collisions"]:
+        return sets, store(repeated.rows.select(*counts.columns, own_key))
+    return sets.withColumn("items", F.transform("items", _hash)), repeated
+
+
+def _hash(item: Column) -> Column:
+    return F.when(item.isNotNull(), F.xxhash64(item))
+
+
 def _item_counts(sets: DataFrame) -> DataFrame:
     members = sets.select(F.explode("items").alias("item"), "weight")
     return members.groupBy("item").agg(F.sum("weight").alias("n"))
@@ -157,7 +180,7 @@ def _count_with_long_sets(
     expanded = lookup_join(members.rows, held_back, ["item", "set"], "left_anti")
     pairs = _count_pairs(short_tiles.unionByName(_cut_into_tiles(expanded, tile_items)))
 
-    items = store(repeated.rows.select("item", "n").join(held_back.rows, "item", "left"))
+    items = store(repeated.rows.select("item", "name", "n").join(held_back.rows, "item", "left"))
     may_be_hidden = F.isnotnull("set_a") & F.isnotnull("set_b")
     pairs = _describe_items(pairs, items, popular)
     pairs = materialize(pairs.where(may_be_hidden | (F.col("n") >= 2)))

@@ -1,6 +1,7 @@
 """Row steps, aggregates, ordering and routing."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
@@ -11,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linemill.jobs.counts import INITIAL_RULES
+from linemill.operators import cooccurrence
 from linemill.operators.aggregates import min_max_count, sessionize, word_count
 from linemill.operators.cooccurrence import frequent_sets, repeated_pairs
 from linemill.operators.near_match import within_one_edit
@@ -23,7 +25,7 @@ from linemill.operators.records import (
     with_attribute_map,
 )
 from linemill.operators.routing import Routing, partition_by_rules
-from tests.support import frame, rows_of, settings
+from tests.support import frame, plan_of, rows_of, settings
 
 NOON = datetime(2023, 5, 1, 12)
 
@@ -158,6 +160,32 @@ def test_pair_counts_do_not_depend_on_how_long_rows_are_cut(spark, baskets, tile
     assert rows_of(pairs.drop("lift")) == sorted(expected)
 
 
+def test_pairs_of_texts_are_shuffled_as_numbers(spark, baskets):
+    plan = plan_of(repeated_pairs(frame(spark, items=baskets), "items"))
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert re.fullmatch(r"item_a#\d+L, item_b#\d+L", keys)
+
+
+@pytest.mark.parametrize("tile_items", [2, 100])
+@pytest.mark.parametrize("colliding", ["ab", "ax", "xy"])
+def test_items_with_one_hash_are_counted_apart(spark, monkeypatch, colliding, tile_items):
+    def weak_hash(item):
+        return F.when(item.isin(*colliding), 0).otherwise(F.xxhash64(item))
+
+    monkeypatch.setattr(cooccurrence, "_hash", weak_hash)
+    rows = frame(spark, items=[list(row) for row in ("abc", "abc", "cx", "cy")])
+    expected = [("a", "b", 2, 2.0), ("a", "c", 2, 1.0), ("b", "c", 2, 1.0)]
+    assert rows_of(repeated_pairs(rows, "items", tile_items)) == expected
+
+
+@pytest.mark.usefixtures("any_size")
+@pytest.mark.parametrize("tile_items", [2, 100])
+def test_null_items_and_empty_rows_are_in_no_pair(spark, tile_items):
+    items = [["é", None, "z"], ["z", "é", None], ["", "z", None], ["z", ""], [None], [], None]
+    pairs = repeated_pairs(frame(spark, items=items), "items", tile_items)
+    assert rows_of(pairs) == [("", "z", 2, 1.25), ("z", "é", 2, 1.25)]
+
+
 def test_one_giant_row_is_not_expanded_into_its_billion_pairs(spark):
     giant = list(range(50_000))
     rows = frame(spark, items=[giant, *([item] for item in giant), [3, 49_999]])
