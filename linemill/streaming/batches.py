@@ -40,6 +40,12 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def has_fixed_order(batch: DataFrame) -> bool:
+    """Tell whether Spark promises one row order for every pass: from files, not after a shuffle."""
+    level = batch._jdf.queryExecution().toRdd().outputDeterministicLevel()
+    return level.toString() == "DETERMINATE"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows for several uses. Lineage stays, so a lost part is computed again."""

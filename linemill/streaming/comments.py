@@ -16,7 +16,7 @@ from linemill.operators.bloom import load_bloom, probe_bloom, save_bloom, train_
 from linemill.operators.lookup import NO_HOT_KEYS, HotKeys, Measured, lookup_join, measure, store
 from linemill.operators.records import union_inputs
 from linemill.storage.versioned import VersionedTable
-from linemill.streaming.batches import append_batch, for_each_batch
+from linemill.streaming.batches import append_batch, for_each_batch, has_fixed_order
 
 WEEK_MS = 7 * DAY_MS
 
@@ -33,17 +33,26 @@ def keep_distinct_comments(lines: DataFrame, folder: str) -> DataStreamWriter:
     its original, so a batch is compared only with the stored digests of the weeks that it touches.
     Those stay where they are if the batch's own digests can be broadcast.
 
-    Copies are found from the digests alone. The texts are then read from the batch again, and go
-    to the folders of their weeks without a stop in scratch space.
+    Copies are found from the digests alone. The texts are then read from the batch once more, and
+    go to the folders of their weeks without a stop in scratch space.
     """
     path = f"{folder}/comments"
     week = F.coalesce(_week("created_at"), F.lit(_NO_WEEK))
+    is_copied, first_of_copies = F.col("count") > 1, F.when(F.count("*") > 1, F.min("place"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         digested = batch.select("line", F.unhex(F.sha2("line", 256)).alias("digest"))
-        counts = comment_records(digested).groupBy("digest", week.alias("week")).count()
-        arrived = store(counts, weeks=F.collect_set("week"))
-        fresh, table = _without_copies(digested, arrived), VersionedTable(batch.sparkSession, path)
+        placed = digested.withColumn("place", F.monotonically_increasing_id())
+        counts = (
+            comment_records(placed)
+            .groupBy("digest", week.alias("week"))
+            .agg(F.count("*").alias("count"), first_of_copies.alias("first"))
+        )
+        table = VersionedTable(batch.sparkSession, path)
+        # With no table to compare them with, the digests that occur once are of no further use.
+        needed = counts if table.exists else counts.where(is_copied)
+        arrived = store(needed, weeks=F.collect_set("week"), copied=F.count_if(is_copied))
+        fresh = _without_copies(placed, arrived)
         if table.exists:
             repeats = store(stored_digests(table, arrived))
             fresh = lookup_join(fresh, repeats, "digest", "left_anti", NO_HOT_KEYS)
@@ -121,14 +130,22 @@ def read_first_week_comments(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(spark, f"{folder}/matches").read()
 
 
-def _without_copies(digested: DataFrame, arrived: Measured) -> DataFrame:
-    """Keep one line per record. Only those whose digest has a ``count`` above one are grouped."""
-    copied = store(arrived.rows.where("count > 1").select("digest", "count"))
-    if not copied.count:
-        return digested
-    digests, hot = copied.select("digest"), HotKeys(copied.rows)
-    copies = lookup_join(digested, digests, "digest", "left_semi", hot)
-    return lookup_join(digested, digests, "digest", "left_anti", hot).unionByName(copies.distinct())
+def _without_copies(placed: DataFrame, arrived: Measured) -> DataFrame:
+    """Keep one line per record: of several copies, the one whose ``place`` is their ``first``.
+
+    Places mean nothing if the batch may come in another order now, so its copies are then grouped.
+    """
+    lines, count = placed.drop("place"), arrived.totals["copied"]
+    if not count:
+        return lines
+    copied = arrived.rows.where("count > 1")
+    firsts = Measured.bounded(copied.select("digest", "first"), count, _DIGEST_BYTES)
+    hot = HotKeys(copied.select("digest", "count"))
+    if has_fixed_order(placed):
+        marked = lookup_join(placed, firsts, "digest", "left", hot)
+        return marked.where("first IS NULL OR first = place").select(*lines.columns)
+    copies = lookup_join(lines, firsts, "digest", "left_semi", hot)
+    return lookup_join(lines, firsts, "digest", "left_anti", hot).unionByName(copies.distinct())
 
 
 def _week(time: str) -> Column:

@@ -1,5 +1,6 @@
 """Stored tables and streams end the same, however their input is split, repeated or interrupted."""
 
+import random
 import re
 from datetime import date, datetime
 from functools import partial
@@ -192,6 +193,38 @@ def test_copies_are_dropped_without_storing_texts_in_scratch_space(spark, tmp_pa
     assert "digest" in scratch_columns and "line" not in scratch_columns
 
 
+def test_a_batch_with_copies_in_several_files_is_read_only_twice(spark, tmp_path):
+    folder, records = str(tmp_path / "stream"), [comment(1), comment(2, "no time"), comment(3)]
+    for wave in (2, 3):
+        lines = [*records[:wave], "", records[0]]
+        for name, content in (("a", lines), ("b", lines[::-1])):
+            write_file(tmp_path / "inbox" / f"{wave}{name}.txt", content)
+        job = comments.keep_distinct_comments(watch_text_files(spark, f"{tmp_path}/inbox"), folder)
+        query = job.trigger(availableNow=True).start()
+        query.awaitTermination()
+        delivered = 2 * len(lines)
+        assert sum(batch.numInputRows for batch in query.recentProgress) == 2 * delivered
+    stored = comments.read_distinct_comments(spark, folder).select("line")
+    assert rows_of(stored) == sorted((line,) for line in records)
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_records_among_odd_lines_are_stored_once_in_any_order(spark, tmp_path, shuffled):
+    def in_new_order(batches):
+        for batch in batches:
+            yield batch.take(random.SystemRandom().sample(range(len(batch)), len(batch)))
+
+    folder, inbox = str(tmp_path / "stream"), Inbox(spark, tmp_path / "inbox", as_text=False)
+    records = [comment(user, Id=1) for user in range(30)]
+    inbox.deliver(line_table([*records, (LATER, None), "", comment(None)] * 2))
+    lines = inbox.stream
+    if shuffled:
+        lines = lines.repartition(2).mapInArrow(in_new_order, lines.schema)
+    drain(comments.keep_distinct_comments(lines, folder))
+    stored = comments.read_distinct_comments(spark, folder).select("line")
+    assert rows_of(stored) == sorted((line,) for line in records)
+
+
 class Inbox:
     """A watched folder into which a test delivers rows of a line table."""
 
