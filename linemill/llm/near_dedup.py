@@ -41,7 +41,11 @@ _NODE_LOAD = 500
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_load: int = 250_000
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_load: int = 250_000,
+    *,
+    is_sample: bool = False,
 ) -> DataFrame:
     """Give every row ``key, doc_id, n_shingles``, its ``component_id`` and whether it is ``kept``.
 
@@ -49,13 +53,17 @@ def find_near_duplicates(
     last, and a hash of the text settles a tie. Repeats of one document are marked alike. A text
     that is null or has no words is linked with nothing, and kept. ``block_load`` is about half
     the number of shingles in a tile, and does not change the result.
+
+    Neither does ``is_sample``. It promises a number of documents that does not grow with the
+    corpus, so that broadcasts may set aside those that share no bucket before they are shuffled.
     """
     prepare_workers(docs.sparkSession)
     with scratch_scope(docs.sparkSession) as keep:
         texts = docs.select(document_key(), text_of().alias("text"))
         sketched = materialize(_sketch(texts, similarity))
+        candidates = _sharing_a_bucket(sketched) if is_sample else sketched
         nodes = materialize(
-            sketched.where("size > 0")
+            candidates.where("size > 0")
             .groupBy("digest", "size")
             .agg(F.min("key"), F.first("buckets"), F.count("*"))
             .toDF("digest", "size", "key", "buckets", "copies")
@@ -79,6 +87,15 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("key", sketch("text").alias("sketch")).select("key", "sketch.*")
 
 
+def _sharing_a_bucket(sketched: DataFrame) -> DataFrame:
+    """Keep the rows that meet another in some bucket. The rest have no equal set and no link."""
+    banded = sketched.select("digest", F.explode("buckets").alias("bucket"))
+    shared = store(banded.groupBy("bucket").count().where("count > 1"))
+    crowded = HotKeys(shared.rows)
+    members = lookup_join(banded, shared.select("bucket"), "bucket", "left_semi", crowded)
+    return lookup_join(sketched, store(members.select("digest").distinct()), "digest", "left_semi")
+
+
 def _connect(
     nodes: DataFrame, all_texts: DataFrame, similarity: Similarity, block_load: int
 ) -> Measured:

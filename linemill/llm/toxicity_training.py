@@ -102,17 +102,32 @@ def train_toxicity(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Give one example per id and per text. Only the rows that share either are shuffled."""
     is_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
     labelled = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
     chosen = bounded_sample(labelled, "doc_id", max_examples)
     found = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
-    one_per_id = found.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return one_per_id.groupBy("text").agg(is_toxic).withColumn("example", F.xxhash64("text"))
+    hashed = materialize(found.withColumn("example", F.xxhash64("text")))
+    # These ids are among the chosen ones, so they are few for a corpus of any size.
+    unique = F.broadcast(materialize(_unique_documents(hashed)))
+    repeats = hashed.join(unique, "doc_id", "left_anti")
+    one_per_id = repeats.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    merged = one_per_id.groupBy("text").agg(is_toxic).withColumn("example", F.xxhash64("text"))
+    return merged.unionByName(hashed.join(unique, "doc_id", "left_semi").drop("doc_id"))
+
+
+def _unique_documents(hashed: DataFrame) -> DataFrame:
+    """List the ``doc_id`` of each row that shares neither that nor its ``example`` with another."""
+    rows = F.count("*").alias("rows")
+    by_id = hashed.groupBy("doc_id").agg(rows).where("rows = 1")
+    by_text = hashed.groupBy("example").agg(F.min("doc_id").alias("doc_id"), rows).where("rows = 1")
+    return by_text.join(F.broadcast(by_id), "doc_id", "left_semi").select("doc_id")
 
 
 def _near_copies(examples: DataFrame) -> DataFrame:
     """List each ``example`` that has near copies, with the ``original`` that names its group."""
-    marks = find_near_duplicates(examples.select(F.col("example").alias("doc_id"), "text"))
+    sample = examples.select(F.col("example").alias("doc_id"), "text")
+    marks = find_near_duplicates(sample, is_sample=True)
     both = F.explode(F.array("doc_id", "component_id"))
     members = marks.where("NOT kept").select(both, "component_id").distinct()
     return members.toDF("example", "original")

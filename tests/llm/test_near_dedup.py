@@ -10,7 +10,7 @@ import pytest
 from linemill.llm import near_dedup, queries, queries_sql
 from linemill.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from linemill.llm.similarity_sketch import Similarity, sketch
-from linemill.operators.lookup import store
+from linemill.operators.lookup import salted_join, store
 from tests.llm import corpus
 from tests.llm.corpus import SAMPLE_DIR, documents, prose, sample_sql, words
 from tests.support import assert_same_table, rows_of
@@ -84,6 +84,26 @@ def test_hard_texts_are_grouped_as_by_comparing_all_pairs(spark):
     assert rows_of(find_near_duplicates(documents(spark, texts)).drop("key")) == brute_force(texts)
 
 
+def test_a_sample_is_grouped_as_by_comparing_all_pairs(spark):
+    texts = hard_texts()
+    marks = find_near_duplicates(documents(spark, texts), is_sample=True)
+    assert rows_of(marks.drop("key")) == brute_force(texts)
+
+
+def test_sampled_texts_that_share_no_bucket_reach_no_shuffle_join(spark, monkeypatch):
+    joined_rows = []
+
+    def counted(facts, *arguments, **options):
+        joined_rows.append(facts.count())
+        return salted_join(facts, *arguments, **options)
+
+    monkeypatch.setattr(near_dedup, "salted_join", counted)
+    texts = [*(prose(40, seed) for seed in range(30)), f"{prose(40, 0)} more"]
+    marks = find_near_duplicates(documents(spark, texts), is_sample=True)
+    assert rows_of(marks.drop("key")) == brute_force(texts)
+    assert max(joined_rows) <= 2 * Similarity().bands
+
+
 def test_links_that_no_pivot_reveals_are_found_in_tiles(spark, monkeypatch):
     class OneBucket(Similarity):
         def buckets(self, hashed_set):
@@ -115,3 +135,9 @@ def test_one_row_of_each_group_stays_even_with_hot_and_odd_ids(spark):
 
 def test_an_empty_table_gives_no_marks(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "a b", "c d"]])
+def test_a_sample_without_a_shared_bucket_keeps_every_row(spark, texts):
+    marks = find_near_duplicates(documents(spark, texts), is_sample=True)
+    assert rows_of(marks.drop("key")) == brute_force(texts)

@@ -1,6 +1,7 @@
 """Misspelt terms are caught, quotations are spared, and the lexicon is learnt from labels."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +121,26 @@ def test_training_finds_the_terms_and_not_the_words_of_a_copied_text(spark):
     assert predicted == [(0, 1), (1, 1), (2, 0), (3, 0)]
 
 
+def test_an_id_or_a_text_that_recurs_is_one_example(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (3, "b"), (4, None), (5, ""), (6, "c"), (6, "c")]
+    rows += [(7, "d"), (8, "e"), (9, "d"), (None, "f")]
+    labels = [(1, 1), (2, 0), (3, 0), (4, 0), (5, 1), (6, 0), (7, 0), (7, 1), (8, None), (None, 1)]
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    examples = toxicity_training._examples(documents(spark, rows), labelled, 100)
+    named = examples.where("example = xxhash64(text)").drop("example")
+    assert rows_of(named) == [("", True), ("a", False), ("b", True), ("c", False), ("d", True)]
+
+
+def test_examples_that_occur_once_are_chosen_without_shuffling_their_texts(spark, capsys):
+    docs = documents(spark, [prose(20, seed % 40) for seed in range(41)])
+    labels = spark.range(41).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    examples = toxicity_training._examples(docs, labels, 100)
+    assert len(examples.collect()) == 40
+    examples.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", capsys.readouterr().out)
+    assert max(map(int, shuffled)) == 2
+
+
 def trained_on(spark, toxic, clean, **options):
     labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
     labelled = spark.createDataFrame(labels, ["doc_id", "toxic"])
